@@ -24,9 +24,12 @@ def date_key(column: str) -> Column:
 
 
 def date_from_key(key: str) -> Column:
-    """The date that an integer SQL expression spells as yyyyMMdd; null if there is no such day."""
+    """The date that an integer column spells as yyyyMMdd; null if there is no such day."""
     parts = f"int({key} div 10000), int({key} div 100 % 100), int({key} % 100)"
-    return F.expr(f"date(try_make_timestamp_ntz({parts}, 0, 0, 0))")
+    # ``make_date`` is much faster, but raises on an impossible day.
+    surely_real = f"{key} % 100 BETWEEN 1 AND 28 AND {key} % 10000 BETWEEN 100 AND 1299"
+    checked = f"date(try_make_timestamp_ntz({parts}, 0, 0, 0))"
+    return F.expr(f"if({surely_real}, make_date({parts}), {checked})")
 
 
 def key_in_period(column: str, period: Period) -> Column:
@@ -40,6 +43,13 @@ def week_start(column: str) -> Column:
     return F.date_sub(column, F.weekday(column))
 
 
+def whole_minutes(start: str, end: str) -> Column:
+    """The minutes from one timestamp without zone to another, rounded down."""
+    # ``timestampdiff`` reads both in the session's zone, and is an hour off when its clocks change.
+    micros = f"(({end} - {start}) div INTERVAL 1 MICROSECOND)"
+    return F.expr(f"({micros} - pmod({micros}, 60000000)) div 60000000")
+
+
 def date_names(column: str) -> dict[str, Column]:
     """Full English weekday and month names, under their calendar column names."""
     midnight = F.col(column).cast("timestamp_ntz")

@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from newsgauge.functions.dates import date_from_key
 from newsgauge.model import RATING_TYPE
 
 # The accepted shape of each kind of field.
@@ -38,13 +37,17 @@ def parse_rating(column: str = "goldsteinscale") -> Column:
     return _if_shaped(column, RATING_SHAPE, F.expr(f"try_cast({column} AS {RATING_TYPE})"))
 
 
+def _digits(column: str, *spans: tuple[int, int]) -> str:
+    return ", ".join(f"try_cast(substr({column}, {at}, {width}) AS int)" for at, width in spans)
+
+
 def parse_day(column: str = "day") -> Column:
     """A real yyyyMMdd day as a date."""
-    return _if_shaped(column, DAY_SHAPE, date_from_key(f"try_cast({column} AS int)"))
+    parts = _digits(column, (1, 4), (5, 2), (7, 2))
+    return _if_shaped(column, DAY_SHAPE, F.expr(f"date(try_make_timestamp_ntz({parts}, 0, 0, 0))"))
 
 
 def parse_time(column: str) -> Column:
     """A real yyyyMMddHHmmss time as a timestamp without zone."""
-    spans = ((1, 4), (5, 2), (7, 2), (9, 2), (11, 2), (13, 2))
-    parts = ", ".join(f"try_cast(substr({column}, {at}, {width}) AS int)" for at, width in spans)
+    parts = _digits(column, (1, 4), (5, 2), (7, 2), (9, 2), (11, 2), (13, 2))
     return _if_shaped(column, TIME_SHAPE, F.expr(f"try_make_timestamp_ntz({parts})"))

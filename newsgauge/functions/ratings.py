@@ -26,7 +26,7 @@ def rating_sum(rating: str = RATING) -> Column:
 
 
 def mean_of(total: str, count: str) -> Column:
-    """The double nearest to ``total / count``, so equal fractions compare equal; null for 0 rows."""
+    """The double nearest to ``total / count``, so equal fractions are equal; null for 0 rows."""
     return F.expr(f"try_divide(double(({total}) * 10), double(({count}) * 10))")
 
 

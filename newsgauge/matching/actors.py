@@ -54,7 +54,8 @@ def resolve_actor_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("component", F.coalesce("component", "key"))
     )
     # A variant never names its actor; among equally common spellings the plainest does.
-    preference = "rule IS NOT NULL, -n_uses, spelling != key, length(spelling), trim(spelling) AS name"
+    plainest = "spelling != key, length(spelling), trim(spelling) AS name"
+    preference = f"rule IS NOT NULL, -n_uses, {plainest}"
     actors = grouped.groupBy("component").agg(
         F.expr(f"min(struct({preference})).name AS actor"),
         F.count("*").alias("n_spellings"),
@@ -79,11 +80,14 @@ def _spellings(events: DataFrame) -> DataFrame:
     spelling = F.col("spelling")
     return (
         events.selectExpr(roles)
-        .where("spelling IS NOT NULL")
+        .where("trim(spelling) != ''")
         .groupBy("spelling", "country", "code")
         .count()
         .groupBy("spelling")
-        .agg(F.sum("count").alias("n_uses"), best_by("struct(country, code)", "count").alias("coding"))
+        .agg(
+            F.sum("count").alias("n_uses"),
+            best_by("struct(country, code)", "count").alias("coding"),
+        )
         .withColumns(
             {
                 "key": F.coalesce(name_key(spelling), F.trim(spelling)),
@@ -112,29 +116,25 @@ def _mistyped(names: DataFrame) -> DataFrame:
     pattern's most frequent name can be the best target, so no names are compared in pairs.
     """
 
-    def blanked(at: str, width: int) -> str:
-        return f"unhex(md5(concat(left(key, {at} - 1), '?', substr(key, {at} + {width}))))"
+    def blanked(width: int) -> str:
+        return f"xxhash64(coding, at, left(key, at - 1), substr(key, at + {width}))"
 
+    # Digits tell actors apart, as in the 1st and the 4th brigade, so they are never blanked.
+    letter = f"if(substr(key, at, 1) BETWEEN '0' AND '9', NULL, {blanked(1)})"
     patterns = (
         names.where(f"coding.country IS NOT NULL AND length(key) >= {MIN_TYPO_LENGTH - 1}")
-        .selectExpr("key", "uses", "coding", "explode(sequence(1, length(key) + 1)) AS at")
-        .selectExpr(
-            "key",
-            "uses",
-            "coding",
-            # Digits tell actors apart, as in the 1st and the 4th brigade, so they are never blanked.
-            f"explode(array({blanked('at', 0)}, "
-            f"if(substr(key, at, 1) BETWEEN '0' AND '9', NULL, {blanked('at', 1)}))) AS pattern",
-        )
+        .selectExpr("*", "explode(sequence(1, length(key) + 1)) AS at")
+        .selectExpr("key", "uses", f"explode(array({blanked(0)}, {letter})) AS pattern")
         .where("pattern IS NOT NULL")
     )
     targets = (
         patterns.where(f"uses >= {TYPO_RARITY} AND length(key) >= {MIN_TYPO_LENGTH}")
-        .groupBy("coding", "pattern")
+        .groupBy("pattern")
         .agg(best_by("key", "uses").alias("target"), F.max("uses").alias("target_uses"))
     )
+    # Spark sizes the patterns like the names they came from, and would wrongly broadcast them.
     return (
-        patterns.join(targets, ["coding", "pattern"])
-        .where(f"target_uses >= {TYPO_RARITY} * uses")
+        patterns.join(targets.hint("merge"), "pattern")
+        .where(f"target_uses >= {TYPO_RARITY} * uses AND levenshtein(key, target, 1) = 1")
         .selectExpr("key", "target", "target_uses", "'typo' AS rule")
     )

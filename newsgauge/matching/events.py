@@ -117,8 +117,11 @@ def _completions(reported: DataFrame) -> DataFrame:
     unambiguous = (
         named.where("counterpart IS NOT NULL")
         .groupBy(*shared)
-        .agg(F.min("globaleventid").alias("b"), F.expr("min(counterpart) = max(counterpart) AS one"))
-        .where("one")
+        .agg(
+            F.expr("min(globaleventid) AS b"),
+            F.expr("min(counterpart) = max(counterpart) AS has_one_counterpart"),
+        )
+        .where("has_one_counterpart")
     )
     partial = named.where("counterpart IS NULL").selectExpr(*shared, "globaleventid AS a")
     return skew_join(partial, unambiguous, shared).select("a", "b")

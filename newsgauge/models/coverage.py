@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from newsgauge.functions.parsing import parse_count, parse_rating
 from newsgauge.model import EVENT_FEED
-from newsgauge.reports.outlets import read_coverage
+from newsgauge.sources.coverage import read_coverage
 from newsgauge.sources.scratch import materialize_with
 from newsgauge.sources.tables import read_table
 

@@ -45,7 +45,8 @@ def forecast_country_stability(
 
     weights = [0.0] * len(departures)
     if totals["training_days"] >= MIN_TRAINING_DAYS:
-        training = days.where(is_training).selectExpr("*", "event_total / n_events - level AS label")
+        label = "event_total / n_events - level AS label"
+        training = days.where(is_training).selectExpr("*", label)
         features = VectorAssembler(inputCols=departures, outputCol="features").transform(training)
         regression = LinearRegression(weightCol="n_events", regParam=0.01, solver="normal")
         weights = regression.fit(features).coefficients.tolist()

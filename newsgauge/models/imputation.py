@@ -12,7 +12,7 @@ from newsgauge.functions.ordering import best_by
 from newsgauge.functions.text import event_country
 from newsgauge.model import EVENT_FEED
 from newsgauge.operators.joins import skew_join
-from newsgauge.reports.outlets import read_coverage
+from newsgauge.sources.coverage import read_coverage
 from newsgauge.sources.scratch import materialize
 from newsgauge.sources.tables import read_table
 
@@ -69,9 +69,9 @@ def impute_missing_country(
 
 
 def _name_clues(feed: DataFrame) -> DataFrame:
-    """The leading actor's name, and the other's. They are told apart, as the leader's country wins."""
+    """The names of an event's two actors, told apart because the leading actor's country wins."""
     roles = (
-        "stack(2, 'lead', coalesce(actorname, actor2name), 'other', nvl2(actorname, actor2name, NULL))"
+        "stack(2, 'lead', nvl(actorname, actor2name), 'other', nvl2(actorname, actor2name, NULL))"
         " AS (kind, name)"
     )
     return (

@@ -64,7 +64,7 @@ def _profiles(spark: SparkSession, star_dir: str) -> DataFrame:
         .selectExpr(
             "cntrycd",
             "n_rows",
-            "transform(types, type -> zeroifnull(try_element_at(counts, type)) / n_rows) AS profile",
+            "transform(types, t -> zeroifnull(try_element_at(counts, t)) / n_rows) AS profile",
         )
     )
 

@@ -19,3 +19,12 @@ def rename_in_order(rows: DataFrame, old: Sequence[str], new: Sequence[str]) ->
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames, matching columns by name."""
     return reduce(DataFrame.unionByName, frames)
+
+
+def gathered(rows: DataFrame, *folders: str, spread: Sequence[str] = ()) -> DataFrame:
+    """Arrange rows for a write that is partitioned by the ``folders`` columns.
+
+    Otherwise every task would leave a small file in every folder. Adaptive execution splits a
+    folder that is too large for one task; ``spread`` columns divide the folders from the start.
+    """
+    return rows.hint("rebalance", *folders, *spread).sortWithinPartitions(*folders)

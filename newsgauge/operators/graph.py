@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsgauge.operators.columns import union_all
-from newsgauge.operators.joins import skew_join
+from newsgauge.operators.joins import skew_join, without_matches
 from newsgauge.sources.scratch import materialize, materialize_counted, materialize_with
 
 # A node's outgoing links are dealt into shards of about this size, which different tasks handle.
@@ -25,15 +25,18 @@ def star_links(rows: DataFrame, shared: Sequence[str], node: str) -> DataFrame:
 
     Each node is linked only to the smallest of its group: a group of n costs n links, not n².
     """
+    # Leading with a hash lets the sorts compare numbers, not long texts that all start alike.
+    keys = ["shared_hash", *shared]
+    members = rows.dropna(subset=list(shared)).selectExpr(
+        f"xxhash64({', '.join(shared)}) AS shared_hash", *shared, f"{node} AS a"
+    )
     hubs = (
-        rows.dropna(subset=list(shared))
-        .groupBy(*shared)
-        .agg(F.min(node).alias("b"), F.max(node).alias("largest"))
+        members.groupBy(*keys)
+        .agg(F.min("a").alias("b"), F.max("a").alias("largest"))
         .where("b < largest")
         .drop("largest")
     )
-    members = rows.selectExpr(*shared, f"{node} AS a")
-    return skew_join(members, hubs, shared).where("a != b").select("a", "b")
+    return skew_join(members, hubs, keys).where("a != b").select("a", "b")
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -44,7 +47,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """For each node on an undirected link ``(a, b)``, the smallest node it is connected to.
 
     Gives ``(node, component)``. Every node joins the first of its neighbours in some order, which
-    contracts the graph, until no link is left. The order is shuffled anew each time, so even one
+    shrinks the graph, until no link is left. The order is shuffled anew each time, so even one
     long chain takes a logarithmic number of steps (Bögeholz, Brand and Todor, "In-database
     Connected Component Analysis", 2020).
     """
@@ -57,9 +60,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         leader = F.expr(f"least({ranked('a')}, min({ranked('b')})).node AS leader")
         leaders = materialize(edges.groupBy("a").agg(leader))
         contractions.append(leaders)
+        # Rename one end of each edge to its leader and reverse the edge, twice.
+        renamed = edges
         for _ in range(2):
-            edges = skew_join(edges, leaders, ["a"]).selectExpr("b AS a", "leader AS b")
-        edges, n_edges = materialize_counted(edges.where("a != b").distinct())
+            with_leader = skew_join(renamed, leaders, ["a"], skewed_like=edges)
+            renamed = with_leader.selectExpr("b AS a", "leader AS b")
+        edges, n_edges = materialize_counted(renamed.where("a != b").distinct())
 
     roots = contractions.pop()
     for earlier in reversed(contractions):
@@ -85,7 +91,7 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
             .agg(F.min("origin").alias("origin"))
         )
         # Links run both ways, so a neighbour that was reached before is on the last two levels.
-        unseen = reached.join(union_all(levels[-2:]), "node", "left_anti")
+        unseen = without_matches(reached, union_all(levels[-2:]), ["node"])
         frontier, size = materialize_counted(unseen)
         levels.append(frontier)
     return union_all(
@@ -133,7 +139,7 @@ def _pass_scores(
     )
     try:
         for _ in range(iterations):
-            senders = scores.selectExpr("node", "explode(sequence(0, shards - 1)) AS shard", "score")
+            senders = scores.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
             sent = routes.join(senders, ["node", "shard"])
             received, totals = materialize_with(
                 scores.selectExpr("node", "shards", "0D AS amount")

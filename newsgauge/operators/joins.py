@@ -36,21 +36,23 @@ def skew_join(
     keys: Sequence[str],
     how: str = "inner",
     both_skewed: bool = False,
+    skewed_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join on ``keys``, spreading each hot key of ``left`` over as many tasks as it needs.
 
     The result equals a plain join's. ``left`` is read an extra time to find its hot keys, so it
-    should be a scan rather than a long computation. With ``both_skewed``, an inner join treats
-    ``right`` the same way. Nothing is salted when Spark would broadcast ``right`` anyway.
+    should be a scan; if it is not, pass a scan with the same hot keys as ``skewed_like``. With
+    ``both_skewed``, an inner join also spreads the hot keys of ``right``. Nothing is salted when
+    ``right`` is so small that Spark broadcasts it.
     """
     if how not in ("inner", "left", "left_semi", "left_anti") or (both_skewed and how != "inner"):
         raise ValueError(f"a {how} join cannot be salted this way")
     keys = list(keys)
-    broadcast_limit = left.sparkSession._jsparkSession.sessionState().conf()
-    if estimated_bytes(right) <= broadcast_limit.autoBroadcastJoinThreshold():
+    settings = left.sparkSession._jsparkSession.sessionState().conf()
+    if estimated_bytes(right) <= settings.autoBroadcastJoinThreshold():
         return left.join(right, keys, how)
 
-    hot_left = hot_keys(left, keys)
+    hot_left = hot_keys(left if skewed_like is None else skewed_like, keys)
     hot_right = hot_keys(right, keys) if both_skewed else {}
     salts = []
     if hot_left:
@@ -62,6 +64,18 @@ def skew_join(
     return left.join(right, keys + salts, how).drop(*salts)
 
 
+def without_matches(distinct_rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys are not among the ``known`` ones, nulls being equal.
+
+    Use this after an aggregation. Spark would move an anti join to before it, where all copies of
+    a hot key still exist and would meet in one task; an outer join stays where it is written.
+    """
+    same_keys = F.expr(" AND ".join(f"{key} <=> known_{key}" for key in keys))
+    marked = known.selectExpr(*(f"{key} AS known_{key}" for key in keys), "true AS is_known")
+    compared = distinct_rows.join(marked, same_keys, "left")
+    return compared.where("is_known IS NULL").select(distinct_rows.columns)
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The hashes of the keys that would overfill a task, each with a number of ways to split it."""
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -18,7 +18,7 @@ from newsgauge.sources.scratch import materialize
 # rows per owner, and counting them at once leaves far fewer pairs to verify.
 COMMON_ABOVE = 32
 
-# Equally common items are ordered by this many hash values, so that a set can put aside part of them.
+# Equally common items are ordered by this many hash values, so a set can put aside some of them.
 TIE_BREAKS = 1024
 
 
@@ -114,4 +114,5 @@ def _mark_set_aside(
         )
     )
     marked = skew_join(placed, cutoffs, ["owner"])
-    return materialize(marked.selectExpr("*", "position > 0 AS common", "position >= cutoff AS aside"))
+    marks = ["position > 0 AS common", "position >= cutoff AS aside"]
+    return materialize(marked.selectExpr("*", *marks))

@@ -23,7 +23,8 @@ def rounded_mean(value: str, condition: str = "true") -> str:
     """A mean to two places, halves away from zero, worked out in whole numbers."""
     tenths = f"sum(({value} * 10)::BIGINT) FILTER ({condition})"
     n = f"nullif(count({value}) FILTER ({condition}), 0)"
-    return f"((sign({tenths}) * ((abs({tenths}) * 20 + {n}) // (2 * {n})))::INT * 0.01)::DECIMAL(5,2)"
+    hundredths = f"sign({tenths}) * ((abs({tenths}) * 20 + {n}) // (2 * {n}))"
+    return f"(({hundredths})::INT * 0.01)::DECIMAL(5,2)"
 
 
 def labels(dimension: Dimension) -> str:
@@ -46,7 +47,8 @@ IN_CALENDAR = "BETWEEN DATE '2019-01-01' AND DATE '2019-06-03'"
 WIDE_COLUMNS = ", ".join(WIDE_ROWS.columns)
 MEASURES = "evntname, actorname, goldstein_scale, num_mentions, evnt_cnt"
 
-CALENDAR_COLUMNS = """strftime(date, '%Y%m%d')::INT AS datekey, date, dayname(date) AS dayofweekname,
+CALENDAR_COLUMNS = """
+    strftime(date, '%Y%m%d')::INT AS datekey, date, dayname(date) AS dayofweekname,
     dayofweek(date)::INT AS dayofweek, day(date)::INT AS dayofmonth,
     dayofyear(date)::INT AS dayofyear, week(date)::INT AS calendarweek,
     monthname(date) AS calendarmonthname, month(date)::INT AS calendarmonth,
@@ -78,7 +80,8 @@ WITH fallen_back AS (
 
 _LINE = r"\t".join([r'("(?:[^"]|"")*"|[^"\t][^\t]*|)'] * len(WIDE_ROWS.columns))
 _UNQUOTED = ", ".join(
-    f"""nullif(if(f.{name} LIKE '"%', replace(f.{name}[2:-2], '""', '"'), f.{name}), '') AS {name}"""
+    f"""nullif(if(f.{name} LIKE '"%', replace(f.{name}[2:-2], '""', '"'), f.{name}), '')
+        AS {name}"""
     for name in WIDE_ROWS.columns
 )
 

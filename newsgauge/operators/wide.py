@@ -86,17 +86,18 @@ def label(rows: DataFrame, code_tables: ByDimension) -> DataFrame:
 
 
 def label_pairs(pairs: DataFrame, code_tables: ByDimension) -> DataFrame:
-    """Cleaned pairs as wide rows, in the wide order, followed by their ``batch_date``."""
+    """Cleaned pairs as wide rows, in the wide order, followed by their ``batch_date``.
+
+    Labels are most of a wide row's bytes, so any shuffling of the pairs should come before this.
+    """
     return label(pairs, code_tables).selectExpr(*WIDE_ROWS.columns, "batch_date")
 
 
-def wide_rows(
-    events: DataFrame, mentions: DataFrame, code_tables: ByDimension, *cluster_by: str
-) -> DataFrame:
-    """The wide rows of two raw feeds that carry their ``batch_date``.
+def clean_pairs(events: DataFrame, mentions: DataFrame) -> DataFrame:
+    """The cleaned pairs of two raw feeds that carry their ``batch_date``."""
+    return pair(clean_events(events), clean_mentions(mentions))
 
-    ``cluster_by`` gathers the rows for a write that is partitioned by those columns, in evenly
-    sized tasks. It happens before the labels are added, which are most of a wide row's bytes.
-    """
-    pairs = pair(clean_events(events), clean_mentions(mentions))
-    return label_pairs(pairs.hint("rebalance", *cluster_by) if cluster_by else pairs, code_tables)
+
+def wide_rows(events: DataFrame, mentions: DataFrame, code_tables: ByDimension) -> DataFrame:
+    """The wide rows of two raw feeds that carry their ``batch_date``."""
+    return label_pairs(clean_pairs(events, mentions), code_tables)

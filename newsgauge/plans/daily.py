@@ -17,9 +17,10 @@ from newsgauge.model import (
     WIDE_ROWS,
     Period,
 )
+from newsgauge.operators.columns import gathered, rename_in_order
 from newsgauge.operators.dimensions import variants
-from newsgauge.operators.staging import rejection_reason, with_types
-from newsgauge.operators.wide import clean_events, clean_mentions, label, pair, wide_rows
+from newsgauge.operators.staging import accepted, rejected, rejection_reason, with_types
+from newsgauge.operators.wide import clean_events, clean_mentions, label, pair
 from newsgauge.plans.production import load_pending, store_facts, update_dimensions, with_keys
 from newsgauge.plans.stage import stage_rows
 from newsgauge.sources.delimited import as_line
@@ -38,16 +39,17 @@ def build_star(
 ) -> None:
     """Prepare, stage and load whole feeds, keeping every layer and passing every gate."""
     loads = [day.isoformat() for day in _file_days(events)]
-    day = F.expr("string(batch_date)")
-    inspected = wide_rows(events, mentions, code_tables, "batch_date").withColumns(
-        {
-            LOAD_ID: day,
-            "path": day,
-            "line": as_line(WIDE_ROWS.columns),
-            "reason": rejection_reason(),
-        }
+    inspected = clean_events(events).withColumn("reason", rejection_reason())
+
+    def widened(some_events: DataFrame) -> DataFrame:
+        pairs = _with_load_id(pair(some_events, clean_mentions(mentions)))
+        return label(gathered(pairs, LOAD_ID), code_tables)
+
+    # Written out, the few bad events have a known size, and meet their mentions without a shuffle.
+    bad_rows = widened(materialize(rejected(inspected))).withColumns(
+        {"path": F.col(LOAD_ID), "line": as_line(WIDE_ROWS.columns)}
     )
-    stage_rows(warehouse, inspected, loads, strict)
+    stage_rows(warehouse, widened(accepted(inspected)), bad_rows, loads, strict)
     load_pending(warehouse, calendar)
 
 
@@ -66,7 +68,8 @@ def catch_up(
     So this one job is the first load, the restart after a stop and the catch-up on late files.
     ``days_per_step`` is the most work that a stop can undo.
     """
-    delivered = materialize(_files(EVENT_FEED.name, events).union(_files(MENTION_FEED.name, mentions)))
+    files = _files(EVENT_FEED.name, events).union(_files(MENTION_FEED.name, mentions))
+    delivered = materialize(files)
     finished = warehouse.read(LOADED_FILES)
     unfinished = with_file_day(delivered.join(finished, LOADED_FILES.columns, "left_anti"))
     days = _file_days(unfinished)
@@ -100,20 +103,24 @@ def _load_days(
 ) -> None:
     """Replace the facts of some days.
 
-    Labels, validity and keys depend on the event alone, so they are settled before the pairing.
-    The far more numerous mentions are then read once, and meet only narrow, keyed events.
+    Labels, validity and types depend on the event alone, so they are settled before the pairing.
+    The far more numerous mentions are then read once, and never carry a label.
     """
-    labelled = label(clean_events(events), code_tables)
-    valid, n_valid = materialize_counted(labelled.where(rejection_reason().isNull()))
+    labelled = label(clean_events(events).where(rejection_reason().isNull()), code_tables)
+    # Ids pair as text, so the typed id waits in a column of its own until the pairing is done.
+    typed = with_types(labelled.selectExpr("*", "globaleventid AS id_text"))
+    valid, n_valid = materialize_counted(
+        rename_in_order(typed, ["globaleventid", "id_text"], ["id_number", "globaleventid"])
+    )
     if n_valid:
         update_dimensions(warehouse, {d: variants(valid, d) for d in DIMENSIONS}, calendar)
-    # Ids pair as text, so the typed id is put aside until the pairing is done.
-    typed = with_types(valid.withColumn("id_text", F.col("globaleventid")))
-    keyed = with_keys(warehouse, typed).withColumnsRenamed(
-        {"globaleventid": "id_number", "id_text": "globaleventid"}
-    )
-    facts = pair(keyed, clean_mentions(mentions).drop("newsource")).withColumns(
-        {"globaleventid": F.col("id_number"), LOAD_ID: F.col("batch_date")}
-    )
+    unlabelled = valid.drop(*(name for dimension in DIMENSIONS for name in dimension.labels))
+    pairs = pair(unlabelled, clean_mentions(mentions).drop("newsource"))
+    numbered = pairs.withColumn("globaleventid", F.col("id_number"))
+    facts = with_keys(warehouse, _with_load_id(numbered))
     loads = [day.isoformat() for day in days]
-    store_facts(warehouse, facts.hint("rebalance", LOAD_ID) if len(days) > 1 else facts, loads)
+    store_facts(warehouse, gathered(facts, LOAD_ID) if len(days) > 1 else facts, loads)
+
+
+def _with_load_id(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", f"string(batch_date) AS {LOAD_ID}")

@@ -6,8 +6,11 @@ would do to a snapshot of the real warehouse before running it there.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import date
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,18 +28,18 @@ from newsgauge.model import (
     LOCATION,
     PRODUCTION,
     STAGED_FACT,
+    STAGING,
     WIDE_ROWS,
     Period,
     Table,
 )
 from newsgauge.operators.columns import union_all
 from newsgauge.operators.dimensions import keys_to_codes, listed_members, listed_variants
-from newsgauge.operators.staging import inspect_lines
 from newsgauge.plans import daily, maintenance, prepare, previews, production, stage
 from newsgauge.reports.stability import stability_by_continent
 from newsgauge.session import run_together
 from newsgauge.sources.delimited import read_lines, read_text, write_text
-from newsgauge.sources.scratch import scratch_folder
+from newsgauge.sources.scratch import materialize, scratch_folder
 from newsgauge.sources.staging_files import landed_staging_lines, read_days, read_staged_rows
 from newsgauge.sources.star import read_facts
 from newsgauge.sources.tables import read_code_tables, read_feed, read_feeds, read_table
@@ -52,7 +55,12 @@ def _as_landed(rows: DataFrame) -> DataFrame:
     return rows.withColumn(LOAD_ID, F.lit(LANDED))
 
 
-def _warehouse_with(spark: SparkSession, data_dir: str, tables: tuple[Table, ...], *jobs) -> Warehouse:
+def _warehouse_with(
+    spark: SparkSession,
+    data_dir: str,
+    tables: tuple[Table, ...],
+    *jobs: Callable[[Warehouse], object],
+) -> Warehouse:
     """A scratch warehouse with copies of some tables, on which independent jobs have run."""
     warehouse = Warehouse.scratch(spark)
     copy = partial(warehouse.import_tables, data_dir, tables)
@@ -86,7 +94,9 @@ def backfill_everything(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill_staging(spark, data_dir, first or CALENDAR.first, last or CALENDAR.first)
 
 
-def clean_staging_text(spark: SparkSession, data_dir: str, staging_dir: str | None = None) -> DataFrame:
+def clean_staging_text(
+    spark: SparkSession, data_dir: str, staging_dir: str | None = None
+) -> DataFrame:
     """A folder of staging text after the landed lines that can load were appended to it."""
     staging_dir = staging_dir or scratch_folder(spark, "staging")
     write_text(read_staged_rows(spark, data_dir).selectExpr(*WIDE_ROWS.columns), staging_dir)
@@ -183,7 +193,9 @@ def load_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(EVENT_FACT, [LANDED]).drop(LOAD_ID)
 
 
-def export_keyed_facts(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
+def export_keyed_facts(
+    spark: SparkSession, data_dir: str, export_dir: str | None = None
+) -> DataFrame:
     """An export folder after its content was replaced with the keyed staged rows."""
     export_dir = export_dir or scratch_folder(spark, "export")
     production.export_table(previews.keyed_facts(spark, data_dir), EVENT_FACT, export_dir)
@@ -199,8 +211,8 @@ def append_keyed_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_production(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that the whole production load adds, with their keys shown as codes."""
-    inspected = inspect_lines(_as_landed(landed_staging_lines(spark, data_dir)))
-    staging = partial(stage.stage_rows, inspected=inspected, loads=[LANDED])
+    lines = _as_landed(landed_staging_lines(spark, data_dir))
+    staging = partial(stage.stage_lines, lines=lines, loads=[LANDED])
     warehouse = _warehouse_with(spark, data_dir, (EVENT_FACT, *STORED_DIMENSIONS), staging)
     added = warehouse.read(EVENT_FACT, production.load_pending(warehouse)).drop(LOAD_ID)
     return keys_to_codes(added, warehouse.members())
@@ -216,20 +228,33 @@ def feeds_to_stability_report(
     return stability_by_continent(spark, warehouse.folder(PRODUCTION), year, month)
 
 
-def reset_warehouse(spark: SparkSession, data_dir: str, name: str = "dry_run") -> DataFrame:
+@contextmanager
+def _catalog_name(spark: SparkSession) -> Iterator[str]:
+    """A name that no real warehouse has, whose catalog entries go again after the block."""
+    name = f"dry_run_{uuid4().hex}"
+    try:
+        yield name
+    finally:
+        for layer in (STAGING, PRODUCTION):
+            spark.sql(f"DROP DATABASE IF EXISTS {name}_{layer} CASCADE")
+
+
+def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns and row counts of the twelve tables after resetting a loaded warehouse."""
     warehouse = _warehouse_with(spark, data_dir, (EVENT_FACT, *STORED_DIMENSIONS))
-    warehouse.reset(name)
-    return warehouse.describe(name)
+    with _catalog_name(spark) as name:
+        warehouse.reset(name)
+        return materialize(warehouse.describe(name))
 
 
-def adopt_star(spark: SparkSession, data_dir: str, name: str = "dry_run") -> DataFrame:
+def adopt_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns and row counts of the twelve tables of a new warehouse that took over a star."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.reset(name)
-    warehouse.import_tables(data_dir, (EVENT_FACT, *STORED_DIMENSIONS))
-    warehouse.publish(name)
-    return warehouse.describe(name)
+    with _catalog_name(spark) as name:
+        warehouse.reset(name)
+        warehouse.import_tables(data_dir, (EVENT_FACT, *STORED_DIMENSIONS))
+        warehouse.publish(name)
+        return materialize(warehouse.describe(name))
 
 
 def fill_empty_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,7 +273,9 @@ def fill_empty_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def extend_calendar(spark: SparkSession, data_dir: str, first_range: Period = CALENDAR) -> DataFrame:
+def extend_calendar(
+    spark: SparkSession, data_dir: str, first_range: Period = CALENDAR
+) -> DataFrame:
     """The calendar after extending it to every real event day; ``is_new`` marks the added days."""
     warehouse = Warehouse.scratch(spark)
     production.fill_calendar(warehouse, first_range)

@@ -112,8 +112,7 @@ def raw_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filled_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs as they meet the code tables, missing values marked unknown."""
-    events, mentions = read_feeds(spark, data_dir)
-    return wide.pair(wide.clean_events(events), wide.clean_mentions(mentions))
+    return wide.clean_pairs(*read_feeds(spark, data_dir))
 
 
 def labelled_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,12 +138,14 @@ def _unseen_variants(spark: SparkSession, data_dir: str) -> ByDimension:
 
 def staged_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct code and set of labels in the staged rows, by the dimension it is meant for."""
-    return union_all(listed_members(rows, d) for d, rows in _staged_variants(spark, data_dir).items())
+    found = _staged_variants(spark, data_dir)
+    return union_all(listed_members(rows, dimension) for dimension, rows in found.items())
 
 
 def unseen_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Those staged variants whose code has no stored member yet."""
-    return union_all(listed_members(rows, d) for d, rows in _unseen_variants(spark, data_dir).items())
+    found = _unseen_variants(spark, data_dir)
+    return union_all(listed_members(rows, dimension) for dimension, rows in found.items())
 
 
 def planned_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +167,9 @@ def facts_with_member_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.select([key_of.get(column, column) for column in STAGED_FACT.columns])
 
 
-def facts_with_date_key(spark: SparkSession, data_dir: str, calendar: Period = CALENDAR) -> DataFrame:
+def facts_with_date_key(
+    spark: SparkSession, data_dir: str, calendar: Period = CALENDAR
+) -> DataFrame:
     """The staged facts that the calendar covers, with their ``date_key`` last."""
     return date_to_key(staged_fact(spark, data_dir), calendar_rows(spark, calendar))
 

@@ -38,7 +38,7 @@ LOCATED_EVENTS = f"{WITH_WIDE} SELECT * FROM located"
 EVENT_MONTHS = "SELECT globaleventid, day, substr(month, 5, 2) AS month, year FROM event_feed"
 
 TYPED_EVENTS = f"""
-SELECT if(regexp_full_match(globaleventid, '[0-9]{{1,18}}'), try_cast(globaleventid AS BIGINT), NULL)
+SELECT if(globaleventid SIMILAR TO '[0-9]{{1,18}}', try_cast(globaleventid AS BIGINT), NULL)
            AS globaleventid,
        {real_day("day")} AS event_date, {RATING} AS goldstein_scale,
        if(regexp_full_match(nummentions, '[0-9]{{1,9}}'), try_cast(nummentions AS INT), NULL)
@@ -166,7 +166,8 @@ LEFT JOIN (SELECT 'event_fact' AS name, count(*) AS n FROM event_fact UNION ALL
 FILLED_TABLES = f"""
 SELECT 'date_dim' AS table_name, true AS filled, 154::BIGINT AS n_rows
 UNION ALL
-SELECT 'event_fact', count(*) = 0, if(count(*) = 0, (SELECT count(*) FROM ({KEYED_FACTS})), count(*))
+SELECT 'event_fact', count(*) = 0,
+       if(count(*) = 0, (SELECT count(*) FROM ({KEYED_FACTS})), count(*))
 FROM event_fact
 """
 

@@ -42,29 +42,39 @@ def stage_files(
     loads = [load_id_of(delivery) for delivery in deliveries]
     if loads:
         lines = with_load_id(read_lines(warehouse.spark, staging_dir))
-        waiting = lines.where(F.col(LOAD_ID).isin(loads))
-        stage_rows(warehouse, inspect_lines(waiting), loads, strict)
+        stage_lines(warehouse, lines.where(F.col(LOAD_ID).isin(loads)), loads, strict)
         staging.archive(deliveries, archive_dir)
     return loads
 
 
+def stage_lines(
+    warehouse: Warehouse, lines: DataFrame, loads: Sequence[str], strict: bool = False
+) -> None:
+    """Stage the ``(path, line, load_id)`` rows of some loads."""
+    inspected = inspect_lines(lines)
+    stage_rows(warehouse, accepted(inspected), rejected(inspected), loads, strict)
+
+
 def stage_rows(
-    warehouse: Warehouse, inspected: DataFrame, loads: Sequence[str], strict: bool = False
+    warehouse: Warehouse,
+    good_rows: DataFrame,
+    bad_rows: DataFrame,
+    loads: Sequence[str],
+    strict: bool = False,
 ) -> None:
-    """Store the wide rows of some loads, rebuild the staged star and check both.
+    """Store the good wide rows of some loads, rebuild the staged star and check both.
 
-    ``inspected`` has the wide columns, ``load_id``, and the quarantine's columns. Rows with a
-    ``reason`` are set aside, or in ``strict`` mode fail the run before anything is stored. The
-    staged star covers every load that has not reached production, not just these.
+    The bad rows go to the quarantine, or in ``strict`` mode fail the run before anything is
+    stored. The staged star covers every load that has not reached production, not just these.
     """
     spark = warehouse.spark
     if strict:
-        _refuse(rejected(inspected))
+        _refuse(bad_rows)
     run_together(
         spark,
         [
-            partial(warehouse.replace_loads, WIDE_ROWS, accepted(inspected), loads),
-            partial(warehouse.replace_loads, QUARANTINE, rejected(inspected), loads),
+            partial(warehouse.replace_loads, WIDE_ROWS, good_rows, loads),
+            partial(warehouse.replace_loads, QUARANTINE, bad_rows, loads),
         ],
     )
     pending = pending_loads(warehouse)

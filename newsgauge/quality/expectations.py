@@ -52,7 +52,8 @@ FEED_EXPECTATIONS = (
         """
         SELECT coalesce(sum(n), 0)
         FROM (SELECT globaleventid, count(globaleventid) AS n FROM mention_feed GROUP BY 1)
-        LEFT ANTI JOIN (SELECT DISTINCT globaleventid FROM event_feed) USING (globaleventid)
+        LEFT JOIN (SELECT DISTINCT globaleventid AS known FROM event_feed) ON globaleventid = known
+        WHERE known IS NULL
         """,
     ),
 )
@@ -92,8 +93,9 @@ def run_expectations(
         if tables:
             sql = f"WITH {named} ({sql.replace('{', '{{').replace('}', '}}')}\n)"
         answer = spark.sql(sql, **tables).limit(1)
-        actual, expected = F.first(answer[0]), F.lit(expectation.expected)
-        return answer.select(
+        cells = answer.toDF(*(f"cell_{position}" for position in range(len(answer.columns))))
+        actual, expected = F.first("cell_0"), F.lit(expectation.expected)
+        return cells.select(
             F.lit(expectation.name).alias("check_name"),
             actual.try_cast(shown_as).alias("actual"),
             expected.try_cast(shown_as).alias("expected"),

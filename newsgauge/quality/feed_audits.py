@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from newsgauge.functions.ordering import best_by, smallest_row
 from newsgauge.model import EVENT_FEED, EVENT_FIELDS, MENTION_FEED, MENTION_FIELDS, Table
 from newsgauge.operators.calendar import days_spanned
+from newsgauge.operators.joins import skew_join
 from newsgauge.sources.scratch import materialize
 from newsgauge.sources.tables import read_table
 
@@ -112,26 +113,24 @@ def dedupe_event_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each event's first delivery, with how often and in how many versions it was sent.
 
     Records are not meant to change once written, so the earliest row wins; among rows of the same
-    file, the smallest.
+    file, the smallest. Most events come just once, and bypass the comparing of whole rows.
     """
     details = [field for field in EVENT_FIELDS if field != "globaleventid"]
-    versions = (
-        read_table(spark, data_dir, EVENT_FEED)
-        .where("globaleventid IS NOT NULL")
-        .groupBy(*EVENT_FIELDS)
-        .agg(F.min("file_ts").alias("file_ts"), F.count("*").alias("n"))
-    )
+    events = read_table(spark, data_dir, EVENT_FEED).where("globaleventid IS NOT NULL")
+    sent_again = materialize(events.groupBy("globaleventid").count().where("count > 1"))
+    counted = skew_join(events, sent_again, ["globaleventid"], "left")
+    sent_once = counted.where("count IS NULL").selectExpr(*EVENT_FEED.columns, "1L", "1L")
     return (
-        versions.groupBy("globaleventid")
-        .agg(
-            smallest_row(["file_ts", *details]).alias("kept"),
-            F.sum("n").alias("n_deliveries"),
-            F.count("*").alias("n_versions"),
-        )
+        counted.where("count > 1")
+        .groupBy(*EVENT_FIELDS, "count")
+        .agg(F.min("file_ts").alias("file_ts"))
+        .groupBy("globaleventid", "count")
+        .agg(smallest_row(["file_ts", *details]).alias("kept"), F.count("*").alias("n_versions"))
         .selectExpr(
             "globaleventid",
             *(f"kept.{column}" for column in (*details, "file_ts")),
-            "n_deliveries",
+            "count AS n_deliveries",
             "n_versions",
         )
+        .union(sent_once)
     )

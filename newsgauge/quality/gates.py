@@ -80,7 +80,7 @@ def _numbered(gates: list[DataFrame]) -> DataFrame:
 
 
 def stage_quality_gates(spark: SparkSession, data_dir: str, enforcing: bool = False) -> DataFrame:
-    """How the two staging gates would judge the landed staging lines if none were set aside.
+    """What the two staging gates would find in the landed staging lines if none were set aside.
 
     Both gates are reported even if the first fails. ``enforcing`` raises at the first failed one.
     """
@@ -89,7 +89,8 @@ def stage_quality_gates(spark: SparkSession, data_dir: str, enforcing: bool = Fa
     if enforcing:
         for number, checks in enumerate(gates, 1):
             enforce(checks, f"staging gate {number}")
-    return _numbered(gates).selectExpr("*", "bool_and(passed) OVER (PARTITION BY gate) AS gate_passed")
+    gate_passed = F.expr("bool_and(passed) OVER (PARTITION BY gate)")
+    return _numbered(gates).withColumn("gate_passed", gate_passed)
 
 
 def _load_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +116,8 @@ def load_gate_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         _load_checks(spark, data_dir)
         .groupBy("gate")
         .agg(F.expr("count(*) AS n_checks"), F.expr("count_if(NOT passed) AS n_failed"))
-        .selectExpr("*", "n_failed = 0 AS passed", f"nvl(sum(n_failed) {earlier}, 0) > 0 AS blocked")
+        .withColumn("passed", F.expr("n_failed = 0"))
+        .withColumn("blocked", F.expr(f"coalesce(sum(n_failed) {earlier}, 0) > 0"))
     )
 
 

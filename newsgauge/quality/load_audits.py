@@ -73,7 +73,7 @@ def load_reconciliation(
     per_id = (
         from_events.unionByName(mentions.selectExpr(*PAIR_KEY, "1L AS mentions"), True)
         .groupBy(*PAIR_KEY)
-        .agg(*(F.expr(f"coalesce(sum({c}), 0) AS {c}") for c in ("events", "mentions", *per_mention)))
+        .agg(*(F.expr(f"nvl(sum({c}), 0) AS {c}") for c in ("events", "mentions", *per_mention)))
     )
     partners = "if(globaleventid IS NULL, 0, mentions)"
     return per_id.groupBy("batch_date").agg(

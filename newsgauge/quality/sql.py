@@ -192,7 +192,8 @@ CODE_TABLE_FINDINGS = WITH_WIDE + for_each_dimension(
 REJECTED_VALUES = "\nUNION ALL\n".join(
     f"""
     SELECT globaleventid, file_ts, '{column}' AS column_name, {column} AS raw_value,
-           if({column} IS NULL, 'missing', 'malformed') AS reason, {_SAME_DAY_MENTIONS} AS n_mentions
+           if({column} IS NULL, 'missing', 'malformed') AS reason,
+           {_SAME_DAY_MENTIONS} AS n_mentions
     FROM event_feed e WHERE ({is_valid}) IS NOT TRUE"""
     for column, is_valid in {
         "globaleventid": "regexp_full_match(globaleventid, '[0-9]{1,18}')",

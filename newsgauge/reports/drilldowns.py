@@ -22,6 +22,28 @@ def _subtotals(facts: DataFrame, *grain: str) -> DataFrame:
     )
 
 
+def _event_subtotals(facts: DataFrame, *grain: str) -> DataFrame:
+    """Subtotals from which distinct events can be counted at any coarser grain.
+
+    Nearly every event lies in a single cell of the grain, so such events simply add up. Only the
+    others keep their id, and the grouping sets copy a row per cell rather than a row per event.
+    """
+    in_one_cell = F.expr("count(*) OVER (PARTITION BY globaleventid) = 1")
+    return (
+        _subtotals(facts, *grain, "globaleventid")
+        .withColumn("in_one_cell", in_one_cell)
+        .groupBy(*grain, F.expr("if(in_one_cell, NULL, globaleventid) AS scattered_id"))
+        .agg(
+            *(F.sum(name).alias(name) for name in ("n", "n_rated", "n_below_zero", "total")),
+            F.expr("count_if(in_one_cell) AS own_events"),
+        )
+    )
+
+
+def _n_events() -> Column:
+    return F.expr("sum(own_events) + count(DISTINCT scattered_id) AS n_events")
+
+
 def _avg_rating() -> Column:
     return mean_of("sum(total)", "sum(n_rated)").alias("avg_rating")
 
@@ -38,12 +60,12 @@ def stability_rollup(spark: SparkSession, star_dir: str, period: Period = CALEND
                 ELSE 'country' END AS level"""
     )
     return (
-        _subtotals(facts, "year_month", *places, "globaleventid")
+        _event_subtotals(facts, "year_month", *places)
         .groupingSets(levels, "year_month", *places)
         .agg(
             level,
             F.sum("n").alias("n_rows"),
-            F.count_distinct("globaleventid").alias("n_events"),
+            _n_events(),
             _avg_rating(),
         )
         .select("year_month", "level", *places, "n_rows", "n_events", "avg_rating")
@@ -78,12 +100,12 @@ def actor_religion_cube(spark: SparkSession, star_dir: str) -> DataFrame:
     """
     axes = ["continent", "acttypdesc", "relcat"]
     return (
-        _subtotals(read_facts(spark, star_dir, *axes), *axes, "globaleventid")
+        _event_subtotals(read_facts(spark, star_dir, *axes), *axes)
         .cube(*axes)
         .agg(
             F.expr("int(grouping_id()) AS omitted"),
             F.sum("n").alias("n_rows"),
-            F.count_distinct("globaleventid").alias("n_events"),
+            _n_events(),
             F.sum("n_below_zero").alias("n_negative"),
             _avg_rating(),
         )

@@ -7,6 +7,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsgauge.functions.dates import whole_minutes
 from newsgauge.functions.parsing import parse_time
 from newsgauge.functions.ratings import mean_rating
 from newsgauge.model import CALENDAR, EVENT_FACT, MENTION_FEED, PRODUCTION, UNKNOWN, Period, Table
@@ -101,13 +102,11 @@ def approx_mention_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
     They show how long a load would have to wait to catch a given share of the mentions.
     """
-    micros = "timestampdiff(MICROSECOND, first_seen, file_ts)"
-    whole_minutes = f"({micros} - pmod({micros}, 60000000)) div 60000000"
     percentiles = F.percentile_approx("delay", [0.5, 0.9, 0.99], PERCENTILE_ACCURACY)
     return (
         read_feed(spark, data_dir, MENTION_FEED)
         .withColumn("first_seen", parse_time("tbrmved1"))
-        .selectExpr("batch_date", f"{whole_minutes} AS delay")
+        .select("batch_date", whole_minutes("first_seen", "file_ts").alias("delay"))
         .groupBy("batch_date")
         .agg(
             F.count("delay").alias("n_mentions"),
@@ -163,7 +162,8 @@ def sampled_country_stability(
     """
     store_dir = store_dir or scratch_folder(spark, "sample")
     facts = read_facts(spark, star_dir, "cntrycd", period=period, rated=True)
-    drawn = sample_per_group(facts.selectExpr(*EVENT_FACT.columns, "cntrycd"), "cntrycd", size, seed)
+    located = facts.selectExpr(*EVENT_FACT.columns, "cntrycd")
+    drawn = sample_per_group(located, "cntrycd", size, seed)
     drawn.write.mode("overwrite").parquet(table_path(store_dir, FACT_SAMPLE))
     return (
         read_table(spark, store_dir, FACT_SAMPLE)

@@ -12,20 +12,14 @@ from pyspark.sql import functions as F
 from newsgauge.functions.ordering import best_by
 from newsgauge.functions.parsing import parse_rating
 from newsgauge.functions.ratings import mean_of, rating_sum
-from newsgauge.functions.text import event_country, outlet
-from newsgauge.model import EVENT_FEED, MENTION_FEED
+from newsgauge.functions.text import event_country
+from newsgauge.model import EVENT_FEED
 from newsgauge.operators.similarity import similar_sets
+from newsgauge.sources.coverage import read_coverage
 from newsgauge.sources.scratch import materialize
 from newsgauge.sources.tables import read_table
 
 
-def read_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct ``(globaleventid, outlet)`` pairs. No event has more rows than there are outlets."""
-    mentions = read_table(spark, data_dir, MENTION_FEED)
-    named = mentions.where("globaleventid IS NOT NULL AND trim(newsource) != ''")
-    return named.select("globaleventid", outlet().alias("outlet")).distinct()
-
-
 def _reports(spark: SparkSession, data_dir: str, *details: str) -> DataFrame:
     """One row per outlet and covered version of a located event; versions differ in ``details``."""
     versions = (
@@ -99,7 +93,7 @@ def outlet_overlap_pairs(
     A pair is listed if it shares ``min_shared`` events, and these are at least ``min_percent`` of
     the events that either outlet covers.
     """
-    memberships = read_coverage(spark, data_dir).selectExpr("outlet AS owner", "globaleventid AS item")
+    memberships = read_coverage(spark, data_dir).toDF("item", "owner")
     return similar_sets(memberships, min_shared, min_percent).selectExpr(
         "a AS outlet_a",
         "b AS outlet_b",
@@ -127,7 +121,8 @@ def outlet_adjusted_stability(
     )
     country, by_outlet = "OVER (PARTITION BY cntrycd)", "OVER (PARTITION BY outlet)"
     level = F.expr(f"sum(double(total) - n * slant) {country} / sum(n) {country}")
-    slant = F.expr(f"sum(double(total) - n * level) {by_outlet} / (sum(n) {by_outlet} + {shrinkage})")
+    outlet_size = f"sum(n) {by_outlet} + {shrinkage}"
+    slant = F.expr(f"sum(double(total) - n * level) {by_outlet} / ({outlet_size})")
     fitted = cells.withColumn("slant", F.lit(0.0))
     for _ in range(iterations - 1):
         fitted = fitted.withColumn("level", level).withColumn("slant", slant)

@@ -31,7 +31,8 @@ FROM (
 """
 
 COUNTRY_STABILITY_RANKING = f"""{WITH_FACTS}, ranked AS (
-    SELECT *, (rank() OVER (PARTITION BY year_month ORDER BY avg_rating DESC))::INT AS stability_rank
+    SELECT *,
+           (rank() OVER (PARTITION BY year_month ORDER BY avg_rating DESC))::INT AS stability_rank
     FROM (SELECT year_month, cntrycd, count(*) AS n_rows, {rounded_mean("rating")} AS avg_rating
           FROM rated GROUP BY year_month, cntrycd)
 )
@@ -85,7 +86,11 @@ EVENT_CLASS_DRILLDOWN = "\nUNION ALL\n".join(
            avg(goldstein_scale) AS avg_rating
     FROM event_fact JOIN evntclass_dim USING (evntcls_key) GROUP BY {node}"""
     for depth, node, parent in (
-        (4, "envtclscd, evntypcd, evntsubtypcd, evntcd", "PARTITION BY envtclscd, evntypcd, evntsubtypcd"),
+        (
+            4,
+            "envtclscd, evntypcd, evntsubtypcd, evntcd",
+            "PARTITION BY envtclscd, evntypcd, evntsubtypcd",
+        ),
         (3, "envtclscd, evntypcd, evntsubtypcd", "PARTITION BY envtclscd, evntypcd"),
         (2, "envtclscd, evntypcd", "PARTITION BY envtclscd"),
         (1, "envtclscd", ""),
@@ -124,13 +129,15 @@ WINDOW peers AS (PARTITION BY cntrycd, year_month) QUALIFY place <= 5
 
 TOP_ACTORS_BY_REGION = f"""{WITH_FACTS}, actors AS (
     SELECT continent, region,
-           translate(trim(actorname, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
+           translate(trim(actorname, ' '),
+                     'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
                AS actor,
            count(DISTINCT globaleventid) AS n_events, min(rating) AS worst_rating
     FROM placed WHERE rating < 0 GROUP BY ALL
 )
 SELECT continent, region,
-       (row_number() OVER (PARTITION BY continent, region ORDER BY n_events DESC, actor))::INT AS place,
+       (row_number() OVER (PARTITION BY continent, region ORDER BY n_events DESC, actor))::INT
+           AS place,
        actor, n_events, worst_rating
 FROM actors WHERE actor <> '' AND actor <> 'UNKWN' QUALIFY place <= 10
 """

@@ -59,7 +59,7 @@ def stability_comparison(
 def country_stability_ranking(
     spark: SparkSession, star_dir: str, period: Period = CALENDAR
 ) -> DataFrame:
-    """Each month's countries from most to least stable, and the places gained on the month before."""
+    """Each month's countries from most to least stable, and the places gained within a month."""
     within_month = Window.partitionBy("year_month").orderBy(F.desc("avg_rating"))
     month_number = F.expr("year_month div 100 * 12 + year_month % 100")
     month_before = Window.partitionBy("cntrycd").orderBy(month_number).rangeBetween(-1, -1)

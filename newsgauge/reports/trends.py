@@ -32,7 +32,7 @@ def rolling_country_stability(
 ) -> DataFrame:
     """Each country's daily, trailing 7-day and trailing 28-day mean rating, quiet days included."""
     days, span = materialize_with(
-        read_country_days(spark, star_dir, period).select("cntrycd", "day_number", "n_rows", "total"),
+        read_country_days(spark, star_dir, period).drop("event_date", "avg_rating"),
         first=F.expr("coalesce(min(day_number), 0)"),
         last=F.expr("coalesce(max(day_number), 0)"),
     )
@@ -65,7 +65,8 @@ def rolling_country_stability(
 def weekly_region_trend(spark: SparkSession, star_dir: str, period: Period = CALENDAR) -> DataFrame:
     """Volume and rating per region and week (Monday to Sunday), against the week before."""
     region = ["continent", "region"]
-    week_before = Window.partitionBy(*region).orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
+    by_week = Window.partitionBy(*region).orderBy(F.unix_date("week_start"))
+    week_before = by_week.rangeBetween(-7, -7)
     change = F.col("avg_rating") - F.max("avg_rating").over(week_before)
     return (
         read_facts(spark, star_dir, *region, period=period, rated=True)

@@ -19,6 +19,8 @@ QUOTED_TEXT = {
     "sep": "\t",
     "quote": '"',
     "escape": '"',
+    # Left at its default, this would be the NUL character, and quoted fields would lose theirs.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -27,8 +29,11 @@ QUOTED_TEXT = {
 # One field, quoted or plain. The possessive quantifiers keep matching linear on any line.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^\t]*+)'
 
-# A Unicode noncharacter. Naming it as the null value stops the reader taking "" for null.
-_NO_TEXT = chr(0xFFFF)
+# A line this short cannot have the 20,480 fields at which Spark's parser fails the whole job.
+_SAFE_BYTES = 20_000
+
+# A Unicode noncharacter, for parser options that cannot be switched off but must never match.
+NO_TEXT = chr(0xFFFF)
 
 
 def write_text(
@@ -56,7 +61,7 @@ def read_text(spark: SparkSession, path: str, table: Table, keep_empty: bool = F
     return (
         spark.read.schema(table.schema)
         .options(**QUOTED_TEXT, multiLine="true", mode="FAILFAST")
-        .option("nullValue", _NO_TEXT if keep_empty else "")
+        .option("nullValue", NO_TEXT if keep_empty else "")
         .csv(path)
     )
 
@@ -86,24 +91,17 @@ def split_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     This is the reader for files that cannot be trusted. Each line stands alone, so an open quote
     spoils only its own line, and a line must have exactly one field per column.
     """
+    schema = ", ".join(f"{name} string" for name in (*columns, "misfit"))
+    options = {**QUOTED_TEXT, "columnNameOfCorruptRecord": "misfit"}
+    # Spark's parser makes the best of a stray quote, so lines with quotes are checked beforehand.
     line = F.col("line")
     all_fields = rf"\A(?:{_FIELD}\t){{{len(columns) - 1}}}{_FIELD}\z"
-    next_field = F.lit(rf"\G({_FIELD})\t")
-    quoted = F.regexp_extract_all(F.concat(line, F.lit("\t")), next_field, 1)
-    fields = F.when(~line.contains('"'), F.split(line, "\t")).when(line.rlike(all_fields), quoted)
-
-    def value(position: int) -> str:
-        field = f"get(fields, {position})"
-        inside = f"replace(substr({field}, 2, length({field}) - 2), '\"\"', '\"')"
-        return (
-            f"CASE WHEN {field} IN ('', '\"\"') THEN NULL "
-            f"WHEN startswith({field}, '\"') THEN {inside} ELSE {field} END"
-        )
-
-    # Passing the fields through a generator splits each line once. As a plain column, the split
+    is_plain = ~line.contains('"') & F.expr(f"octet_length(line) BETWEEN 1 AND {_SAFE_BYTES}")
+    fields = F.from_csv(F.when(is_plain | line.rlike(all_fields), line), schema, options)
+    # Passing the fields through a generator parses each line once. As a plain column, the parsing
     # would be copied into every condition that a later filter puts on a field.
     return lines.withColumn("fields", F.explode(F.array(fields))).selectExpr(
         *lines.columns,
-        f"array_size(fields) <=> {len(columns)} AS well_formed",
-        *(f"{value(position)} AS {column}" for position, column in enumerate(columns)),
+        "fields IS NOT NULL AND fields.misfit IS NULL AS well_formed",
+        *(f"fields.{column}" for column in columns),
     )

@@ -6,7 +6,6 @@ from collections.abc import Callable, Sequence
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from newsgauge.model import Table
 from newsgauge.sources.files import Folder
@@ -48,7 +47,8 @@ class PartitionedTable:
 
     def read_beside(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` belong in. No other is even listed."""
-        return self._stored(self._partitions_of(rows) if self._data.exists() else []).drop(PARTITION)
+        partitions = self._partitions_of(rows) if self._data.exists() else []
+        return self._stored(partitions).drop(PARTITION)
 
     def append(self, rows: DataFrame) -> None:
         self._filed(rows).write.mode("append").partitionBy(PARTITION).parquet(self._data.uri)

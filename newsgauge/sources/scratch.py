@@ -34,7 +34,7 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new, empty shared folder. It lasts until its ``scratch_scope``, or the application, ends."""
+    """A new, empty shared folder that lasts until its ``scratch_scope`` or the application ends."""
     folder = TemporaryFolder(spark, shared_root(spark), f"newsgauge-{purpose}")
     _made_in_scope.get([]).append(folder)
     return folder.uri

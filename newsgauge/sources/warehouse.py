@@ -168,17 +168,17 @@ class Warehouse:
 
     def _create_namespaces(self, name: str) -> None:
         for layer in (STAGING, PRODUCTION):
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_namespace(name, layer)}")
+            location = _location(self.folder(layer))
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_namespace(name, layer)} {location}")
 
     def _register(self, name: str, table: Table) -> None:
         if not self.holds(table):
             self.clear(table)
         listed = _catalog_name(name, table)
         partitioning = f"PARTITIONED BY ({LOAD_ID})" if table.by_load else ""
-        location = self.path(table).replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {listed} ({_stored_layout(table).schema}) "
-            f"USING parquet {partitioning} LOCATION '{location}'"
+            f"USING parquet {partitioning} {_location(self.path(table))}"
         )
         if table.by_load:
             self.spark.sql(f"REPAIR TABLE {listed} SYNC PARTITIONS")
@@ -189,6 +189,11 @@ class Warehouse:
         return writer.partitionBy(LOAD_ID) if table.by_load else writer
 
 
+def _location(path: str) -> str:
+    escaped = path.replace("\\", "\\\\").replace("'", "\\'")
+    return f"LOCATION '{escaped}'"
+
+
 def _namespace(name: str, layer: str) -> str:
     if not (name.isascii() and name.isidentifier()):
         raise ValueError(f"a warehouse name must be a plain identifier, not {name!r}")

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from newsgauge.functions.dates import whole_minutes
 from newsgauge.functions.parsing import parse_time
 from newsgauge.functions.text import outlet
 from newsgauge.model import CONTROL, MENTION_FEED, MENTION_FIELDS, PRODUCTION, Table
+from newsgauge.operators.joins import without_matches
 from newsgauge.sources.merge_table import PARTITION, MergeTable, PartitionedTable, put, withdraw
 from newsgauge.sources.scratch import materialize, materialize_with, scratch_folder
 from newsgauge.streaming.runtime import Pace, checkpoint_of, run_batches, stream_table
@@ -53,11 +55,9 @@ def stream_dedupe_mentions(
     output_dir = output_dir or scratch_folder(spark, "mentions")
     article_day = F.coalesce(parse_time("tbrmved2").cast("date").cast("string"), F.lit("undated"))
     table = PartitionedTable(spark, output_dir, DISTINCT_MENTIONS, article_day)
-    same_mention = F.expr(" AND ".join(f"new.{name} <=> old.{name}" for name in MENTION_FIELDS))
 
     def append_new(batch: DataFrame, number: int) -> None:
-        seen = table.read_beside(batch).alias("old")
-        table.append(batch.distinct().alias("new").join(seen, same_mention, "left_anti"))
+        table.append(without_matches(batch.distinct(), table.read_beside(batch), MENTION_FIELDS))
 
     mentions = stream_table(spark, data_dir, MENTION_FEED, pace).where("globaleventid IS NOT NULL")
     checkpoint_dir = checkpoint_of(output_dir, DISTINCT_MENTIONS)
@@ -113,7 +113,7 @@ def stream_coverage_waves(
 
     def changes(batch: DataFrame, stored: DataFrame) -> DataFrame:
         new, bounds = materialize_with(
-            join_waves(_spans(batch)),
+            _spans(batch),
             first_day=F.expr(f"string(date(min(first_time) - INTERVAL {WAVE_GAP}))"),
         )
         recent = stored.where(F.col(PARTITION) >= bounds["first_day"]).drop(PARTITION)
@@ -132,8 +132,9 @@ def stream_coverage_waves(
 def breaking_events(sightings: DataFrame, min_outlets: int = BREAKING_OUTLETS) -> DataFrame:
     """The events that ``min_outlets`` outlets have covered, and the delivery that made it so."""
     in_order = Window.partitionBy("globaleventid").orderBy("file_ts")
+    hopeful = sightings.groupBy("globaleventid").count().where(f"count >= {min_outlets}")
     return (
-        _first_sightings(sightings)
+        _first_sightings(sightings.join(hopeful, "globaleventid", "left_semi"))
         .groupBy("globaleventid", "file_ts")
         .count()
         .withColumn("so_far", F.sum("count").over(in_order))
@@ -144,7 +145,7 @@ def breaking_events(sightings: DataFrame, min_outlets: int = BREAKING_OUTLETS) -
             F.sum("count").alias("n_outlets"),
         )
         .where("breaking_ts IS NOT NULL")
-        .selectExpr("*", "timestampdiff(MINUTE, first_ts, breaking_ts) AS minutes_to_break")
+        .withColumn("minutes_to_break", whole_minutes("first_ts", "breaking_ts"))
         .select(BREAKING_EVENTS.columns)
     )
 

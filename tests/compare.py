@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -58,3 +60,15 @@ def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
     layout = [(name, SPARK_TYPE_OF.get(kind, kind.lower())) for name, kind, *_ in described]
     assert result.dtypes == layout, f"{result.dtypes} != {layout}"
     assert_same_rows(result, connection.sql(sql).fetchall())
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def data_files(folder: Path) -> set[Path]:
+    """The visible files under a folder. Spark names them anew whenever it writes."""
+    files = (path for path in folder.rglob("*") if path.is_file())
+    return {path for path in files if not path.name.startswith((".", "_"))}
