@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from newsgauge import jobs
 from newsgauge.functions.parsing import parse_day
-from newsgauge.model import CALENDAR, DIMENSIONS, EVENT_FACT, EVENT_FEED, RAW
+from newsgauge.model import CALENDAR, DIMENSIONS, EVENT_FACT, EVENT_FEED, LOCATION, RAW
+from newsgauge.operators.dimensions import keys_to_codes
 from newsgauge.plans import daily, maintenance, prepare, production, stage
 from newsgauge.quality.checks import QualityError
 from newsgauge.session import build_session
 from newsgauge.sources.landing import MissingFeedError
+from newsgauge.sources.staging_files import capture_lines
 from newsgauge.sources.tables import read_code_tables, read_feeds
 from newsgauge.sources.warehouse import Warehouse
 from newsgauge.streaming.loads import follow_staging
@@ -78,6 +80,31 @@ def _refresh_labels(spark: SparkSession, args: Namespace) -> None:
         maintenance.refresh_labels(warehouse, dimension, code_table)
 
 
+def _summarize(spark: SparkSession, args: Namespace) -> None:
+    """Add one load of the production fact to the daily summary per country."""
+    warehouse = Warehouse(spark, args.warehouse)
+    locations = {LOCATION: warehouse.read(LOCATION.stored)}
+    facts = keys_to_codes(warehouse.read(EVENT_FACT, [args.load_id]), locations)
+    maintenance.add_to_summary(warehouse, facts, args.load_id)
+
+
+def _rebuild_events(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the per-event fact table from the per-mention fact."""
+    warehouse = Warehouse(spark, args.warehouse)
+    maintenance.rebuild_event_grain(warehouse, warehouse.read(EVENT_FACT))
+
+
+def _archive_wide(spark: SparkSession, args: Namespace) -> None:
+    """Replace a folder's content with the raw layer's wide rows, as Parquet by year and month."""
+    raw = Warehouse(spark, args.warehouse).folder(RAW)
+    prepare.archive_by_month(*read_feeds(spark, raw), read_code_tables(spark, raw), args.folder)
+
+
+def _capture_staging(spark: SparkSession, args: Namespace) -> None:
+    """Copy the waiting staging lines into a table folder, for dry runs and previews."""
+    capture_lines(spark, args.staging, args.folder)
+
+
 def _import_star(spark: SparkSession, args: Namespace) -> None:
     """Replace the fact and the four dimensions with those of a table folder."""
     tables = [EVENT_FACT, *(dimension.stored for dimension in DIMENSIONS)]
@@ -126,6 +153,7 @@ ARGUMENTS = {
     "day": {"type": date.fromisoformat, "help": "yyyy-MM-dd"},
     "period": _PERIOD,
     "job": {"help": "a name that the list command shows"},
+    "load_id": {"help": "a file day, or the name of a delivery"},
     "folder": {},
     "settings": {"nargs": "*", "metavar": "name=value"},
     "statement": {},
@@ -151,6 +179,10 @@ COMMANDS = {
     "catch-up": (_catch_up, "--warehouse --calendar"),
     "extend-calendar": (_extend_calendar, "--warehouse --calendar"),
     "refresh-labels": (_refresh_labels, "--warehouse"),
+    "summarize": (_summarize, "load_id --warehouse"),
+    "rebuild-events": (_rebuild_events, "--warehouse"),
+    "archive-wide": (_archive_wide, "folder --warehouse"),
+    "capture-staging": (_capture_staging, "folder --staging"),
     "import-star": (_import_star, "folder --warehouse"),
     "export-fact": (_export_fact, "folder --warehouse"),
     "reset": (_reset, "--warehouse --name"),

@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from newsgauge.model import LANDED_LINES, LOAD_ID, WIDE_ROWS, Period
 from newsgauge.operators.staging import accepted, inspect_lines
-from newsgauge.sources.delimited import QUOTED_TEXT, read_text
+from newsgauge.sources.delimited import QUOTED_TEXT, read_lines, read_text
 from newsgauge.sources.files import Folder
-from newsgauge.sources.tables import no_rows, read_table, replace_partitions
+from newsgauge.sources.tables import no_rows, read_table, replace_partitions, table_path
 
 DAY_PREFIX = "batch_date="
+# How the paths of staging files start in ``landed_lines``.
+LANDED_PREFIX = "staging/"
+
 DATED_WIDE_ROWS = WIDE_ROWS.plus("batch_date date")
 
 
@@ -44,10 +47,16 @@ def read_days(spark: SparkSession, staging_dir: str) -> DataFrame:
     return rows.selectExpr(*DATED_WIDE_ROWS.columns)
 
 
-def landed_staging_lines(spark: SparkSession, data_dir: str, prefix: str = "staging/") -> DataFrame:
-    """The staging folder's ``(path, line)`` rows from a line-by-line copy of the landing area."""
-    lines = read_table(spark, data_dir, LANDED_LINES).where(F.col("path").startswith(prefix))
-    return lines.selectExpr(f"substr(path, {len(prefix) + 1}) AS path", "line")
+def capture_lines(spark: SparkSession, staging_dir: str, data_dir: str) -> None:
+    """Replace a table folder's ``landed_lines`` with the lines that wait in a staging folder."""
+    lines = read_lines(spark, staging_dir).selectExpr(f"'{LANDED_PREFIX}' || path AS path", "line")
+    lines.write.mode("overwrite").parquet(table_path(data_dir, LANDED_LINES))
+
+
+def landed_staging_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging folder's ``(path, line)`` rows from a table folder's ``landed_lines``."""
+    lines = read_table(spark, data_dir, LANDED_LINES).where(f"path LIKE '{LANDED_PREFIX}%'")
+    return lines.selectExpr(f"substr(path, {len(LANDED_PREFIX) + 1}) AS path", "line")
 
 
 def read_staged_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,8 @@
 """Jobs that follow the feeds or the staging folder as files arrive.
 
+The ``stream_`` jobs read the feeds from a landing area or a table folder. Each keeps its table and
+its checkpoint in ``output_dir``, and resumes from there; without one, it runs in scratch space.
+
 Rows can come weeks late, so none of these jobs has a watermark: any order of arrival, batching or
 restart ends in the same tables. Totals per country, which stay small, live in Spark's state store.
 State per event or mention would outgrow the executors, so it lives in partitioned tables, of which

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from newsgauge.functions.parsing import parse_rating
 from newsgauge.functions.ratings import mean_rating
 from newsgauge.functions.text import event_country
-from newsgauge.model import EVENT_FEED, PRODUCTION, RATING_TYPE, Table
+from newsgauge.model import PRODUCTION, RATING_TYPE, Table
+from newsgauge.sources.landing import EVENT_FILES
 from newsgauge.sources.merge_table import MergeTable, put
 from newsgauge.sources.scratch import scratch_folder
-from newsgauge.streaming.runtime import Pace, checkpoint_of, keep_current, stream_table
+from newsgauge.streaming.runtime import Pace, checkpoint_of, keep_current, stream_feed
 
 HOURLY_STABILITY = Table(
     PRODUCTION,
@@ -37,7 +38,7 @@ MIN_SEVERE_EVENTS = 3
 
 
 def _located_ratings(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
-    events = stream_table(spark, data_dir, EVENT_FEED, pace)
+    events = stream_feed(spark, data_dir, EVENT_FILES, pace)
     return events.select(
         event_country().alias("cntrycd"), parse_rating().alias("rating"), "file_ts"
     ).where("cntrycd IS NOT NULL")

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from newsgauge.functions.dates import whole_minutes
 from newsgauge.functions.parsing import parse_time
 from newsgauge.functions.text import outlet
-from newsgauge.model import CONTROL, MENTION_FEED, MENTION_FIELDS, PRODUCTION, Table
+from newsgauge.model import CONTROL, MENTION_FIELDS, PRODUCTION, Table
 from newsgauge.operators.joins import without_matches
+from newsgauge.sources.landing import MENTION_FILES
 from newsgauge.sources.merge_table import PARTITION, MergeTable, PartitionedTable, put, withdraw
 from newsgauge.sources.scratch import materialize, materialize_with, scratch_folder
-from newsgauge.streaming.runtime import Pace, checkpoint_of, run_batches, stream_table
+from newsgauge.streaming.runtime import Pace, checkpoint_of, run_batches, stream_feed
 
 DISTINCT_MENTIONS = Table(PRODUCTION, "distinct_mentions", MENTION_FIELDS)
 COVERAGE_WAVES = Table(
@@ -59,7 +60,7 @@ def stream_dedupe_mentions(
     def append_new(batch: DataFrame, number: int) -> None:
         table.append(without_matches(batch.distinct(), table.read_beside(batch), MENTION_FIELDS))
 
-    mentions = stream_table(spark, data_dir, MENTION_FEED, pace).where("globaleventid IS NOT NULL")
+    mentions = stream_feed(spark, data_dir, MENTION_FILES, pace).where("globaleventid IS NOT NULL")
     checkpoint_dir = checkpoint_of(output_dir, DISTINCT_MENTIONS)
     run_batches(mentions.drop("file_ts"), checkpoint_dir, append_new, pace)
     return table.read()
@@ -123,7 +124,7 @@ def stream_coverage_waves(
     def merge(batch: DataFrame, number: int) -> None:
         table.merge(f"batch-{number}", lambda stored: changes(batch, stored))
 
-    mentions = stream_table(spark, data_dir, MENTION_FEED, pace).where("globaleventid IS NOT NULL")
+    mentions = stream_feed(spark, data_dir, MENTION_FILES, pace).where("globaleventid IS NOT NULL")
     timed = mentions.select("globaleventid", "tbrmved2", "file_ts")
     run_batches(timed, checkpoint_of(output_dir, COVERAGE_WAVES), merge, pace)
     return table.read()
@@ -176,7 +177,7 @@ def stream_breaking_events(
     def merge(batch: DataFrame, number: int) -> None:
         table.merge(f"batch-{number}", lambda stored: changes(batch))
 
-    mentions = stream_table(spark, data_dir, MENTION_FEED, pace)
+    mentions = stream_feed(spark, data_dir, MENTION_FILES, pace)
     sightings = mentions.select("globaleventid", outlet().alias("outlet"), "file_ts").dropna()
     run_batches(sightings, checkpoint_of(output_dir, BREAKING_EVENTS), merge, pace)
     return table.read()

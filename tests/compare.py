@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
 from io import StringIO
@@ -47,10 +48,12 @@ def _same(left, right) -> bool:
 def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """The rows are equal in any order, repeats included; doubles to nine digits."""
     actual = actual.collect() if isinstance(actual, DataFrame) else actual
-    got, wanted = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
+    counts = Counter(map(tuple, actual))
+    counts.subtract(map(tuple, expected))
+    got, wanted = (sorted(rest.elements(), key=_sort_key) for rest in (+counts, -counts))
     for left, right in zip(got, wanted):
         assert len(left) == len(right) and all(map(_same, left, right)), f"{left} != {right}"
-    assert len(got) == len(wanted), f"{len(got)} rows instead of {len(wanted)}"
+    assert len(got) == len(wanted), f"unexpected {got[-3:]}, missing {wanted[-3:]}"
 
 
 def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:

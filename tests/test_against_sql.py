@@ -1,5 +1,7 @@
 """Each job with an exact result gives the same columns and rows as its plain SQL statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from newsgauge.networks import countries
@@ -108,9 +110,27 @@ SQL_OF = {
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
-@pytest.mark.parametrize("job", SQL_OF, ids=lambda job: job.__name__)
-def test_job_matches_its_sql(spark, data_dir, job):
-    result = job(spark, data_dir)
-    assert_matches_sql(result, data_dir, SQL_OF[job])
+def compare(spark, job, folder: str) -> None:
+    result = job(spark, folder)
+    assert_matches_sql(result, folder, SQL_OF[job])
     plan = physical_plan(result)
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, started side by side because each one leaves most cores idle."""
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["job"], item.callspec.params["tables"]) for item in selected]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        (job, tables): pool.submit(compare, spark, job, request.getfixturevalue(tables))
+        for job, tables in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
+@pytest.mark.parametrize("job", SQL_OF, ids=lambda job: job.__name__)
+def test_job_matches_its_sql(comparisons, job, tables):
+    comparisons[job, tables].result()

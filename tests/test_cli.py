@@ -8,6 +8,7 @@ import pytest
 from newsgauge import jobs
 from newsgauge.cli import main
 from newsgauge.model import Period
+from newsgauge.plans import previews
 from tests.compare import assert_same_rows, data_files
 from tests.tables import event, land, mention
 
@@ -34,6 +35,8 @@ def run(spark, tmp_path):
 
 def test_three_commands_load_a_day_that_sql_can_then_query(spark, run, tmp_path):
     assert run(["prepare-day", "2019-02-05"], "landing", "staging") == 0
+    assert run(["capture-staging", f"{tmp_path}/trial"], "staging") == 0
+    assert previews.staged_fact(spark, f"{tmp_path}/trial").count() == 4
     assert run(["stage"], "warehouse", "staging", "archive") == 0
     assert run(["load"], "warehouse") == 0
     assert run(["sql", FEBRUARY_BY_CONTINENT, "--name=cli"], "warehouse", "output") == 0
@@ -55,6 +58,16 @@ def test_ingested_feeds_can_be_loaded_audited_and_reported_on(spark, run, tmp_pa
     december = spark.read.parquet(f"{tmp_path}/output")
     assert_same_rows(december, [("continent AAA", Decimal("1.00"), 1)])
 
+    assert run(["summarize", "2019-02-05"], "warehouse") == 0
+    assert run(["rebuild-events"], "warehouse") == 0
+    assert run(["archive-wide", f"{tmp_path}/months"], "warehouse") == 0
+    for folder, n_rows in {
+        "warehouse/production/daily_summary.parquet": 2,
+        "warehouse/production/event_grain_fact.parquet": 3,
+        "months/year=2019/month=02": 4,
+    }.items():
+        assert spark.read.parquet(f"{tmp_path}/{folder}").count() == n_rows
+
 
 def test_a_missing_feed_gives_a_message_and_a_failing_status(run, capsys):
     assert run(["prepare-day", "2019-02-06"], "landing", "staging") == 1

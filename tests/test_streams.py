@@ -1,5 +1,7 @@
 """Streams end in the same tables whatever the order of arrival, the batching or the restarts."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 from random import Random
@@ -13,7 +15,7 @@ from newsgauge.streaming.runtime import Pace
 from tests.compare import assert_matches_sql, assert_same_rows, data_files
 from tests.odd_tables import odd_tables
 from tests.stops import stopped_after_micro_batch
-from tests.tables import add_rows, event, mention, staging_line, write_folder, write_lines
+from tests.tables import add_rows, event, land, mention, staging_line, write_folder, write_lines
 
 SQL_OF = {
     loads.stream_prepare_staging: sql.STREAMED_WIDE_ROWS,
@@ -52,6 +54,17 @@ def test_disorder_a_restart_and_a_replay_change_nothing(spark, tmp_path, stream)
     assert_matches_sql(result, folder, SQL_OF[stream])
 
 
+def test_raw_files_pair_up_whichever_side_lands_first(spark, tmp_path):
+    def wide_rows_after(**delivered):
+        landing = land(tmp_path / "landing", **delivered)
+        rows = loads.stream_prepare_staging(spark, landing, str(tmp_path / "out"))
+        return sorted(row.globaleventid for row in rows.collect())
+
+    late = "2019-02-05 23:45"
+    assert wide_rows_after(events=[event("1")], mentions=[mention("2")]) == []
+    assert wide_rows_after(events=[event("2", late)], mentions=[mention("1", late)]) == ["1", "2"]
+
+
 @pytest.fixture
 def arrive(spark, tmp_path):
     """Deliver rows to a feed, run a stream until it has caught up, and give its table."""
@@ -124,3 +137,24 @@ def test_each_staging_file_is_loaded_exactly_once(warehouse, tmp_path: Path):
     set_aside = warehouse.read(QUARANTINE).select("path")
     assert_same_rows(set_aside, [("more/run-2.csv",), ("run-3.csv",)])
     assert not data_files(staging) and len(data_files(archive)) == 3
+
+
+def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, warehouse, tmp_path: Path):
+    staging, archive = tmp_path / "staging", tmp_path / "archive"
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(
+            loads.follow_staging, warehouse, str(staging), str(archive), Pace("1 second")
+        )
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            for number in "12":
+                write_lines(tmp_path / "upload", [staging_line(number)])
+                (tmp_path / "upload").rename(staging / f"run-{number}.csv")
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    running.result()
+    assert_same_rows(warehouse.read(EVENT_FACT).select(LOAD_ID), [("run-1.csv",), ("run-2.csv",)])
+    assert "run-1.csv" in {path.name for path in data_files(archive)}
