@@ -124,7 +124,8 @@ def store_facts(
         layout = EVENT_FACT.plus(LOAD_ID)
         write_text(keyed.selectExpr(*layout.columns), export_dir, "overwrite", "none", [LOAD_ID])
         keyed = read_text(warehouse.spark, export_dir, layout)
-    warehouse.replace_loads(EVENT_FACT, keyed, loads)
+    # In date order, a load's few backdated events don't stop reports from skipping the rest of it.
+    warehouse.replace_loads(EVENT_FACT, keyed.sortWithinPartitions(LOAD_ID, "date_key"), loads)
 
 
 def export_table(rows: DataFrame, table: Table, export_dir: str, compression: str = "gzip") -> None:

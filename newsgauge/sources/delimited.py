@@ -8,6 +8,7 @@ always plain text.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,10 +74,15 @@ def as_line(columns: Sequence[str]) -> Column:
 
 def with_paths(text: DataFrame, folder: str) -> DataFrame:
     """Turn a batch or stream of text files into ``(path, line)``, paths relative to the folder."""
-    start = len(Folder(text.sparkSession, folder).absolute_path.rstrip("/")) + 2
-    encoded = "regexp_replace(_metadata.file_path, '^[^/]*(//[^/]*)?', '')"
-    return text.selectExpr(
-        f"substr(url_decode(replace({encoded}, '+', '%2B')), {start}) AS path", "value AS line"
+    root = urlsplit(Folder(text.sparkSession, folder).encoded_uri)
+    prefix = root.path.rstrip("/") + "/"
+    # A local path may be reported with one slash after its scheme or with three.
+    after_host = len(f"{root.scheme}://{root.netloc}" if root.netloc else f"{root.scheme}:") + 1
+    file = F.col("_metadata.file_path")
+    encoded = F.substr(file, F.locate(prefix, file, after_host) + len(prefix)).alias("encoded")
+    return text.select(encoded, "value").selectExpr(
+        "if(contains(encoded, '%'), url_decode(replace(encoded, '+', '%2B')), encoded) AS path",
+        "value AS line",
     )
 
 

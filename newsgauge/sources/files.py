@@ -32,9 +32,9 @@ class Folder:
         return self._path_class(f"{self.uri}/{name}") if name else self._location
 
     @property
-    def absolute_path(self) -> str:
-        """The folder's path without scheme and host."""
-        return self._location.toUri().getPath()
+    def encoded_uri(self) -> str:
+        """The folder's URI with special characters escaped, as Spark reports a file's path."""
+        return self._location.toUri().toString()
 
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._entry(name))

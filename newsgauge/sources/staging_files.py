@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsgauge.model import LANDED_LINES, LOAD_ID, WIDE_ROWS, Period
+from newsgauge.operators.columns import gathered
 from newsgauge.operators.staging import accepted, inspect_lines
 from newsgauge.sources.delimited import QUOTED_TEXT, read_lines, read_text
 from newsgauge.sources.files import Folder
@@ -19,6 +20,9 @@ DAY_PREFIX = "batch_date="
 # How the paths of staging files start in ``landed_lines``.
 LANDED_PREFIX = "staging/"
 
+# A task writes one file per day that it has rows of. Beyond this many, the files get too small.
+MAX_DAYS_PER_TASK = 16
+
 DATED_WIDE_ROWS = WIDE_ROWS.plus("batch_date date")
 
 
@@ -29,7 +33,13 @@ def load_id_of(delivery: str) -> str:
 
 def with_load_id(lines: DataFrame) -> DataFrame:
     """Add the ``load_id`` of each line, from its ``path`` within the staging folder."""
-    return lines.withColumn(LOAD_ID, F.regexp_extract("path", f"^(?:{DAY_PREFIX})?([^/]*)", 1))
+    start = f"if(startswith(path, '{DAY_PREFIX}'), {len(DAY_PREFIX) + 1}, 1)"
+    return lines.withColumn(LOAD_ID, F.expr(f"substring_index(substr(path, {start}), '/', 1)"))
+
+
+def arranged_by_day(pairs: DataFrame, n_days: int) -> DataFrame:
+    """Gather pairs by day before a write, unless the days are too few to be worth a shuffle."""
+    return gathered(pairs, "batch_date") if n_days > MAX_DAYS_PER_TASK else pairs
 
 
 def write_days(wide: DataFrame, staging_dir: str, period: Period) -> None:

@@ -6,13 +6,12 @@ Each layer of a warehouse is such a folder, and so is a snapshot taken from anot
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import timedelta
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsgauge.model import DIMENSIONS, EVENT_FEED, MENTION_FEED, Dimension, Period, Table
+from newsgauge.model import DIMENSIONS, EVENT_FEED, LOAD_ID, MENTION_FEED, Dimension, Period, Table
 from newsgauge.sources.files import Folder
 
 ByDimension = dict[Dimension, DataFrame]
@@ -58,14 +57,17 @@ def with_file_day(feed: DataFrame) -> DataFrame:
 def read_feed(
     spark: SparkSession, folder: str, feed: Table, period: Period | None = None
 ) -> DataFrame:
-    """A feed's rows with their ``batch_date``, optionally only those delivered in a period."""
-    rows = read_table(spark, folder, feed)
-    if period:
-        end = period.last + timedelta(days=1)
-        rows = rows.where(
-            f"file_ts >= TIMESTAMP_NTZ '{period.first}' AND file_ts < TIMESTAMP_NTZ '{end}'"
-        )
-    return with_file_day(rows)
+    """A feed's rows with their ``batch_date``, optionally only those delivered in a period.
+
+    An ingested feed is partitioned by its file day. Its ``batch_date`` then comes from the folder
+    names, so that any condition on it skips the other days' files.
+    """
+    if Folder(spark, table_path(folder, feed)).has_match(f"{LOAD_ID}=????-??-??"):
+        stored = read_table(spark, folder, feed.plus(LOAD_ID))
+        rows = stored.selectExpr(*feed.columns, f"date({LOAD_ID}) AS batch_date")
+    else:
+        rows = with_file_day(read_table(spark, folder, feed))
+    return rows.where(F.col("batch_date").between(period.first, period.last)) if period else rows
 
 
 def read_feeds(

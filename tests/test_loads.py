@@ -10,10 +10,12 @@ from newsgauge.model import (
     DATE_DIM,
     DIMENSIONS,
     EVENT_FACT,
+    EVENT_FEED,
     LOAD_ID,
     LOCATION,
     PRODUCTION,
     QUARANTINE,
+    RAW,
     STAGED_FACT,
     STAR_TABLES,
     WIDE_ROWS,
@@ -24,7 +26,8 @@ from newsgauge.quality.checks import QualityError
 from newsgauge.reports.stability import stability_by_continent
 from newsgauge.sources.landing import MissingFeedError
 from newsgauge.sources.staging_files import read_days
-from tests.compare import assert_matches_sql, assert_same_rows, data_files
+from newsgauge.sources.tables import read_feed
+from tests.compare import assert_matches_sql, assert_same_rows, data_files, physical_plan
 from tests.tables import event, frame, land, listing, mention, staging_line, write_lines
 
 MONDAY, TUESDAY = "2019-02-04 23:45", "2019-02-05 00:00"
@@ -98,6 +101,19 @@ def test_a_rerun_that_finds_no_pairs_empties_its_day_and_no_other(spark, tmp_pat
     assert event_ids(read_days(spark, f"{tmp_path}/staging")) == ["1"]
 
 
+def test_ingested_days_are_replaced_and_read_by_partition(spark, warehouse, tmp_path):
+    landing = land(tmp_path / "landing", [event("1", MONDAY), event("2", TUESDAY)])
+    prepare.ingest(warehouse, landing, BOTH_DAYS)
+    land(tmp_path / "landing", [event("3", "2019-02-05 00:15")])
+    tuesday = Period(BOTH_DAYS.last, BOTH_DAYS.last)
+    prepare.ingest(warehouse, landing, tuesday)
+
+    assert event_ids(warehouse.read(EVENT_FEED)) == ["1", "2", "3"]
+    of_tuesday = read_feed(spark, warehouse.folder(RAW), EVENT_FEED, tuesday)
+    assert event_ids(of_tuesday) == ["2", "3"]
+    assert f"PartitionFilters: [isnotnull({LOAD_ID}" in physical_plan(of_tuesday)
+
+
 def test_staging_accounts_for_every_line_and_then_archives(warehouse, deliver, tmp_path):
     # Made-up damage of each kind.
     bad = {
