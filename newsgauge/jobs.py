@@ -76,7 +76,7 @@ _READERS = (
 
 
 def parse_settings(job: Job, settings: list[str]) -> dict[str, object]:
-    """A job's keyword arguments from ``name=value`` texts."""
+    """A job's keyword arguments from ``name=value`` texts; ``expectations`` names a file."""
     optional = list(inspect.signature(job).parameters.values())[2:]
     defaults = {parameter.name: parameter.default for parameter in optional}
     parsed = {}
@@ -85,5 +85,6 @@ def parse_settings(job: Job, settings: list[str]) -> dict[str, object]:
         if name not in defaults:
             raise ValueError(f"{job.__name__} has no setting {name!r}, only: {', '.join(defaults)}")
         readers = (read for kind, read in _READERS if isinstance(defaults[name], kind))
-        parsed[name] = next(readers, str)(text)
+        read = expectations.read_expectations if name == "expectations" else next(readers, str)
+        parsed[name] = read(text)
     return parsed

@@ -25,6 +25,7 @@ def _features() -> dict[str, Column]:
         features[f"no_{count}"] = F.isnull(parse_count(count))
     return {
         **features,
+        "sources": F.least(F.zeroifnull(parse_count("numsources")), F.lit(10)),
         "intensity": F.zeroifnull(F.round(F.abs(parse_rating()))),
         "leads_article": F.expr("isrootevent <=> '1'"),
         "hostile": F.expr("(quadclass IN ('3', '4')) IS TRUE"),

@@ -35,7 +35,8 @@ def impute_missing_country(
         .selectExpr("* EXCEPT (early)", "early AND known_country IS NOT NULL AS is_training")
     )
     outlets = read_coverage(spark, data_dir).selectExpr("globaleventid", "'outlet'", "outlet")
-    clues = materialize(_name_clues(feed).union(outlets).join(events, "globaleventid"))
+    all_clues = _name_clues(feed).union(outlets)
+    clues = materialize(skew_join(all_clues, events, ["globaleventid"], skewed_like=feed))
 
     # A clue that was right n times and wrong m times weighs -log of its estimated error rate.
     votes = (

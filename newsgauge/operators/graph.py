@@ -131,12 +131,10 @@ def _pass_scores(
     damping: float,
 ) -> DataFrame:
     """Run the iterations. The links are partitioned once; only the scores move each time."""
-    routes = (
-        skew_join(links.withColumnRenamed("a", "node"), nodes, ["node"])
-        .selectExpr("node", "pmod(hash(b), shards) AS shard", "b", "weight / weight_out AS share")
-        .repartition("node", "shard")
-        .persist()
+    routes = skew_join(links.withColumnRenamed("a", "node"), nodes, ["node"]).selectExpr(
+        "node", "pmod(hash(b), shards) AS shard", "b", "weight / weight_out AS share"
     )
+    routes = (routes if would_broadcast(nodes) else routes.repartition("node", "shard")).persist()
     try:
         for _ in range(iterations):
             senders = scores.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")

@@ -23,6 +23,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def would_broadcast(rows: DataFrame) -> bool:
+    """Whether a frame is within the size up to which Spark itself chooses to broadcast."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join a code table or a dimension: by broadcast while it is small, else with salting."""
     if estimated_bytes(lookup) <= LOOKUP_BYTES:
@@ -48,8 +54,7 @@ def skew_join(
     if how not in ("inner", "left", "left_semi", "left_anti") or (both_skewed and how != "inner"):
         raise ValueError(f"a {how} join cannot be salted this way")
     keys = list(keys)
-    settings = left.sparkSession._jsparkSession.sessionState().conf()
-    if estimated_bytes(right) <= settings.autoBroadcastJoinThreshold():
+    if would_broadcast(right):
         return left.join(right, keys, how)
 
     hot_left = hot_keys(left if skewed_like is None else skewed_like, keys)

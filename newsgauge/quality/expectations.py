@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,11 @@ class Expectation:
     expected: object = 0
 
 
+def read_expectations(path: str) -> list[Expectation]:
+    """Expectations from a local JSON file: a list of ``{"name", "sql", "expected"}`` objects."""
+    return [Expectation(**entry) for entry in json.loads(Path(path).read_text(encoding="utf-8"))]
+
+
 def _no_row(name: str, table: str, condition: str) -> Expectation:
     return Expectation(name, f"SELECT count(*) FROM {table} WHERE {condition}")
 

@@ -14,26 +14,32 @@ from newsgauge.functions.ratings import mean_of, mean_rating
 from newsgauge.model import (
     CALENDAR,
     CODES,
+    CONTROL,
     DIMENSIONS,
     EVENT_FACT,
     EVENT_FEED,
     RATING,
     UNKNOWN,
     Period,
+    Table,
 )
 from newsgauge.operators.joins import lookup_join, skew_join
 from newsgauge.operators.staging import inspect_lines, rejected, rejection_reason, unreadable
 from newsgauge.operators.wide import PAIR_KEY, located, mention_counts, with_fallbacks
 from newsgauge.sources.scratch import scratch_folder
-from newsgauge.sources.staging_files import landed_staging_lines
+from newsgauge.sources.staging_files import landed_staging_lines, read_staged_rows
 from newsgauge.sources.tables import (
     ByDimension,
     read_code_tables,
+    read_feed,
     read_feeds,
+    read_members,
     read_table,
-    with_file_day,
+    table_path,
 )
 
+REJECTED_EVENTS = Table(CONTROL, "rejected_events", EVENT_FEED.fields)
+
 
 def with_listing_counts(events: DataFrame, code_tables: ByDimension) -> DataFrame:
     """Mark missing codes unknown, and add ``listed_<code>``: the code table's rows for each."""
@@ -114,15 +120,15 @@ def rejected_events(
 ) -> DataFrame:
     """Each raw event value that the typed load would reject, with the mentions that go with it.
 
-    The failing rows, whole, replace the content of ``quarantine_dir`` (by default a scratch
-    folder), where they can be repaired and delivered again.
+    The failing rows are stored whole, as the table ``rejected_events`` of ``quarantine_dir`` (by
+    default a scratch folder), so that they can be repaired and delivered again.
     """
     events, mentions = read_feeds(spark, data_dir)
     fails = unreadable()
     quarantine_dir = quarantine_dir or scratch_folder(spark, "quarantine")
     failing = events.where(F.greatest(*fails.values())).drop("batch_date")
-    failing.write.mode("overwrite").parquet(quarantine_dir)
-    quarantined = with_file_day(spark.read.schema(EVENT_FEED.schema).parquet(quarantine_dir))
+    failing.write.mode("overwrite").parquet(table_path(quarantine_dir, REJECTED_EVENTS))
+    quarantined = read_feed(spark, quarantine_dir, REJECTED_EVENTS)
 
     problems = F.array(
         *(
@@ -151,6 +157,27 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return bad_lines.groupBy("path", "reason").agg(F.count("*").alias("n_lines"))
 
 
+def key_resolution_audit(
+    spark: SparkSession, data_dir: str, calendar: Period = CALENDAR
+) -> DataFrame:
+    """The codes and days of the staged rows that don't have exactly one key, and their rows.
+
+    The fact load says nothing about these. It drops the rows of a day outside the calendar, or of
+    a code that is still without a member, and stores the others once for each of their ``n_keys``.
+    """
+    in_calendar = parse_day().between(calendar.first, calendar.last).cast("bigint")
+    staged = with_listing_counts(read_staged_rows(spark, data_dir), read_members(spark, data_dir))
+    keyed_by = (*CODES, "day")
+    stacked = ", ".join(f"'{column}', {column}, listed_{column}" for column in keyed_by)
+    return (
+        staged.withColumn("listed_day", in_calendar)
+        .selectExpr(f"stack({len(keyed_by)}, {stacked}) AS (column_name, value, n_keys)")
+        .where("n_keys != 1")
+        .groupBy("column_name", "value", "n_keys")
+        .agg(F.count("*").alias("n_rows"))
+    )
+
+
 def repeated_fact_audit(spark: SparkSession, star_dir: str) -> DataFrame:
     """For each day of the fact, how many rows repeat and what that does to its mean rating.
 

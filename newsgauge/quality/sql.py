@@ -219,6 +219,20 @@ WHERE l.path LIKE 'staging/%' AND l.line_id NOT IN (SELECT line_id FROM staged)
 GROUP BY ALL
 """
 
+_KEYS_PER_CODE = for_each_dimension(
+    lambda d: f"""
+    SELECT '{d.code}', {d.code}, (SELECT count(*) FROM {d.stored.name} WHERE {d.code} = s.{d.code})
+    FROM staged s"""
+)
+
+UNRESOLVED_KEYS = f"""{WITH_STAGED}
+SELECT *, count(*) AS n_rows
+FROM (
+    SELECT 'day' AS column_name, day AS value, ({real_day("day")} {IN_CALENDAR})::BIGINT AS n_keys
+    FROM staged UNION ALL {_KEYS_PER_CODE}
+) WHERE n_keys <> 1 GROUP BY ALL
+"""
+
 REPEATED_FACTS = """
 SELECT date_key, n_rows, n_distinct, n_repeated, avg_rating, avg_rating_distinct,
        n_repeated >= n_distinct / 2 AS suspect

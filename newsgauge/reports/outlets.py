@@ -20,35 +20,48 @@ from newsgauge.sources.scratch import materialize
 from newsgauge.sources.tables import read_table
 
 
-def _reports(spark: SparkSession, data_dir: str, *details: str) -> DataFrame:
-    """One row per outlet and covered version of a located event; versions differ in ``details``."""
-    versions = (
+def _report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country and outlet, the events covered, and the count and ratings of their versions.
+
+    An event that was sent again with another rating has one version per rating. The versions are
+    added up before they meet the outlets, so the two never multiply.
+    """
+    located = (
         read_table(spark, data_dir, EVENT_FEED)
-        .withColumns({"cntrycd": event_country(), "rating": parse_rating()})
+        .select("globaleventid", event_country().alias("cntrycd"), parse_rating().alias("rating"))
         .where("cntrycd IS NOT NULL")
-        .select("globaleventid", *details)
         .distinct()
+        .groupBy("globaleventid", "cntrycd")
+        .agg(
+            F.count("*").alias("n_versions"),
+            F.count("rating").alias("n_rated"),
+            rating_sum("rating").alias("total"),
+        )
+    )
+    return (
+        read_coverage(spark, data_dir)
+        .join(located, "globaleventid")
+        .groupBy("cntrycd", "outlet")
+        .agg(
+            F.count("*").alias("n_ids"),
+            F.sum("n_versions").alias("n_versions"),
+            F.sum("n_rated").alias("n_rated"),
+            rating_sum("total").alias("total"),
+        )
     )
-    return read_coverage(spark, data_dir).join(versions, "globaleventid")
 
 
 def outlet_coverage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many events each outlet covers, how they are rated, and its main country."""
     return (
-        _reports(spark, data_dir, "cntrycd", "rating")
-        .groupBy("outlet", "cntrycd")
-        .agg(
-            F.count("*").alias("n"),
-            F.count("rating").alias("n_rated"),
-            rating_sum("rating").alias("total"),
-        )
+        _report_totals(spark, data_dir)
         .groupBy("outlet")
         .agg(
-            F.sum("n").alias("n_events"),
+            F.sum("n_versions").alias("n_events"),
             F.count("*").alias("n_countries"),
             mean_of("sum(total)", "sum(n_rated)").alias("avg_rating"),
-            best_by("cntrycd", "n").alias("top_country"),
-            F.expr("max(n) / sum(n) AS top_share"),
+            best_by("cntrycd", "n_versions").alias("top_country"),
+            F.expr("max(n_versions) / sum(n_versions) AS top_share"),
         )
     )
 
@@ -63,10 +76,8 @@ def outlet_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     country = Window.partitionBy("cntrycd")
     tier_reports = F.expr("sum(size * n_outlets)")
     tiers = (
-        _reports(spark, data_dir, "cntrycd")
-        .groupBy("cntrycd", "outlet")
-        .agg(F.count("*").alias("size"))
-        .groupBy("cntrycd", "size")
+        _report_totals(spark, data_dir)
+        .groupBy("cntrycd", F.col("n_ids").alias("size"))
         .agg(F.count("*").alias("n_outlets"), F.min("outlet").alias("outlet"))
         .withColumns(
             {
@@ -111,14 +122,11 @@ def outlet_adjusted_stability(
 
     A report's rating is modelled as its country's level plus its outlet's slant, and the two are
     fitted in turn. ``shrinkage`` pulls the slant of a small outlet toward 0. The fit needs only a
-    count and a sum per country and outlet, so the feeds are read once.
+    count and a sum per country and outlet, so the feeds are read once, and no window is longer
+    than the list of outlets.
     """
-    cells = materialize(
-        _reports(spark, data_dir, "cntrycd", "rating")
-        .where("rating IS NOT NULL")
-        .groupBy("cntrycd", "outlet")
-        .agg(F.count("*").alias("n"), rating_sum("rating").alias("total"))
-    )
+    rated = _report_totals(spark, data_dir).where("n_rated > 0")
+    cells = materialize(rated.selectExpr("cntrycd", "outlet", "n_rated AS n", "total"))
     country, by_outlet = "OVER (PARTITION BY cntrycd)", "OVER (PARTITION BY outlet)"
     level = F.expr(f"sum(double(total) - n * slant) {country} / sum(n) {country}")
     outlet_size = f"sum(n) {by_outlet} + {shrinkage}"

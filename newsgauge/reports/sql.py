@@ -30,6 +30,21 @@ FROM (
 )
 """
 
+STABILITY_CHANGE_SIGNIFICANCE = f"""{WITH_FACTS}, events AS (
+    SELECT cntrycd, year_month, mean, count(*) AS n, sum(rating::DOUBLE - mean) AS residual
+    FROM (SELECT *, avg(rating) OVER (PARTITION BY cntrycd, year_month) AS mean FROM rated)
+    GROUP BY cntrycd, year_month, mean, globaleventid
+), months AS (
+    SELECT cntrycd, year_month, mean, count(*) AS n_events,
+           sum(residual ** 2) / sum(n) ** 2 * count(*) / (count(*) - 1) AS variance
+    FROM events GROUP BY ALL HAVING count(*) >= 10
+)
+SELECT cntrycd, a.n_events AS events_a, b.n_events AS events_b, b.mean - a.mean AS change,
+       sqrt(a.variance + b.variance) AS standard_error,
+       change / nullif(standard_error, 0) AS z_score
+FROM months a JOIN months b USING (cntrycd) WHERE a.year_month = 201901 AND b.year_month = 201902
+"""
+
 COUNTRY_STABILITY_RANKING = f"""{WITH_FACTS}, ranked AS (
     SELECT *,
            (rank() OVER (PARTITION BY year_month ORDER BY avg_rating DESC))::INT AS stability_rank

@@ -56,6 +56,52 @@ def stability_comparison(
     )
 
 
+def stability_change_significance(
+    spark: SparkSession,
+    star_dir: str,
+    period_a: Period = Period.month(2019, 1),
+    period_b: Period = Period.month(2019, 2),
+    min_events: int = 10,
+) -> DataFrame:
+    """Whether each country's change in mean rating between two periods is more than noise.
+
+    The mentions of one event share its rating, so they are not independent evidence. Each mean's
+    standard error is therefore clustered by event, and a change that rests on one big story gets
+    a small ``z_score``. Countries need ``min_events`` events in both periods.
+    """
+    in_a, in_b = key_in_period("date_key", period_a), key_in_period("date_key", period_b)
+    sides = F.array_compact(F.array(F.when(in_a, "a"), F.when(in_b, "b")))
+    # The sum of squares of each event's (total - mean * n), multiplied out to take a single pass.
+    squares = "greatest(0D, totals_squared - 2 * mean * products + mean * mean * sizes_squared)"
+    return (
+        read_facts(spark, star_dir, "cntrycd", rated=True)
+        .where(in_a | in_b)
+        .withColumn("side", F.explode(sides))
+        .groupBy("cntrycd", "side", "globaleventid")
+        .agg(F.count("*").alias("n"), rating_sum().alias("total"))
+        .groupBy("cntrycd", "side")
+        .agg(
+            F.expr("count(*) AS events"),
+            F.expr("sum(n) AS n_rows"),
+            mean_of("sum(total)", "sum(n)").alias("mean"),
+            F.expr("sum(pow(total, 2)) AS totals_squared"),
+            F.expr("sum(double(total) * n) AS products"),
+            F.expr("sum(pow(n, 2)) AS sizes_squared"),
+        )
+        .where(f"events >= {max(min_events, 2)}")
+        .selectExpr("*", f"{squares} / pow(n_rows, 2) * events / (events - 1) AS variance")
+        .groupBy("cntrycd")
+        .agg(
+            F.expr("max(events) FILTER (WHERE side = 'a') AS events_a"),
+            F.expr("max(events) FILTER (WHERE side = 'b') AS events_b"),
+            F.expr("sum(if(side = 'a', -mean, mean)) AS change"),
+            F.expr("sqrt(sum(variance)) AS standard_error"),
+        )
+        .where("events_a IS NOT NULL AND events_b IS NOT NULL")
+        .selectExpr("*", "try_divide(change, standard_error) AS z_score")
+    )
+
+
 def country_stability_ranking(
     spark: SparkSession, star_dir: str, period: Period = CALENDAR
 ) -> DataFrame:

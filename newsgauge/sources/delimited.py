@@ -44,7 +44,9 @@ def write_text(
     compression: str = "none",
     partition_by: Sequence[str] = (),
 ) -> None:
-    """Write rows in column order, one file per task. Mode ``overwrite`` replaces the folder."""
+    """Write rows in column order, one file per task. Mode ``overwrite`` replaces an export."""
+    if mode == "overwrite":
+        Folder(rows.sparkSession, path).require_only_output()
     (
         rows.write.mode(mode)
         .options(**QUOTED_TEXT, compression=compression, partitionOverwriteMode="static")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from datetime import datetime, timezone
 from functools import partial
@@ -60,6 +61,15 @@ class Folder:
                 relative = f"{name}/{entry}" if name else entry
                 yield from self.files(relative) if status.isDirectory() else [relative]
 
+    def require_only_output(self) -> None:
+        """Raise unless all that the folder holds looks like Spark's output, so may be replaced.
+
+        It keeps a mistyped path from wiping a folder that has nothing to do with the job.
+        """
+        foreign = [name for name in self.entries() if not re.match(r"part-|\w+=", name)]
+        if foreign:
+            raise FileExistsError(f"will not replace {self.uri}, because it holds {foreign[0]}")
+
     def create(self) -> None:
         """Create the folder unless it exists."""
         self._fs.mkdirs(self._location)

@@ -36,6 +36,9 @@ from newsgauge.sources.tables import (
 # The load id of rows that were taken over from another system.
 IMPORTED = "imported"
 
+_DRAFTS = f"{CONTROL}/drafts"
+_SUPERSEDED = f"{CONTROL}/superseded"
+
 
 def _stored_layout(table: Table) -> Table:
     return table.plus(LOAD_ID) if table.by_load else table
@@ -47,6 +50,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self._root = Folder(spark, root)
+        self._install_drafts()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -95,16 +99,24 @@ class Warehouse:
     def supersede(self, table: Table, rows: DataFrame) -> None:
         """Replace a table that could not be rebuilt, such as a dimension with its keys.
 
-        The new version is complete before it is moved into place, and the old one is kept under
-        ``control/superseded``.
+        The new version is complete before the old one is moved to ``control/superseded``. If the
+        job stops right there, opening the warehouse again puts the new version in place.
         """
-        draft = Warehouse(self.spark, self.folder(f"{CONTROL}/drafts"))
-        draft.replace(table, rows)
-        name = f"{table.name}.parquet"
+        draft = table_path(self.folder(f"{_DRAFTS}/{table.layer}"), table)
+        if not self.holds(table):
+            self.clear(table)
+        self._writer(table, rows).mode("overwrite").parquet(draft)
         layer = Folder(self.spark, self.folder(table.layer))
-        if self.holds(table):
-            layer.archive([name], self.folder(f"{CONTROL}/superseded"))
-        Folder(self.spark, draft.folder(table.layer)).move(name, layer)
+        layer.archive([f"{table.name}.parquet"], self.folder(_SUPERSEDED))
+        self._install_drafts()
+
+    def _install_drafts(self) -> None:
+        """Move in each draft whose table has made way for it, which only a complete one's does."""
+        for layer in self._root.entries(_DRAFTS):
+            drafts = Folder(self.spark, self.folder(f"{_DRAFTS}/{layer}"))
+            for name in drafts.entries():
+                if not self._root.exists(f"{layer}/{name}"):
+                    drafts.move(name, Folder(self.spark, self.folder(layer)))
 
     def replace_loads(self, table: Table, rows: DataFrame, loads: Iterable[str]) -> None:
         """Store the rows of some loads in place of whatever those loads stored before."""

@@ -32,7 +32,6 @@ SQL_OF = {
     dry_runs.archive_wide_by_month: plan_sql.ARCHIVE_FOLDERS,
     dry_runs.clean_staging_text: plan_sql.STAGED_ROWS,
     dry_runs.export_keyed_facts: plan_sql.KEYED_FACTS,
-    dry_runs.bulk_load_staged_fact: plan_sql.STAGED_FACTS,
     dry_runs.replace_staged_fact: plan_sql.STAGED_FACTS,
     dry_runs.append_keyed_facts: plan_sql.FACT_ROWS_BY_LOAD,
     dry_runs.adopt_star: plan_sql.ADOPTED_TABLE_COLUMNS,
@@ -67,6 +66,7 @@ SQL_OF = {
     load_audits.load_reconciliation: quality_sql.LOAD_RECONCILIATION,
     load_audits.code_table_audit: quality_sql.CODE_TABLE_FINDINGS,
     load_audits.repeated_fact_audit: quality_sql.REPEATED_FACTS,
+    load_audits.key_resolution_audit: quality_sql.UNRESOLVED_KEYS,
     load_audits.quarantine_summary: quality_sql.QUARANTINE_SUMMARY,
     outlets.outlet_coverage_profile: report_sql.OUTLET_COVERAGE_PROFILE,
     outlets.outlet_concentration: report_sql.OUTLET_CONCENTRATION,
@@ -90,6 +90,7 @@ SQL_OF = {
     previews.typed_events: plan_sql.TYPED_EVENTS,
     stability.stability_by_continent: report_sql.STABILITY_BY_CONTINENT,
     stability.stability_comparison: report_sql.STABILITY_COMPARISON,
+    stability.stability_change_significance: report_sql.STABILITY_CHANGE_SIGNIFICANCE,
     stability.country_stability_ranking: report_sql.COUNTRY_STABILITY_RANKING,
     stability.rating_distribution: report_sql.RATING_DISTRIBUTION,
     stability.mention_weight_bias: report_sql.MENTION_WEIGHT_BIAS,

@@ -74,6 +74,15 @@ def test_a_missing_feed_gives_a_message_and_a_failing_status(run, capsys):
     assert "no file from 2019-02-06" in capsys.readouterr().err
 
 
+def test_own_expectations_come_from_a_file_and_can_fail_the_run(run, odd_dir, tmp_path, capsys):
+    checks = tmp_path / "checks.json"
+    checks.write_text('[{"name": "quiet", "sql": "SELECT sign(count(*)) FROM event_feed"}]')
+    command = ["run", "feed_expectations", odd_dir, f"expectations={checks}"]
+    assert run(command) == 0
+    assert run([*command, "enforcing=true"]) == 1
+    assert "quiet is 1, expected 0" in capsys.readouterr().err
+
+
 def test_every_job_is_listed_with_a_description(capsys):
     assert main(["list"]) == 0
     assert "stability_by_continent         The main report" in capsys.readouterr().out

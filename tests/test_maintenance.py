@@ -14,6 +14,7 @@ from newsgauge.session import run_together
 from newsgauge.sources import merge_table, scratch
 from newsgauge.sources.files import Folder
 from newsgauge.sources.merge_table import MergeTable, put, withdraw
+from newsgauge.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.stops import stopped_at
 from tests.tables import fact, frame, listing
@@ -99,6 +100,18 @@ def test_a_second_refresh_finds_nothing_to_change(spark, warehouse):
     assert sorted(row.code for row in warehouse.read(LOCATION.conflicts).collect()) == list("CCFF")
 
 
+def test_a_dimension_survives_a_stop_between_its_old_and_new_version(spark, warehouse):
+    def version(name: str):
+        member = {LOCATION.key: 7, **listing(LOCATION, "AAA", cntry=name)}
+        return frame(spark, LOCATION.stored, [member])
+
+    warehouse.replace(LOCATION.stored, version("Old name"))
+    with stopped_at(Folder, "move", lambda folder, *rest: "drafts" in folder.uri):
+        warehouse.supersede(LOCATION.stored, version("New name"))
+    reopened = Warehouse(spark, warehouse.folder(""))
+    assert_same_rows(reopened.read(LOCATION.stored), version("New name").collect())
+
+
 def test_a_scope_releases_only_the_scratch_made_inside_it(spark):
     def new_folder() -> Path:
         return Path(urlparse(scratch.scratch_folder(spark, "test")).path)

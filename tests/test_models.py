@@ -65,15 +65,17 @@ def test_a_forecast_ignores_its_own_day_and_all_later_ones(spark, odd_dir, tmp_p
     assert_same_rows(forecasts(write_folder(tmp_path, **tables)), unchanged)
 
 
-def test_wide_coverage_is_ranked_better_than_chance(spark, large_dir):
-    result = predict_wide_coverage(spark, large_dir)
-    assert_matches_sql(result.drop("probability"), large_dir, EVENTS_TO_SCORE)
+@pytest.mark.parametrize(("name", "least_area"), [("large_dir", 0.65), ("sample_dir", 0.6)])
+def test_wide_coverage_is_ranked_better_than_chance(spark, request, name, least_area):
+    folder = request.getfixturevalue(name)
+    result = predict_wide_coverage(spark, folder)
+    assert_matches_sql(result.drop("probability"), folder, EVENTS_TO_SCORE)
     scored = result.toArrow().to_pandas()
     assert scored.probability.between(0, 1).all()
     wide, narrow = scored.is_wide.sum(), (~scored.is_wide).sum()
     rank_sum = scored.probability.rank()[scored.is_wide].sum()
     area_under_curve = (rank_sum - wide * (wide + 1) / 2) / (wide * narrow)
-    assert area_under_curve > 0.65
+    assert area_under_curve > least_area
 
 
 def test_imputed_countries_beat_the_commonest_country(spark, large_dir):

@@ -67,6 +67,13 @@ def test_an_export_replaces_the_old_one_and_loses_nothing(spark, warehouse, tmp_
     assert_same_rows(warehouse.read(EVENT_FACT).drop(LOAD_ID), facts.collect())
 
 
+def test_an_export_refuses_to_replace_a_folder_with_other_files(spark, tmp_path):
+    write_lines(tmp_path / "notes.txt", ["keep me"])
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        export_table(frame(spark, EVENT_FACT, [fact()]), EVENT_FACT, str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_a_value_that_does_not_fit_fails_the_import(warehouse, tmp_path):
     fitting = "1\t20190205\t0\t0\t0\t0\ta\tb\t1.0\t3\t1"
     write_lines(tmp_path / "export/part.csv", [fitting, fitting.replace("1.0", "123.4")])
