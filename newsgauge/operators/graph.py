@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsgauge.operators.columns import union_all
-from newsgauge.operators.joins import skew_join, without_matches
+from newsgauge.operators.joins import skew_join, without_matches, would_broadcast
 from newsgauge.sources.scratch import materialize, materialize_counted, materialize_with
 
 # A node's outgoing links are dealt into shards of about this size, which different tasks handle.

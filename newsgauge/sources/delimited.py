@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsgauge.model import Table
-from newsgauge.sources.files import Folder
+from newsgauge.sources.files import Folder, own_attempt
 
 QUOTED_TEXT = {
     "sep": "\t",
@@ -49,7 +49,8 @@ def write_text(
         Folder(rows.sparkSession, path).require_only_output()
     (
         rows.write.mode(mode)
-        .options(**QUOTED_TEXT, compression=compression, partitionOverwriteMode="static")
+        .options(**QUOTED_TEXT, **own_attempt())
+        .options(compression=compression, partitionOverwriteMode="static")
         .partitionBy(*partition_by)
         .csv(path)
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import secrets
 from collections.abc import Iterable
 from datetime import datetime, timezone
 from functools import partial
@@ -13,6 +14,15 @@ from pyspark.sql import SparkSession
 from newsgauge.session import run_together
 
 
+def own_attempt() -> dict[str, str]:
+    """Write options that keep an append apart from any earlier one that was killed.
+
+    By default all jobs work in ``_temporary/0`` under their target, so the next append would
+    commit the dead job's finished tasks along with its own, and double their rows.
+    """
+    return {"mapreduce.job.application.attempt.id": str(1 + secrets.randbits(30))}
+
+
 def _is_data(name: str) -> bool:
     """Spark treats names that start with a dot or an underscore as hidden."""
     return not name.startswith((".", "_"))

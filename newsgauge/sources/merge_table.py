@@ -8,7 +8,7 @@ from urllib.parse import quote
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from newsgauge.model import Table
-from newsgauge.sources.files import Folder
+from newsgauge.sources.files import Folder, own_attempt
 from newsgauge.sources.tables import (
     conform,
     no_rows,
@@ -51,7 +51,8 @@ class PartitionedTable:
         return self._stored(partitions).drop(PARTITION)
 
     def append(self, rows: DataFrame) -> None:
-        self._filed(rows).write.mode("append").partitionBy(PARTITION).parquet(self._data.uri)
+        writer = self._filed(rows).write.mode("append").options(**own_attempt())
+        writer.partitionBy(PARTITION).parquet(self._data.uri)
 
     def _filed(self, rows: DataFrame) -> DataFrame:
         return conform(rows, self._table).select("*", self._partition).hint("rebalance", PARTITION)

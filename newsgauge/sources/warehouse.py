@@ -22,7 +22,7 @@ from newsgauge.model import (
     Table,
 )
 from newsgauge.session import run_together
-from newsgauge.sources.files import Folder
+from newsgauge.sources.files import Folder, own_attempt
 from newsgauge.sources.scratch import scratch_folder
 from newsgauge.sources.tables import (
     ByDimension,
@@ -82,7 +82,7 @@ class Warehouse:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to the table, matching columns by name."""
-        self._writer(table, rows).mode("append").parquet(self.path(table))
+        self._writer(table, rows).mode("append").options(**own_attempt()).parquet(self.path(table))
 
     def append_if_empty(self, table: Table, rows: DataFrame) -> bool:
         """Add rows only if the table has none; say whether that was so."""

@@ -52,6 +52,13 @@ def test_a_merge_counts_once_wherever_it_is_stopped(counters, stop):
     assert_same_rows(counters.read(), [("a1", 11), ("a2", 2)])
 
 
+def test_an_append_ignores_what_a_killed_append_left_behind(spark, warehouse):
+    rows = spark.sql("VALUES ('a1', 1L) AS new(name, n)")
+    rows.write.parquet(f"{warehouse.path(COUNTERS)}/_temporary/0/task_1_0001_m_000000")
+    warehouse.append(COUNTERS, rows)
+    assert_same_rows(warehouse.read(COUNTERS), [("a1", 1)])
+
+
 def test_the_summary_takes_each_load_once_however_old_its_days(spark, warehouse):
     def load(load_id: str, *facts: dict) -> bool:
         rows = frame(spark, EVENT_FACT, facts).withColumn("cntrycd", F.lit("AAA"))
