@@ -106,7 +106,7 @@ def _capture_staging(spark: SparkSession, args: Namespace) -> None:
 
 
 def _import_star(spark: SparkSession, args: Namespace) -> None:
-    """Replace the fact and the four dimensions with those of a table folder."""
+    """Fill an empty warehouse with the fact and the four dimensions of a table folder."""
     tables = [EVENT_FACT, *(dimension.stored for dimension in DIMENSIONS)]
     Warehouse(spark, args.warehouse).import_tables(args.folder, tables)
 
@@ -211,7 +211,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     try:
         args.handler(SparkSession.getActiveSession() or build_session(), args)
-    except (QualityError, MissingFeedError) as error:
+    except (QualityError, MissingFeedError, FileExistsError) as error:
         print(f"newsgauge {args.command}: {error}", file=sys.stderr)
         return 1
     return 0

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import inspect
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from typing import get_type_hints
 
 from pyspark.sql import DataFrame
 
@@ -65,26 +66,32 @@ def parse_period(text: str) -> Period:
     return Period.month(start.year, start.month)
 
 
-# How to read a setting from text, by the type of its default. Anything else stays text.
-_READERS = (
-    (Period, parse_period),
-    (date, date.fromisoformat),
-    (Pace, lambda text: Pace(interval=text)),
-    (tuple, lambda text: text.split(",")),
-    ((bool, int, float, Mapping), json.loads),
-)
+# How to read a setting from text, by the type of its parameter.
+_READERS = {
+    str: str,
+    str | None: str,
+    int: int,
+    float: float,
+    bool: json.loads,
+    date: date.fromisoformat,
+    Period: parse_period,
+    Period | None: parse_period,
+    Pace: lambda interval: Pace(interval),
+    Sequence[str]: lambda text: text.split(","),
+    Sequence[expectations.Expectation]: expectations.read_expectations,
+    Mapping[str, str | None]: json.loads,
+}
 
 
-def parse_settings(job: Job, settings: list[str]) -> dict[str, object]:
+def parse_settings(job: Job, settings: Sequence[str]) -> dict[str, object]:
     """A job's keyword arguments from ``name=value`` texts; ``expectations`` names a file."""
-    optional = list(inspect.signature(job).parameters.values())[2:]
-    defaults = {parameter.name: parameter.default for parameter in optional}
+    types = get_type_hints(job)
+    optional = list(inspect.signature(job).parameters)[2:]
+    readers = {name: _READERS[types[name]] for name in optional if types[name] in _READERS}
     parsed = {}
     for setting in settings:
         name, _, text = setting.partition("=")
-        if name not in defaults:
-            raise ValueError(f"{job.__name__} has no setting {name!r}, only: {', '.join(defaults)}")
-        readers = (read for kind, read in _READERS if isinstance(defaults[name], kind))
-        read = expectations.read_expectations if name == "expectations" else next(readers, str)
-        parsed[name] = read(text)
+        if name not in readers:
+            raise ValueError(f"{job.__name__} has no setting {name!r}, only: {', '.join(readers)}")
+        parsed[name] = readers[name](text)
     return parsed

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsgauge.functions.ratings import mean_of, rating_sum
-from newsgauge.model import CALENDAR, RATING, Period
+from newsgauge.model import RATING, Period
 from newsgauge.sources.scratch import materialize_with
-from newsgauge.sources.star import read_facts
+from newsgauge.sources.star import read_period
 
 # The recent spans, in days, whose departure from the long-run level the model weighs.
 RECENT_DAYS = (1, 3, 7, 28)
@@ -28,7 +28,7 @@ def forecast_country_stability(
     spark: SparkSession,
     star_dir: str,
     train_before: date = date(2019, 4, 1),
-    period: Period = CALENDAR,
+    period: Period | None = None,
 ) -> DataFrame:
     """For each country and day from ``train_before`` on, its forecast and actual mean rating.
 
@@ -63,7 +63,7 @@ def _event_days(spark: SparkSession, star_dir: str, period: Period) -> DataFrame
     The history counts each event once, so that one viral story doesn't drag a forecast for weeks.
     """
     return (
-        read_facts(spark, star_dir, "cntrycd", period=period, rated=True)
+        read_period(spark, star_dir, period, "cntrycd", rated=True)
         .groupBy("cntrycd", "event_date", "globaleventid", RATING)
         .agg(F.count("*").alias("n"), rating_sum().alias("total"))
         .groupBy("cntrycd", "event_date")

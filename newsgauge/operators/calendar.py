@@ -18,6 +18,12 @@ def days_of(spark: SparkSession, period: Period, name: str = "date") -> DataFram
     return offsets.selectExpr(f"date_add(DATE '{period.first}', int(id)) AS {name}")
 
 
+def span_of(rows: DataFrame, column: str) -> Period | None:
+    """The period from the earliest to the latest value of a date column, if it has any."""
+    first, last = rows.selectExpr(f"min({column})", f"max({column})").first()
+    return Period(first, last) if first else None
+
+
 def days_spanned(rows: DataFrame, column: str) -> DataFrame:
     """One row per day from the earliest to the latest value of a date column."""
     span = rows.selectExpr(f"min({column}) AS first", f"max({column}) AS last")

@@ -33,6 +33,7 @@ from newsgauge.model import (
     Period,
     Table,
 )
+from newsgauge.operators.calendar import span_of
 from newsgauge.operators.columns import union_all
 from newsgauge.operators.dimensions import keys_to_codes, listed_members, listed_variants
 from newsgauge.plans import daily, maintenance, prepare, previews, production, stage
@@ -41,7 +42,7 @@ from newsgauge.session import run_together
 from newsgauge.sources.delimited import read_text, write_text
 from newsgauge.sources.scratch import materialize, scratch_folder
 from newsgauge.sources.staging_files import landed_staging_lines, read_days, read_staged_rows
-from newsgauge.sources.star import read_facts
+from newsgauge.sources.star import calendar_of, read_period
 from newsgauge.sources.tables import read_code_tables, read_feed, read_feeds, read_table
 from newsgauge.sources.warehouse import IMPORTED, Warehouse
 
@@ -89,9 +90,8 @@ def backfill_staging(
 
 def backfill_everything(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide rows staged by a backfill from the first to the last day with an event file."""
-    events = read_feed(spark, data_dir, EVENT_FEED)
-    first, last = events.selectExpr("min(batch_date)", "max(batch_date)").first()
-    return backfill_staging(spark, data_dir, first or CALENDAR.first, last or CALENDAR.first)
+    span = span_of(read_feed(spark, data_dir, EVENT_FEED), "batch_date") or CALENDAR
+    return backfill_staging(spark, data_dir, span.first, span.last)
 
 
 def clean_staging_text(
@@ -177,7 +177,7 @@ def load_fact(spark: SparkSession, data_dir: str) -> DataFrame:
         data_dir,
         (EVENT_FACT, *STORED_DIMENSIONS),
         lambda target: target.replace(STAGED_FACT, typed),
-        lambda target: production.fill_calendar(target, CALENDAR),
+        lambda target: production.fill_calendar(target, calendar_of(spark, data_dir)),
     )
     keyed = production.with_keys(warehouse, warehouse.read(STAGED_FACT))
     production.store_facts(warehouse, keyed, [LANDED], warehouse.folder("export"))
@@ -205,7 +205,8 @@ def load_production(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = _as_landed(landed_staging_lines(spark, data_dir))
     staging = partial(stage.stage_lines, lines=lines, loads=[LANDED])
     warehouse = _warehouse_with(spark, data_dir, (EVENT_FACT, *STORED_DIMENSIONS), staging)
-    added = warehouse.read(EVENT_FACT, production.load_pending(warehouse)).drop(LOAD_ID)
+    loads = production.load_pending(warehouse, calendar_of(spark, data_dir))
+    added = warehouse.read(EVENT_FACT, loads).drop(LOAD_ID)
     return keys_to_codes(added, warehouse.members())
 
 
@@ -249,7 +250,7 @@ def adopt_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_empty_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a first-time load does to a star: it fills the calendar and the fact only if empty."""
+    """A first-time load into a warehouse with just the folder's fact: it fills what is empty."""
     warehouse = _warehouse_with(spark, data_dir, (EVENT_FACT,))
     facts = _as_landed(previews.keyed_facts(spark, data_dir))
     filled = {
@@ -304,10 +305,11 @@ def refresh_location_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def merge_daily_summary(spark: SparkSession, data_dir: str, period: Period = CALENDAR) -> DataFrame:
+def merge_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily summary of the stored fact after merging in the staged rows, with what changed."""
     warehouse = Warehouse.scratch(spark)
-    stored = read_facts(spark, data_dir, "cntrycd", period=period)
+    period = calendar_of(spark, data_dir)
+    stored = read_period(spark, data_dir, period, "cntrycd")
     maintenance.add_to_summary(warehouse, stored, IMPORTED)
     staged = (
         previews.staged_fact(spark, data_dir)

@@ -10,16 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsgauge.model import (
-    CALENDAR,
-    DIMENSIONS,
-    EVENT_FACT,
-    EVENT_FEED,
-    MENTION_FEED,
-    STAGED_FACT,
-    Dimension,
-    Period,
-)
+from newsgauge.model import DIMENSIONS, EVENT_FACT, EVENT_FEED, MENTION_FEED, STAGED_FACT, Dimension
 from newsgauge.operators import wide
 from newsgauge.operators.calendar import calendar_rows, date_to_key
 from newsgauge.operators.columns import rename_in_order, union_all
@@ -35,6 +26,7 @@ from newsgauge.operators.dimensions import (
 from newsgauge.operators.staging import TYPED_COLUMNS, with_types
 from newsgauge.sources.scratch import materialize
 from newsgauge.sources.staging_files import read_staged_rows
+from newsgauge.sources.star import calendar_of
 from newsgauge.sources.tables import (
     ByDimension,
     conform,
@@ -167,14 +159,16 @@ def facts_with_member_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.select([key_of.get(column, column) for column in STAGED_FACT.columns])
 
 
-def facts_with_date_key(
-    spark: SparkSession, data_dir: str, calendar: Period = CALENDAR
-) -> DataFrame:
+def _with_date_key(facts: DataFrame, data_dir: str) -> DataFrame:
+    spark = facts.sparkSession
+    return date_to_key(facts, calendar_rows(spark, calendar_of(spark, data_dir)))
+
+
+def facts_with_date_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged facts that the calendar covers, with their ``date_key`` last."""
-    return date_to_key(staged_fact(spark, data_dir), calendar_rows(spark, calendar))
+    return _with_date_key(staged_fact(spark, data_dir), data_dir)
 
 
-def keyed_facts(spark: SparkSession, data_dir: str, calendar: Period = CALENDAR) -> DataFrame:
+def keyed_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged facts with all five keys, in the stored fact's layout."""
-    keyed = date_to_key(facts_with_member_keys(spark, data_dir), calendar_rows(spark, calendar))
-    return conform(keyed, EVENT_FACT)
+    return conform(_with_date_key(facts_with_member_keys(spark, data_dir), data_dir), EVENT_FACT)

@@ -23,7 +23,7 @@ from newsgauge.model import (
     Period,
     Table,
 )
-from newsgauge.operators.calendar import calendar_rows, date_to_key
+from newsgauge.operators.calendar import calendar_rows, date_to_key, span_of
 from newsgauge.operators.dimensions import (
     codes_to_keys,
     listed_variants,
@@ -101,9 +101,8 @@ def fill_calendar(warehouse: Warehouse, period: Period) -> bool:
 def cover_dates(warehouse: Warehouse, dates: DataFrame) -> None:
     """Append the days that the calendar needs to reach every ``date`` given, without a gap."""
     stored = warehouse.read(DATE_DIM).select("date")
-    first, last = dates.select("date").union(stored).selectExpr("min(date)", "max(date)").first()
-    if first:
-        wanted = calendar_rows(warehouse.spark, Period(first, last))
+    if span := span_of(dates.select("date").union(stored), "date"):
+        wanted = calendar_rows(warehouse.spark, span)
         warehouse.append(DATE_DIM, wanted.join(stored, "date", "left_anti"))
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from newsgauge.functions.dates import key_in_period
 from newsgauge.model import (
-    CALENDAR,
     CODES,
     DATE_DIM,
     DIMENSIONS,
@@ -26,6 +25,7 @@ from newsgauge.quality.checks import ROW_COUNT, check_table, enforce, nulls_in
 from newsgauge.sources.delimited import split_lines
 from newsgauge.sources.scratch import materialize
 from newsgauge.sources.staging_files import landed_staging_lines, read_staged_rows
+from newsgauge.sources.star import calendar_of
 from newsgauge.sources.tables import ByDimension, read_members, read_table
 
 
@@ -95,7 +95,8 @@ def stage_quality_gates(spark: SparkSession, data_dir: str, enforcing: bool = Fa
 
 def _load_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checks of all three gates, on the lines that can load and the stored dimensions."""
-    dimensions = dimension_gate(read_members(spark, data_dir), calendar_rows(spark, CALENDAR))
+    calendar = calendar_rows(spark, calendar_of(spark, data_dir))
+    dimensions = dimension_gate(read_members(spark, data_dir), calendar)
     return _numbered([*_staging_gates(read_staged_rows(spark, data_dir)), dimensions])
 
 
@@ -121,12 +122,10 @@ def load_gate_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def star_quality_gates(
-    spark: SparkSession, star_dir: str, calendar: Period = CALENDAR, enforcing: bool = False
-) -> DataFrame:
+def star_quality_gates(spark: SparkSession, star_dir: str, enforcing: bool = False) -> DataFrame:
     """Every check of the stored star. ``enforcing`` raises one error that names all failures."""
     facts = read_table(spark, star_dir, EVENT_FACT)
-    checks = star_checks(facts, read_members(spark, star_dir), calendar)
+    checks = star_checks(facts, read_members(spark, star_dir), calendar_of(spark, star_dir))
     if enforcing:
         enforce(checks, "star check")
     return checks

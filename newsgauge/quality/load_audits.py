@@ -28,6 +28,7 @@ from newsgauge.operators.staging import inspect_lines, rejected, rejection_reaso
 from newsgauge.operators.wide import PAIR_KEY, located, mention_counts, with_fallbacks
 from newsgauge.sources.scratch import scratch_folder
 from newsgauge.sources.staging_files import landed_staging_lines, read_staged_rows
+from newsgauge.sources.star import calendar_of
 from newsgauge.sources.tables import (
     ByDimension,
     read_code_tables,
@@ -157,14 +158,13 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return bad_lines.groupBy("path", "reason").agg(F.count("*").alias("n_lines"))
 
 
-def key_resolution_audit(
-    spark: SparkSession, data_dir: str, calendar: Period = CALENDAR
-) -> DataFrame:
+def key_resolution_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes and days of the staged rows that don't have exactly one key, and their rows.
 
     The fact load says nothing about these. It drops the rows of a day outside the calendar, or of
     a code that is still without a member, and stores the others once for each of their ``n_keys``.
     """
+    calendar = calendar_of(spark, data_dir)
     in_calendar = parse_day().between(calendar.first, calendar.last).cast("bigint")
     staged = with_listing_counts(read_staged_rows(spark, data_dir), read_members(spark, data_dir))
     keyed_by = (*CODES, "day")

@@ -1,5 +1,6 @@
 """Reports. Each reads a table folder: a warehouse's production or raw layer, or a snapshot.
 
 A fact is one mention of an event. Unless a report says otherwise, its counts are of mentions and
-its means weigh each event by how often it was mentioned.
+its means weigh each event by how often it was mentioned. A ``period`` that is left out means the
+whole calendar.
 """

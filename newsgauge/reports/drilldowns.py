@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsgauge.functions.ratings import mean_of, rating_sum
-from newsgauge.model import CALENDAR, RATING, Period
-from newsgauge.sources.star import read_facts
+from newsgauge.model import RATING, Period
+from newsgauge.sources.star import read_facts, read_period
 
 EVENT_HIERARCHY = ("envtclscd", "evntypcd", "evntsubtypcd", "evntcd")
 
@@ -48,10 +48,10 @@ def _avg_rating() -> Column:
     return mean_of("sum(total)", "sum(n_rated)").alias("avg_rating")
 
 
-def stability_rollup(spark: SparkSession, star_dir: str, period: Period = CALENDAR) -> DataFrame:
+def stability_rollup(spark: SparkSession, star_dir: str, period: Period | None = None) -> DataFrame:
     """Monthly volume and rating of the world and of each continent, region and country."""
     places = ["continent", "region", "cntrycd"]
-    facts = read_facts(spark, star_dir, *places, period=period)
+    facts = read_period(spark, star_dir, period, *places)
     levels = [["year_month", *places[:depth]] for depth in range(len(places) + 1)]
     level = F.expr(
         """CASE WHEN grouping(continent) = 1 THEN 'world'

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from newsgauge.functions.dates import whole_minutes
 from newsgauge.functions.parsing import parse_time
 from newsgauge.functions.ratings import mean_rating
-from newsgauge.model import CALENDAR, EVENT_FACT, MENTION_FEED, PRODUCTION, UNKNOWN, Period, Table
+from newsgauge.model import EVENT_FACT, MENTION_FEED, PRODUCTION, UNKNOWN, Period, Table
 from newsgauge.operators.calendar import days_spanned
 from newsgauge.operators.sampling import sample_per_group
 from newsgauge.sources.scratch import scratch_folder
-from newsgauge.sources.star import read_facts
+from newsgauge.sources.star import read_period
 from newsgauge.sources.tables import read_feed, read_table, table_path
 
 # Sketches of 2^14 registers take at most 16 kB and have a standard error of 0.8%.
@@ -44,11 +44,11 @@ def _estimate(sketch: str) -> Column:
 
 
 def approx_country_reach(
-    spark: SparkSession, star_dir: str, period: Period = CALENDAR
+    spark: SparkSession, star_dir: str, period: Period | None = None
 ) -> DataFrame:
     """Estimated distinct events and articles per country and month. Only sketches are shuffled."""
     return (
-        read_facts(spark, star_dir, "cntrycd", period=period)
+        read_period(spark, star_dir, period, "cntrycd")
         .groupBy("cntrycd", "year_month")
         .agg(
             F.count("*").alias("n_rows"),
@@ -152,7 +152,7 @@ def sampled_country_stability(
     star_dir: str,
     size: int = 400,
     seed: int = 0,
-    period: Period = CALENDAR,
+    period: Period | None = None,
     store_dir: str | None = None,
 ) -> DataFrame:
     """Each country's mean rating, estimated from an equally large random sample of its facts.
@@ -161,7 +161,7 @@ def sampled_country_stability(
     Each of its rows has ``n_rows``, its country's number of facts, to weigh it by.
     """
     store_dir = store_dir or scratch_folder(spark, "sample")
-    facts = read_facts(spark, star_dir, "cntrycd", period=period, rated=True)
+    facts = read_period(spark, star_dir, period, "cntrycd", rated=True)
     located = facts.selectExpr(*EVENT_FACT.columns, "cntrycd")
     drawn = sample_per_group(located, "cntrycd", size, seed)
     drawn.write.mode("overwrite").parquet(table_path(store_dir, FACT_SAMPLE))

@@ -12,7 +12,7 @@ from newsgauge.functions.dates import date_from_key, date_key, date_names, date_
 from newsgauge.functions.parsing import parse_day
 from newsgauge.functions.ratings import mean_rating, rounded_mean_rating
 from newsgauge.model import (
-    CALENDAR,
+    DATE_DIM,
     DIMENSIONS,
     EVENT_FACT,
     EVENT_FEED,
@@ -20,14 +20,13 @@ from newsgauge.model import (
     LANDED_LINES,
     MENTION_FEED,
     RATING,
-    Period,
     Table,
 )
-from newsgauge.operators.calendar import calendar_rows
+from newsgauge.operators.calendar import calendar_rows, span_of
 from newsgauge.operators.columns import union_all
 from newsgauge.operators.joins import lookup_join
-from newsgauge.sources.star import read_facts
-from newsgauge.sources.tables import read_feed, read_table
+from newsgauge.sources.star import calendar_of, read_facts
+from newsgauge.sources.tables import no_rows, read_feed, read_table
 
 # Acts of material conflict that led their article but name no country for the acting side.
 UNATTRIBUTED_CONFLICT = MappingProxyType({"quadclass": "4", "isrootevent": "1", "cntrycd": None})
@@ -57,11 +56,12 @@ def find_events(
     return events
 
 
-def flat_facts(spark: SparkSession, star_dir: str, calendar: Period = CALENDAR) -> DataFrame:
+def flat_facts(spark: SparkSession, star_dir: str) -> DataFrame:
     """The fact joined to all five dimensions, for tools that want a single table."""
     described = [column for dimension in DIMENSIONS for column in dimension.columns]
     dated = ["dayofweekname", "calendarweek", "calendarmonth", "calendaryear"]
-    days = calendar_rows(spark, calendar).selectExpr("datekey AS date_key", *dated)
+    calendar = calendar_rows(spark, calendar_of(spark, star_dir))
+    days = calendar.selectExpr("datekey AS date_key", *dated)
     own = [column for column in EVENT_FACT.columns if column not in KEYS]
     facts = lookup_join(read_facts(spark, star_dir, *described), days, "date_key")
     return facts.selectExpr(*own, *described, *dated)
@@ -101,10 +101,8 @@ def daily_world_rating(spark: SparkSession, star_dir: str) -> DataFrame:
 def fact_calendar(spark: SparkSession, star_dir: str) -> DataFrame:
     """The calendar rows that it would take to cover every real day of the stored fact."""
     dates = read_table(spark, star_dir, EVENT_FACT).select(date_from_key("date_key").alias("date"))
-    first, last = dates.selectExpr("min(date)", "max(date)").first()
-    if first is None:
-        return calendar_rows(spark, CALENDAR).limit(0)
-    return calendar_rows(spark, Period(first, last))
+    span = span_of(dates, "date")
+    return calendar_rows(spark, span) if span else no_rows(spark, DATE_DIM)
 
 
 def _event_days(spark: SparkSession, data_dir: str, *also_by: str) -> DataFrame:

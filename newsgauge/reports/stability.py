@@ -13,9 +13,9 @@ from newsgauge.functions.ratings import (
     rounded_mean_of,
     rounded_mean_rating,
 )
-from newsgauge.model import CALENDAR, RATING, Period
+from newsgauge.model import RATING, Period
 from newsgauge.reports.levels import PLACE_LEVELS, level_columns
-from newsgauge.sources.star import read_facts
+from newsgauge.sources.star import read_facts, read_period
 
 PERCENTILES = (5, 25, 50, 75, 95)
 
@@ -25,7 +25,7 @@ def stability_by_continent(
 ) -> DataFrame:
     """The main report: each continent's mean rating and number of mentions in one month."""
     return (
-        read_facts(spark, star_dir, "continent", period=Period.month(year, month))
+        read_period(spark, star_dir, Period.month(year, month), "continent")
         .groupBy("continent")
         .agg(rounded_mean_rating().alias("avg_rating"), F.count("evnt_cnt").alias("n_rows"))
     )
@@ -103,14 +103,14 @@ def stability_change_significance(
 
 
 def country_stability_ranking(
-    spark: SparkSession, star_dir: str, period: Period = CALENDAR
+    spark: SparkSession, star_dir: str, period: Period | None = None
 ) -> DataFrame:
     """Each month's countries from most to least stable, and the places gained within a month."""
     within_month = Window.partitionBy("year_month").orderBy(F.desc("avg_rating"))
     month_number = F.expr("year_month div 100 * 12 + year_month % 100")
     month_before = Window.partitionBy("cntrycd").orderBy(month_number).rangeBetween(-1, -1)
     return (
-        read_facts(spark, star_dir, "cntrycd", period=period, rated=True)
+        read_period(spark, star_dir, period, "cntrycd", rated=True)
         .groupBy("year_month", "cntrycd")
         .agg(F.count("*").alias("n_rows"), rounded_mean_rating().alias("avg_rating"))
         .withColumn("stability_rank", F.rank().over(within_month))
@@ -120,7 +120,9 @@ def country_stability_ranking(
     )
 
 
-def rating_distribution(spark: SparkSession, star_dir: str, period: Period = CALENDAR) -> DataFrame:
+def rating_distribution(
+    spark: SparkSession, star_dir: str, period: Period | None = None
+) -> DataFrame:
     """Exact percentiles and spread of the ratings per country and month.
 
     A mean hides polarised coverage. Ratings have one decimal place, so a group of any size comes
@@ -128,7 +130,7 @@ def rating_distribution(spark: SparkSession, star_dir: str, period: Period = CAL
     """
     group = Window.partitionBy("cntrycd", "year_month")
     histogram = (
-        read_facts(spark, star_dir, "cntrycd", period=period, rated=True)
+        read_period(spark, star_dir, period, "cntrycd", rated=True)
         .groupBy("cntrycd", "year_month", F.col(RATING).alias("rating"))
         .agg(F.count("*").alias("n"))
         .withColumns(
@@ -150,10 +152,12 @@ def rating_distribution(spark: SparkSession, star_dir: str, period: Period = CAL
     )
 
 
-def mention_weight_bias(spark: SparkSession, star_dir: str, period: Period = CALENDAR) -> DataFrame:
+def mention_weight_bias(
+    spark: SparkSession, star_dir: str, period: Period | None = None
+) -> DataFrame:
     """How far weighing events by their mentions moves each country's monthly rating."""
     return (
-        read_facts(spark, star_dir, "cntrycd", period=period, rated=True)
+        read_period(spark, star_dir, period, "cntrycd", rated=True)
         .groupBy("cntrycd", "year_month", "globaleventid", RATING)
         .agg(F.count("*").alias("n"), rating_sum().alias("total"))
         .groupBy("cntrycd", "year_month")

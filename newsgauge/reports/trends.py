@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from newsgauge.functions.dates import week_start
 from newsgauge.functions.ordering import best_by
 from newsgauge.functions.ratings import ROUNDED_TYPE, mean_of, rounded_mean_rating
-from newsgauge.model import CALENDAR, Period
+from newsgauge.model import Period
 from newsgauge.operators.ranking import top_per_group
 from newsgauge.sources.scratch import materialize_with
-from newsgauge.sources.star import read_country_days, read_facts
+from newsgauge.sources.star import read_country_days, read_period
 
 TRAILING_DAYS = (7, 28)
 
@@ -28,7 +28,7 @@ def _in_date_order() -> WindowSpec:
 
 
 def rolling_country_stability(
-    spark: SparkSession, star_dir: str, period: Period = CALENDAR
+    spark: SparkSession, star_dir: str, period: Period | None = None
 ) -> DataFrame:
     """Each country's daily, trailing 7-day and trailing 28-day mean rating, quiet days included."""
     days, span = materialize_with(
@@ -54,7 +54,7 @@ def rolling_country_stability(
         )
     return series.select(
         "cntrycd",
-        F.expr(f"date_add(DATE '{period.first}', day_number) AS event_date"),
+        F.date_from_unix_date("day_number").alias("event_date"),
         "n_rows",
         *(f"n_{length}" for length in TRAILING_DAYS),
         mean_of("total", "n_rows").alias("avg_rating"),
@@ -62,14 +62,16 @@ def rolling_country_stability(
     )
 
 
-def weekly_region_trend(spark: SparkSession, star_dir: str, period: Period = CALENDAR) -> DataFrame:
+def weekly_region_trend(
+    spark: SparkSession, star_dir: str, period: Period | None = None
+) -> DataFrame:
     """Volume and rating per region and week (Monday to Sunday), against the week before."""
     region = ["continent", "region"]
     by_week = Window.partitionBy(*region).orderBy(F.unix_date("week_start"))
     week_before = by_week.rangeBetween(-7, -7)
     change = F.col("avg_rating") - F.max("avg_rating").over(week_before)
     return (
-        read_facts(spark, star_dir, *region, period=period, rated=True)
+        read_period(spark, star_dir, period, *region, rated=True)
         .withColumn("week_start", week_start("event_date"))
         .groupBy(*region, "week_start")
         .agg(
@@ -90,7 +92,7 @@ def weekly_region_trend(spark: SparkSession, star_dir: str, period: Period = CAL
 def stability_shocks(
     spark: SparkSession,
     star_dir: str,
-    period: Period = CALENDAR,
+    period: Period | None = None,
     history_days: int = 28,
     min_history: int = 7,
     min_spread: float = 0.01,
@@ -114,7 +116,7 @@ def stability_shocks(
 
 
 def unrest_spells(
-    spark: SparkSession, star_dir: str, period: Period = CALENDAR, min_days: int = 3
+    spark: SparkSession, star_dir: str, period: Period | None = None, min_days: int = 3
 ) -> DataFrame:
     """Each country's unbroken runs of days with a negative mean rating."""
     # Along a run, the day and its position among the negative days both rise by one.
@@ -138,7 +140,7 @@ def unrest_spells(
 
 
 def country_stability_trend(
-    spark: SparkSession, star_dir: str, period: Period = CALENDAR, min_days: int = 3
+    spark: SparkSession, star_dir: str, period: Period | None = None, min_days: int = 3
 ) -> DataFrame:
     """The least-squares line through each country's daily means: its slope, and where it ends."""
     slope = "if(min(avg_rating) = max(avg_rating), 0D, regr_slope(avg_rating, day_number))"
@@ -157,7 +159,7 @@ def country_stability_trend(
 
 
 def country_stability_correlation(
-    spark: SparkSession, star_dir: str, period: Period = CALENDAR, min_days: int = 7
+    spark: SparkSession, star_dir: str, period: Period | None = None, min_days: int = 7
 ) -> DataFrame:
     """The correlation of two countries' daily means over the days on which both have one.
 
@@ -185,7 +187,7 @@ def country_stability_correlation(
 
 
 def stability_turning_point(
-    spark: SparkSession, star_dir: str, period: Period = CALENDAR, min_run: int = 5
+    spark: SparkSession, star_dir: str, period: Period | None = None, min_run: int = 5
 ) -> DataFrame:
     """The day that best splits each country's daily means into an earlier and a later level.
 

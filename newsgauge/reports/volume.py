@@ -11,10 +11,10 @@ from newsgauge.functions.dates import key_in_period, week_start
 from newsgauge.functions.ordering import best_by
 from newsgauge.functions.ratings import mean_rating
 from newsgauge.functions.text import ascii_upper
-from newsgauge.model import CALENDAR, RATING, UNKNOWN, Period
+from newsgauge.model import RATING, UNKNOWN, Period
 from newsgauge.operators.ranking import top_per_group
 from newsgauge.reports.levels import PLACE_LEVELS, TIME_LEVELS, TYPE_LEVELS, level_columns
-from newsgauge.sources.star import read_facts
+from newsgauge.sources.star import read_facts, read_period
 
 
 def event_types_by_country(
@@ -45,7 +45,7 @@ def events_over_period(
     """Mentions and distinct events of a period, at a chosen level of time, place and type."""
     labels = (*level_columns(PLACE_LEVELS, place_level), *level_columns(TYPE_LEVELS, type_level))
     return (
-        read_facts(spark, star_dir, *labels, period=period)
+        read_period(spark, star_dir, period, *labels)
         .withColumns({"week_start": week_start("event_date"), "calendaryear": F.year("event_date")})
         .groupBy(*level_columns(TIME_LEVELS, time_level), *labels)
         .agg(
@@ -56,11 +56,11 @@ def events_over_period(
 
 
 def top_events_by_country(
-    spark: SparkSession, star_dir: str, period: Period = CALENDAR, k: int = 5
+    spark: SparkSession, star_dir: str, period: Period | None = None, k: int = 5
 ) -> DataFrame:
     """The most mentioned events of each country and month, with their share of its coverage."""
     group = ["cntrycd", "year_month"]
-    facts = read_facts(spark, star_dir, "cntrycd", period=period)
+    facts = read_period(spark, star_dir, period, "cntrycd")
     events = facts.groupBy(*group, "globaleventid").agg(
         F.count("*").alias("n_rows"), mean_rating().alias("avg_rating")
     )

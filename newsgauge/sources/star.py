@@ -7,28 +7,30 @@ from pyspark.sql import functions as F
 
 from newsgauge.functions.dates import date_from_key, key_in_period
 from newsgauge.functions.ratings import mean_of, rating_sum
-from newsgauge.model import DIMENSIONS, EVENT_FACT, RATING, Period
+from newsgauge.model import CALENDAR, DATE_DIM, DIMENSIONS, EVENT_FACT, RATING, Period
+from newsgauge.operators.calendar import span_of
 from newsgauge.operators.joins import lookup_join
-from newsgauge.sources.tables import read_table
+from newsgauge.sources.files import Folder
+from newsgauge.sources.tables import read_table, table_path
+
+
+def calendar_of(spark: SparkSession, star_dir: str) -> Period:
+    """The days of the folder's calendar, or the default ones if it has none."""
+    if Folder(spark, table_path(star_dir, DATE_DIM)).exists():
+        return span_of(read_table(spark, star_dir, DATE_DIM), "date") or CALENDAR
+    return CALENDAR
 
 
 def read_facts(
-    spark: SparkSession,
-    star_dir: str,
-    *attributes: str,
-    period: Period | None = None,
-    rated: bool = False,
+    spark: SparkSession, star_dir: str, *attributes: str, rated: bool = False
 ) -> DataFrame:
     """Facts with the given codes or labels, their ``event_date`` and their ``year_month``.
 
     A fact is one mention of an event, so a mean over facts weighs events by their coverage. Only
     the dimensions that own an attribute are joined, and a fact drops if one of those has no
-    member for it. ``period`` keeps the facts dated on a real day in it, and ``rated`` those with
-    a rating.
+    member for it. ``rated`` keeps only the facts with a rating.
     """
     facts = read_table(spark, star_dir, EVENT_FACT)
-    if period:
-        facts = facts.where(key_in_period("date_key", period))
     if rated:
         facts = facts.where(f"{RATING} IS NOT NULL")
     for dimension in DIMENSIONS:
@@ -41,20 +43,28 @@ def read_facts(
     )
 
 
-def read_country_days(spark: SparkSession, star_dir: str, period: Period) -> DataFrame:
+def read_period(
+    spark: SparkSession, star_dir: str, period: Period | None, *attributes: str, rated: bool = False
+) -> DataFrame:
+    """The facts dated on a real day of a period; without one, of the folder's whole calendar."""
+    in_period = key_in_period("date_key", period or calendar_of(spark, star_dir))
+    return read_facts(spark, star_dir, *attributes, rated=rated).where(in_period)
+
+
+def read_country_days(spark: SparkSession, star_dir: str, period: Period | None) -> DataFrame:
     """One row per country and day with rated facts: ``n_rows``, ``total`` and ``avg_rating``.
 
-    ``day_number`` counts from the period's first day. However many facts a country has, it has at
+    ``day_number`` is the date as a number of days. However many facts a country has, it has at
     most one row per day here, which is what makes windows over a country safe.
     """
     return (
-        read_facts(spark, star_dir, "cntrycd", period=period, rated=True)
+        read_period(spark, star_dir, period, "cntrycd", rated=True)
         .groupBy("cntrycd", "event_date")
         .agg(F.count("*").alias("n_rows"), rating_sum().alias("total"))
         .withColumns(
             {
                 "avg_rating": mean_of("total", "n_rows"),
-                "day_number": F.expr(f"datediff(event_date, DATE '{period.first}')"),
+                "day_number": F.unix_date("event_date"),
             }
         )
     )

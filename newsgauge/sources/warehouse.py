@@ -68,6 +68,9 @@ class Warehouse:
         """Whether the table has ever been written."""
         return self._root.exists(table_path(table.layer, table))
 
+    def is_empty(self, table: Table) -> bool:
+        return not self.holds(table) or self.read(table).isEmpty()
+
     def read(self, table: Table, loads: Sequence[str] | None = None) -> DataFrame:
         """The table's rows, with their ``load_id`` if it has one, optionally of some loads only."""
         layout = _stored_layout(table)
@@ -86,7 +89,7 @@ class Warehouse:
 
     def append_if_empty(self, table: Table, rows: DataFrame) -> bool:
         """Add rows only if the table has none; say whether that was so."""
-        empty = not self.holds(table) or self.read(table).isEmpty()
+        empty = self.is_empty(table)
         if empty:
             self.append(table, rows)
         return empty
@@ -126,12 +129,18 @@ class Warehouse:
         """Leave the table in place without rows."""
         self.replace(table, no_rows(self.spark, _stored_layout(table)))
 
-    def import_tables(self, folder: str, tables: Iterable[Table]) -> None:
-        """Take over tables from a table folder, such as a snapshot of an earlier warehouse."""
+    def import_tables(self, folder: str, tables: Sequence[Table]) -> None:
+        """Take over tables from a table folder, such as a snapshot of an earlier warehouse.
+
+        Keys from two sources cannot be mixed, so none of the tables may have rows yet.
+        """
+        in_use = [table.name for table in tables if not self.is_empty(table)]
+        if in_use:
+            raise FileExistsError(f"cannot import into {', '.join(in_use)}; reset them first")
 
         def take_over(table: Table) -> None:
             rows = read_table(self.spark, folder, table)
-            self.replace(table, rows.withColumn(LOAD_ID, F.lit(IMPORTED)))
+            self.append(table, rows.withColumn(LOAD_ID, F.lit(IMPORTED)))
 
         run_together(self.spark, [partial(take_over, table) for table in tables])
 
@@ -146,8 +155,8 @@ class Warehouse:
     def reset(self, name: str) -> None:
         """Drop the twelve star tables with their data, and create them empty in the catalog.
 
-        The record of finished loads goes first: an interrupted reset must not leave days
-        marked as loaded whose facts are gone.
+        The records of finished loads go first: an interrupted reset must not leave days or
+        files marked as loaded whose facts are gone.
         """
 
         def recreate(table: Table) -> None:
@@ -155,6 +164,9 @@ class Warehouse:
             self.clear(table)
             self._register(name, table)
 
+        control = Folder(self.spark, self.folder(CONTROL))
+        checkpoints = [entry for entry in control.entries() if entry.endswith(".checkpoint")]
+        control.archive(checkpoints, self.folder(_SUPERSEDED))
         records = [table for table in CONTROL_TABLES if self.holds(table)]
         run_together(self.spark, [partial(self.clear, table) for table in records])
         self._create_namespaces(name)

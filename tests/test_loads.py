@@ -212,6 +212,15 @@ def test_the_calendar_is_filled_once_and_then_only_extended(spark, warehouse):
         assert keys == list(range(20190202, 20190208))
 
 
+def test_a_star_is_imported_only_into_empty_tables(warehouse, odd_dir):
+    warehouse.import_tables(odd_dir, [LOCATION.stored])
+    members = warehouse.read(LOCATION.stored).collect()
+    with pytest.raises(FileExistsError, match="into evntloc_dim;"):
+        warehouse.import_tables(warehouse.folder(PRODUCTION), [EVENT_FACT, LOCATION.stored])
+    assert members
+    assert_same_rows(warehouse.read(LOCATION.stored), members)
+
+
 def test_a_reset_empties_every_table_and_forgets_pending_loads(spark, warehouse, deliver):
     deliver({"a.csv": [staging_line("1")]})
     production.load_pending(warehouse)

@@ -4,11 +4,11 @@ from datetime import date
 
 import pytest
 
-from newsgauge.model import Period
+from newsgauge.model import DATE_DIM, Period
 from newsgauge.reports import explore, stability, trends, volume
 from newsgauge.reports import sql as report_sql
 from tests.compare import assert_same_rows, physical_plan, query
-from tests.tables import fact, stored_members, write_folder
+from tests.tables import add_rows, fact, stored_members, write_folder
 
 
 def test_listings_are_delivered_in_order(spark, data_dir):
@@ -71,6 +71,19 @@ def test_a_ranking_compares_january_with_december(spark, tmp_path):
     assert ranking.where("year_month = 201901").first().places_gained == 1
 
 
+def test_reports_cover_the_stored_calendar_by_default(spark, tmp_path):
+    facts = [fact(1, 20190205), fact(2, 20200205)]
+    folder = write_folder(tmp_path, event_fact=facts, **stored_members())
+
+    def months() -> list[int]:
+        report = stability.rating_distribution(spark, folder)
+        return sorted(row.year_month for row in report.collect())
+
+    assert months() == [201902]
+    add_rows(folder, DATE_DIM, [{"date": date(2019, 1, 1)}, {"date": date(2020, 12, 31)}])
+    assert months() == [201902, 202002]
+
+
 def test_the_main_report_reads_one_month_and_shuffles_once(spark, sample_dir):
     plan = physical_plan(stability.stability_by_continent(spark, sample_dir, 2019, 3))
     assert "GreaterThanOrEqual(date_key,20190301), LessThanOrEqual(date_key,20190331)" in plan

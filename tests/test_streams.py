@@ -138,6 +138,11 @@ def test_each_staging_file_is_loaded_exactly_once(warehouse, tmp_path: Path):
     assert_same_rows(set_aside, [("more/run-2.csv",), ("run-3.csv",)])
     assert not data_files(staging) and len(data_files(archive)) == 3
 
+    warehouse.reset("followed")
+    write_lines(staging / "run 1.csv", [staging_line("4")])
+    follow()
+    assert_same_rows(warehouse.read(EVENT_FACT).select("globaleventid"), [(4,)])
+
 
 def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, warehouse, tmp_path: Path):
     staging, archive = tmp_path / "staging", tmp_path / "archive"
