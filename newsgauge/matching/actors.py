@@ -9,6 +9,7 @@ from newsgauge.functions.names import name_key, without_qualifier
 from newsgauge.functions.ordering import best_by
 from newsgauge.model import EVENT_FEED
 from newsgauge.operators.graph import connected_components
+from newsgauge.operators.joins import skew_join
 from newsgauge.sources.scratch import materialize
 from newsgauge.sources.tables import read_table
 
@@ -71,6 +72,13 @@ def resolve_actor_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def with_resolved_names(rows: DataFrame, aliases: DataFrame, name: str = "actorname") -> DataFrame:
+    """Replace each spelling in a column with its actor. An unfamiliar spelling stays as it is."""
+    actors = aliases.selectExpr(f"spelling AS {name}", "actor AS resolved")
+    matched = skew_join(rows, actors, [name], "left")
+    return matched.withColumn(name, F.coalesce("resolved", name)).select(rows.columns)
+
+
 def _spellings(events: DataFrame) -> DataFrame:
     """Each distinct spelling with its uses, its usual coding, its key and its stem's key."""
     roles = (

@@ -78,5 +78,6 @@ def _fit(training: DataFrame, names: list[str]) -> str:
     cases = training.groupBy(*names, F.expr("double(is_wide) AS label")).count()
     assembled = VectorAssembler(inputCols=names, outputCol="features").transform(cases)
     model = LogisticRegression(weightCol="count", regParam=0.01, tol=1e-4).fit(assembled)
-    terms = (f"{weight}D * {name}" for weight, name in zip(model.coefficients.tolist(), names))
+    weights = model.coefficients.toArray().tolist()
+    terms = (f"{weight}D * {name}" for weight, name in zip(weights, names))
     return " + ".join([f"{model.intercept}D", *terms])

@@ -49,7 +49,7 @@ def forecast_country_stability(
         training = days.where(is_training).selectExpr("*", label)
         features = VectorAssembler(inputCols=departures, outputCol="features").transform(training)
         regression = LinearRegression(weightCol="n_events", regParam=0.01, solver="normal")
-        weights = regression.fit(features).coefficients.tolist()
+        weights = regression.fit(features).coefficients.toArray().tolist()
 
     forecast = " + ".join(f"{weight}D * {name}" for weight, name in zip(weights, departures))
     return days.where(f"NOT {is_training} AND baseline IS NOT NULL").selectExpr(

@@ -11,6 +11,7 @@ from newsgauge.functions.dates import key_in_period, week_start
 from newsgauge.functions.ordering import best_by
 from newsgauge.functions.ratings import mean_rating
 from newsgauge.functions.text import ascii_upper
+from newsgauge.matching.actors import with_resolved_names
 from newsgauge.model import RATING, UNKNOWN, Period
 from newsgauge.operators.ranking import top_per_group
 from newsgauge.reports.levels import PLACE_LEVELS, TIME_LEVELS, TYPE_LEVELS, level_columns
@@ -78,13 +79,21 @@ def top_events_by_country(
     )
 
 
-def top_actors_by_region(spark: SparkSession, star_dir: str, k: int = 10) -> DataFrame:
-    """The named actors behind the most negatively rated events of each region."""
+def top_actors_by_region(
+    spark: SparkSession, star_dir: str, k: int = 10, aliases_dir: str | None = None
+) -> DataFrame:
+    """The named actors behind the most negatively rated events of each region.
+
+    Names are compared without outer spaces and in upper case. If ``aliases_dir`` holds the output
+    of ``resolve_actor_aliases``, all spellings of an actor count together.
+    """
     region = ["continent", "region"]
+    hostile = read_facts(spark, star_dir, *region).where(f"{RATING} < 0")
+    hostile = hostile.select(*region, "actorname", "globaleventid", RATING)
+    if aliases_dir:
+        hostile = with_resolved_names(hostile, spark.read.parquet(aliases_dir))
     actors = (
-        read_facts(spark, star_dir, *region)
-        .where(f"{RATING} < 0")
-        .withColumn("actor", ascii_upper(F.trim("actorname")))
+        hostile.withColumn("actor", ascii_upper(F.trim("actorname")))
         .where(f"actor NOT IN ('', '{UNKNOWN}')")
         .groupBy(*region, "actor")
         .agg(

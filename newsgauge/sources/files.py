@@ -34,7 +34,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
-        location = self._path_class(path)
+        location = self._path_class(str(path))
         self._fs = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self._location = self._fs.makeQualified(location)
         self.uri: str = self._location.toString()

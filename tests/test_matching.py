@@ -6,8 +6,9 @@ from random import Random
 
 from newsgauge.matching.actors import resolve_actor_aliases
 from newsgauge.matching.events import merge_near_duplicate_events
+from newsgauge.reports.volume import top_actors_by_region
 from tests.compare import assert_same_rows, query
-from tests.tables import event, mention, write_folder
+from tests.tables import event, fact, mention, stored_members, write_folder
 
 
 def test_spellings_join_their_actor_and_lookalikes_stay_apart(spark, tmp_path):
@@ -57,6 +58,19 @@ def test_every_spelling_has_one_actor_and_the_totals_add_up(spark, data_dir):
         assert (row.n_spellings, row.actor_uses) == (len(spellings), sum(spellings))
 
 
+def test_the_actor_report_can_count_all_spellings_together(spark, tmp_path):
+    spellings = ["CAFE BANK", "CAFE BANK", "The Café Bank"]
+    folder = write_folder(
+        tmp_path,
+        event_feed=[event(actorname=name) for name in spellings],
+        event_fact=[fact(n, rating="-1", actorname=s) for n, s in enumerate([*spellings, "NEW"])],
+        **stored_members(),
+    )
+    resolve_actor_aliases(spark, folder).write.parquet(f"{tmp_path}/aliases")
+    report = top_actors_by_region(spark, folder, aliases_dir=f"{tmp_path}/aliases")
+    assert_same_rows(report.select("actor", "n_events"), [("CAFE BANK", 3), ("NEW", 1)])
+
+
 def test_a_happening_takes_the_id_of_its_first_delivered_event(spark, tmp_path):
     both = {"actorname": "NORTH BANK", "actor2name": "SOUTH FLEET"}
     events = [

@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from newsgauge.model import EVENT_CLASS, LOCATION
 from newsgauge.models.coverage import predict_wide_coverage
 from newsgauge.models.forecast import forecast_country_stability
 from newsgauge.models.imputation import impute_missing_country
@@ -78,6 +79,24 @@ def test_wide_coverage_is_ranked_better_than_chance(spark, request, name, least_
     assert area_under_curve > least_area
 
 
+def test_a_coverage_prediction_rests_on_the_first_delivery_alone(spark, tmp_path):
+    january = "2019-01-20 10:00"
+    events = [
+        *(event(f"wide {number}", january, numsources="6") for number in range(20)),
+        *(event(f"narrow {number}", january, numsources="1") for number in range(20)),
+        event("promising", numsources="6"),
+        event("modest", numsources="1"),
+        event("surprise", numsources="1"),
+        event("surprise", "2019-02-06 10:00", numsources="6"),
+    ]
+    covered = ["surprise", *(f"wide {number}" for number in range(20))]
+    mentions = [mention(event_id, newsource=outlet) for event_id in covered for outlet in "abcde"]
+    folder = write_folder(tmp_path, event_feed=events, mention_feed=mentions)
+    modest, promising, surprise = sorted(predict_wide_coverage(spark, folder).collect())
+    assert (modest.is_wide, promising.is_wide, surprise.is_wide) == (False, False, True)
+    assert surprise.probability == modest.probability < 0.2 and promising.probability > 0.8
+
+
 def test_imputed_countries_beat_the_commonest_country(spark, large_dir):
     result = impute_missing_country(spark, large_dir)
     assert_matches_sql(result.drop("predicted_country"), large_dir, EVENTS_TO_PLACE)
@@ -149,6 +168,21 @@ def test_country_clusters_are_settled_and_tight(spark, request, name, most_left)
     assert (own**2).sum() <= most_left * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
+def test_planted_peer_groups_are_found(spark, tmp_path):
+    members = stored_members()
+    members[LOCATION.stored.name] = [{LOCATION.key: n, "cntrycd": f"C{n}"} for n in range(9)]
+    members[EVENT_CLASS.stored.name].append({EVENT_CLASS.key: 9, "evntcd": "without a type"})
+    facts = [
+        fact(evntloc_key=country, evntcls_key=event_class, rating=None)
+        for country in range(10)
+        for event_class in (*[country % 3] * (20 + country), 0, 1, 2, *[9] * country, 99)
+    ]
+    folder = write_folder(tmp_path, event_fact=facts, **members)
+    rows = sorted(cluster_country_profiles(spark, folder, n_clusters=3).collect())
+    clusters = [row.cluster_id for row in rows]
+    assert sorted(clusters[:3]) == [0, 1, 2] and clusters == clusters[:3] * 3
+
+
 def test_few_distinct_profiles_each_get_their_own_cluster(spark, tmp_path):
     facts = [fact(evntloc_key=0), *[fact(evntloc_key=1)] * 2, fact(evntloc_key=2, evntcls_key=1)]
     folder = write_folder(tmp_path, event_fact=facts, **stored_members())
