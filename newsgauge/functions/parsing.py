@@ -18,23 +18,28 @@ DAY_SHAPE = "(?!0000)[0-9]{8}"
 TIME_SHAPE = DAY_SHAPE + "([01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]"
 
 
-def _if_shaped(column: str, shape: str, value: Column) -> Column:
-    return F.when(F.regexp_like(column, F.lit(rf"\A{shape}\z")), value)
+def has_shape(column: str, shape: str) -> str:
+    """SQL for whether a whole text has a shape. ``$`` would also match before a last line break."""
+    return rf"{column} RLIKE r'\A{shape}\z'"
+
+
+def _if_shaped(column: str, shape: str, value: str) -> Column:
+    return F.expr(f"CASE WHEN {has_shape(column, shape)} THEN {value} END")
 
 
 def parse_event_id(column: str = "globaleventid") -> Column:
     """An event number as bigint."""
-    return _if_shaped(column, EVENT_ID_SHAPE, F.expr(f"try_cast({column} AS bigint)"))
+    return _if_shaped(column, EVENT_ID_SHAPE, f"try_cast({column} AS bigint)")
 
 
 def parse_count(column: str = "nummentions") -> Column:
     """A count as int."""
-    return _if_shaped(column, COUNT_SHAPE, F.expr(f"try_cast({column} AS int)"))
+    return _if_shaped(column, COUNT_SHAPE, f"try_cast({column} AS int)")
 
 
 def parse_rating(column: str = "goldsteinscale") -> Column:
     """A stability rating as an exact decimal."""
-    return _if_shaped(column, RATING_SHAPE, F.expr(f"try_cast({column} AS {RATING_TYPE})"))
+    return _if_shaped(column, RATING_SHAPE, f"try_cast({column} AS {RATING_TYPE})")
 
 
 def _digits(column: str, *spans: tuple[int, int]) -> str:
@@ -44,10 +49,10 @@ def _digits(column: str, *spans: tuple[int, int]) -> str:
 def parse_day(column: str = "day") -> Column:
     """A real yyyyMMdd day as a date."""
     parts = _digits(column, (1, 4), (5, 2), (7, 2))
-    return _if_shaped(column, DAY_SHAPE, F.expr(f"date(try_make_timestamp_ntz({parts}, 0, 0, 0))"))
+    return _if_shaped(column, DAY_SHAPE, f"date(try_make_timestamp_ntz({parts}, 0, 0, 0))")
 
 
 def parse_time(column: str) -> Column:
     """A real yyyyMMddHHmmss time as a timestamp without zone."""
     parts = _digits(column, (1, 4), (5, 2), (7, 2), (9, 2), (11, 2), (13, 2))
-    return _if_shaped(column, TIME_SHAPE, F.expr(f"try_make_timestamp_ntz({parts})"))
+    return _if_shaped(column, TIME_SHAPE, f"try_make_timestamp_ntz({parts})")

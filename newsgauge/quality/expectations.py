@@ -10,7 +10,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsgauge.functions.parsing import RATING_SHAPE
+from newsgauge.functions.parsing import RATING_SHAPE, has_shape
 from newsgauge.model import CONTROL, EVENT_FACT, EVENT_FEED, MENTION_FEED, Table
 from newsgauge.operators.columns import union_all
 from newsgauge.quality.checks import QualityError
@@ -35,7 +35,7 @@ def _no_row(name: str, table: str, condition: str) -> Expectation:
     return Expectation(name, f"SELECT count(*) FROM {table} WHERE {condition}")
 
 
-_READABLE_RATING = rf"goldsteinscale RLIKE r'\A{RATING_SHAPE}\z'"
+_READABLE_RATING = has_shape("goldsteinscale", RATING_SHAPE)
 
 FEED_EXPECTATIONS = (
     _no_row("event_id_null", "event_feed", "globaleventid IS NULL"),
