@@ -130,8 +130,7 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run a report, audit, model, stream or dry run on a table folder."""
-    job = jobs.find_job(args.job)
-    _deliver(job(spark, args.folder, **jobs.parse_settings(job, args.settings)), args)
+    _deliver(args.job(spark, args.folder, **args.settings), args)
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:
@@ -191,7 +190,8 @@ COMMANDS = {
 }
 
 
-def _parser() -> ArgumentParser:
+def _parse(argv: Sequence[str] | None) -> Namespace:
+    """Read the whole command, so that a typing error shows before Spark is started."""
     parser = ArgumentParser(prog="newsgauge")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (handler, arguments) in COMMANDS.items():
@@ -200,12 +200,19 @@ def _parser() -> ArgumentParser:
         for argument in arguments.split():
             command.add_argument(argument, **ARGUMENTS[argument])
     commands.add_parser("list", help="List the jobs that run can run.")
-    return parser
+    args = parser.parse_args(argv)
+    if args.command == "run":
+        try:
+            args.job = jobs.find_job(args.job)
+            args.settings = jobs.parse_settings(args.job, args.settings)
+        except (ValueError, OSError) as error:
+            parser.error(str(error))
+    return args
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The status is 1 if the data stopped it, so that a scheduler can retry."""
-    args = _parser().parse_args(argv)
+    args = _parse(argv)
     if args.command == "list":
         _list_jobs()
         return 0

@@ -83,6 +83,12 @@ def test_own_expectations_come_from_a_file_and_can_fail_the_run(run, odd_dir, tm
     assert "quiet is 1, expected 0" in capsys.readouterr().err
 
 
+def test_an_unknown_job_is_a_usage_error(capsys):
+    with pytest.raises(SystemExit, match="2"):
+        main(["run", "stability_by_planet", "anywhere"])
+    assert "no job named 'stability_by_planet'" in capsys.readouterr().err
+
+
 def test_every_job_is_listed_with_a_description(capsys):
     assert main(["list"]) == 0
     assert "stability_by_continent         The main report" in capsys.readouterr().out

@@ -13,7 +13,11 @@ from newsgauge.operators.columns import rename_in_order
 from newsgauge.operators.ranking import number_rows
 from newsgauge.operators.sampling import sample_per_group
 from newsgauge.operators.similarity import similar_sets
-from tests.compare import assert_same_rows, physical_plan
+from newsgauge.plans import previews
+from newsgauge.plans import sql as plan_sql
+from newsgauge.quality.late_mentions import recover_late_mentions
+from newsgauge.quality.sql import RECOVERED_MENTIONS
+from tests.compare import assert_matches_sql, assert_same_rows, physical_plan
 
 
 @pytest.fixture
@@ -67,6 +71,24 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, shuffled_joins):
     assert beyond.count() == rows.dropna().count()
 
 
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        pytest.param(previews.labelled_pairs, plan_sql.ALL_WIDE_ROWS, id="wide rows"),
+        pytest.param(previews.keyed_facts, plan_sql.KEYED_FACTS, id="keyed facts"),
+        pytest.param(recover_late_mentions, RECOVERED_MENTIONS, id="late mentions"),
+    ],
+)
+def test_jobs_give_the_same_rows_when_every_join_is_salted(
+    spark, odd_dir, shuffled_joins, monkeypatch, job, sql
+):
+    monkeypatch.setattr(joins, "LOOKUP_BYTES", 0)
+    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
+    result = job(spark, odd_dir)
+    assert "left_salt" in physical_plan(result)
+    assert_matches_sql(result, odd_dir, sql)
+
+
 def test_without_matches_takes_nulls_as_equal(spark):
     def table(a, b):
         return spark.createDataFrame(pa.table({"a": a, "b": b}))
