@@ -43,6 +43,18 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return links.where("a != b").selectExpr("stack(2, a, b, b, a) AS (a, b)").distinct()
 
 
+def _leaders(edges: DataFrame, step: int) -> DataFrame:
+    """For each node ``a``, its ``leader``: the first of itself and its neighbours in this step."""
+
+    def ranked(node: str) -> str:
+        # The first step goes by name, which folds every star of ``star_links`` into its hub.
+        rank = f"xxhash64({step}, {node})" if step else "0"
+        return f"struct({rank} AS rank, {node} AS node)"
+
+    first = f"least({ranked('a')}, min({ranked('b')}))"
+    return edges.groupBy("a").agg(F.expr(f"{first}.node AS leader"))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """For each node on an undirected link ``(a, b)``, the smallest node it is connected to.
 
@@ -54,11 +66,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges, n_edges = materialize_counted(_both_ways(links))
     contractions = []
     while n_edges or not contractions:
-        # The first step goes by name, which folds every star of ``star_links`` into its hub.
-        order = f"xxhash64({len(contractions)}, {{0}})" if contractions else "0"
-        ranked = f"struct({order} AS rank, {{0}} AS node)".format
-        leader = F.expr(f"least({ranked('a')}, min({ranked('b')})).node AS leader")
-        leaders = materialize(edges.groupBy("a").agg(leader))
+        leaders = materialize(_leaders(edges, step=len(contractions)))
         contractions.append(leaders)
         # Rename one end of each edge to its leader and reverse the edge, twice.
         renamed = edges
@@ -70,7 +78,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     roots = contractions.pop()
     for earlier in reversed(contractions):
         later = roots.selectExpr("a AS leader", "leader AS root")
-        roots = earlier.join(later, "leader", "left").selectExpr("a", "nvl(root, leader) AS leader")
+        followed = skew_join(earlier, later, ["leader"], "left")
+        roots = followed.selectExpr("a", "coalesce(root, leader) AS leader")
     roots = materialize(roots)
     names = roots.groupBy("leader").agg(F.min("a").alias("component"))
     return skew_join(roots, names, ["leader"]).selectExpr("a AS node", "component")

@@ -82,7 +82,12 @@ def without_matches(distinct_rows: DataFrame, known: DataFrame, keys: Sequence[s
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The hashes of the keys that would overfill a task, each with a number of ways to split it."""
+    """The hashes of the keys that would overfill a task, each with a number of ways to split it.
+
+    A frame that is small enough to broadcast fits one task whole, so it is not even sampled.
+    """
+    if would_broadcast(rows):
+        return {}
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     commonest = (
         rows.select(*keys)
