@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import secrets
 from collections.abc import Iterable
+from contextlib import closing
 from datetime import datetime, timezone
 from functools import partial
 from uuid import uuid4
@@ -86,7 +87,12 @@ class Folder:
 
     def mark(self, name: str) -> None:
         """Create an empty file, with the folders above it."""
-        self._fs.create(self._entry(name), True).close()
+        self.write(name, b"")
+
+    def write(self, name: str, content: bytes) -> None:
+        """Create a small file, with the folders above it."""
+        with closing(self._fs.create(self._entry(name), True)) as stream:
+            stream.write(content)
 
     def archive(self, names: Iterable[str], archive_dir: str) -> None:
         """Move entries, under their own names, into a new dated folder of the archive.
