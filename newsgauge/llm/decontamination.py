@@ -1,14 +1,16 @@
 """Find the documents that quote or paraphrase an item of a benchmark.
 
 Overlapping windows of every document are compared with the passages of every item, by their cosine
-in a latent semantic space. Where the two are close, the longest common subsequence of words decides,
-helped by whether the item's answer is there too. Documents are read three times and never shuffled.
+in a latent semantic space. Where the two are close, the longest common subsequence of words
+decides, helped by whether the item's answer is there too. Documents are read three times and never
+shuffled.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Hashable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -29,6 +31,10 @@ from newsgauge.sources.scratch import materialize, materialize_with
 EXCERPT_WORDS = 2 * PASSAGE_WORDS
 # An item without an answer of its own is taken to end with it.
 CLOSING_WORDS = 4
+# A paraphrase may spread an excerpt over this many times its words.
+MAX_SPREAD = 2
+# Common words line up by chance, so the rarer half must have this part of the needed share too.
+RARE_PART = 2 / 3
 SCORES_AT_ONCE = 1 << 18
 
 
@@ -50,17 +56,45 @@ class LeakSettings:
     block_bytes: int = 4 << 20
 
 
-def common_subsequence(places: dict[int, int], n_words: int, other: Sequence[int]) -> int:
-    """The length of the longest common subsequence, a whole row of the table at a time.
+class Subsequences:
+    """Longest common subsequences with one list of words, a whole row of the table at a time.
 
-    ``places`` has, for each word of a sequence of ``n_words``, the bits of the places where it
-    stands (Crochemore and others, "A fast and practical bit-vector algorithm", 2001).
+    See Crochemore and others, "A fast and practical bit-vector algorithm", 2001.
     """
-    unmatched = all_places = (1 << n_words) - 1
-    for where in filter(None, map(places.get, other)):
-        matching = unmatched & where
-        unmatched = ((unmatched + matching) | (unmatched - matching)) & all_places
-    return n_words - unmatched.bit_count()
+
+    def __init__(self, words: Sequence[Hashable]):
+        self.n_words, self._places = len(words), defaultdict(int)
+        for place, word in enumerate(words):
+            self._places[word] |= 1 << place
+
+    def longest_with(self, other: Sequence[Hashable]) -> int:
+        unmatched = all_places = (1 << self.n_words) - 1
+        for where in filter(None, map(self._places.get, other)):
+            matching = unmatched & where
+            unmatched = ((unmatched + matching) | (unmatched - matching)) & all_places
+        return self.n_words - unmatched.bit_count()
+
+
+class _Excerpt:
+    """The words of an item around one of its passages, and the item's answer."""
+
+    def __init__(self, words: np.ndarray, rarities: np.ndarray, answer: np.ndarray):
+        rarer_half = np.sort(np.argsort(rarities, kind="stable")[len(words) // 2 :])
+        self._all, self._rare = (Subsequences(some.tolist()) for some in (words, words[rarer_half]))
+        self.n_words, self._answer = len(words), answer.tobytes()
+
+    def leak_in(self, around: np.ndarray, settings: LeakSettings) -> tuple[float, bool] | None:
+        """The overlap and whether the answer is there, if these words leak the excerpt."""
+        words, has_answer = around.tolist(), self._answer in around.tobytes()
+        needed = settings.min_overlap_with_answer if has_answer else settings.min_overlap
+        if self._rare.longest_with(words) < RARE_PART * needed * self._rare.n_words:
+            return None
+        starts = range(0, len(words), 1 + self.n_words // 4)
+        stretches = (words[start : start + MAX_SPREAD * self.n_words] for start in starts)
+        n_common = max(map(self._all.longest_with, stretches))
+        overlap = n_common / self.n_words
+        is_leak = n_common >= settings.min_words and overlap >= needed
+        return (overlap, has_answer) if is_leak else None
 
 
 class _Search:
@@ -70,25 +104,22 @@ class _Search:
         self._space, self._settings = space, settings
         self.item_ids, texts, answers = (column.combine_chunks() for column in items.columns)
         self._words = split_words(texts, alphanumeric)
+        self._rarities = space.rarities(self._words)
         self._answers = split_words(answers, alphanumeric)
         self._passages, vectors = space.embed(self._words)
         self._norms = np.maximum(np.linalg.norm(vectors, axis=1), np.float32(1e-6))
         self._scaled = np.ascontiguousarray((vectors / self._norms[:, None] ** 2).T)
         self._excerpt = lru_cache(4096)(self._make_excerpt)
 
-    def _make_excerpt(self, passage: int) -> tuple[dict[int, int], int, bytes]:
-        """The places of the words around a passage, their number, and the item's answer."""
-        item = self._passages.text[passage]
+    def _make_excerpt(self, passage: int) -> _Excerpt:
+        item, hashes = self._passages.text[passage], self._words.hashes
         first, last = self._words.offsets[item : item + 2]
         centred = self._passages.bounds[passage] - (EXCERPT_WORDS - PASSAGE_WORDS) // 2
         start = max(first, min(centred, last - EXCERPT_WORDS))
-        excerpt = self._words.hashes[start : min(last, start + EXCERPT_WORDS)].tolist()
-        places: dict[int, int] = {}
-        for place, word in enumerate(excerpt):
-            places[word] = places.get(word, 0) | 1 << place
+        own = slice(start, min(last, start + EXCERPT_WORDS))
         answer = self._answers.hashes[slice(*self._answers.offsets[item : item + 2])]
-        closing = self._words.hashes[first:last][-CLOSING_WORDS:]
-        return places, len(excerpt), (answer if len(answer) else closing).tobytes()
+        closing = hashes[first:last][-CLOSING_WORDS:]
+        return _Excerpt(hashes[own], self._rarities[own], answer if len(answer) else closing)
 
     def _candidates(self, windows: np.ndarray) -> Iterator[tuple[int, int]]:
         """The windows and passages that are close.
@@ -106,7 +137,7 @@ class _Search:
 
     def leaks(self, texts: pa.Array) -> dict[tuple[int, int], tuple[float, bool]]:
         """By the places of a text and an item: the best overlap, and whether it has the answer."""
-        settings, words = self._settings, split_words(texts, alphanumeric)
+        words = split_words(texts, alphanumeric)
         halves, windows = self._space.embed(words, PASSAGE_WORDS // 2)
         # A window is one half passage together with the next one of its text.
         following = windows[1:].copy()
@@ -116,15 +147,11 @@ class _Search:
 
         found: dict[tuple[int, int], tuple[float, bool]] = {}
         for window, passage in self._candidates(windows):
-            places, n_words, answer = self._excerpt(passage)
-            text, start = text_of[window], starts[window]
-            first = max(offsets[text], start - n_words)
-            around = words.hashes[first : min(offsets[text + 1], start + PASSAGE_WORDS + n_words)]
-            n_common = common_subsequence(places, n_words, around.tolist())
-            has_answer = answer in around.tobytes()
-            needed = settings.min_overlap_with_answer if has_answer else settings.min_overlap
-            if n_common >= settings.min_words and n_common / n_words >= needed:
-                pair, verdict = (text, self._passages.text[passage]), (n_common / n_words, has_answer)
+            excerpt, text, start = self._excerpt(passage), text_of[window], starts[window]
+            first = max(offsets[text], start - excerpt.n_words)
+            last = min(offsets[text + 1], start + PASSAGE_WORDS + excerpt.n_words)
+            if verdict := excerpt.leak_in(words.hashes[first:last], self._settings):
+                pair = text, self._passages.text[passage]
                 found[pair] = max(found.get(pair, verdict), verdict)
         return found
 

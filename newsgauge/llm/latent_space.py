@@ -74,11 +74,16 @@ def cut_passages(words: Words, column_of_slot: np.ndarray, width: int = PASSAGE_
 
 @dataclass(frozen=True)
 class LatentSpace:
-    """The column of each slot, or -1, and each column's latent vector times its IDF."""
+    """The column of each slot, or -1, and each column's IDF and its latent vector times that."""
 
     column_of_slot: np.ndarray
+    idf: np.ndarray
     word_vectors: np.ndarray
 
+    def rarities(self, words: Words) -> np.ndarray:
+        """The IDF of each word of some texts of the benchmark."""
+        return self.idf[self.column_of_slot[_slots(words)]]
+
     def embed(self, words: Words, width: int = PASSAGE_WORDS) -> tuple[Passages, np.ndarray]:
         """The passages of some texts, and their latent vectors."""
         passages = cut_passages(words, self.column_of_slot, width)
@@ -159,4 +164,4 @@ def fit_latent_space(
     factor = image @ (vectors[:, real] / np.sqrt(values[real]))
     singular_vectors = np.linalg.svd(factor, full_matrices=False)[0][:, :rank]
     word_vectors = np.ascontiguousarray(matrix.idf[:, None] * singular_vectors, "f4")
-    return LatentSpace(column_of_slot, word_vectors)
+    return LatentSpace(column_of_slot, matrix.idf, word_vectors)
