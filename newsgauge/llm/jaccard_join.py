@@ -44,7 +44,7 @@ class JoinSettings:
 
     threshold: float = 0.8
     shingle_words: int = 5
-    tolerance: float = 1e-5
+    tolerance: float = 1e-8
     part_nodes: int = 1024
     block_nodes: int = 512
     block_shingles: int = 500_000
@@ -146,8 +146,10 @@ def _first_connected(linked: np.ndarray) -> np.ndarray:
         first = lowered[lowered]
 
 
-def _verify_tiles(rows: pa.RecordBatch, tiles: np.ndarray, settings: JoinSettings) -> pa.RecordBatch:
-    """Compare the texts of each tile exactly. A tile of two blocks counts only links between them."""
+def _verify_tiles(
+    rows: pa.RecordBatch, tiles: np.ndarray, settings: JoinSettings
+) -> pa.RecordBatch:
+    """Compare each tile's texts exactly. A tile of two blocks counts only links between them."""
     node, block, copies = (rows[name].to_numpy() for name in ("node", "block", "copies"))
     of_two = rows["low"].to_numpy() != rows["high"].to_numpy()
     hashes, offsets = shingles(split_words(rows["text"]), settings.shingle_words)

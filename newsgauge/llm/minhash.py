@@ -11,6 +11,8 @@ import numpy as np
 from newsgauge.llm.arrays import expand, mix, run_offsets
 
 N_HASHES = 240
+# A pair exactly at the threshold shares no band with less than this chance.
+BAND_MISS = 1e-5
 # The posterior is looked at after each this many comparisons.
 STEP = 24
 # Exact overlaps are summed over slabs of this many shingles.
@@ -23,9 +25,9 @@ _MULTIPLIERS = mix(np.arange(1, N_HASHES + 1, dtype=np.uint64)).astype(np.uint32
 class MinHash:
     """Sketches for finding the sets with a Jaccard similarity of at least ``threshold``.
 
-    A pair at the threshold shares no band with a chance below ``tolerance``. A pair is dropped when
-    its posterior chance of reaching the threshold is below ``tolerance`` too (Satuluri and
-    Parthasarathy, "Bayesian Locality Sensitive Hashing for Fast Similarity Search", 2012).
+    A pair is dropped when its posterior chance of reaching the threshold is below ``tolerance``
+    (Satuluri and Parthasarathy, "Bayesian Locality Sensitive Hashing for Fast Similarity Search",
+    2012). For a pair exactly at the threshold, the risk is some tens of times that.
     """
 
     threshold: float
@@ -33,10 +35,10 @@ class MinHash:
 
     @cached_property
     def band_size(self) -> int:
-        """The most values per band that keep to the tolerance."""
+        """The most values per band that keep to ``BAND_MISS``."""
         sizes = range(1, STEP + 1)
         missed = {size: (1 - self.threshold**size) ** (N_HASHES // size) for size in sizes}
-        return max((size for size in sizes if missed[size] <= self.tolerance), default=1)
+        return max((size for size in sizes if missed[size] <= BAND_MISS), default=1)
 
     @cached_property
     def value_type(self) -> np.dtype:
