@@ -133,12 +133,14 @@ def minimise_risk(trusted: np.ndarray, mixed: np.ndarray, prior: float | None) -
 
     def gradient(weights: np.ndarray) -> np.ndarray:
         on_trusted, on_mixed = (rows @ weights.astype(rows.dtype) for rows in (trusted, mixed))
-        bad_risk = np.logaddexp(0, on_mixed).mean() - good_share * np.logaddexp(0, on_trusted).mean()
+        trusted_loss, mixed_loss = (np.logaddexp(0, on).mean() for on in (on_trusted, on_mixed))
+        bad_risk = mixed_loss - good_share * trusted_loss
         trusted_as_bad = (1 + np.tanh(on_trusted / 2)) @ trusted / (2 * len(trusted))
         mixed_as_bad = (1 + np.tanh(on_mixed / 2)) @ mixed / (2 * len(mixed))
         of_good_risk = good_weight * (trusted_as_bad - trusted_mean)
         of_bad_risk = mixed_as_bad - good_share * trusted_as_bad
-        return of_good_risk + (bad_risk >= 0) * of_bad_risk + decay * weights
+        # A risk below zero is overfitting, so that step only climbs back.
+        return (of_good_risk + of_bad_risk if bad_risk >= 0 else -of_bad_risk) + decay * weights
 
     trusted_mean = trusted.mean(axis=0)
     weights, momentum, energy = np.zeros((3, N_FEATURES + 1))
@@ -178,8 +180,8 @@ def fit_quality_model(
 ) -> QualityModel:
     """Fit to a stored table of ``with_features``, given the ``doc_id`` of its ``trusted`` rows.
 
-    Weights are fitted on at most ``sample_size`` trusted rows and as many of the whole corpus, drawn
-    by hash. The prior is counted over all rows of the half that its ranker was not fitted on.
+    Weights are fitted on at most ``sample_size`` trusted rows and as many of the whole corpus,
+    drawn by hash. The prior is counted over all rows of the half that its ranker was not fitted on.
     """
     ids = materialize(pick(trusted, "doc_id").distinct().withColumn("trusted", F.lit(True)))
     ticketed = featured.withColumn("ticket", F.xxhash64("doc_id", "features"))
