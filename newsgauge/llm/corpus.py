@@ -58,4 +58,5 @@ def without_keys(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame
     While the unwanted keys are few enough to broadcast, no text is shuffled.
     """
     keys = materialize(unwanted.toDF("row_key").distinct())
-    return lookup_join(docs.withColumn("row_key", key), keys, "row_key", "left_anti").drop("row_key")
+    keyed = docs.withColumn("row_key", key)
+    return lookup_join(keyed, keys, "row_key", "left_anti").drop("row_key")

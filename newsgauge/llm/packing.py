@@ -2,8 +2,8 @@
 
 The method is minimum bin slack (Gupta and Ho, 1999), seeded with the longest piece (Fleszar and
 Hindi, 2002): each sequence is filled with the fullest combination of the remaining lengths, found
-by subset sums over a bitset. Pieces are dealt evenly into shards that are packed independently. Only
-their lengths are shuffled for that, and a shard wastes about half a sequence.
+by subset sums over a bitset. Pieces are dealt evenly into shards that are packed independently.
+Only their lengths are shuffled for that, and a shard wastes about half a sequence.
 """
 
 from __future__ import annotations
@@ -86,9 +86,9 @@ def cut_into_pieces(
     Gives ``doc_id``, ``piece`` from 0, its ``start`` in the document, its ``length`` and its
     ``ids`` as little-endian unsigned 32-bit integers.
 
-    A null or empty text is one piece with only the end id. A long text is cut, never shortened. Null
-    ids are carried, repeated rows each give their pieces, and no rows give no rows. Other columns
-    are ignored.
+    A null or empty text is one piece with only the end id. A long text is cut, never shortened.
+    Null ids are carried, repeated rows each give their pieces, and no rows give no rows. Other
+    columns are ignored.
     """
     rows = texts_of(docs, "doc_id")
     definition = broadcast_tokenizer(docs.sparkSession, tokenizer_path)
@@ -125,7 +125,7 @@ def fullest_combination(lengths: Iterable[int], room: int) -> list[int]:
 
 
 def minimum_slack_bins(lengths: Sequence[int], capacity: int) -> Iterator[list[int]]:
-    """Bins, as places in ``lengths``. Each has the longest item left and the best fill beside it."""
+    """Bins, as places in ``lengths``. Each has the longest item left and its best fill."""
     waiting = defaultdict(list)
     for place in reversed(range(len(lengths))):
         waiting[lengths[place]].append(place)

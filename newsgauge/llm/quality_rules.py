@@ -104,7 +104,7 @@ def text_signals(text: Column) -> Column:
 
 
 def check_documents(docs: DataFrame, rules: Rules = Rules(), host: str = "source") -> DataFrame:
-    """For each document: ``doc_id``, ``host``, its signals and the names of its ``failed_rules``."""
+    """For each document: ``doc_id``, ``host``, its signals and its ``failed_rules``, by name."""
     measured = texts_of(docs, "doc_id", host).select(
         "doc_id", F.col(host).alias("host"), F.inline(F.array(text_signals(F.col("text"))))
     )
@@ -161,7 +161,8 @@ def judge_documents(docs: DataFrame, rules: Rules = Rules(), host: str = "source
 
     A null or empty text has no words and is too short; a long one is measured whole. A value equal
     to a limit passes. A document with a null host is judged by itself alone. Null ids are carried,
-    and repeated rows each count and each come back. No rows give no rows. Other columns are ignored.
+    and repeated rows each count and each come back. No rows give no rows. Other columns are
+    ignored.
     """
     checked = materialize(check_documents(docs, rules, host))
     verdicts = judge_hosts(checked, rules).select("host", "host_failure_rate", "host_rejected")

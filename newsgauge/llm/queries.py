@@ -116,7 +116,7 @@ def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_round_trip(turns: DataFrame) -> DataFrame:
-    """Format conversations as examples, and digest the turns and the masked text read from those."""
+    """Format conversations as examples, and digest the turns and masked text read from those."""
 
     def as_lines(turn: Column) -> Column:
         return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
@@ -151,7 +151,8 @@ def pack_documents(
     """The place and the checksum of every piece of some documents; its ``ids`` too, if asked."""
     pieces = cut_into_pieces(docs, tokenizer_path(PACKING_TOKENIZER, tokenizer_dir))
     named, ids = ["doc_id", "piece", "start"], ["ids"] if with_ids else []
-    packed = pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), [*named, "ids_crc32", *ids])
+    summed = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    packed = pack_pieces(summed, [*named, "ids_crc32", *ids])
     return packed.select(*named, "length", "ids_crc32", "sequence_id", "offset", *ids)
 
 

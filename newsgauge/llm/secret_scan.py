@@ -24,7 +24,9 @@ from newsgauge.sources.scratch import materialize
 
 FALSE_DISCOVERY_RATE = 0.05
 
-ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(?i)(password|passwd|secret|token|api_?key)["']? *+[:=] *+["']?([A-Za-z0-9+/_.=-]+)"""
+)
 MIN_ASSIGNED_CHARS = 6
 # Forms that are secrets whatever the tests say.
 KNOWN_FORMS = {"assign": ASSIGNMENT, "access": "AKIA[A-Z0-9]{16,}", "hex": "[0-9a-f]{24,}"}
@@ -122,7 +124,7 @@ def _evidence(value: Column, encoding: Column) -> Column:
 
 
 def _tested_candidates(text: Column) -> Column:
-    """Each candidate's span, with its ``band`` of encoding and length and its evidence ``level``."""
+    """Each candidate's span, its ``band`` of encoding and length, and its ``level`` of evidence."""
 
     def tested(match: Column, value: Column, encoding: Column) -> Column:
         band = F.concat_ws(" ", encoding["name"], F.floor(F.log2(F.length(value))))

@@ -85,7 +85,7 @@ def map_texts(
 def whole_groups(
     batches: Batches, keys: Sequence[str]
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Rows that are sorted by integer ``keys``, in batches that split no group, with its offsets."""
+    """Rows sorted by integer ``keys``, in batches of whole groups, with the groups' offsets."""
 
     def offsets_of(rows: pa.RecordBatch) -> np.ndarray:
         return run_offsets(*(rows[key].to_numpy() for key in keys))

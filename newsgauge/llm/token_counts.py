@@ -1,10 +1,10 @@
 """The exact number of tokens in every prefix of a text, for a SentencePiece BPE model.
 
-Cutting an encoding short does not give the encoding of the prefix, and a longer prefix can even need
-fewer tokens. But a sequence of tokens is the BPE encoding of its text just if each two neighbours
-are the encoding of theirs. So a prefix ends in the one token that fits the last token of the prefix
-before it, and has one token more than that (van Antwerpen and Neubeck, "So many tokens, so little
-time", 2024). With these counts stored, budgets and truncation are array look-ups.
+Cutting an encoding short does not give the encoding of the prefix, and a longer prefix can even
+need fewer tokens. But a sequence of tokens is the BPE encoding of its text just if each two
+neighbours are the encoding of theirs. So a prefix ends in the one token that fits the last token of
+the prefix before it, and has one token more than that (van Antwerpen and Neubeck, "So many tokens,
+so little time", 2024). With these counts stored, budgets and truncation are array look-ups.
 """
 
 from __future__ import annotations
@@ -108,9 +108,9 @@ def count_prefix_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     Entry i of that array, from 0, is the number of tokens that the model gives the first i code
     points, without begin and end tokens. Special strings in a text are ordinary text.
 
-    A null text is empty, and has the one entry 0. A long text is counted whole. Of merges with equal
-    scores the leftmost goes first, as in the model. Rows are independent, so null ids and repeated
-    rows come back as they are, and no rows give no rows. Other columns are ignored.
+    A null text is empty, and has the one entry 0. A long text is counted whole. Of merges with
+    equal scores the leftmost goes first, as in the model. Rows are independent, so null ids and
+    repeated rows come back as they are, and no rows give no rows. Other columns are ignored.
     """
     model = broadcast_tokenizer(docs.sparkSession, model_path)
     return map_texts(

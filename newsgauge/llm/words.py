@@ -18,7 +18,7 @@ _ODD = 0x9E3779B97F4A7C15
 
 
 class Words(NamedTuple):
-    """The ``hashes`` and byte ``lengths`` of all words, and the ``offsets`` of each text's words."""
+    """The ``hashes`` and byte ``lengths`` of all words, and the ``offsets`` of each text."""
 
     hashes: np.ndarray
     lengths: np.ndarray
