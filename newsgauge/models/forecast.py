@@ -20,9 +20,6 @@ RECENT_DAYS = (1, 3, 7, 28)
 # A mean over few events is pulled toward its prior as if this many events had agreed with that.
 PRIOR_EVENTS = 5
 
-# With fewer training days than this there is nothing to learn the weights from.
-MIN_TRAINING_DAYS = 30
-
 
 def forecast_country_stability(
     spark: SparkSession,
@@ -44,7 +41,7 @@ def forecast_country_stability(
     )
 
     weights = [0.0] * len(departures)
-    if totals["training_days"] >= MIN_TRAINING_DAYS:
+    if totals["training_days"]:
         label = "event_total / n_events - level AS label"
         training = days.where(is_training).selectExpr("*", label)
         features = VectorAssembler(inputCols=departures, outputCol="features").transform(training)

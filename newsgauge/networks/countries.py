@@ -2,23 +2,16 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsgauge.functions.parsing import parse_rating
 from newsgauge.functions.ratings import mean_rating
 from newsgauge.model import COUNTRY_CODES, EVENT_FEED
+from newsgauge.operators.communities import find_communities
 from newsgauge.operators.joins import lookup_join
 from newsgauge.sources.tables import read_table
 
-# Blocs are searched for in a matrix of countries by countries; this keeps it within 32 MB.
-MAX_COUNTRIES = 2000
-
-# A gain in modularity below this is rounding noise.
-_NO_GAIN = 1e-12
-
 
 def _dealings(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
@@ -59,64 +52,11 @@ def country_blocs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the listed countries into blocs that cooperate mostly among themselves.
 
     Two countries are tied by the number of positively rated events between them, and a bloc is
-    named after its smallest code. Spark reduces the feed to these ties. Their number is bounded by
-    the hand-kept country list, which is checked, so the search itself is a small matrix problem.
+    named after its smallest code.
     """
     listed = read_table(spark, data_dir, COUNTRY_CODES).select("cntrycd")
-    if listed.distinct().count() > MAX_COUNTRIES:
-        raise ValueError(f"the country list has more than {MAX_COUNTRIES} codes")
     friendly = _dealings(spark, data_dir).where("rating > 0")
     for side in ("from_country", "to_country"):
         friendly = lookup_join(friendly, listed.toDF(side), side, "left_semi")
-    sources, targets, counts = friendly.groupBy("from_country", "to_country").count().toArrow()
-
-    countries = sorted({*sources.to_pylist(), *targets.to_pylist()})
-    position = {country: index for index, country in enumerate(countries)}
-    ties = np.zeros((len(countries), len(countries)), dtype=np.int64)
-    rows, columns = ([position[code] for code in side.to_pylist()] for side in (sources, targets))
-    ties[rows, columns] = counts.to_numpy()
-    ties = ties + ties.T
-
-    name_of: dict[int, str] = {}
-    blocs = [name_of.setdefault(group, code) for group, code in zip(find_groups(ties), countries)]
-    result = pa.table(
-        {
-            "cntrycd": pa.array(countries, pa.string()),
-            "weight": ties.sum(axis=1),
-            "bloc": pa.array(blocs, pa.string()),
-        }
-    )
-    return spark.createDataFrame(result)
-
-
-def find_groups(ties: np.ndarray) -> np.ndarray:
-    """A group number per node of a symmetric weight matrix, chosen for high modularity.
-
-    The two groups whose union gains most are merged until none gains (Clauset, Newman and Moore,
-    2004). Single nodes then move between groups until that gains nothing either.
-    """
-    size = len(ties)
-    groups = np.arange(size)
-    if not size:
-        return groups
-    shares = ties / ties.sum()
-    degrees = shares.sum(axis=1)
-    # How much more two nodes are tied than their degrees alone would lead one to expect.
-    surplus = shares - np.outer(degrees, degrees)
-    np.fill_diagonal(surplus, 0)
-
-    between = surplus.copy()
-    while between.max() > _NO_GAIN:
-        kept, merged = np.unravel_index(between.argmax(), between.shape)
-        groups[groups == merged] = kept
-        between[kept] = between[:, kept] = between[kept] + between[merged]
-        between[merged] = between[:, merged] = between[kept, kept] = 0
-
-    settled = False
-    while not settled:
-        settled = True
-        for node in range(size):
-            pull = np.bincount(groups, weights=surplus[node], minlength=size)
-            if pull.max() > pull[groups[node]] + _NO_GAIN:
-                groups[node], settled = pull.argmax(), False
-    return groups
+    ties = friendly.selectExpr("from_country AS a", "to_country AS b", "1 AS weight")
+    return find_communities(ties).toDF("cntrycd", "weight", "bloc")

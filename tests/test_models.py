@@ -49,6 +49,20 @@ def test_forecasts_beat_the_training_mean(spark, large_dir):
     assert len(rows) > 2000 and error < 0.95 * baseline_error
 
 
+def test_ten_training_days_are_enough_to_learn_that_ratings_alternate(spark, tmp_path):
+    days = [*range(20190322, 20190332), 20190401, 20190402]
+    facts = [
+        fact(100 * number + copy, day, "-5.0" if number % 2 else "5.0")
+        for number, day in enumerate(days)
+        for copy in range(20)
+    ]
+    folder = write_folder(tmp_path, event_fact=facts, **stored_members())
+    rows = forecast_country_stability(spark, folder).collect()
+    assert len(rows) == 2 and all(abs(row.forecast - row.actual) < 2 for row in rows)
+    from_one_day = forecast_country_stability(spark, folder, date(2019, 3, 23)).collect()
+    assert len(from_one_day) == 11 and all(math.isfinite(row.forecast) for row in from_one_day)
+
+
 def test_a_forecast_ignores_its_own_day_and_all_later_ones(spark, odd_dir, tmp_path):
     tables = odd_tables()
     later = [row for row in tables["event_fact"] if row["date_key"] >= 20190410]

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from newsgauge.networks import actors, countries, stories
-from newsgauge.operators import graph
+from newsgauge.operators import communities, graph
 from newsgauge.operators.sql import RATING
 from tests.compare import assert_same_rows, query
 from tests.tables import event, write_folder
@@ -152,6 +152,17 @@ class Modularity:
             group_of = {c: kept if group == merged else group for c, group in group_of.items()}
 
 
+def assert_good_communities(ties: Counter, rows: list) -> None:
+    modularity, bloc_of = Modularity(ties), {country: bloc for country, _, bloc in rows}
+    assert_same_rows([row[:2] for row in rows], modularity.degrees.items())
+    assert all(bloc <= country and bloc_of[bloc] == bloc for country, bloc in bloc_of.items())
+    reached = modularity.of(bloc_of)
+    assert reached >= 0.9 * modularity.by_greedy_merging() - 1e-12
+    for country in bloc_of:
+        for other in {*bloc_of.values(), "a new bloc"}:
+            assert modularity.of({**bloc_of, country: other}) <= reached + 0.001
+
+
 def test_blocs_rival_greedy_merging_and_no_single_move_improves_them(spark, data_dir):
     ties = query(
         data_dir,
@@ -160,17 +171,31 @@ def test_blocs_rival_greedy_merging_and_no_single_move_improves_them(spark, data
             AND a IN (SELECT cntrycd FROM country_codes)
             AND b IN (SELECT cntrycd FROM country_codes)""",
     )
-    modularity = Modularity(Counter(ties))
-    rows = countries.country_blocs(spark, data_dir).collect()
-    bloc_of = {row.cntrycd: row.bloc for row in rows}
+    assert_good_communities(Counter(ties), countries.country_blocs(spark, data_dir).collect())
 
-    assert_same_rows([(row.cntrycd, row.weight) for row in rows], modularity.degrees.items())
-    assert all(bloc <= country and bloc_of[bloc] == bloc for country, bloc in bloc_of.items())
-    reached = modularity.of(bloc_of)
-    assert reached >= 0.9 * modularity.by_greedy_merging() - 1e-12
-    for country in bloc_of:
-        for other in {*bloc_of.values(), "a new bloc"}:
-            assert modularity.of({**bloc_of, country: other}) <= reached + 0.001
+
+def test_nodes_move_where_merging_alone_misplaces_them(spark, monkeypatch):
+    dice, moved, move_nodes = Random(3), [], communities._Search.move_nodes
+    monkeypatch.setattr(
+        communities._Search, "move_nodes", lambda self: moved.append(move_nodes(self)) or moved[-1]
+    )
+    ties = Counter(tuple(sorted(dice.sample(range(24), 2))) for _ in range(120))
+    links = pa.Table.from_pylist([{"a": a, "b": b, "weight": n} for (a, b), n in ties.items()])
+    found = communities.find_communities(spark.createDataFrame(links))
+    assert_good_communities(ties, found.collect())
+    assert any(moved)
+
+
+def test_thousands_of_listed_countries_find_their_blocs(spark, tmp_path):
+    codes = [f"{number:04}" for number in range(2400)]
+    triangles = [pair for at in range(0, 2400, 3) for pair in combinations(codes[at : at + 3], 2)]
+    folder = write_folder(
+        tmp_path,
+        country_codes=[{"cntrycd": code} for code in codes],
+        event_feed=[event(cntrycd=a, actor2countrycode=b) for a, b in triangles],
+    )
+    expected = [(code, 2, codes[at - at % 3]) for at, code in enumerate(codes)]
+    assert_same_rows(countries.country_blocs(spark, folder), expected)
 
 
 @pytest.mark.parametrize(
