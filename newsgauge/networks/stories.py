@@ -15,13 +15,19 @@ from newsgauge.sources.tables import read_table
 def story_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each mentioned event into a story, named after its smallest event id.
 
-    Two events are in one story if a chain of shared articles, of any length, links them.
+    Two events are in one story if a chain of shared articles, of any length, links them. The feed
+    is read once, and addresses travel only as their SHA-256 digests.
     """
-    mentions = read_table(spark, data_dir, MENTION_FEED).where("globaleventid IS NOT NULL")
-    linked = connected_components(star_links(mentions, ["evntname"], "globaleventid"))
-    events = materialize(
-        mentions.groupBy(F.col("globaleventid").alias("node"))
+    reports = materialize(
+        read_table(spark, data_dir, MENTION_FEED)
+        .where("globaleventid IS NOT NULL")
+        .groupBy(F.expr("unhex(sha2(evntname, 256)) AS article"), F.expr("globaleventid AS node"))
         .count()
+    )
+    linked = connected_components(star_links(reports, ["article"], "node"))
+    events = materialize(
+        reports.groupBy("node")
+        .agg(F.sum("count").alias("count"))
         .join(linked, "node", "left")
         .selectExpr("node AS globaleventid", "coalesce(component, node) AS story_id", "count")
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -14,8 +15,8 @@ LOOKUP_BYTES = 8 * 1024 * 1024
 # Hot keys are looked for in a sample. It only decides how rows are spread, never which are kept.
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 20
-# Any key beyond this many holds under 1% of the rows, which adaptive execution copes with.
-MAX_HOT_KEYS = 100
+# A hot key is cut into pieces of this part of a task's share, as several may hash to one task.
+PIECES_PER_TASK = 4
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -84,11 +85,12 @@ def without_matches(distinct_rows: DataFrame, known: DataFrame, keys: Sequence[s
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """The hashes of the keys that would overfill a task, each with a number of ways to split it.
 
-    A frame that is small enough to broadcast fits one task whole, so it is not even sampled.
+    Every key above a piece's share is split, and there cannot be more of those than pieces. A frame
+    that is small enough to broadcast fits one task whole, so it is not even sampled.
     """
     if would_broadcast(rows):
         return {}
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     commonest = (
         rows.select(*keys)
         .sample(SAMPLE_FRACTION, seed=0)
@@ -97,24 +99,31 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
         .count()
         .where(f"count >= {MIN_SAMPLED_ROWS}")
         .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS + 1)
+        .take(pieces + 1)
     )
     counts = dict(commonest)
     sampled = counts.pop(None, 0)
-    # Pieces of a quarter of a task's share, as several pieces may hash to the same task.
-    ways = {key_hash: math.ceil(4 * tasks * n / sampled) for key_hash, n in counts.items()}
-    return {key_hash: n_ways for key_hash, n_ways in ways.items() if n_ways > 1}
+    return {
+        key_hash: 2 ** math.ceil(math.log2(pieces * n / sampled))
+        for key_hash, n in counts.items()
+        if pieces * n > sampled
+    }
 
 
 def _salt(
     spread: DataFrame, copied: DataFrame, keys: list[str], hot: dict[int, int], salt: str
 ) -> tuple[DataFrame, DataFrame]:
     """Deal the hot rows of one side out among salts, and copy their partners to every salt."""
-    key_hash = f"xxhash64({', '.join(keys)})"
-    hashes = ", ".join(f"{value}L" for value in hot)
-    ways_by_hash = ", ".join(f"{value}L, {n_ways}" for value, n_ways in hot.items())
-    is_hot = f"{key_hash} IN ({hashes})"
-    ways = f"map({ways_by_hash})[{key_hash}]"
+
+    def among(hashes: Sequence[int]) -> str:
+        return f"xxhash64({', '.join(keys)}) IN ({', '.join(f'{value}L' for value in hashes)})"
+
+    # The ways are powers of two, so however many keys are hot, a row is looked up in few sets.
+    by_ways = defaultdict(list)
+    for value, n_ways in hot.items():
+        by_ways[n_ways].append(value)
+    is_hot = among(list(hot))
+    ways = f"CASE {' '.join(f'WHEN {among(some)} THEN {n}' for n, some in by_ways.items())} END"
     # The partition number separates identical copies of a row. Neither term depends on row
     # order, so a task that is run again after a failure deals its rows out the same way.
     dealt = f"pmod(xxhash64({', '.join(spread.columns)}, spark_partition_id()), {ways})"

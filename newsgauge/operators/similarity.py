@@ -4,6 +4,10 @@ It is prefix filtering (Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarit
 Items are ordered from rare to common. A set that must share ``t`` items with any match can set
 its last ``t - 1`` items aside, and still meets each match on an item that neither set aside. The
 items set aside are then counted only for the pairs that can still qualify.
+
+Items with the very same owners are first folded into one, with their number as its weight, and only
+sets of comparable size meet. The other owners of an item that is not set aside are still paired,
+inside the tasks that count the pairs.
 """
 
 from __future__ import annotations
@@ -30,27 +34,18 @@ def similar_sets(
     ``memberships`` has distinct, non-null ``(owner, item)`` rows. A pair qualifies if it shares
     ``min_shared`` items and its Jaccard similarity is at least ``min_percent`` percent.
     """
-    entries = _mark_set_aside(materialize(memberships), min_shared, min_percent, common_above)
+    entries = _mark_set_aside(fold_items(memberships), min_shared, min_percent, common_above)
 
     def qualifies(shared: str) -> str:
         union = f"(n_a + n_b - ({shared}))"
         return f"{shared} >= {min_shared} AND 100 * ({shared}) >= {min_percent} * {union}"
 
-    def leading(side: str) -> DataFrame:
-        return entries.where("NOT aside").selectExpr(
-            "item",
-            f"owner AS {side}",
-            f"size AS n_{side}",
-            f"n_aside AS aside_{side}",
-            f"cutoff AS cutoff_{side}",
-        )
-
     # Every shared item that was not counted lies at or past the lower of the two cutoffs, so it
     # is among the items that the owner with that cutoff set aside.
     a_cuts_first = "cutoff_a <= cutoff_b"
     candidates = materialize(
-        skew_join(leading("a"), leading("b"), ["item"])
-        .where(f"a < b AND {qualifies('least(n_a, n_b)')}")
+        _meetings(entries.where("NOT aside"), min_percent)
+        .where(qualifies("n_a"))
         .groupBy(
             "a",
             "b",
@@ -59,7 +54,7 @@ def similar_sets(
             F.expr(f"{a_cuts_first} AS check_a"),
             F.expr(f"if({a_cuts_first}, aside_a, aside_b) AS unchecked"),
         )
-        .agg(F.count("*").alias("counted"))
+        .agg(F.sum("weight").alias("counted"))
         .where(qualifies("counted + unchecked"))
     )
 
@@ -67,18 +62,54 @@ def similar_sets(
         "a", "b", "if(check_a, a, b) AS owner", "if(check_a, b, a) AS partner"
     )
     also_shared = (
-        to_check.join(entries.where("aside").select("owner", "item"), "owner")
+        skew_join(entries.where("aside").select("owner", "item", "weight"), to_check, ["owner"])
         .join(entries.where("common").selectExpr("owner AS partner", "item"), ["partner", "item"])
         .groupBy("a", "b")
-        .agg(F.count("*").alias("verified"))
+        .agg(F.sum("weight").alias("verified"))
     )
     return (
         candidates.join(also_shared, ["a", "b"], "left")
-        .selectExpr("a", "b", "n_a", "n_b", "counted + coalesce(verified, 0) AS n_shared")
+        .selectExpr(
+            "least(a, b) AS a",
+            "greatest(a, b) AS b",
+            "if(a < b, n_a, n_b) AS n_a",
+            "if(a < b, n_b, n_a) AS n_b",
+            "counted + coalesce(verified, 0) AS n_shared",
+        )
         .where(qualifies("n_shared"))
     )
 
 
+def fold_items(memberships: DataFrame) -> DataFrame:
+    """``(owner, item, weight)`` for one item of each set of owners, which is known by 128 bits."""
+    memberships = materialize(memberships)
+    halves = (F.expr(f"bit_xor(xxhash64({half}, owner)) AS owners_{half}") for half in range(2))
+    kept = materialize(
+        memberships.groupBy("item")
+        .agg(*halves)
+        .groupBy("owners_0", "owners_1")
+        .agg(F.min("item").alias("item"), F.count("*").alias("weight"))
+        .select("item", "weight")
+    )
+    return materialize(skew_join(memberships, kept, ["item"]))
+
+
+def _meetings(leading: DataFrame, min_percent: int) -> DataFrame:
+    """Each item's owners ``a`` with its larger owners ``b`` of the size bands that can match."""
+
+    def band(size: str) -> str:
+        return f"length(bin({size}))"
+
+    def side(name: str, *more: str) -> DataFrame:
+        own = (f"owner AS {name}", f"size AS n_{name}", f"n_aside AS aside_{name}")
+        return leading.selectExpr("item", *own, f"cutoff AS cutoff_{name}", *more)
+
+    highest = band(f"size * 100 div {min_percent}") if min_percent else "63"
+    smaller = side("a", "weight", f"explode(sequence({band('size')}, {highest})) AS band")
+    larger = side("b", f"{band('size')} AS band")
+    return skew_join(smaller, larger, ["item", "band"]).where("n_a < n_b OR (n_a = n_b AND a < b)")
+
+
 def _mark_set_aside(
     memberships: DataFrame, min_shared: int, min_percent: int, common_above: int
 ) -> DataFrame:
@@ -99,7 +130,7 @@ def _mark_set_aside(
     can_wait = f"position > 0 AND from_here < {must_share}"
     cutoffs = (
         placed.groupBy("owner", "position")
-        .count()
+        .agg(F.sum("weight").alias("count"))
         .withColumns(
             {
                 "size": F.sum("count").over(owner),

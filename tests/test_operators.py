@@ -1,5 +1,6 @@
 """Joins, numbering, sampling and the similarity join, against their plain counterparts."""
 
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 from random import Random
@@ -12,7 +13,7 @@ from newsgauge.operators import joins
 from newsgauge.operators.columns import rename_in_order
 from newsgauge.operators.ranking import number_rows
 from newsgauge.operators.sampling import sample_per_group
-from newsgauge.operators.similarity import similar_sets
+from newsgauge.operators.similarity import fold_items, similar_sets
 from newsgauge.plans import previews
 from newsgauge.plans import sql as plan_sql
 from newsgauge.quality.late_mentions import recover_late_mentions
@@ -56,6 +57,11 @@ def test_skew_join_spreads_identical_copies_on_either_side(spark, shuffled_joins
     assert largest_task_share(salted) < 0.25 < largest_task_share(plain)
 
 
+def test_every_key_above_its_share_is_split_however_many_there_are(spark, shuffled_joins, settings):
+    settings("spark.sql.shuffle.partitions", "200")
+    assert len(joins.hot_keys(spark.range(3_000_000).selectExpr("id % 300 AS k"), ["k"])) == 300
+
+
 def test_an_outer_side_is_never_copied(spark):
     rows = spark.range(3)
     with pytest.raises(ValueError, match="cannot be salted"):
@@ -148,3 +154,18 @@ def test_similar_sets_finds_every_pair_that_brute_force_does(
     rows = spark.createDataFrame(pa.Table.from_pylist(memberships))
     assert expected
     assert_same_rows(similar_sets(rows, min_shared, min_percent, common_above), expected)
+
+
+def test_popular_items_with_the_same_owners_are_paired_only_once(spark):
+    rows = spark.range(200 * 500).selectExpr("id % 200 AS owner", "id div 200 AS item")
+    assert_same_rows(fold_items(rows).select("owner", "weight"), [(n, 500) for n in range(200)])
+    assert similar_sets(rows, 3, 10).where("n_shared = 500").count() == 200 * 199 // 2
+
+
+def test_the_check_of_one_dominant_owner_is_spread(spark, shuffled_joins, monkeypatch):
+    monkeypatch.setattr(joins, "SAMPLE_FRACTION", 1.0)
+    others = "if(id % 2 = 0, 1, 2), 3 + id % 700, 1000 + id % 701"
+    rows = spark.range(6000).selectExpr(f"explode(array(0, {others})) AS owner", "id AS item")
+    pairs = similar_sets(rows, 3, 10, common_above=2)
+    assert "hashpartitioning(owner#, left_salt#" in re.sub(r"#\w+", "#", physical_plan(pairs))
+    assert_same_rows(pairs, [(0, 1, 6000, 3000, 3000), (0, 2, 6000, 3000, 3000)])
