@@ -2,20 +2,30 @@
 
 from __future__ import annotations
 
+import json
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from newsgauge import jobs
 from newsgauge.functions.parsing import parse_day
-from newsgauge.model import CALENDAR, DIMENSIONS, EVENT_FACT, EVENT_FEED, LOCATION, RAW
-from newsgauge.operators.dimensions import keys_to_codes
-from newsgauge.plans import daily, maintenance, prepare, production, stage
+from newsgauge.model import (
+    CALENDAR,
+    DIMENSIONS,
+    EVENT_FACT,
+    EVENT_FEED,
+    HELD_FACTS,
+    RAW,
+    STAR_TABLES,
+)
+from newsgauge.plans import daily, direct, maintenance, prepare, production, stage, summary
 from newsgauge.quality.checks import QualityError
 from newsgauge.session import build_session
+from newsgauge.sources.database import Database
 from newsgauge.sources.landing import MissingFeedError
 from newsgauge.sources.staging_files import capture_lines
 from newsgauge.sources.tables import read_code_tables, read_feeds
@@ -23,6 +33,14 @@ from newsgauge.sources.warehouse import Warehouse
 from newsgauge.streaming.loads import follow_staging
 from newsgauge.streaming.runtime import Pace
 
+TABLES = {table.name: table for table in STAR_TABLES}
+
+
+def _report_load(warehouse: Warehouse, loads: Sequence[object]) -> None:
+    print("loaded:", *loads)
+    for reason, n_rows in sorted(warehouse.read(HELD_FACTS).groupBy("held_for").count().collect()):
+        print(f"held for {reason}: {n_rows} rows")
+
 
 def _prepare_day(spark: SparkSession, args: Namespace) -> None:
     """Turn one day's raw files into wide rows in the staging folder."""
@@ -44,7 +62,15 @@ def _stage(spark: SparkSession, args: Namespace) -> None:
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Merge the staged star into the production star."""
     warehouse = Warehouse(spark, args.warehouse)
-    print("loaded:", *production.load_pending(warehouse, args.calendar, args.export))
+    _report_load(warehouse, production.load_pending(warehouse, args.calendar, args.export))
+
+
+def _load_files(spark: SparkSession, args: Namespace) -> None:
+    """Load the waiting staging files straight into the production star, and archive them."""
+    warehouse = Warehouse(spark, args.warehouse)
+    released = production.release_held(warehouse)
+    loads = direct.load_waiting(warehouse, args.staging, args.archive, args.calendar)
+    _report_load(warehouse, released + loads)
 
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
@@ -63,14 +89,15 @@ def _catch_up(spark: SparkSession, args: Namespace) -> None:
     warehouse = Warehouse(spark, args.warehouse)
     raw = warehouse.folder(RAW)
     inputs = (*read_feeds(spark, raw), read_code_tables(spark, raw))
-    print("loaded:", *daily.catch_up(warehouse, *inputs, args.calendar))
+    _report_load(warehouse, daily.catch_up(warehouse, *inputs, args.calendar))
 
 
 def _extend_calendar(spark: SparkSession, args: Namespace) -> None:
-    """Extend the calendar to every day on which an event of the raw layer happened."""
+    """Extend the calendar to the day of every raw event and held row; the next load takes those."""
     warehouse = Warehouse(spark, args.warehouse)
     production.fill_calendar(warehouse, args.calendar)
     production.cover_dates(warehouse, warehouse.read(EVENT_FEED).select(parse_day().alias("date")))
+    production.cover_held_days(warehouse)
 
 
 def _refresh_labels(spark: SparkSession, args: Namespace) -> None:
@@ -81,11 +108,13 @@ def _refresh_labels(spark: SparkSession, args: Namespace) -> None:
 
 
 def _summarize(spark: SparkSession, args: Namespace) -> None:
-    """Add one load of the production fact to the daily summary per country."""
-    warehouse = Warehouse(spark, args.warehouse)
-    locations = {LOCATION: warehouse.read(LOCATION.stored)}
-    facts = keys_to_codes(warehouse.read(EVENT_FACT, [args.load_id]), locations)
-    maintenance.add_to_summary(warehouse, facts, args.load_id)
+    """Build the daily summary per country, which every later load then keeps current."""
+    summary.start_summary(Warehouse(spark, args.warehouse))
+
+
+def _merge_members(spark: SparkSession, args: Namespace) -> None:
+    """Leave each code one member, and remove the copies of facts that the others caused."""
+    print("members removed:", maintenance.merge_members(Warehouse(spark, args.warehouse)))
 
 
 def _rebuild_events(spark: SparkSession, args: Namespace) -> None:
@@ -112,9 +141,21 @@ def _import_star(spark: SparkSession, args: Namespace) -> None:
 
 
 def _export_fact(spark: SparkSession, args: Namespace) -> None:
-    """Replace a folder's content with the fact as compressed text."""
-    facts = Warehouse(spark, args.warehouse).read(EVENT_FACT)
-    production.export_table(facts, EVENT_FACT, args.folder)
+    """Replace a folder's content with the fact, or another table, as compressed text."""
+    table = TABLES[args.table]
+    production.export_table(Warehouse(spark, args.warehouse).read(table), table, args.folder)
+
+
+def _bulk_load(spark: SparkSession, args: Namespace) -> None:
+    """Append every text file under a prefix to a table; one row that doesn't fit fails it all."""
+    production.import_export(Warehouse(spark, args.warehouse), TABLES[args.table], args.prefix)
+
+
+def _export_from_database(spark: SparkSession, args: Namespace) -> None:
+    """Key the staged fact of a relational database, and replace a folder's content with it."""
+    settings = json.loads(args.database.read_text())
+    names = settings.pop("tables", {})
+    production.export_facts_from_database(spark, Database(**settings), args.folder, names)
 
 
 def _reset(spark: SparkSession, args: Namespace) -> None:
@@ -152,7 +193,8 @@ ARGUMENTS = {
     "day": {"type": date.fromisoformat, "help": "yyyy-MM-dd"},
     "period": _PERIOD,
     "job": {"help": "a name that the list command shows"},
-    "load_id": {"help": "a file day, or the name of a delivery"},
+    "table": {"choices": TABLES},
+    "prefix": {"help": "a folder, or the start of the files' paths"},
     "folder": {},
     "settings": {"nargs": "*", "metavar": "name=value"},
     "statement": {},
@@ -161,6 +203,12 @@ ARGUMENTS = {
     "--staging": {"required": True, "help": "the folder where wide rows wait as text"},
     "--archive": {"required": True, "help": "the folder that loaded staging files move to"},
     "--export": {"help": "a folder whose content is replaced with the new facts as text"},
+    "--table": {"choices": TABLES, "default": EVENT_FACT.name},
+    "--database": {
+        "required": True,
+        "type": Path,
+        "help": "a JSON file with url, and optionally properties, connections, quote and tables",
+    },
     "--calendar": {**_PERIOD, "default": CALENDAR, "help": "the days that an empty calendar gets"},
     "--strict": {"action": "store_true", "help": "fail on a bad line instead of setting it aside"},
     "--every": {"help": "keep running, and look for files this often, as in '15 minutes'"},
@@ -173,17 +221,21 @@ COMMANDS = {
     "backfill": (_backfill, "period --landing --staging"),
     "stage": (_stage, "--warehouse --staging --archive --strict"),
     "load": (_load, "--warehouse --calendar --export"),
+    "load-files": (_load_files, "--warehouse --staging --archive --calendar"),
     "follow": (_follow, "--warehouse --staging --archive --every --calendar"),
     "ingest": (_ingest, "period --warehouse --landing"),
     "catch-up": (_catch_up, "--warehouse --calendar"),
     "extend-calendar": (_extend_calendar, "--warehouse --calendar"),
     "refresh-labels": (_refresh_labels, "--warehouse"),
-    "summarize": (_summarize, "load_id --warehouse"),
+    "summarize": (_summarize, "--warehouse"),
+    "merge-members": (_merge_members, "--warehouse"),
     "rebuild-events": (_rebuild_events, "--warehouse"),
     "archive-wide": (_archive_wide, "folder --warehouse"),
     "capture-staging": (_capture_staging, "folder --staging"),
     "import-star": (_import_star, "folder --warehouse"),
-    "export-fact": (_export_fact, "folder --warehouse"),
+    "export-fact": (_export_fact, "folder --warehouse --table"),
+    "bulk-load": (_bulk_load, "table prefix --warehouse"),
+    "export-from-database": (_export_from_database, "folder --database"),
     "reset": (_reset, "--warehouse --name"),
     "sql": (_sql, "statement --warehouse --name --output --show"),
     "run": (_run, "job folder settings --output --show"),

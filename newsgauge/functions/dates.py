@@ -23,6 +23,11 @@ def date_key(column: str) -> Column:
     return F.expr(f"year({column}) * 10000 + month({column}) * 100 + day({column})")
 
 
+def filing_month(key: str | int) -> Column:
+    """The month, as yyyyMM, that a date key is filed under. Far-off keys share the outermost."""
+    return F.expr(f"int(least(greatest({key} div 100, 190001), 219912))")
+
+
 def date_from_key(key: str) -> Column:
     """The date that an integer column spells as yyyyMMdd; null if there is no such day."""
     parts = f"int({key} div 10000), int({key} div 100 % 100), int({key} % 100)"

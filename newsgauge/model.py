@@ -6,7 +6,7 @@ Text files bind to these layouts by position, so column order is part of each de
 from __future__ import annotations
 
 import calendar
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
 # Stands in for a value that the feed did not supply.
@@ -14,6 +14,8 @@ UNKNOWN = "UNKWN"
 
 # Bookkeeping column naming the delivery that a stored row came from.
 LOAD_ID = "load_id"
+# Bookkeeping column naming the month, as yyyyMM, that a stored row is filed under.
+MONTH = "year_month"
 
 RATING = "goldstein_scale"
 RATING_TYPE = "decimal(3,1)"
@@ -53,13 +55,15 @@ class Table:
     """A named layout. Each field is ``"name type"``, or just a name for text.
 
     A table that is kept ``by_load`` is partitioned by ``load_id``, so that running a load again
-    replaces that load's rows and no others.
+    replaces that load's rows and no others. One that is kept ``by_month`` is partitioned, within
+    any load, by the month of its ``date_key``, so that a report opens only its own months.
     """
 
     layer: str
     name: str
     fields: tuple[str, ...]
     by_load: bool = False
+    by_month: bool = False
 
     @property
     def types(self) -> dict[str, str]:
@@ -74,9 +78,13 @@ class Table:
     def schema(self) -> str:
         return ", ".join(f"`{name}` {data_type}" for name, data_type in self.types.items())
 
+    @property
+    def partitions(self) -> list[str]:
+        return [LOAD_ID] * self.by_load + [MONTH] * self.by_month
+
     def plus(self, *fields: str) -> Table:
         """The same table with further fields at the end."""
-        return Table(self.layer, self.name, (*self.fields, *fields), self.by_load)
+        return replace(self, fields=(*self.fields, *fields))
 
 
 @dataclass(frozen=True)
@@ -132,6 +140,14 @@ MENTION_FIELDS = _text("globaleventid tbrmved1 tbrmved2 tbrmved3 newsource evntn
 
 EVENT_FEED = Table(RAW, "event_feed", (*EVENT_FIELDS, "file_ts timestamp_ntz"), by_load=True)
 MENTION_FEED = Table(RAW, "mention_feed", (*MENTION_FIELDS, "file_ts timestamp_ntz"), by_load=True)
+# What a second provider delivers about the same news, under event numbers of its own.
+CODING_FIELDS = _text(
+    "day evntcd eventrootcode actorname cntrycd actor2name actor2countrycode goldsteinscale"
+)
+PARTNER_EVENTS = Table(
+    RAW, "partner_events", ("globaleventid bigint", *CODING_FIELDS, "file_ts timestamp_ntz")
+)
+PARTNER_MENTIONS = Table(RAW, "partner_mentions", ("globaleventid bigint", "newsource", "evntname"))
 LANDED_LINES = Table(RAW, "landed_lines", ("path", "line"))
 
 EVENT_CODES = Table(
@@ -184,6 +200,7 @@ EVENT_FACT = Table(
     "event_fact",
     ("globaleventid bigint", "date_key int", *(f"{key} bigint" for key in KEYS), *_FACT_DETAILS),
     by_load=True,
+    by_month=True,
 )
 DATE_DIM = Table(
     PRODUCTION,
@@ -218,10 +235,48 @@ QUARANTINE = Table(CONTROL, "quarantine", ("path", "line", "reason"), by_load=Tr
 PENDING_LOADS = Table(CONTROL, "pending_loads", (LOAD_ID,))
 # Feed files whose day is completely loaded.
 LOADED_FILES = Table(CONTROL, "loaded_files", ("feed", "file_ts timestamp_ntz", "n_rows bigint"))
+# Staging files and folders whose content has been taken in.
+DELIVERIES = Table(CONTROL, "deliveries", (LOAD_ID, "name", "taken_at timestamp"))
+# Staged rows that wait for a day of the calendar, for a member, or for both.
+HELD_FACTS = Table(CONTROL, "held_facts", (*STAGED_FACT.fields, "held_for"), by_load=True)
+# Members that were merged into another one of their code.
+MERGED_MEMBERS = Table(
+    CONTROL, "merged_members", ("dimension", "removed_key bigint", "surviving_key bigint")
+)
 
 CONTROL_TABLES = (
     QUARANTINE,
     PENDING_LOADS,
     LOADED_FILES,
+    DELIVERIES,
+    HELD_FACTS,
+    MERGED_MEMBERS,
     *(dimension.conflicts for dimension in DIMENSIONS),
 )
+
+EVENT_GRAIN = ("globaleventid", "date_key", *KEYS, "actorname", RATING, "num_mentions")
+EVENT_GRAIN_FACT = Table(
+    PRODUCTION,
+    "event_grain_fact",
+    (
+        *(f"{column} {EVENT_FACT.types[column]}" for column in EVENT_GRAIN),
+        "n_rows bigint",
+        "n_articles bigint",
+    ),
+)
+
+_DAY_TOTALS = (
+    "date_key int",
+    "cntrycd",
+    "n_rows bigint",
+    "n_rated bigint",
+    "rating_sum decimal(20,1)",
+)
+DAILY_SUMMARY = Table(
+    PRODUCTION, "daily_summary", (*_DAY_TOTALS, "first_load", "last_load"), by_month=True
+)
+# What each load adds to the daily summary, and in which turn it was merged.
+SUMMARY_PARTS = Table(CONTROL, "summary_parts", (*_DAY_TOTALS, "turn bigint"), by_load=True)
+
+# Tables that are worked out from the fact.
+DERIVED_TABLES = (EVENT_GRAIN_FACT, DAILY_SUMMARY, SUMMARY_PARTS)

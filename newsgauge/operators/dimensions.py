@@ -7,12 +7,20 @@ from pyspark.sql import functions as F
 
 from newsgauge.functions.ordering import smallest_row
 from newsgauge.functions.text import joined_labels
-from newsgauge.model import Dimension
+from newsgauge.model import DIMENSIONS, Dimension
 from newsgauge.operators.joins import lookup_join
 from newsgauge.operators.ranking import number_rows
 from newsgauge.sources.tables import ByDimension
 
 
+def codings(wide: DataFrame) -> DataFrame:
+    """The ``count`` of wide rows for each combination of all codes and labels.
+
+    The code lists bound its size, so all four dimensions are derived from it cheaply.
+    """
+    return wide.groupBy(*(column for d in DIMENSIONS for column in d.columns)).count()
+
+
 def variants(wide: DataFrame, dimension: Dimension) -> DataFrame:
     """The distinct combinations of a dimension's code and labels in wide rows."""
     return wide.selectExpr(*dimension.columns).distinct()

@@ -21,8 +21,15 @@ from newsgauge.operators.columns import gathered, rename_in_order
 from newsgauge.operators.dimensions import variants
 from newsgauge.operators.staging import accepted, rejected, rejection_reason, with_types
 from newsgauge.operators.wide import clean_events, clean_mentions, label, pair
-from newsgauge.plans.production import load_pending, store_facts, update_dimensions, with_keys
-from newsgauge.plans.stage import stage_rows
+from newsgauge.plans.production import (
+    load_pending,
+    release_held,
+    store_loads,
+    unkeyable,
+    update_dimensions,
+    with_keys,
+)
+from newsgauge.plans.stage import rebuild_staged_star, store_wide_rows
 from newsgauge.sources.delimited import as_line
 from newsgauge.sources.scratch import materialize, materialize_counted, scratch_scope
 from newsgauge.sources.tables import ByDimension, with_file_day
@@ -37,19 +44,19 @@ def build_star(
     calendar: Period = CALENDAR,
     strict: bool = False,
 ) -> None:
-    """Prepare, stage and load whole feeds, keeping every layer and passing every gate."""
+    """Prepare, stage and load whole feeds, keeping every layer and passing every gate.
+
+    Good and bad events meet their mentions in one join. Labels are added only after it.
+    """
     loads = [day.isoformat() for day in _file_days(events)]
     inspected = clean_events(events).withColumn("reason", rejection_reason())
-
-    def widened(some_events: DataFrame) -> DataFrame:
-        pairs = _with_load_id(pair(some_events, clean_mentions(mentions)))
-        return label(gathered(pairs, LOAD_ID), code_tables)
-
-    # Written out, the few bad events have a known size, and meet their mentions without a shuffle.
-    bad_rows = widened(materialize(rejected(inspected))).withColumns(
-        {"path": F.col(LOAD_ID), "line": as_line(WIDE_ROWS.columns)}
-    )
-    stage_rows(warehouse, widened(accepted(inspected)), bad_rows, loads, strict)
+    with scratch_scope():
+        paired = _with_load_id(pair(inspected, clean_mentions(mentions)))
+        wide = label(materialize(gathered(paired, LOAD_ID)), code_tables)
+        as_text = {"path": F.col(LOAD_ID), "line": as_line(WIDE_ROWS.columns)}
+        bad_rows = rejected(wide).withColumns(as_text)
+        store_wide_rows(warehouse, accepted(wide), bad_rows, loads, strict)
+    rebuild_staged_star(warehouse, loads)
     load_pending(warehouse, calendar)
 
 
@@ -66,8 +73,10 @@ def catch_up(
     A day is always loaded from all of its files, because a new mention may pair with an old
     event, and its facts replace the day's earlier ones. Its files are recorded only after that.
     So this one job is the first load, the restart after a stop and the catch-up on late files.
-    ``days_per_step`` is the most work that a stop can undo.
+    ``days_per_step`` is the most work that a stop can undo. Rows that earlier runs had to hold
+    are taken in first, if the calendar has grown to them.
     """
+    release_held(warehouse)
     files = _files(EVENT_FEED.name, events).union(_files(MENTION_FEED.name, mentions))
     delivered = materialize(files)
     finished = warehouse.read(LOADED_FILES)
@@ -104,7 +113,8 @@ def _load_days(
     """Replace the facts of some days.
 
     Labels, validity and types depend on the event alone, so they are settled before the pairing.
-    The far more numerous mentions are then read once, and never carry a label.
+    The far more numerous mentions never carry a label, and are read a second time only if some
+    events have to be held.
     """
     labelled = label(clean_events(events).where(rejection_reason().isNull()), code_tables)
     # Ids pair as text, so the typed id waits in a column of its own until the pairing is done.
@@ -115,11 +125,17 @@ def _load_days(
     if n_valid:
         update_dimensions(warehouse, {d: variants(valid, d) for d in DIMENSIONS}, calendar)
     unlabelled = valid.drop(*(name for dimension in DIMENSIONS for name in dimension.labels))
-    pairs = pair(unlabelled, clean_mentions(mentions).drop("newsource"))
-    numbered = pairs.withColumn("globaleventid", F.col("id_number"))
-    facts = with_keys(warehouse, _with_load_id(numbered))
+
+    def paired(some_events: DataFrame) -> DataFrame:
+        pairs = pair(some_events, clean_mentions(mentions).drop("newsource"))
+        return _with_load_id(pairs.withColumn("globaleventid", F.col("id_number")))
+
+    # Written out, the few held events have a known size, and meet their mentions without a shuffle.
+    held_events, n_held_events = materialize_counted(unkeyable(warehouse, unlabelled))
+    held = paired(held_events if n_held_events else held_events.limit(0))
+    facts = with_keys(warehouse, paired(unlabelled))
     loads = [day.isoformat() for day in days]
-    store_facts(warehouse, gathered(facts, LOAD_ID) if len(days) > 1 else facts, loads)
+    store_loads(warehouse, gathered(facts, LOAD_ID) if len(days) > 1 else facts, held, loads)
 
 
 def _with_load_id(rows: DataFrame) -> DataFrame:

@@ -19,13 +19,18 @@ from newsgauge.functions.dates import date_key
 from newsgauge.functions.parsing import parse_day
 from newsgauge.model import (
     CALENDAR,
+    CODES,
+    DAILY_SUMMARY,
     DATE_DIM,
     DIMENSIONS,
     EVENT_FACT,
     EVENT_FEED,
+    EVENT_GRAIN_FACT,
+    HELD_FACTS,
     LANDED_LINES,
     LOAD_ID,
     LOCATION,
+    MERGED_MEMBERS,
     PRODUCTION,
     STAGED_FACT,
     STAGING,
@@ -36,7 +41,8 @@ from newsgauge.model import (
 from newsgauge.operators.calendar import span_of
 from newsgauge.operators.columns import union_all
 from newsgauge.operators.dimensions import keys_to_codes, listed_members, listed_variants
-from newsgauge.plans import daily, maintenance, prepare, previews, production, stage
+from newsgauge.operators.joins import lookup_join, skew_join
+from newsgauge.plans import daily, maintenance, prepare, previews, production, stage, summary
 from newsgauge.reports.stability import stability_by_continent
 from newsgauge.session import run_together
 from newsgauge.sources.delimited import read_text, write_text
@@ -70,8 +76,7 @@ def _warehouse_with(
 
 
 def _stage_members(warehouse: Warehouse, data_dir: str) -> None:
-    warehouse.replace(WIDE_ROWS, _as_landed(read_staged_rows(warehouse.spark, data_dir)))
-    stage.stage_members(warehouse, warehouse.read(WIDE_ROWS))
+    stage.stage_members(warehouse, read_staged_rows(warehouse.spark, data_dir))
 
 
 def backfill_staging(
@@ -97,9 +102,11 @@ def backfill_everything(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_staging_text(
     spark: SparkSession, data_dir: str, staging_dir: str | None = None
 ) -> DataFrame:
-    """A folder of staging text after the landed lines that can load were appended to it."""
+    """A folder of staging text after two runs each appended half of the loadable landed lines."""
     staging_dir = staging_dir or scratch_folder(spark, "staging")
-    write_text(read_staged_rows(spark, data_dir).selectExpr(*WIDE_ROWS.columns), staging_dir)
+    rows = materialize(read_staged_rows(spark, data_dir).selectExpr(*WIDE_ROWS.columns))
+    for run in range(2):
+        write_text(rows.where(f"pmod(hash(globaleventid), 2) = {run}"), staging_dir)
     return read_text(spark, staging_dir, WIDE_ROWS)
 
 
@@ -281,7 +288,7 @@ def event_grain_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-event fact table built from the stored per-mention fact."""
     warehouse = Warehouse.scratch(spark)
     maintenance.rebuild_event_grain(warehouse, read_table(spark, data_dir, EVENT_FACT))
-    return warehouse.read(maintenance.EVENT_GRAIN_FACT)
+    return warehouse.read(EVENT_GRAIN_FACT)
 
 
 def refresh_location_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -310,17 +317,73 @@ def merge_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     period = calendar_of(spark, data_dir)
     stored = read_period(spark, data_dir, period, "cntrycd")
-    maintenance.add_to_summary(warehouse, stored, IMPORTED)
+    summary.merge_into_summary(warehouse, stored.withColumn(LOAD_ID, F.lit(IMPORTED)), [IMPORTED])
     staged = (
         previews.staged_fact(spark, data_dir)
         .where(F.col("event_date").between(period.first, period.last))
         .withColumn("date_key", date_key("event_date"))
     )
-    maintenance.add_to_summary(warehouse, staged, LANDED)
+    summary.merge_into_summary(warehouse, _as_landed(staged), [LANDED])
     status = F.expr(
         f"""CASE WHEN first_load = '{LANDED}' THEN 'inserted'
                  WHEN last_load = '{LANDED}' THEN 'updated'
                  ELSE 'kept' END"""
     )
-    summary = maintenance.daily_summary(warehouse).read()
-    return summary.withColumn("status", status).drop("first_load", "last_load")
+    merged = warehouse.read(DAILY_SUMMARY)
+    return merged.withColumn("status", status).drop("first_load", "last_load")
+
+
+def recover_held_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts that a first load has to hold and a second one recovers, and what they waited for.
+
+    Between the two loads, the dimensions gain the missing codes and the calendar the missing days.
+    """
+    typed = _as_landed(previews.staged_fact(spark, data_dir))
+    warehouse = _warehouse_with(
+        spark,
+        data_dir,
+        (EVENT_FACT, *STORED_DIMENSIONS),
+        partial(_stage_members, data_dir=data_dir),
+        lambda target: target.replace(STAGED_FACT, typed),
+        lambda target: production.fill_calendar(target, calendar_of(spark, data_dir)),
+    )
+    production.load_staged(warehouse, warehouse.read(STAGED_FACT), [LANDED])
+    held = warehouse.read(HELD_FACTS).withColumn("date_key", date_key("event_date"))
+    reasons = materialize(held.select("date_key", *CODES, "held_for").distinct())
+
+    staged = stage.staged_members(warehouse).items()
+    jobs = [partial(production.add_members, warehouse, *members) for members in staged]
+    run_together(spark, [*jobs, partial(production.cover_held_days, warehouse)])
+    recovered = warehouse.read(EVENT_FACT, production.release_held(warehouse)).drop(LOAD_ID)
+    facts = keys_to_codes(recovered, warehouse.members())
+    return skew_join(facts, reasons, ["date_key", *CODES]).select(*facts.columns, "held_for")
+
+
+def restore_star_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A restore drill: the facts and their members' names in a star rebuilt from text exports."""
+    warehouse, exports_dir = Warehouse.scratch(spark), scratch_folder(spark, "exports")
+
+    def export_and_restore(table: Table) -> None:
+        prefix = f"{exports_dir}/{table.name}"
+        production.export_table(read_table(spark, data_dir, table), table, prefix)
+        production.import_export(warehouse, table, prefix)
+
+    run_together(spark, [partial(export_and_restore, t) for t in (EVENT_FACT, *STORED_DIMENSIONS)])
+    names, facts = ("actdesc", "evntdesc", "cntry", "reldesc"), warehouse.read(EVENT_FACT)
+    for name, (dimension, members) in zip(names, warehouse.members().items()):
+        facts = lookup_join(facts, members.select(dimension.key, name), dimension.key, "left")
+    return facts.select(*EVENT_FACT.columns, *names)
+
+
+def merge_duplicate_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct fact once each code's members are merged, with its rows before and after."""
+    warehouse = _warehouse_with(spark, data_dir, (EVENT_FACT, *STORED_DIMENSIONS))
+    maintenance.merge_members(warehouse)
+    original = read_table(spark, data_dir, EVENT_FACT)
+    before = maintenance.with_surviving_keys(original, warehouse.read(MERGED_MEMBERS))
+    return (
+        before.selectExpr(*EVENT_FACT.columns, "false AS repaired")
+        .union(warehouse.read(EVENT_FACT).selectExpr(*EVENT_FACT.columns, "true"))
+        .groupBy(*EVENT_FACT.columns)
+        .agg(F.expr("count_if(NOT repaired) AS n_before"), F.expr("count_if(repaired) AS n_after"))
+    )

@@ -5,42 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsgauge.functions.ratings import rating_sum
+from newsgauge.functions.ordering import best_by
 from newsgauge.functions.text import known
-from newsgauge.model import EVENT_FACT, KEYS, PRODUCTION, RATING, Dimension, Table
-from newsgauge.operators.dimensions import next_key, one_per_code, unseen, with_new_keys
-from newsgauge.plans.production import report_conflicts
-from newsgauge.sources.merge_table import MergeTable, put
+from newsgauge.model import (
+    DIMENSIONS,
+    EVENT_FACT,
+    EVENT_GRAIN,
+    EVENT_GRAIN_FACT,
+    KEYS,
+    LOAD_ID,
+    MERGED_MEMBERS,
+    SUMMARY_PARTS,
+    Dimension,
+)
+from newsgauge.operators.columns import union_all
+from newsgauge.operators.dimensions import one_per_code, unseen, with_new_keys
+from newsgauge.operators.joins import lookup_join, skew_join
+from newsgauge.plans.production import first_unused_key, report_conflicts
+from newsgauge.plans.summary import refresh_summary
 from newsgauge.sources.scratch import materialize, materialize_with
 from newsgauge.sources.warehouse import Warehouse
 
-_EVENT_GRAIN = ("globaleventid", "date_key", *KEYS, "actorname", RATING, "num_mentions")
-EVENT_GRAIN_FACT = Table(
-    PRODUCTION,
-    "event_grain_fact",
-    (
-        *(f"{column} {EVENT_FACT.types[column]}" for column in _EVENT_GRAIN),
-        "n_rows bigint",
-        "n_articles bigint",
-    ),
-)
-
-_SUMMARY_KEY = ["date_key", "cntrycd"]
-_SUMMARY_TOTALS = ["n_rows", "n_rated", "rating_sum"]
-DAILY_SUMMARY = Table(
-    PRODUCTION,
-    "daily_summary",
-    (
-        "date_key int",
-        "cntrycd",
-        "n_rows bigint",
-        "n_rated bigint",
-        "rating_sum decimal(20,1)",
-        "first_load",
-        "last_load",
-    ),
-)
-
 
 def rebuild_event_grain(warehouse: Warehouse, facts: DataFrame) -> None:
     """Replace the per-event fact, in which the mentions of an event collapse into one row.
@@ -48,7 +33,7 @@ def rebuild_event_grain(warehouse: Warehouse, facts: DataFrame) -> None:
     Weighting by ``n_rows`` gives back every mean of the per-mention fact. An id whose rows
     disagree on any detail keeps one row per version.
     """
-    events = facts.groupBy(*_EVENT_GRAIN).agg(
+    events = facts.groupBy(*EVENT_GRAIN).agg(
         F.count("*").alias("n_rows"), F.count_distinct(known("evntname")).alias("n_articles")
     )
     warehouse.replace(EVENT_GRAIN_FACT, events)
@@ -78,7 +63,7 @@ def refresh_labels(warehouse: Warehouse, dimension: Dimension, code_table: DataF
                  ELSE 'updated' END AS status""",
     )
     new = unseen(listed.where("n_variants = 1").drop("n_variants"), stored, dimension)
-    inserted = with_new_keys(new, dimension, next_key(stored, dimension))
+    inserted = with_new_keys(new, dimension, first_unused_key(warehouse, dimension))
     members, found = materialize_with(
         compared.unionByName(inserted.withColumn("status", F.lit("inserted"))),
         changes=F.expr("count_if(status IN ('updated', 'inserted'))"),
@@ -90,30 +75,71 @@ def refresh_labels(warehouse: Warehouse, dimension: Dimension, code_table: DataF
     return members
 
 
-def daily_summary(warehouse: Warehouse) -> MergeTable:
-    """Volume and rating totals per day and country, with the first and last load that fed them."""
-    folder = warehouse.folder(PRODUCTION)
-    month = F.expr("date_key div 100")
-    return MergeTable(warehouse.spark, folder, DAILY_SUMMARY, _SUMMARY_KEY, month)
+def merge_members(warehouse: Warehouse) -> int:
+    """Leave each code one member, that with the smallest key; say how many were removed.
 
-
-def add_to_summary(warehouse: Warehouse, facts: DataFrame, load_id: str) -> bool:
-    """Add one load's facts, with their ``cntrycd``, to the daily summary; say whether it was new.
-
-    Only the load is read, not the stored fact, and only the months it touches are rewritten,
-    however far back those lie. A load that was added before is skipped.
+    A load writes a fact once for each member of its code. Of the facts that become equal, those of
+    the commonest combination of old keys stay, so true repeats are kept and the copies go. The fact
+    is repaired before any member is removed, so no key dangles, and a stopped run can be repeated.
     """
-    added = facts.groupBy(*_SUMMARY_KEY).agg(
-        F.count("*").alias("n_rows"),
-        F.count(RATING).alias("n_rated"),
-        F.coalesce(rating_sum(), F.lit(0)).alias("rating_sum"),
-        F.lit(load_id).alias("last_load"),
+    merges, found = materialize_with(
+        union_all(_surplus(members, d) for d, members in warehouse.members().items()),
+        n_removed=F.count("*"),
+        dimensions=F.collect_set("dimension"),
     )
-
-    def new_totals(stored: DataFrame) -> DataFrame:
-        both = added.alias("new").join(stored.alias("old"), _SUMMARY_KEY, "left")
-        totals = (f"new.{name} + coalesce(old.{name}, 0) AS {name}" for name in _SUMMARY_TOTALS)
-        loads = ("coalesce(old.first_load, new.last_load) AS first_load", "new.last_load")
-        return put(both.selectExpr(*_SUMMARY_KEY, *totals, *loads))
-
-    return daily_summary(warehouse).merge(load_id, new_totals)
+    if not found["n_removed"]:
+        return 0
+    recorded = warehouse.read(MERGED_MEMBERS)
+    warehouse.append(MERGED_MEMBERS, merges.join(recorded, MERGED_MEMBERS.columns, "left_anti"))
+    warehouse.supersede(EVENT_FACT, _without_copies(warehouse.read(EVENT_FACT), merges))
+    refresh_summary(warehouse, warehouse.loads(SUMMARY_PARTS))
+    if warehouse.holds(EVENT_GRAIN_FACT):
+        rebuild_event_grain(warehouse, warehouse.read(EVENT_FACT))
+    for dimension, members in warehouse.members().items():
+        if dimension.stored.name in found["dimensions"]:
+            removed = _merges_of(merges, dimension).selectExpr(f"removed_key AS {dimension.key}")
+            warehouse.supersede(dimension.stored, members.join(removed, dimension.key, "left_anti"))
+    return found["n_removed"]
+
+
+def _surplus(members: DataFrame, dimension: Dimension) -> DataFrame:
+    return members.selectExpr(
+        f"'{dimension.stored.name}' AS dimension",
+        f"{dimension.key} AS removed_key",
+        f"min({dimension.key}) OVER (PARTITION BY {dimension.code}) AS surviving_key",
+    ).where("removed_key != surviving_key")
+
+
+def _merges_of(merges: DataFrame, dimension: Dimension) -> DataFrame:
+    return merges.where(F.col("dimension") == dimension.stored.name)
+
+
+def with_surviving_keys(facts: DataFrame, merges: DataFrame) -> DataFrame:
+    """Facts under their surviving keys, with their ``old_keys`` and whether a merge ``touches``."""
+    facts = facts.withColumns({"old_keys": F.array(*KEYS), "touches": F.lit(False)})
+    for dimension in DIMENSIONS:
+        either = f"explode(array(removed_key, surviving_key)) AS {dimension.key}"
+        survivors = _merges_of(merges, dimension).selectExpr(either, "surviving_key").distinct()
+        changes = {
+            dimension.key: F.coalesce("surviving_key", dimension.key),
+            "touches": F.expr("touches OR surviving_key IS NOT NULL"),
+        }
+        matched = lookup_join(facts, survivors, dimension.key, "left")
+        facts = matched.withColumns(changes).drop("surviving_key")
+    return facts
+
+
+def _without_copies(facts: DataFrame, merges: DataFrame) -> DataFrame:
+    """The repaired facts, each still under its load. Only the touched ones are shuffled."""
+    rekeyed = with_surviving_keys(facts, merges)
+    whole_fact = F.struct(*EVENT_FACT.columns).alias("fact")
+    touched = materialize(rekeyed.where("touches").select(whole_fact, "old_keys", LOAD_ID))
+    commonest = (
+        touched.groupBy("fact", "old_keys")
+        .count()
+        .groupBy("fact")
+        .agg(best_by("old_keys", "count").alias("old_keys"))
+    )
+    staying = skew_join(touched, commonest, ["fact", "old_keys"], "left_semi")
+    untouched = rekeyed.where("NOT touches").select(facts.columns)
+    return untouched.union(staying.select("fact.*", LOAD_ID))

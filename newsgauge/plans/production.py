@@ -1,22 +1,27 @@
 """The last job of a load: the staged star is merged into the stored star.
 
 Members are always written before the facts that point at them, so a run that is cut short leaves
-at worst some unused members, and running it again completes it.
+at worst some unused members, and running it again completes it. A row that cannot be keyed yet is
+held, not dropped, and a later load takes it in once its day and its members are there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsgauge.model import (
     CALENDAR,
     DATE_DIM,
+    DIMENSIONS,
     EVENT_FACT,
+    HELD_FACTS,
     LOAD_ID,
+    MERGED_MEMBERS,
     PENDING_LOADS,
     STAGED_FACT,
     Dimension,
@@ -32,28 +37,36 @@ from newsgauge.operators.dimensions import (
     unseen,
     with_new_keys,
 )
+from newsgauge.operators.joins import lookup_join
 from newsgauge.plans.stage import pending_loads, staged_members
+from newsgauge.plans.summary import refresh_summary
 from newsgauge.quality.checks import check_table, enforce
 from newsgauge.quality.gates import dimension_gate
 from newsgauge.session import run_together
-from newsgauge.sources.delimited import read_text, write_text
-from newsgauge.sources.scratch import materialize_with
+from newsgauge.sources.database import Database
+from newsgauge.sources.delimited import read_prefix, read_text, write_text
+from newsgauge.sources.scratch import materialize, materialize_counted, materialize_with
 from newsgauge.sources.tables import ByDimension
-from newsgauge.sources.warehouse import Warehouse
+from newsgauge.sources.warehouse import IMPORTED, Warehouse
+
+# Facts that a load held at first are stored under that load's id, this mark and a number.
+RELEASED = "+released-"
+
+_log = logging.getLogger(__name__)
 
 
 def load_pending(
     warehouse: Warehouse, calendar: Period = CALENDAR, export_dir: str | None = None
 ) -> list[str]:
-    """Bring the staged loads into production and give their ids. Without any, nothing happens."""
-    loads = pending_loads(warehouse)
+    """Bring the staged loads, and held rows that can be keyed, into production; give the ids."""
+    released, loads = release_held(warehouse), pending_loads(warehouse)
     if loads:
         staged = warehouse.read(STAGED_FACT, loads)
-        enforce(check_table(STAGED_FACT.name, staged, {}), "staged star gate")
+        enforce(check_table(STAGED_FACT.name, staged.limit(1), {}), "staged star gate")
         update_dimensions(warehouse, staged_members(warehouse), calendar)
-        store_facts(warehouse, with_keys(warehouse, staged), loads, export_dir)
+        load_staged(warehouse, staged, loads, export_dir)
         warehouse.clear(PENDING_LOADS)
-    return loads
+    return released + loads
 
 
 def update_dimensions(
@@ -81,11 +94,18 @@ def add_members(warehouse: Warehouse, dimension: Dimension, candidates: DataFram
     if found["conflicts"]:
         report_conflicts(warehouse, dimension, new)
     if found["codes"]:
-        keyed = with_new_keys(chosen, dimension, next_key(stored, dimension))
+        keyed = with_new_keys(chosen, dimension, first_unused_key(warehouse, dimension))
         warehouse.append(dimension.stored, keyed)
     return found["codes"]
 
 
+def first_unused_key(warehouse: Warehouse, dimension: Dimension) -> int:
+    """The key after the highest that a member has, or had before it was merged away."""
+    removed = warehouse.read(MERGED_MEMBERS).where(F.col("dimension") == dimension.stored.name)
+    used = warehouse.read(dimension.stored).select(dimension.key)
+    return next_key(used.union(removed.select("removed_key")), dimension)
+
+
 def report_conflicts(warehouse: Warehouse, dimension: Dimension, candidates: DataFrame) -> None:
     """Record the label sets of codes that have several, unless they are on record already."""
     conflicts = listed_variants(candidates, dimension).where("n_variants > 1")
@@ -106,11 +126,89 @@ def cover_dates(warehouse: Warehouse, dates: DataFrame) -> None:
         warehouse.append(DATE_DIM, wanted.join(stored, "date", "left_anti"))
 
 
+def cover_held_days(warehouse: Warehouse) -> None:
+    """Extend the calendar to the day of every held row."""
+    cover_dates(warehouse, warehouse.read(HELD_FACTS).selectExpr("event_date AS date"))
+
+
 def with_keys(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """Swap typed rows' codes and date for the warehouse's keys; rows without one drop."""
     return date_to_key(codes_to_keys(staged, warehouse.members()), warehouse.read(DATE_DIM))
 
 
+def with_hold_reason(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
+    """Add ``held_for`` to typed rows: ``calendar``, ``member``, ``both``, or null for nothing."""
+    known = {d.code: members.select(d.code) for d, members in warehouse.members().items()}
+    has_members = " AND ".join(f"has_{code} IS NOT NULL" for code in known)
+    known["event_date"] = warehouse.read(DATE_DIM).selectExpr("date AS event_date")
+    for column, values in known.items():
+        present = values.distinct().selectExpr(column, f"true AS has_{column}")
+        staged = lookup_join(staged, present, column, "left")
+    reason = f"""CASE WHEN has_event_date IS NULL THEN if({has_members}, 'calendar', 'both')
+                      WHEN NOT ({has_members}) THEN 'member' END"""
+    return staged.withColumn("held_for", F.expr(reason)).drop(*(f"has_{name}" for name in known))
+
+
+def unkeyable(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
+    """The typed rows that ``with_keys`` drops, with what they are ``held_for``."""
+    return with_hold_reason(warehouse, staged).where("held_for IS NOT NULL")
+
+
+def load_staged(
+    warehouse: Warehouse, staged: DataFrame, loads: Sequence[str], export_dir: str | None = None
+) -> int:
+    """Store the typed rows of some loads as facts, or hold them; say how many are held."""
+    keyed, held = with_keys(warehouse, staged), unkeyable(warehouse, staged)
+    return store_loads(warehouse, keyed, held, loads, export_dir)
+
+
+def store_loads(
+    warehouse: Warehouse,
+    keyed: DataFrame,
+    held: DataFrame,
+    loads: Sequence[str],
+    export_dir: str | None = None,
+) -> int:
+    """Replace all that some loads stored, held or released before; say how many rows are held."""
+
+    def hold() -> int:
+        rows, n_rows = materialize_counted(held.select(*HELD_FACTS.columns, LOAD_ID))
+        warehouse.replace_loads(HELD_FACTS, rows, loads)
+        return n_rows
+
+    own = set(loads)
+    releases = [id_ for id_ in warehouse.loads(EVENT_FACT) if id_.rpartition(RELEASED)[0] in own]
+    store = partial(store_facts, warehouse, keyed, [*loads, *releases], export_dir)
+    n_held, _ = run_together(warehouse.spark, [hold, store])
+    if n_held:
+        _log.warning("%d rows are held for a calendar day or a member", n_held)
+    return n_held
+
+
+def release_held(warehouse: Warehouse) -> list[str]:
+    """Move the held rows that can be keyed by now into the fact; give the ids that they get there.
+
+    An id ends in the number of rows that its load holds beforehand. So a release that was stopped
+    before it let go of its rows is replaced by the next, and a finished one never is.
+    """
+    if not warehouse.holds(HELD_FACTS):
+        return []
+    held = with_hold_reason(warehouse, warehouse.read(HELD_FACTS))
+    releases = materialize(
+        held.groupBy(LOAD_ID)
+        .agg(F.count("*").alias("n_before"), F.count("held_for").alias("n_after"))
+        .where("n_after < n_before")
+        .selectExpr(LOAD_ID, f"{LOAD_ID} || '{RELEASED}' || n_before AS release")
+    )
+    release_of = dict(releases.collect())
+    if release_of:
+        rows = materialize(lookup_join(held, releases, LOAD_ID))
+        ready = rows.where("held_for IS NULL").withColumn(LOAD_ID, F.col("release"))
+        store_facts(warehouse, with_keys(warehouse, ready), list(release_of.values()))
+        warehouse.replace_loads(HELD_FACTS, rows.where("held_for IS NOT NULL"), release_of)
+    return sorted(release_of.values())
+
+
 def store_facts(
     warehouse: Warehouse, keyed: DataFrame, loads: Sequence[str], export_dir: str | None = None
 ) -> None:
@@ -123,8 +221,8 @@ def store_facts(
         layout = EVENT_FACT.plus(LOAD_ID)
         write_text(keyed.selectExpr(*layout.columns), export_dir, "overwrite", "none", [LOAD_ID])
         keyed = read_text(warehouse.spark, export_dir, layout)
-    # In date order, a load's few backdated events don't stop reports from skipping the rest of it.
-    warehouse.replace_loads(EVENT_FACT, keyed.sortWithinPartitions(LOAD_ID, "date_key"), loads)
+    warehouse.replace_loads(EVENT_FACT, keyed, loads)
+    refresh_summary(warehouse, loads)
 
 
 def export_table(rows: DataFrame, table: Table, export_dir: str, compression: str = "gzip") -> None:
@@ -132,7 +230,28 @@ def export_table(rows: DataFrame, table: Table, export_dir: str, compression: st
     write_text(rows.selectExpr(*table.columns), export_dir, "overwrite", compression)
 
 
-def import_export(warehouse: Warehouse, table: Table, export_dir: str, load_id: str) -> None:
-    """Append an export to a table by position. One misfit value fails it, and nothing is stored."""
-    rows = read_text(warehouse.spark, export_dir, table)
+def import_export(warehouse: Warehouse, table: Table, prefix: str, load_id: str = IMPORTED) -> None:
+    """Append every text file under a prefix to a table, by position and with its types.
+
+    One row that doesn't fit fails the load, and nothing is stored.
+    """
+    rows = read_prefix(warehouse.spark, prefix, table)
     warehouse.append(table, rows.withColumn(LOAD_ID, F.lit(load_id)))
+    if table == EVENT_FACT:
+        refresh_summary(warehouse, [load_id])
+
+
+def export_facts_from_database(
+    spark: SparkSession, database: Database, export_dir: str, names: Mapping[str, str] | None = None
+) -> None:
+    """Key a database's staged fact by its own dimensions and calendar, and export that as text.
+
+    ``names`` maps this library's table names to the database's where they differ. A row without a
+    member or a calendar day is left out, and stays in the database's staged fact.
+    """
+    names = names or {}
+    small_tables = [DATE_DIM, *(dimension.stored for dimension in DIMENSIONS)]
+    calendar, *members = database.copy_out(spark, small_tables, names)
+    staged = database.read(spark, STAGED_FACT, names.get(STAGED_FACT.name), "globaleventid")
+    keyed = date_to_key(codes_to_keys(staged, dict(zip(DIMENSIONS, members))), calendar)
+    export_table(keyed, EVENT_FACT, export_dir, "none")

@@ -1,12 +1,13 @@
 """What the previews and dry runs return, in DuckDB SQL."""
 
-from newsgauge.model import STAR_TABLES
+from newsgauge.model import DIMENSIONS, KEYS, STAR_TABLES
 from newsgauge.operators.sql import (
     CALENDAR_COLUMNS,
     IN_CALENDAR,
     IS_VALID,
     JOIN_EXTENDED_MEMBERS,
     JOIN_MEMBERS_BY_CODE,
+    JOIN_MEMBERS_BY_KEY,
     MEASURES,
     RATING,
     WIDE_COLUMNS,
@@ -220,3 +221,32 @@ FROM (
      SELECT date_key, cntrycd, goldstein_scale, true FROM typed WHERE event_date {IN_CALENDAR})
 ) GROUP BY date_key, cntrycd
 """
+
+_LACKS_MEMBER = " OR ".join(f"{key} IS NULL" for key in KEYS)
+
+RECOVERED_FACTS = f"""{WITH_STAGED}
+SELECT globaleventid, date_key, actcd, evntcd, cntrycd, relcd, {MEASURES},
+       CASE WHEN event_date {IN_CALENDAR} THEN 'member' WHEN {_LACKS_MEMBER} THEN 'both'
+            ELSE 'calendar' END AS held_for
+FROM typed {JOIN_EXTENDED_MEMBERS} WHERE event_date NOT {IN_CALENDAR} OR {_LACKS_MEMBER}
+"""
+
+RESTORED_FACTS = f"""
+SELECT f.* REPLACE (nullif(evntname, '') AS evntname, nullif(actorname, '') AS actorname),
+       nullif(actdesc, '') AS actdesc, nullif(evntdesc, '') AS evntdesc,
+       nullif(cntry, '') AS cntry, nullif(reldesc, '') AS reldesc
+FROM event_fact f {JOIN_MEMBERS_BY_KEY.replace("JOIN", "LEFT JOIN")}
+"""
+
+_SURVIVING_KEYS = ", ".join(
+    f"""coalesce((SELECT min(b.{d.key}) FROM {d.stored.name} a JOIN {d.stored.name} b
+                  USING ({d.code}) WHERE a.{d.key} = f.{d.key}), {d.key}) AS {d.key}"""
+    for d in DIMENSIONS
+)
+
+FACTS_OF_MERGED_MEMBERS = f"""
+SELECT * EXCLUDE (n), sum(n)::BIGINT AS n_before, max(n) AS n_after
+FROM (SELECT * REPLACE ({_SURVIVING_KEYS})
+      FROM (SELECT *, count(*) AS n FROM event_fact GROUP BY ALL) f)
+GROUP BY ALL
+"""

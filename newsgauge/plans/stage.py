@@ -17,14 +17,15 @@ from newsgauge.model import (
     WIDE_ROWS,
     Table,
 )
-from newsgauge.operators.dimensions import variants
+from newsgauge.operators.dimensions import codings, variants
 from newsgauge.operators.staging import accepted, inspect_lines, rejected, with_types
-from newsgauge.quality.checks import QualityError, enforce
-from newsgauge.quality.gates import staged_gate, wide_gate
+from newsgauge.quality.checks import QualityError, Watched, enforce_watched, nulls_in
+from newsgauge.quality.gates import STAGED_GATE_KEYS, WIDE_GATE_KEYS
 from newsgauge.session import run_together
-from newsgauge.sources.delimited import read_lines, split_lines
+from newsgauge.sources.delimited import split_lines
+from newsgauge.sources.deliveries import new_lot, record_lot, waiting_deliveries
 from newsgauge.sources.files import Folder
-from newsgauge.sources.staging_files import load_id_of, with_load_id
+from newsgauge.sources.scratch import materialize, scratch_scope
 from newsgauge.sources.tables import ByDimension
 from newsgauge.sources.warehouse import Warehouse
 
@@ -32,63 +33,77 @@ from newsgauge.sources.warehouse import Warehouse
 def stage_files(
     warehouse: Warehouse, staging_dir: str, archive_dir: str, strict: bool = False
 ) -> list[str]:
-    """Stage the deliveries that wait in the staging folder, and give their load ids.
+    """Stage the new deliveries that wait in the staging folder, and give their load ids.
 
     They move to the archive only after both gates have passed. After a failure they are still in
     place, and the next run loads them again without doubling any row.
     """
     staging = Folder(warehouse.spark, staging_dir)
-    deliveries = staging.entries()
-    loads = [load_id_of(delivery) for delivery in deliveries]
-    if loads:
-        lines = with_load_id(read_lines(warehouse.spark, staging_dir))
-        stage_lines(warehouse, lines.where(F.col(LOAD_ID).isin(loads)), loads, strict)
-        staging.archive(deliveries, archive_dir)
-    return loads
+    waiting = waiting_deliveries(staging)
+    if lot := new_lot(warehouse, staging, waiting):
+        stage_lines(warehouse, lot.lines, lot.loads, strict)
+        record_lot(warehouse, lot)
+    staging.archive(waiting, archive_dir)
+    return lot.loads if lot else []
 
 
 def stage_lines(
     warehouse: Warehouse, lines: DataFrame, loads: Sequence[str], strict: bool = False
 ) -> None:
     """Stage the ``(path, line, load_id)`` rows of some loads."""
-    inspected = inspect_lines(lines)
-    stage_rows(warehouse, accepted(inspected), rejected(inspected), loads, strict)
+    store_lines(warehouse, lines, loads, strict)
+    rebuild_staged_star(warehouse, loads)
 
 
-def stage_rows(
+def store_lines(
+    warehouse: Warehouse, lines: DataFrame, loads: Sequence[str], strict: bool = False
+) -> None:
+    """Parse each line of some loads once, and store it as a wide row or in the quarantine."""
+    with scratch_scope():
+        only_if_bad = F.expr("nvl2(reason, line, NULL)")
+        inspected = materialize(inspect_lines(lines).withColumn("line", only_if_bad))
+        store_wide_rows(warehouse, accepted(inspected), rejected(inspected), loads, strict)
+
+
+def store_wide_rows(
     warehouse: Warehouse,
     good_rows: DataFrame,
     bad_rows: DataFrame,
     loads: Sequence[str],
     strict: bool = False,
 ) -> None:
-    """Store the good wide rows of some loads, rebuild the staged star and check both.
-
-    The bad rows go to the quarantine, or in ``strict`` mode fail the run before anything is
-    stored. The staged star covers every load that has not reached production, not just these.
-    """
-    spark = warehouse.spark
+    """Store some loads' good rows. The bad ones are quarantined, or if ``strict`` stop it all."""
     if strict:
         _refuse(bad_rows)
     run_together(
-        spark,
+        warehouse.spark,
         [
             partial(warehouse.replace_loads, WIDE_ROWS, good_rows, loads),
             partial(warehouse.replace_loads, QUARANTINE, bad_rows, loads),
         ],
     )
-    pending = pending_loads(warehouse)
-    wide = warehouse.read(WIDE_ROWS, [*pending, *loads])
-    enforce(wide_gate(wide), "wide table gate")
 
-    run_together(
-        spark,
-        [
-            partial(stage_members, warehouse, wide),
-            partial(warehouse.replace, STAGED_FACT, with_types(wide)),
-        ],
-    )
-    enforce(staged_gate(warehouse.read(STAGED_FACT), staged_members(warehouse)), "staged star gate")
+
+def rebuild_staged_star(warehouse: Warehouse, loads: Sequence[str]) -> None:
+    """Derive the staged star from the wide rows of these loads and all that are still pending.
+
+    The wide rows are read once for the four dimensions and once for the fact, and both gates are
+    counted on the way. The loads become pending only if both pass.
+    """
+    spark, pending = warehouse.spark, pending_loads(warehouse)
+    wide = warehouse.read(WIDE_ROWS, [*pending, *loads])
+    null_codes = {code: f"sum(if({code} IS NULL, count, 0))" for code in WIDE_GATE_KEYS}
+    first_gate = Watched(WIDE_ROWS.name, codings(wide), null_codes)
+    coded = materialize(first_gate.rows)
+    enforce_watched([first_gate], "wide table gate")
+
+    content = {**{d.staged: variants(coded, d) for d in DIMENSIONS}, STAGED_FACT: with_types(wide)}
+    second_gate = {
+        table: Watched(table.name, content[table], nulls_in(key))
+        for table, key in STAGED_GATE_KEYS.items()
+    }
+    run_together(spark, [partial(warehouse.replace, t, w.rows) for t, w in second_gate.items()])
+    enforce_watched(second_gate.values(), "staged star gate")
 
     passed = sorted(set(loads) - set(pending))
     if passed:
@@ -98,9 +113,10 @@ def stage_rows(
 
 def stage_members(warehouse: Warehouse, wide: DataFrame) -> None:
     """Replace the four staged dimensions with the codes and labels found in wide rows."""
+    coded = materialize(codings(wide))
     run_together(
         warehouse.spark,
-        [partial(warehouse.replace, d.staged, variants(wide, d)) for d in DIMENSIONS],
+        [partial(warehouse.replace, d.staged, variants(coded, d)) for d in DIMENSIONS],
     )
 
 

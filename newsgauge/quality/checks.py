@@ -5,9 +5,10 @@ All checks of a table come out of one pass over it. Checking never raises; ``enf
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 ROW_COUNT = "rows"
 
@@ -35,15 +36,34 @@ def check_table(
     )
 
 
+class Watched:
+    """The checks of ``check_table``, counted while ``rows`` are written rather than afterwards."""
+
+    def __init__(self, table_name: str, rows: DataFrame, offenders: Mapping[str, str]):
+        self._table_name, self._observation = table_name, Observation()
+        counts = {**offenders, ROW_COUNT: "count(*)"}
+        named = (F.expr(count).alias(name) for name, count in counts.items())
+        self.rows = rows.observe(self._observation, *named)
+
+    def failures(self) -> list[tuple[str, str, int]]:
+        counts = self._observation.get.items()
+        return [(self._table_name, name, n) for name, n in counts if bool(n) != (name == ROW_COUNT)]
+
+
 def enforce(checks: DataFrame, gate: str) -> None:
     """Raise one error that names every failed check: bad values first, then empty tables."""
-    failed = sorted(
-        (row.check_name == ROW_COUNT, row.table_name, row.check_name, row.actual)
-        for row in checks.where("NOT passed").collect()
-    )
-    if failed:
-        problems = (
-            f"{table} has no rows" if empty else f"{table}.{check} counts {actual}"
-            for empty, table, check, actual in failed
-        )
+    _raise(checks.where("NOT passed").select("table_name", "check_name", "actual").collect(), gate)
+
+
+def enforce_watched(tables: Iterable[Watched], gate: str) -> None:
+    """``enforce``, for rows that have been written."""
+    _raise([failure for table in tables for failure in table.failures()], gate)
+
+
+def _raise(failures: Iterable[tuple[str, str, int]], gate: str) -> None:
+    problems = [
+        f"{table} has no rows" if check == ROW_COUNT else f"{table}.{check} counts {actual}"
+        for table, check, actual in sorted(failures, key=lambda one: (one[1] == ROW_COUNT, *one))
+    ]
+    if problems:
         raise QualityError(f"{gate} failed: {'; '.join(problems)}")

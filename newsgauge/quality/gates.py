@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from newsgauge.functions.dates import key_in_period
 from newsgauge.model import (
+    CALENDAR,
     CODES,
     DATE_DIM,
     DIMENSIONS,
@@ -19,25 +20,19 @@ from newsgauge.model import (
 )
 from newsgauge.operators.calendar import calendar_rows
 from newsgauge.operators.columns import union_all
-from newsgauge.operators.dimensions import variants
+from newsgauge.operators.dimensions import unseen, variants
 from newsgauge.operators.joins import lookup_join
+from newsgauge.operators.staging import rejection_reason
 from newsgauge.quality.checks import ROW_COUNT, check_table, enforce, nulls_in
 from newsgauge.sources.delimited import split_lines
 from newsgauge.sources.scratch import materialize
-from newsgauge.sources.staging_files import landed_staging_lines, read_staged_rows
+from newsgauge.sources.staging_files import landed_staging_lines
 from newsgauge.sources.star import calendar_of
-from newsgauge.sources.tables import ByDimension, read_members, read_table
+from newsgauge.sources.tables import ByDimension, read_if_present, read_members, read_table
 
-
-def wide_gate(wide: DataFrame) -> DataFrame:
-    """The wide table has rows, and no null code."""
-    return check_table(WIDE_ROWS.name, wide, nulls_in(*CODES))
-
-
-def staged_gate(fact: DataFrame, staged: ByDimension) -> DataFrame:
-    """The five staged tables have rows, and no null code or event id."""
-    checks = [check_table(d.staged.name, rows, nulls_in(d.code)) for d, rows in staged.items()]
-    return union_all([*checks, check_table(STAGED_FACT.name, fact, nulls_in("globaleventid"))])
+# The columns that must have no null: at the first gate, and in each table of the second.
+WIDE_GATE_KEYS = CODES
+STAGED_GATE_KEYS = {**{d.staged: d.code for d in DIMENSIONS}, STAGED_FACT: "globaleventid"}
 
 
 def dimension_gate(members: ByDimension, calendar: DataFrame) -> DataFrame:
@@ -68,11 +63,19 @@ def star_checks(facts: DataFrame, members: ByDimension, calendar: Period) -> Dat
     return union_all([*checks, check_table(EVENT_FACT.name, facts, offenders)])
 
 
-def _staging_gates(wide: DataFrame) -> list[DataFrame]:
-    """The checks of the first two gates for wide rows that are not stored anywhere."""
+def _landed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checked columns of the well-formed staging lines, and whether each is ``loadable``."""
+    split = split_lines(landed_staging_lines(spark, data_dir), WIDE_ROWS.columns)
     checked = ["globaleventid", *(column for d in DIMENSIONS for column in d.columns)]
-    wide = materialize(wide.selectExpr(*checked))
-    return [wide_gate(wide), staged_gate(wide, {d: variants(wide, d) for d in DIMENSIONS})]
+    loadable = rejection_reason().isNull().alias("loadable")
+    return materialize(split.where("well_formed").select(*checked, loadable))
+
+
+def _staging_gates(wide: DataFrame) -> list[DataFrame]:
+    """The checks of the first two gates: each table has rows, and no null key."""
+    staged = {**{d.staged: variants(wide, d) for d in DIMENSIONS}, STAGED_FACT: wide}
+    second = (check_table(t.name, staged[t], nulls_in(key)) for t, key in STAGED_GATE_KEYS.items())
+    return [check_table(WIDE_ROWS.name, wide, nulls_in(*WIDE_GATE_KEYS)), union_all(second)]
 
 
 def _numbered(gates: list[DataFrame]) -> DataFrame:
@@ -82,27 +85,39 @@ def _numbered(gates: list[DataFrame]) -> DataFrame:
 def stage_quality_gates(spark: SparkSession, data_dir: str, enforcing: bool = False) -> DataFrame:
     """What the two staging gates would find in the landed staging lines if none were set aside.
 
-    Both gates are reported even if the first fails. ``enforcing`` raises at the first failed one.
+    Both gates are reported even if the first fails. ``enforcing`` raises one error for the two.
     """
-    split = split_lines(landed_staging_lines(spark, data_dir), WIDE_ROWS.columns)
-    gates = _staging_gates(split.where("well_formed"))
+    checks = _numbered(_staging_gates(_landed_rows(spark, data_dir)))
     if enforcing:
-        for number, checks in enumerate(gates, 1):
-            enforce(checks, f"staging gate {number}")
-    gate_passed = F.expr("bool_and(passed) OVER (PARTITION BY gate)")
-    return _numbered(gates).withColumn("gate_passed", gate_passed)
+        enforce(checks, "staging gates")
+    return checks.withColumn("gate_passed", F.expr("bool_and(passed) OVER (PARTITION BY gate)"))
+
 
+def _load_checks(spark: SparkSession, data_dir: str, quarantining: bool = True) -> DataFrame:
+    """The checks of all three gates, as a load of the landed staging lines would meet them.
 
-def _load_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The checks of all three gates, on the lines that can load and the stored dimensions."""
-    calendar = calendar_rows(spark, calendar_of(spark, data_dir))
-    dimensions = dimension_gate(read_members(spark, data_dir), calendar)
-    return _numbered([*_staging_gates(read_staged_rows(spark, data_dir)), dimensions])
+    The third sees the dimensions after the load has added its codes, and the stored calendar unless
+    that is empty and gets filled.
+    """
+    landed = _landed_rows(spark, data_dir)
+    loadable, members = landed.where("loadable"), {}
+    for dimension in DIMENSIONS:
+        stored = read_if_present(spark, data_dir, dimension.stored).select(dimension.code)
+        added = unseen(loadable.select(dimension.code).distinct(), stored, dimension)
+        members[dimension] = stored.union(added)
+    calendar = read_if_present(spark, data_dir, DATE_DIM)
+    if calendar.isEmpty():
+        calendar = calendar_rows(spark, CALENDAR)
+    staging = _staging_gates(loadable if quarantining else landed)
+    return _numbered([*staging, dimension_gate(members, calendar)])
 
 
 def load_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fourteen checks for null keys that a load of the landed staging lines has to pass."""
-    return _load_checks(spark, data_dir).where(f"check_name != '{ROW_COUNT}'")
+    """The fourteen checks for null keys, counting also the rows that a load would set aside.
+
+    So it shows how many null keys the landed staging lines and the stored dimensions really hold.
+    """
+    return _load_checks(spark, data_dir, quarantining=False).where(f"check_name != '{ROW_COUNT}'")
 
 
 def load_row_checks(spark: SparkSession, data_dir: str) -> DataFrame:

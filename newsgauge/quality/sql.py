@@ -36,19 +36,29 @@ SELECT *, bool_and(passed) OVER (PARTITION BY gate) AS gate_passed
 FROM ({_staging_gates("well_formed")})
 """
 
-_LOAD_CHECKS = f"""{WITH_STAGED}
-SELECT * FROM (
-    {_staging_gates("staged")}
-    UNION ALL {for_each_dimension(lambda d: _gate(3, d.stored.name, d.stored.name, d.code))}
-    UNION ALL {_gate(3, "date_dim", "range(154) days(datekey)", "datekey")}
-)"""
+_MERGED_DIMENSIONS_GATE = for_each_dimension(
+    lambda d: _gate(
+        3,
+        d.stored.name,
+        f"""(SELECT {d.code} FROM {d.stored.name} UNION ALL
+             (SELECT {d.code} FROM staged EXCEPT SELECT {d.code} FROM {d.stored.name}))""",
+        d.code,
+    )
+)
+
+
+def _load_checks(rows: str) -> str:
+    calendar = _gate(3, "date_dim", "range(154) days(datekey)", "datekey")
+    gates = f"{_staging_gates(rows)} UNION ALL {_MERGED_DIMENSIONS_GATE} UNION ALL {calendar}"
+    return f"{WITH_STAGED} SELECT * FROM ({gates})"
+
 
-LOAD_KEY_CHECKS = f"{_LOAD_CHECKS} WHERE check_name <> 'rows'"
+LOAD_KEY_CHECKS = f"{_load_checks('well_formed')} WHERE check_name <> 'rows'"
 
-LOAD_ROW_CHECKS = f"{_LOAD_CHECKS} WHERE check_name = 'rows'"
+LOAD_ROW_CHECKS = f"{_load_checks('staged')} WHERE check_name = 'rows'"
 
 LOAD_GATE_VERDICTS = f"""
-WITH checks AS ({_LOAD_CHECKS})
+WITH checks AS ({_load_checks("staged")})
 SELECT gate, count(*) AS n_checks, count(*) FILTER (NOT passed) AS n_failed,
        bool_and(passed) AS passed,
        EXISTS (SELECT 1 FROM checks e WHERE e.gate < c.gate AND NOT e.passed) AS blocked

@@ -42,8 +42,7 @@ def stability_comparison(
     place = level_columns(PLACE_LEVELS, level)
     in_a, in_b = key_in_period("date_key", period_a), key_in_period("date_key", period_b)
     return (
-        read_facts(spark, star_dir, *place, rated=True)
-        .where(in_a | in_b)
+        read_facts(spark, star_dir, *place, rated=True, periods=[period_a, period_b])
         .withColumns({"a": F.when(in_a, F.col(RATING)), "b": F.when(in_b, F.col(RATING))})
         .groupBy(*place)
         .agg(
@@ -74,8 +73,7 @@ def stability_change_significance(
     # The sum of squares of each event's (total - mean * n), multiplied out to take a single pass.
     squares = "greatest(0D, totals_squared - 2 * mean * products + mean * mean * sizes_squared)"
     return (
-        read_facts(spark, star_dir, "cntrycd", rated=True)
-        .where(in_a | in_b)
+        read_facts(spark, star_dir, "cntrycd", rated=True, periods=[period_a, period_b])
         .withColumn("side", F.explode(sides))
         .groupBy("cntrycd", "side", "globaleventid")
         .agg(F.count("*").alias("n"), rating_sum().alias("total"))

@@ -121,8 +121,8 @@ def event_mix_shift(
     # A type's gain in share, times n_a * n_b: a whole number, so equal gains tie exactly.
     gain = "cast(b AS decimal(17,0)) * n_a - cast(a AS decimal(17,0)) * n_b"
     return (
-        read_facts(spark, star_dir, "cntrycd", "evntypcd")
-        .where(F.isnotnull("evntypcd") & (in_a | in_b))
+        read_facts(spark, star_dir, "cntrycd", "evntypcd", periods=[period_a, period_b])
+        .where(F.isnotnull("evntypcd"))
         .groupBy("cntrycd", "evntypcd")
         .agg(F.count_if(in_a).alias("a"), F.count_if(in_b).alias("b"))
         .withColumns({"n_a": F.sum("a").over(country), "n_b": F.sum("b").over(country)})

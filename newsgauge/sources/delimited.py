@@ -7,6 +7,7 @@ always plain text.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from urllib.parse import urlsplit
 
@@ -56,7 +57,9 @@ def write_text(
     )
 
 
-def read_text(spark: SparkSession, path: str, table: Table, keep_empty: bool = False) -> DataFrame:
+def read_text(
+    spark: SparkSession, path: str, table: Table, keep_empty: bool = False, **options: str
+) -> DataFrame:
     """Read trusted files with the table's types, failing on any value that doesn't fit.
 
     Values may span lines. Empty text reads as null, unless ``keep_empty`` asks to tell a quoted
@@ -64,34 +67,50 @@ def read_text(spark: SparkSession, path: str, table: Table, keep_empty: bool = F
     """
     return (
         spark.read.schema(table.schema)
-        .options(**QUOTED_TEXT, multiLine="true", mode="FAILFAST")
+        .options(**QUOTED_TEXT, **options, multiLine="true", mode="FAILFAST")
         .option("nullValue", NO_TEXT if keep_empty else "")
         .csv(path)
     )
 
 
+def read_prefix(spark: SparkSession, prefix: str, table: Table) -> DataFrame:
+    """``read_text`` of every file under a folder, or else of all whose path starts that way."""
+    pattern = _literal(prefix) + ("" if Folder(spark, prefix).exists() else "*")
+    return read_text(spark, pattern, table, recursiveFileLookup="true")
+
+
+def _literal(path: str) -> str:
+    """A glob pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def as_line(columns: Sequence[str]) -> Column:
     """The line of text that a row would be written as."""
     return F.to_csv(F.expr(f"struct({', '.join(columns)})"), QUOTED_TEXT)
 
 
 def with_paths(text: DataFrame, folder: str) -> DataFrame:
-    """Turn a batch or stream of text files into ``(path, line)``, paths relative to the folder."""
+    """Turn a batch or stream of text files into ``(path, line, block)``.
+
+    Paths are relative to the folder. A block is the byte at which one task began to read a file.
+    """
     root = urlsplit(Folder(text.sparkSession, folder).encoded_uri)
     prefix = root.path.rstrip("/") + "/"
     # A local path may be reported with one slash after its scheme or with three.
     after_host = len(f"{root.scheme}://{root.netloc}" if root.netloc else f"{root.scheme}:") + 1
     file = F.col("_metadata.file_path")
     encoded = F.substr(file, F.locate(prefix, file, after_host) + len(prefix)).alias("encoded")
-    return text.select(encoded, "value").selectExpr(
+    return text.select(encoded, "value", "_metadata.file_block_start").selectExpr(
         "if(contains(encoded, '%'), url_decode(replace(encoded, '+', '%2B')), encoded) AS path",
         "value AS line",
+        "file_block_start AS block",
     )
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line of every file under a folder, as ``(path, line)``."""
-    return with_paths(spark.read.text(folder, lineSep="\n", recursiveFileLookup=True), folder)
+def read_lines(spark: SparkSession, folder: str, names: Sequence[str] = ("",)) -> DataFrame:
+    """Every line of every file under a folder, or under some of its entries, ``with_paths``."""
+    paths = [_literal(f"{folder}/{name}") for name in names]
+    return with_paths(spark.read.text(paths, lineSep="\n", recursiveFileLookup=True), folder)
 
 
 def split_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:

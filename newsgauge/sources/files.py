@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import secrets
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from contextlib import closing
 from datetime import datetime, timezone
 from functools import partial
@@ -25,8 +25,12 @@ def own_attempt() -> dict[str, str]:
 
 
 def _is_data(name: str) -> bool:
-    """Spark treats names that start with a dot or an underscore as hidden."""
-    return not name.startswith((".", "_"))
+    """Spark hides names that start with a dot or an underscore, and unfinished copies."""
+    return not name.startswith((".", "_")) and not name.endswith("._COPYING_")
+
+
+# What Spark's and Hadoop's writers leave beside their data, or work in.
+_WRITER_FILES = re.compile(r"_SUCCESS|_temporary|_spark_metadata|\.spark-staging-.*|\..*\.crc")
 
 
 class Folder:
@@ -62,15 +66,28 @@ class Folder:
         found = (status.getPath().getName() for status in self._fs.listStatus(self._entry(name)))
         return sorted(filter(_is_data, found))
 
-    def files(self, name: str = "") -> Iterable[str]:
-        """The relative names of the visible files at any depth, found as they are asked for."""
-        if not self.exists(name):
-            return
+    def walk(self, name: str = "") -> Iterator[tuple[str, bool]]:
+        """The relative name of each file at any depth, and whether Spark would read it.
+
+        A hidden folder is given as a whole. Empty hidden files and writers' own are left out.
+        """
+        for status in self._fs.listStatus(self._entry(name)) if self.exists(name) else ():
+            entry, is_folder = status.getPath().getName(), status.isDirectory()
+            relative = f"{name}/{entry}" if name else entry
+            if _is_data(entry):
+                yield from self.walk(relative) if is_folder else [(relative, True)]
+            elif (is_folder or status.getLen()) and not _WRITER_FILES.fullmatch(entry):
+                yield relative, False
+
+    def first_files(self, name: str) -> Iterator[str]:
+        """One data file of a partition's folder, or of each partition that is nested in it."""
         for status in self._fs.listStatus(self._entry(name)):
             entry = status.getPath().getName()
-            if _is_data(entry):
-                relative = f"{name}/{entry}" if name else entry
-                yield from self.files(relative) if status.isDirectory() else [relative]
+            if "=" in entry:
+                yield from self.first_files(f"{name}/{entry}")
+            elif _is_data(entry):
+                yield f"{name}/{entry}"
+                return
 
     def require_only_output(self) -> None:
         """Raise unless all that the folder holds looks like Spark's output, so may be replaced.

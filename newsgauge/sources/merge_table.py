@@ -50,6 +50,11 @@ class PartitionedTable:
         partitions = self._partitions_of(rows) if self._data.exists() else []
         return self._stored(partitions).drop(PARTITION)
 
+    def read_where(self, wanted: Callable[[str], bool]) -> DataFrame:
+        """The stored rows of the partitions whose value is wanted. No other is even listed."""
+        partitions = list(filter(wanted, stored_partitions(self._data, PARTITION)))
+        return self._stored(partitions).drop(PARTITION)
+
     def append(self, rows: DataFrame) -> None:
         writer = self._filed(rows).write.mode("append").options(**own_attempt())
         writer.partitionBy(PARTITION).parquet(self._data.uri)
@@ -90,17 +95,17 @@ class MergeTable(PartitionedTable):
         self._log = Folder(spark, f"{folder}/{table.name}.merges")
         self._journal = Folder(spark, f"{self._log.uri}/journal")
 
-    def merge(self, merge_id: str, changes: Callable[[DataFrame], DataFrame]) -> bool:
+    def merge(self, merge_id: str, changes: Callable[[], DataFrame]) -> bool:
         """Apply a set of changes unless ``merge_id`` was applied before; say whether it ran.
 
-        ``changes`` is given the stored rows with their partition, and returns rows marked by
-        ``put`` or ``withdraw``. A row that moves to another partition needs both.
+        ``changes`` may read the table, and returns rows marked by ``put`` or ``withdraw``. A row
+        that moves to another partition needs both.
         """
         name = "merge-" + quote(merge_id, safe="")
         self._finish_journal()
         if self._log.exists(f"done/{name}"):
             return False
-        changed = conform(changes(self._stored()), self._changes)
+        changed = conform(changes(), self._changes)
         changed.write.mode("overwrite").parquet(self._journal.uri)
         touched = self._stored_and_touched()
         if touched:
@@ -125,5 +130,5 @@ class MergeTable(PartitionedTable):
 
     def _copy_journal(self, name: str, touched: list[str]) -> None:
         content = self._filed(self._journal_rows().where("keep"))
-        replace_partitions(content, self._data.uri, PARTITION, touched)
+        replace_partitions(content, self._data.uri, [PARTITION], touched)
         self._log.mark(f"done/{name}")

@@ -1,22 +1,16 @@
-"""The staging folder, where wide rows wait as quoted text until they are loaded.
-
-Each file or folder directly inside it is one *delivery*. The daily job delivers a day as the
-folder ``batch_date=yyyy-MM-dd``; other producers may drop files of any name.
-"""
+"""The staging folder, where wide rows wait as quoted text until they are loaded."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from newsgauge.model import LANDED_LINES, LOAD_ID, WIDE_ROWS, Period
+from newsgauge.model import LANDED_LINES, WIDE_ROWS, Period
 from newsgauge.operators.columns import gathered
 from newsgauge.operators.staging import accepted, inspect_lines
 from newsgauge.sources.delimited import QUOTED_TEXT, read_lines, read_text
 from newsgauge.sources.files import Folder
 from newsgauge.sources.tables import no_rows, read_table, replace_partitions, table_path
 
-DAY_PREFIX = "batch_date="
 # How the paths of staging files start in ``landed_lines``.
 LANDED_PREFIX = "staging/"
 
@@ -26,17 +20,6 @@ MAX_DAYS_PER_TASK = 16
 DATED_WIDE_ROWS = WIDE_ROWS.plus("batch_date date")
 
 
-def load_id_of(delivery: str) -> str:
-    """A delivery's name is its load id, so one that is sent again replaces itself everywhere."""
-    return delivery.removeprefix(DAY_PREFIX)
-
-
-def with_load_id(lines: DataFrame) -> DataFrame:
-    """Add the ``load_id`` of each line, from its ``path`` within the staging folder."""
-    start = f"if(startswith(path, '{DAY_PREFIX}'), {len(DAY_PREFIX) + 1}, 1)"
-    return lines.withColumn(LOAD_ID, F.expr(f"substring_index(substr(path, {start}), '/', 1)"))
-
-
 def arranged_by_day(pairs: DataFrame, n_days: int) -> DataFrame:
     """Gather pairs by day before a write, unless the days are too few to be worth a shuffle."""
     return gathered(pairs, "batch_date") if n_days > MAX_DAYS_PER_TASK else pairs
@@ -46,7 +29,7 @@ def write_days(wide: DataFrame, staging_dir: str, period: Period) -> None:
     """Deliver the wide rows of a period, replacing those days' earlier rows and no others."""
     days = [day.isoformat() for day in period.days()]
     rows = wide.selectExpr(*DATED_WIDE_ROWS.columns)
-    replace_partitions(rows, staging_dir, "batch_date", days, "csv", **QUOTED_TEXT)
+    replace_partitions(rows, staging_dir, ["batch_date"], days, "csv", **QUOTED_TEXT)
 
 
 def read_days(spark: SparkSession, staging_dir: str) -> DataFrame:

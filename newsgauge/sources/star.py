@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsgauge.functions.dates import date_from_key, key_in_period
+from newsgauge.functions.dates import date_from_key, filing_month, key_in_period, key_of
 from newsgauge.functions.ratings import mean_of, rating_sum
-from newsgauge.model import CALENDAR, DATE_DIM, DIMENSIONS, EVENT_FACT, RATING, Period
+from newsgauge.model import CALENDAR, DATE_DIM, DIMENSIONS, EVENT_FACT, MONTH, RATING, Period
 from newsgauge.operators.calendar import span_of
 from newsgauge.operators.joins import lookup_join
 from newsgauge.sources.files import Folder
@@ -22,15 +26,26 @@ def calendar_of(spark: SparkSession, star_dir: str) -> Period:
 
 
 def read_facts(
-    spark: SparkSession, star_dir: str, *attributes: str, rated: bool = False
+    spark: SparkSession,
+    star_dir: str,
+    *attributes: str,
+    rated: bool = False,
+    periods: Sequence[Period] = (),
 ) -> DataFrame:
     """Facts with the given codes or labels, their ``event_date`` and their ``year_month``.
 
     A fact is one mention of an event, so a mean over facts weighs events by their coverage. Only
     the dimensions that own an attribute are joined, and a fact drops if one of those has no
-    member for it. ``rated`` keeps only the facts with a rating.
+    member for it. ``rated`` keeps only the facts with a rating. With ``periods``, only facts on a
+    real day of one of them are kept, and a warehouse's other months are not opened.
     """
-    facts = read_table(spark, star_dir, EVENT_FACT)
+    facts = read_table(spark, star_dir, EVENT_FACT.plus(f"{MONTH} int"))
+    if periods:
+        spans = ([filing_month(key_of(day)) for day in (p.first, p.last)] for p in periods)
+        in_months = reduce(or_, (F.col(MONTH).between(*span) for span in spans))
+        on_days = reduce(or_, (key_in_period("date_key", period) for period in periods))
+        # A snapshot from elsewhere has no month folders.
+        facts = facts.where(F.coalesce(in_months, F.lit(True))).where(on_days)
     if rated:
         facts = facts.where(f"{RATING} IS NOT NULL")
     for dimension in DIMENSIONS:
@@ -39,7 +54,7 @@ def read_facts(
             members = read_table(spark, star_dir, dimension.stored)
             facts = lookup_join(facts, members.selectExpr(dimension.key, *wanted), dimension.key)
     return facts.withColumns(
-        {"event_date": date_from_key("date_key"), "year_month": F.expr("int(date_key div 100)")}
+        {"event_date": date_from_key("date_key"), MONTH: F.expr("int(date_key div 100)")}
     )
 
 
@@ -47,8 +62,8 @@ def read_period(
     spark: SparkSession, star_dir: str, period: Period | None, *attributes: str, rated: bool = False
 ) -> DataFrame:
     """The facts dated on a real day of a period; without one, of the folder's whole calendar."""
-    in_period = key_in_period("date_key", period or calendar_of(spark, star_dir))
-    return read_facts(spark, star_dir, *attributes, rated=rated).where(in_period)
+    periods = [period or calendar_of(spark, star_dir)]
+    return read_facts(spark, star_dir, *attributes, rated=rated, periods=periods)
 
 
 def read_country_days(spark: SparkSession, star_dir: str, period: Period | None) -> DataFrame:

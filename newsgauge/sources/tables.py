@@ -5,7 +5,7 @@ Each layer of a warehouse is such a folder, and so is a snapshot taken from anot
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +27,12 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return stored.selectExpr(*table.columns)
 
 
+def read_if_present(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """Like ``read_table``, but a table that was never written reads as empty."""
+    present = Folder(spark, table_path(folder, table)).exists()
+    return read_table(spark, folder, table) if present else no_rows(spark, table)
+
+
 def no_rows(spark: SparkSession, table: Table) -> DataFrame:
     """An empty frame with the table's layout."""
     columns = [f"cast(NULL AS {data_type}) AS {name}" for name, data_type in table.types.items()]
@@ -90,25 +96,24 @@ def stored_partitions(folder: Folder, column: str) -> dict[str, str]:
 def replace_partitions(
     rows: DataFrame,
     path: str,
-    column: str,
+    columns: Sequence[str],
     values: Iterable[str],
     file_format: str = "parquet",
     **options: str,
 ) -> None:
-    """Make ``rows`` the whole content of the partitions named in ``values``; keep the others.
+    """Make ``rows`` the whole content of some ``values`` of the first partition column.
 
     Spark's dynamic overwrite skips a partition for which there are no new rows. Such a partition
     is recognised by still holding one of its old files, and is then overwritten with no rows.
     """
     folder = Folder(rows.sparkSession, path)
-    stored = stored_partitions(folder, column)
+    stored = stored_partitions(folder, columns[0])
     replaced = [stored[value] for value in values if value in stored]
-    old_files = {name: next(iter(folder.files(name)), None) for name in replaced}
+    old_files = [file for name in replaced for file in folder.first_files(name)]
 
     def overwrite(content: DataFrame):
         return content.write.format(file_format).options(**options).mode("overwrite")
 
-    overwrite(rows).option("partitionOverwriteMode", "dynamic").partitionBy(column).save(path)
-    for name, old_file in old_files.items():
-        if old_file and folder.exists(old_file):
-            overwrite(rows.drop(column).limit(0)).save(f"{path}/{name}")
+    overwrite(rows).option("partitionOverwriteMode", "dynamic").partitionBy(*columns).save(path)
+    for old_file in filter(folder.exists, old_files):
+        overwrite(rows.drop(*columns).limit(0)).save(f"{path}/{old_file.rpartition('/')[0]}")

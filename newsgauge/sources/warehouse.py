@@ -11,11 +11,14 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from newsgauge.functions.dates import filing_month
 from newsgauge.model import (
     CONTROL,
     CONTROL_TABLES,
+    DERIVED_TABLES,
     DIMENSIONS,
     LOAD_ID,
+    MONTH,
     PRODUCTION,
     STAGING,
     STAR_TABLES,
@@ -28,8 +31,10 @@ from newsgauge.sources.tables import (
     ByDimension,
     conform,
     no_rows,
+    read_if_present,
     read_table,
     replace_partitions,
+    stored_partitions,
     table_path,
 )
 
@@ -44,6 +49,15 @@ def _stored_layout(table: Table) -> Table:
     return table.plus(LOAD_ID) if table.by_load else table
 
 
+def _filed(table: Table, rows: DataFrame) -> DataFrame:
+    """Rows as they are stored. In date order, a report on a few days can skip most of a month."""
+    rows = conform(rows, _stored_layout(table))
+    if not table.by_month:
+        return rows
+    dated = rows.withColumn(MONTH, filing_month("date_key"))
+    return dated.sortWithinPartitions(*table.partitions, "date_key")
+
+
 class Warehouse:
     """The tables under one root folder. A table that was never written reads as empty."""
 
@@ -73,12 +87,13 @@ class Warehouse:
 
     def read(self, table: Table, loads: Sequence[str] | None = None) -> DataFrame:
         """The table's rows, with their ``load_id`` if it has one, optionally of some loads only."""
-        layout = _stored_layout(table)
-        if not self.holds(table):
-            return no_rows(self.spark, layout)
-        rows = read_table(self.spark, self.folder(table.layer), layout)
+        rows = read_if_present(self.spark, self.folder(table.layer), _stored_layout(table))
         return rows if loads is None else rows.where(F.col(LOAD_ID).isin(list(loads)))
 
+    def loads(self, table: Table) -> list[str]:
+        """The ids of the loads that have ever stored rows in a table that is kept by load."""
+        return list(stored_partitions(Folder(self.spark, self.path(table)), LOAD_ID))
+
     def members(self) -> ByDimension:
         """The stored members of each dimension."""
         return {dimension: self.read(dimension.stored) for dimension in DIMENSIONS}
@@ -123,7 +138,11 @@ class Warehouse:
 
     def replace_loads(self, table: Table, rows: DataFrame, loads: Iterable[str]) -> None:
         """Store the rows of some loads in place of whatever those loads stored before."""
-        replace_partitions(conform(rows, _stored_layout(table)), self.path(table), LOAD_ID, loads)
+        replace_partitions(_filed(table, rows), self.path(table), table.partitions, loads)
+
+    def replace_months(self, table: Table, rows: DataFrame, months: Iterable[int]) -> None:
+        """Make the rows the whole content of some months of a table that is kept only by month."""
+        replace_partitions(_filed(table, rows), self.path(table), [MONTH], map(str, months))
 
     def clear(self, table: Table) -> None:
         """Leave the table in place without rows."""
@@ -155,8 +174,8 @@ class Warehouse:
     def reset(self, name: str) -> None:
         """Drop the twelve star tables with their data, and create them empty in the catalog.
 
-        The records of finished loads go first: an interrupted reset must not leave days or
-        files marked as loaded whose facts are gone.
+        The records of finished loads and the derived tables are emptied first: an interrupted
+        reset must not leave days or files marked as loaded, or totals, whose facts are gone.
         """
 
         def recreate(table: Table) -> None:
@@ -167,7 +186,7 @@ class Warehouse:
         control = Folder(self.spark, self.folder(CONTROL))
         checkpoints = [entry for entry in control.entries() if entry.endswith(".checkpoint")]
         control.archive(checkpoints, self.folder(_SUPERSEDED))
-        records = [table for table in CONTROL_TABLES if self.holds(table)]
+        records = [table for table in (*CONTROL_TABLES, *DERIVED_TABLES) if self.holds(table)]
         run_together(self.spark, [partial(self.clear, table) for table in records])
         self._create_namespaces(name)
         run_together(self.spark, [partial(recreate, table) for table in STAR_TABLES])
@@ -176,7 +195,7 @@ class Warehouse:
         """One row per column of each published table, as the catalog has it, with its row count."""
 
         def columns_of(table: Table) -> DataFrame:
-            listed = self.spark.table(_catalog_name(name, table)).drop(LOAD_ID)
+            listed = self.spark.table(_catalog_name(name, table)).drop(*table.partitions)
             columns = ", ".join(
                 f"({ordinal}, '{column}', '{data_type}')"
                 for ordinal, (column, data_type) in enumerate(listed.dtypes, start=1)
@@ -199,18 +218,19 @@ class Warehouse:
         if not self.holds(table):
             self.clear(table)
         listed = _catalog_name(name, table)
-        partitioning = f"PARTITIONED BY ({LOAD_ID})" if table.by_load else ""
+        layout = _stored_layout(table).plus(*[f"{MONTH} int"] * table.by_month)
+        partitioning = f"PARTITIONED BY ({', '.join(table.partitions)})" if table.partitions else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {listed} ({_stored_layout(table).schema}) "
+            f"CREATE TABLE IF NOT EXISTS {listed} ({layout.schema}) "
             f"USING parquet {partitioning} {_location(self.path(table))}"
         )
-        if table.by_load:
+        if table.partitions:
             self.spark.sql(f"REPAIR TABLE {listed} SYNC PARTITIONS")
         self.spark.catalog.refreshTable(listed)
 
     def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
-        writer = conform(rows, _stored_layout(table)).write
-        return writer.partitionBy(LOAD_ID) if table.by_load else writer
+        writer = _filed(table, rows).write
+        return writer.partitionBy(*table.partitions) if table.partitions else writer
 
 
 def _location(path: str) -> str:

@@ -11,7 +11,7 @@ from newsgauge.functions.text import outlet
 from newsgauge.model import CONTROL, MENTION_FIELDS, PRODUCTION, Table
 from newsgauge.operators.joins import without_matches
 from newsgauge.sources.landing import MENTION_FILES
-from newsgauge.sources.merge_table import PARTITION, MergeTable, PartitionedTable, put, withdraw
+from newsgauge.sources.merge_table import MergeTable, PartitionedTable, put, withdraw
 from newsgauge.sources.scratch import materialize, materialize_with, scratch_folder
 from newsgauge.streaming.runtime import Pace, checkpoint_of, run_batches, stream_feed
 
@@ -44,6 +44,13 @@ BREAKING_OUTLETS = 10
 # together in a few partitions. The hash bounds the number of partitions whatever the ids are.
 _ID_BLOCK = "pmod(hash(try_cast(globaleventid AS bigint) div 1000000), 256)"
 
+# Times outside these days are junk, and get no folders of their own.
+_FIRST_DAY, _LAST_DAY = "DATE '2000-01-01'", "DATE '2059-12-31'"
+
+
+def _filing_day(time: str) -> str:
+    return f"string(least(greatest(date({time}), {_FIRST_DAY}), {_LAST_DAY}))"
+
 
 def stream_dedupe_mentions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
@@ -51,11 +58,14 @@ def stream_dedupe_mentions(
     """Append each mention to a table once, however often and however late it is sent again.
 
     The table is its own memory. It is partitioned by the article's day, which every copy of a
-    mention shares, so a micro-batch is compared only with the days that it holds.
+    mention shares, so a micro-batch is compared only with the days that it holds. Mentions without
+    a plausible day are filed by their block of event ids instead.
     """
     output_dir = output_dir or scratch_folder(spark, "mentions")
-    article_day = F.coalesce(parse_time("tbrmved2").cast("date").cast("string"), F.lit("undated"))
-    table = PartitionedTable(spark, output_dir, DISTINCT_MENTIONS, article_day)
+    day = parse_time("tbrmved2").cast("date")
+    plausible = F.when(day.between(F.expr(_FIRST_DAY), F.expr(_LAST_DAY)), day.cast("string"))
+    filing = F.coalesce(plausible, F.expr(f"'undated-' || {_ID_BLOCK}"))
+    table = PartitionedTable(spark, output_dir, DISTINCT_MENTIONS, filing)
 
     def append_new(batch: DataFrame, number: int) -> None:
         table.append(without_matches(batch.distinct(), table.read_beside(batch), MENTION_FIELDS))
@@ -106,23 +116,29 @@ def stream_coverage_waves(
 ) -> DataFrame:
     """Keep a table of each event's waves of coverage, open ones included; give its rows.
 
-    A late mention can extend a stored wave or bridge two, which are then replaced by one.
+    A late mention can extend a stored wave or bridge two, which are then replaced by one. Waves are
+    filed by their first and last day, so a micro-batch reads only those that span one of its days,
+    however old a mention of it is.
     """
     output_dir = output_dir or scratch_folder(spark, "waves")
     key = ["globaleventid", "first_time"]
-    table = MergeTable(spark, output_dir, COVERAGE_WAVES, key, F.expr("date(last_time)"))
+    days_spanned = F.expr(f"{_filing_day('first_time')} || '_' || {_filing_day('last_time')}")
+    table = MergeTable(spark, output_dir, COVERAGE_WAVES, key, days_spanned)
+    reach = (f"first_time - INTERVAL {WAVE_GAP}", f"last_time + INTERVAL {WAVE_GAP}")
 
-    def changes(batch: DataFrame, stored: DataFrame) -> DataFrame:
-        new, bounds = materialize_with(
-            _spans(batch),
-            first_day=F.expr(f"string(date(min(first_time) - INTERVAL {WAVE_GAP}))"),
-        )
-        recent = stored.where(F.col(PARTITION) >= bounds["first_day"]).drop(PARTITION)
-        reopened = recent.join(new, "globaleventid", "left_semi")
+    def changes(batch: DataFrame) -> DataFrame:
+        earliest, latest = (F.collect_set(F.expr(_filing_day(time))) for time in reach)
+        new, found = materialize_with(_spans(batch), days=F.array_union(earliest, latest))
+
+        def is_reached(partition: str) -> bool:
+            first, last = partition.split("_")
+            return any(first <= day <= last for day in found["days"])
+
+        reopened = table.read_where(is_reached).join(new, "globaleventid", "left_semi")
         return withdraw(reopened).union(put(join_waves(reopened.union(new))))
 
     def merge(batch: DataFrame, number: int) -> None:
-        table.merge(f"batch-{number}", lambda stored: changes(batch, stored))
+        table.merge(f"batch-{number}", lambda: changes(batch))
 
     mentions = stream_feed(spark, data_dir, MENTION_FILES, pace).where("globaleventid IS NOT NULL")
     timed = mentions.select("globaleventid", "tbrmved2", "file_ts")
@@ -170,12 +186,14 @@ def stream_breaking_events(
     def changes(batch: DataFrame) -> DataFrame:
         new = materialize(_first_sightings(batch))
         earlier = log.read_beside(new).join(new.select("globaleventid").distinct(), "globaleventid")
-        # Logging a micro-batch twice does no harm, as only each outlet's earliest row counts.
-        log.append(new)
+        # Only each outlet's earliest row counts, so later ones and replays are not logged.
+        logged = earlier.toDF("logged_id", "logged_outlet", "logged_ts")
+        is_known = "globaleventid = logged_id AND outlet = logged_outlet AND file_ts >= logged_ts"
+        log.append(new.join(logged, F.expr(is_known), "left_anti"))
         return put(breaking_events(earlier.unionByName(new)))
 
     def merge(batch: DataFrame, number: int) -> None:
-        table.merge(f"batch-{number}", lambda stored: changes(batch))
+        table.merge(f"batch-{number}", lambda: changes(batch))
 
     mentions = stream_feed(spark, data_dir, MENTION_FILES, pace)
     sightings = mentions.select("globaleventid", outlet().alias("outlet"), "file_ts").dropna()

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 SPARK_TYPE_OF = {
     "VARCHAR": "string",
@@ -68,6 +70,24 @@ def physical_plan(rows: DataFrame) -> str:
     return explainer.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+@contextmanager
+def watching_writes(watch: Callable[[DataFrame], object]) -> Iterator[None]:
+    """Show ``watch`` every frame that is about to be written."""
+    original = DataFrameWriter.__init__
+
+    def watch_and_open(writer: DataFrameWriter, rows: DataFrame) -> None:
+        watch(rows)
+        original(writer, rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", watch_and_open)
+        yield
+
+
+def event_ids(rows: DataFrame) -> list:
+    return sorted(row.globaleventid for row in rows.select("globaleventid").collect())
+
+
 def data_files(folder: Path) -> set[Path]:
     """The visible files under a folder. Spark names them anew whenever it writes."""
     files = (path for path in folder.rglob("*") if path.is_file())

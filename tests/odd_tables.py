@@ -134,6 +134,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
 
 def _landed_lines(dice: _Dice) -> list[dict]:
     files = ["staging/run-1.csv", "staging/run 2+%41.csv", "staging/more/3.csv", "staging2/x.csv"]
+    files += ["staging/_late.csv", "staging/.kept/a=[b]:c.csv"]
     lines = [(dice.choice(files), dice.staging_line()) for _ in range(400)]
     for feed, folder, suffix, make, n_lines in (
         (EVENT_FEED, "events", "export", dice.event, 120),

@@ -12,7 +12,7 @@ from newsgauge.quality import expectations, feed_audits, gates, late_mentions, l
 from newsgauge.quality import sql as quality_sql
 from newsgauge.reports import drilldowns, explore, outlets, stability, trends, volume
 from newsgauge.reports import sql as report_sql
-from tests.compare import assert_matches_sql, physical_plan
+from tests.compare import assert_matches_sql, physical_plan, watching_writes
 
 SQL_OF = {
     countries.country_pair_relations: network_sql.COUNTRY_PAIR_RELATIONS,
@@ -28,6 +28,9 @@ SQL_OF = {
     dry_runs.extend_calendar: plan_sql.EXTENDED_CALENDAR,
     dry_runs.event_grain_fact: plan_sql.EVENT_GRAIN_FACTS,
     dry_runs.merge_daily_summary: plan_sql.MERGED_DAILY_SUMMARY,
+    dry_runs.recover_held_facts: plan_sql.RECOVERED_FACTS,
+    dry_runs.restore_star_from_exports: plan_sql.RESTORED_FACTS,
+    dry_runs.merge_duplicate_members: plan_sql.FACTS_OF_MERGED_MEMBERS,
     dry_runs.bulk_load_wide_rows: plan_sql.WELL_FORMED_ROWS,
     dry_runs.archive_wide_by_month: plan_sql.ARCHIVE_FOLDERS,
     dry_runs.clean_staging_text: plan_sql.STAGED_ROWS,
@@ -111,24 +114,32 @@ SQL_OF = {
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
+def assert_scalable(rows) -> None:
+    plan = physical_plan(rows)
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
+
 def compare(spark, job, folder: str) -> None:
     result = job(spark, folder)
     assert_matches_sql(result, folder, SQL_OF[job])
-    plan = physical_plan(result)
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    assert_scalable(result)
 
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark):
-    """The selected comparisons, started side by side because each one leaves most cores idle."""
+    """The selected comparisons, started side by side because each one leaves most cores idle.
+
+    The plan of everything that a job writes on its way is checked too.
+    """
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [(item.callspec.params["job"], item.callspec.params["tables"]) for item in selected]
     pool = ThreadPoolExecutor(max_workers=6)
-    yield {
-        (job, tables): pool.submit(compare, spark, job, request.getfixturevalue(tables))
-        for job, tables in cases
-    }
-    pool.shutdown(cancel_futures=True)
+    with watching_writes(assert_scalable):
+        yield {
+            (job, tables): pool.submit(compare, spark, job, request.getfixturevalue(tables))
+            for job, tables in cases
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])

@@ -4,13 +4,22 @@ from datetime import date
 
 import pytest
 
-from newsgauge.model import EVENT_FACT, LOAD_ID, LOADED_FILES, LOCATION, QUARANTINE, WIDE_ROWS
+from newsgauge.model import (
+    DAILY_SUMMARY,
+    EVENT_FACT,
+    HELD_FACTS,
+    LOAD_ID,
+    LOADED_FILES,
+    LOCATION,
+    QUARANTINE,
+    WIDE_ROWS,
+)
 from newsgauge.operators.dimensions import keys_to_codes
-from newsgauge.plans import daily
+from newsgauge.plans import daily, production, summary
 from newsgauge.quality.checks import QualityError
 from newsgauge.sources.tables import read_code_tables, read_feeds
 from newsgauge.sources.warehouse import Warehouse
-from tests.compare import assert_same_rows, data_files
+from tests.compare import assert_same_rows, data_files, event_ids, watching_writes
 from tests.stops import stopped_at
 from tests.tables import code_tables, event, mention, write_folder
 
@@ -68,7 +77,7 @@ def test_a_restart_redoes_only_the_unfinished_day(warehouse, inputs, write, tabl
 
 def test_a_late_file_reloads_its_whole_day_and_no_other(warehouse, inputs, tmp_path):
     def fact_files(day: date) -> set:
-        return {p for p in data_files(tmp_path) if p.parent.name == f"{LOAD_ID}={day}"}
+        return {p for p in data_files(tmp_path) if f"{LOAD_ID}={day}" in p.parts}
 
     assert daily.catch_up(warehouse, *inputs()) == [MONDAY, TUESDAY]
     before = fact_files(MONDAY), fact_files(TUESDAY)
@@ -93,3 +102,41 @@ def test_a_full_build_quarantines_bad_rows_and_agrees_with_the_catch_up(warehous
 
     daily.catch_up(warehouse, *inputs())
     assert_same_rows(stored_facts(warehouse), ALL_FACTS)
+
+
+def test_a_full_build_pairs_the_mentions_in_one_write(warehouse, inputs, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    inputs_of_writes = []
+    with watching_writes(lambda rows: inputs_of_writes.append(" ".join(rows.inputFiles()))):
+        daily.build_star(warehouse, *inputs())
+    assert sum("mention_feed" in files for files in inputs_of_writes) == 1
+    assert sum("wide_rows" in files for files in inputs_of_writes) == 2
+
+
+def test_a_day_beyond_the_calendar_is_held_released_and_reloaded_once(warehouse, inputs):
+    july = "2019-07-05 10:00"
+    with_july = inputs(event_feed=[event("7", july)], mention_feed=[mention("7", july)])
+    daily.catch_up(warehouse, *with_july)
+    assert event_ids(warehouse.read(HELD_FACTS)) == [7]
+
+    production.cover_held_days(warehouse)
+    assert daily.catch_up(warehouse, *inputs()) == []
+    assert event_ids(warehouse.read(EVENT_FACT)) == [1, 2, 2, 7]
+
+    daily.catch_up(warehouse, *inputs(mention_feed=[mention("7", "2019-07-05 23:00")]))
+    assert event_ids(warehouse.read(EVENT_FACT)) == [1, 2, 2, 7, 7]
+
+
+def test_the_summary_follows_a_reloaded_day_and_a_reset(warehouse, inputs):
+    def totals():
+        return warehouse.read(DAILY_SUMMARY).select("date_key", "cntrycd", "n_rows")
+
+    daily.catch_up(warehouse, *inputs())
+    summary.start_summary(warehouse)
+    daily.catch_up(warehouse, *inputs(mention_feed=[mention("2", f"{TUESDAY} 23:00")]))
+    assert_same_rows(totals(), [(20190204, "CCC", 1), (20190205, "AAA", 3)])
+
+    warehouse.reset("summarised")
+    assert totals().isEmpty()
+    daily.catch_up(warehouse, *inputs())
+    assert_same_rows(totals(), [(20190204, "CCC", 1), (20190205, "AAA", 3)])

@@ -9,7 +9,8 @@ from newsgauge import jobs
 from newsgauge.cli import main
 from newsgauge.model import Period
 from newsgauge.plans import previews
-from tests.compare import assert_same_rows, data_files
+from newsgauge.reports.stability import stability_by_continent
+from tests.compare import assert_same_rows
 from tests.tables import event, land, mention
 
 FEBRUARY_BY_CONTINENT = """
@@ -33,16 +34,21 @@ def run(spark, tmp_path):
     return command
 
 
-def test_three_commands_load_a_day_that_sql_can_then_query(spark, run, tmp_path):
+def test_three_commands_load_a_day_that_sql_can_then_query(spark, run, tmp_path, capsys):
     assert run(["prepare-day", "2019-02-05"], "landing", "staging") == 0
     assert run(["capture-staging", f"{tmp_path}/trial"], "staging") == 0
     assert previews.staged_fact(spark, f"{tmp_path}/trial").count() == 4
     assert run(["stage"], "warehouse", "staging", "archive") == 0
     assert run(["load"], "warehouse") == 0
+    assert "held for calendar: 1 rows" in capsys.readouterr().out
     assert run(["sql", FEBRUARY_BY_CONTINENT, "--name=cli"], "warehouse", "output") == 0
     assert_same_rows(spark.read.parquet(f"{tmp_path}/output"), EXPECTED)
-    assert run(["export-fact", f"{tmp_path}/export"], "warehouse") == 0
-    assert data_files(tmp_path / "export")
+
+    for table in ("event_fact", "evntloc_dim"):
+        export = f"{tmp_path}/exports/{table}"
+        assert run(["export-fact", export, f"--table={table}"], "warehouse") == 0
+        assert run(["bulk-load", table, f"{export}/part-", f"--warehouse={tmp_path}/copy"]) == 0
+    assert_same_rows(stability_by_continent(spark, f"{tmp_path}/copy/production"), EXPECTED)
 
 
 def test_ingested_feeds_can_be_loaded_audited_and_reported_on(spark, run, tmp_path, capsys):
@@ -58,7 +64,9 @@ def test_ingested_feeds_can_be_loaded_audited_and_reported_on(spark, run, tmp_pa
     december = spark.read.parquet(f"{tmp_path}/output")
     assert_same_rows(december, [("continent AAA", Decimal("1.00"), 1)])
 
-    assert run(["summarize", "2019-02-05"], "warehouse") == 0
+    assert run(["summarize"], "warehouse") == 0
+    assert run(["merge-members"], "warehouse") == 0
+    assert run(["load-files"], "warehouse", "staging", "archive") == 0
     assert run(["rebuild-events"], "warehouse") == 0
     assert run(["archive-wide", f"{tmp_path}/months"], "warehouse") == 0
     for folder, n_rows in {

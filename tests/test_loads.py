@@ -1,5 +1,6 @@
 """The three load jobs on real files: raw files, staging folder, staged star, production star."""
 
+import re
 from datetime import date
 from decimal import Decimal
 
@@ -11,6 +12,7 @@ from newsgauge.model import (
     DIMENSIONS,
     EVENT_FACT,
     EVENT_FEED,
+    HELD_FACTS,
     LOAD_ID,
     LOCATION,
     PRODUCTION,
@@ -27,7 +29,9 @@ from newsgauge.reports.stability import stability_by_continent
 from newsgauge.sources.landing import MissingFeedError
 from newsgauge.sources.staging_files import read_days
 from newsgauge.sources.tables import read_feed
-from tests.compare import assert_matches_sql, assert_same_rows, data_files, physical_plan
+from newsgauge.sources.warehouse import Warehouse
+from tests.compare import assert_matches_sql, assert_same_rows, data_files, event_ids, physical_plan
+from tests.stops import stopped_at
 from tests.tables import event, frame, land, listing, mention, staging_line, write_lines
 
 MONDAY, TUESDAY = "2019-02-04 23:45", "2019-02-05 00:00"
@@ -46,8 +50,8 @@ def deliver(warehouse, tmp_path):
     return run
 
 
-def event_ids(rows) -> list:
-    return sorted(row.globaleventid for row in rows.collect())
+def file_names(loads: list[str]) -> list[str]:
+    return [load_id.partition("@")[0] for load_id in loads]
 
 
 def test_raw_files_reach_the_report_weighted_by_mention(spark, warehouse, deliver, tmp_path):
@@ -68,7 +72,9 @@ def test_raw_files_reach_the_report_weighted_by_mention(spark, warehouse, delive
 
         report = stability_by_continent(spark, warehouse.folder(PRODUCTION), 2019, 2)
         assert_same_rows(report, [("continent AAA", Decimal("7.00"), 4)])
+        assert re.search(r"PartitionFilters: .*year_month.* 201902", physical_plan(report))
         assert event_ids(warehouse.read(STAGED_FACT)) == [1, 1, 1, 2, 7]
+        assert event_ids(warehouse.read(HELD_FACTS)) == [7]
         assert_same_rows(warehouse.read(QUARANTINE).select("reason"), [("invalid goldsteinscale",)])
 
 
@@ -153,23 +159,46 @@ def test_a_failed_dimension_gate_stops_the_load_before_any_fact(warehouse, deliv
     with pytest.raises(QualityError, match="date_dim has no rows"):
         production.load_pending(warehouse, Period(CALENDAR.last, CALENDAR.first))
     assert not warehouse.holds(EVENT_FACT)
-    assert production.load_pending(warehouse) == ["run.csv"]
+    assert file_names(production.load_pending(warehouse)) == ["run.csv"]
 
 
-def test_loads_add_up_and_a_resent_delivery_replaces_itself(warehouse, deliver, tmp_path):
+def test_loads_add_up_even_under_an_old_name(warehouse, deliver, tmp_path):
     deliver({"a.csv": [staging_line("1")]})
     deliver({"b.csv": [staging_line("2")]})
-    assert production.load_pending(warehouse, export_dir=f"{tmp_path}/export") == ["a.csv", "b.csv"]
+    loads = production.load_pending(warehouse, export_dir=f"{tmp_path}/export")
+    assert file_names(loads) == ["a.csv", "b.csv"]
     assert event_ids(warehouse.read(EVENT_FACT)) == [1, 2]
     assert production.load_pending(warehouse) == []
 
     deliver({"a.csv": [staging_line("1", day="20181231")], "c.csv": [staging_line("3")]})
     production.load_pending(warehouse, export_dir=f"{tmp_path}/export")
-    assert event_ids(warehouse.read(EVENT_FACT)) == [2, 3]
+    assert event_ids(warehouse.read(EVENT_FACT)) == [1, 2, 3]
     exported = "".join(path.read_text() for path in data_files(tmp_path / "export"))
     assert exported == "3\t20190205\t0\t0\t0\t0\thttps://post.example/1\tNORTH CABINET\t1.0\t3\t1\n"
 
 
+def test_held_rows_are_released_once_as_their_days_and_members_come(spark, warehouse, deliver):
+    late = {"day": "20190705"}
+    lines = [staging_line("1"), staging_line("2", **late), staging_line("3", **late, cntrycd="BBB")]
+    loads = deliver({"run.csv": lines})
+    members = stage.staged_members(warehouse)
+    one_country = members[LOCATION].where("cntrycd = 'AAA'")
+    production.update_dimensions(warehouse, members | {LOCATION: one_country})
+    assert production.load_staged(warehouse, warehouse.read(STAGED_FACT), loads) == 2
+    reasons = warehouse.read(HELD_FACTS).select("globaleventid", "held_for")
+    assert_same_rows(reasons, [(2, "calendar"), (3, "both")])
+
+    production.cover_held_days(warehouse)
+    with stopped_at(Warehouse, "replace_loads", lambda target, table, *rest: table == HELD_FACTS):
+        production.release_held(warehouse)
+    production.release_held(warehouse)
+    assert event_ids(warehouse.read(EVENT_FACT)) == [1, 2]
+
+    production.add_members(warehouse, LOCATION, members[LOCATION])
+    assert production.release_held(warehouse) and not production.release_held(warehouse)
+    assert event_ids(warehouse.read(EVENT_FACT)) == [1, 2, 3] and warehouse.is_empty(HELD_FACTS)
+
+
 def test_members_are_only_added_and_conflicting_labels_are_reported(spark, warehouse):
     stored = [{LOCATION.key: 41, **listing(LOCATION, "AAA", cntry="Old name")}]
     warehouse.replace(LOCATION.stored, frame(spark, LOCATION.stored, stored))
@@ -223,9 +252,9 @@ def test_a_star_is_imported_only_into_empty_tables(warehouse, odd_dir):
 
 def test_a_reset_empties_every_table_and_forgets_pending_loads(spark, warehouse, deliver):
     deliver({"a.csv": [staging_line("1")]})
-    production.load_pending(warehouse)
+    [load_id] = production.load_pending(warehouse)
     warehouse.publish("before_reset")
-    assert spark.table("before_reset_production.event_fact").select(LOAD_ID).first() == ("a.csv",)
+    assert spark.table("before_reset_production.event_fact").select(LOAD_ID).first() == (load_id,)
     deliver({"b.csv": [staging_line("2")]})
 
     warehouse.reset("before_reset")

@@ -1,6 +1,7 @@
 """Merges, label refreshes and scratch space."""
 
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -8,14 +9,22 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from newsgauge.model import EVENT_FACT, LOCATION, PRODUCTION, Table
-from newsgauge.plans import dry_runs, maintenance, sql
+from newsgauge.model import (
+    DAILY_SUMMARY,
+    EVENT_FACT,
+    LOAD_ID,
+    LOCATION,
+    MERGED_MEMBERS,
+    PRODUCTION,
+    Table,
+)
+from newsgauge.plans import dry_runs, maintenance, production, sql, summary
 from newsgauge.session import run_together
 from newsgauge.sources import merge_table, scratch
 from newsgauge.sources.files import Folder
 from newsgauge.sources.merge_table import MergeTable, put, withdraw
 from newsgauge.sources.warehouse import Warehouse
-from tests.compare import assert_matches_sql, assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows, data_files
 from tests.stops import stopped_at
 from tests.tables import fact, frame, listing
 
@@ -26,11 +35,12 @@ COUNTERS = Table(PRODUCTION, "counters", ("name", "n bigint"))
 def counters(spark, tmp_path) -> MergeTable:
     table = MergeTable(spark, str(tmp_path), COUNTERS, ["name"], F.expr("left(name, 1)"))
     rows = spark.sql("VALUES ('a1', 1), ('a2', 2), ('b1', 3) AS start(name, n)")
-    table.merge("start", lambda stored: put(rows))
+    table.merge("start", lambda: put(rows))
     return table
 
 
-def add_to_a1_and_drop_b1(stored):
+def add_to_a1_and_drop_b1(table: MergeTable):
+    stored = table.read()
     added = stored.where("name = 'a1'").withColumn("n", F.col("n") + 10)
     return put(added).union(withdraw(stored.where("name = 'b1'")))
 
@@ -45,10 +55,11 @@ def add_to_a1_and_drop_b1(stored):
     ids=["while journalling", "before the copy", "after the copy"],
 )
 def test_a_merge_counts_once_wherever_it_is_stopped(counters, stop):
+    changes = partial(add_to_a1_and_drop_b1, counters)
     with stopped_at(*stop):
-        counters.merge("_day/1", add_to_a1_and_drop_b1)
-    counters.merge("_day/1", add_to_a1_and_drop_b1)
-    assert not counters.merge("_day/1", add_to_a1_and_drop_b1)
+        counters.merge("_day/1", changes)
+    counters.merge("_day/1", changes)
+    assert not counters.merge("_day/1", changes)
     assert_same_rows(counters.read(), [("a1", 11), ("a2", 2)])
 
 
@@ -61,20 +72,48 @@ def test_an_append_ignores_what_a_killed_append_left_behind(spark, warehouse):
 
 def test_the_summary_takes_each_load_once_however_old_its_days(spark, warehouse):
     def load(load_id: str, *facts: dict) -> bool:
-        rows = frame(spark, EVENT_FACT, facts).withColumn("cntrycd", F.lit("AAA"))
-        return maintenance.add_to_summary(warehouse, rows, load_id)
+        marks = {"cntrycd": F.lit("AAA"), LOAD_ID: F.lit(load_id)}
+        rows = frame(spark, EVENT_FACT, facts).withColumns(marks)
+        return summary.merge_into_summary(warehouse, rows, [load_id])
 
-    assert load("first", fact(1, 20190101, "1.5"), fact(2, 20190102, None))
+    first = [fact(1, 20190101, "1.5"), fact(2, 20190102, None)]
+    assert load("first", *first)
     assert load("second", fact(3, 20190101, "-0.5"), fact(4, 20190501, "2.0"))
-    assert not load("first", fact(1, 20190101, "1.5"))
+    assert not load("first", *first)
+    unrated_day = (20190102, 1, 0, Decimal("0.0"), "first", "first")
     assert_same_rows(
-        maintenance.daily_summary(warehouse).read().drop("cntrycd"),
+        warehouse.read(DAILY_SUMMARY).drop("cntrycd"),
         [
             (20190101, 2, 2, Decimal("1.0"), "first", "second"),
-            (20190102, 1, 0, Decimal("0.0"), "first", "first"),
+            unrated_day,
             (20190501, 1, 1, Decimal("2.0"), "second", "second"),
         ],
     )
+    assert load("second")
+    remaining = [(20190101, 1, 1, Decimal("1.5"), "first", "first"), unrated_day]
+    assert_same_rows(warehouse.read(DAILY_SUMMARY).drop("cntrycd"), remaining)
+
+
+def test_merging_members_survives_a_stop_and_never_gives_a_key_again(spark, warehouse, tmp_path):
+    members = [{LOCATION.key: key, **listing(LOCATION, code)} for key, code in enumerate("ABA")]
+    warehouse.replace(LOCATION.stored, frame(spark, LOCATION.stored, members))
+    rows = [(1, 0, "a"), (1, 2, "a")] * 2 + [(2, 2, "b"), (3, 1, "b"), (4, 99, "b")]
+    facts = [fact(event_id, evntloc_key=key, load_id=load) for event_id, key, load in rows]
+    warehouse.append(EVENT_FACT, frame(spark, EVENT_FACT.plus(LOAD_ID), facts))
+
+    with stopped_at(Warehouse, "supersede", lambda target, table, rows: table == LOCATION.stored):
+        maintenance.merge_members(warehouse)
+    assert maintenance.merge_members(warehouse) == 1
+    files = data_files(tmp_path)
+    assert maintenance.merge_members(warehouse) == 0 and data_files(tmp_path) == files
+
+    repaired = warehouse.read(EVENT_FACT).select("globaleventid", LOCATION.key, LOAD_ID)
+    assert_same_rows(repaired, [(1, 0, "a"), (1, 0, "a"), (2, 0, "b"), (3, 1, "b"), (4, 99, "b")])
+    assert_same_rows(warehouse.read(MERGED_MEMBERS), [("evntloc_dim", 2, 0)])
+    arriving = frame(spark, LOCATION.staged, [listing(LOCATION, "C")])
+    production.add_members(warehouse, LOCATION, arriving)
+    keys = warehouse.read(LOCATION.stored).select(LOCATION.key, "cntrycd")
+    assert_same_rows(keys, [(0, "A"), (1, "B"), (3, "C")])
 
 
 def test_refreshed_locations_match_sql_and_keep_their_keys(spark, data_dir):

@@ -1,13 +1,26 @@
 """The enforcing modes of the checks, and users' own expectations."""
 
+from contextlib import nullcontext
+
 import pytest
 
+from newsgauge.model import CODES, DATE_DIM, DIMENSIONS, LOCATION, PRODUCTION
+from newsgauge.plans import production, stage
 from newsgauge.quality import gates
 from newsgauge.quality.checks import QualityError, check_table, enforce, nulls_in
 from newsgauge.quality.expectations import Expectation, feed_expectations, run_expectations
 from newsgauge.quality.feed_audits import feed_column_profile
+from newsgauge.sources.staging_files import capture_lines
 from tests.compare import assert_same_rows
-from tests.tables import fact, staging_line, stored_members, write_folder
+from tests.tables import (
+    add_rows,
+    fact,
+    frame,
+    staging_line,
+    stored_members,
+    write_folder,
+    write_lines,
+)
 
 
 def test_one_error_lists_all_bad_values_before_the_empty_tables(spark):
@@ -21,15 +34,49 @@ def test_one_error_lists_all_bad_values_before_the_empty_tables(spark):
     assert str(raised.value) == f"gate failed: {problems}"
 
 
-def test_enforced_staging_gates_stop_at_the_first_failed_gate(spark, tmp_path):
-    line = {"path": "staging/run.csv", "line": staging_line(None, relcd=None, actcd=None)}
+def test_enforced_staging_gates_name_the_failures_of_both(spark, tmp_path):
+    line = {"path": "staging/run.csv", "line": staging_line(None, relcd=None)}
     folder = write_folder(tmp_path, landed_lines=[line])
-    with pytest.raises(QualityError, match="gate 1 failed: wide_rows.actcd .*relcd counts 1$"):
+    failed = ["evntcat_stgdim.relcd", "staged_fact.globaleventid", "wide_rows.relcd"]
+    with pytest.raises(QualityError, match="; ".join(f"{check} counts 1" for check in failed)):
         gates.stage_quality_gates(spark, folder, enforcing=True)
 
 
+def test_every_null_key_check_can_fail(spark, tmp_path):
+    line = {"path": "staging/run.csv", "line": staging_line(None, **dict.fromkeys(CODES))}
+    nameless = {dimension.stored.name: [{dimension.key: 0}] for dimension in DIMENSIONS}
+    add_rows(tmp_path, DATE_DIM, [{}])
+    checks = gates.load_key_checks(spark, write_folder(tmp_path, landed_lines=[line], **nameless))
+    assert_same_rows(checks.select("actual", "passed"), [(1, False)] * 14)
+
+
+@pytest.mark.parametrize(
+    ("stored", "passes"),
+    [
+        ({}, True),
+        ({LOCATION.stored: stored_members()[LOCATION.stored.name]}, True),
+        ({LOCATION.stored: [{LOCATION.key: 0}]}, False),
+        ({DATE_DIM: [{}]}, False),
+    ],
+    ids=["empty", "sound", "null code", "null date key"],
+)
+def test_the_gate_verdicts_agree_with_the_real_load(spark, warehouse, tmp_path, stored, passes):
+    for table, rows in stored.items():
+        warehouse.append(table, frame(spark, table, rows))
+    write_lines(tmp_path / "staging/run.csv", [staging_line()])
+    capture_lines(spark, f"{tmp_path}/staging", warehouse.folder(PRODUCTION))
+    verdicts = gates.load_gate_verdicts(spark, warehouse.folder(PRODUCTION))
+    assert_same_rows(verdicts.select("gate", "passed"), [(1, True), (2, True), (3, passes)])
+
+    stage.stage_files(warehouse, f"{tmp_path}/staging", f"{tmp_path}/archive")
+    with nullcontext() if passes else pytest.raises(QualityError, match="dimension gate"):
+        production.load_pending(warehouse)
+
+
 def test_a_failed_gate_blocks_the_later_ones(spark, tmp_path):
-    verdicts = gates.load_gate_verdicts(spark, write_folder(tmp_path, **stored_members()))
+    folder = write_folder(tmp_path, **stored_members())
+    assert gates.load_row_checks(spark, folder).where("NOT passed").count() == 6
+    verdicts = gates.load_gate_verdicts(spark, folder)
     assert_same_rows(
         verdicts.select("gate", "passed", "blocked"),
         [(1, False, False), (2, False, True), (3, True, True)],

@@ -8,13 +8,28 @@ from random import Random
 
 import pytest
 
-from newsgauge.model import EVENT_FACT, EVENT_FEED, LOAD_ID, LOCATION, MENTION_FEED, QUARANTINE
+from newsgauge.model import (
+    DELIVERIES,
+    EVENT_FACT,
+    EVENT_FEED,
+    LOAD_ID,
+    LOCATION,
+    MENTION_FEED,
+    QUARANTINE,
+)
 from newsgauge.operators.dimensions import keys_to_codes
+from newsgauge.plans import direct
 from newsgauge.streaming import countries, loads, mentions, sql
 from newsgauge.streaming.runtime import Pace
-from tests.compare import assert_matches_sql, assert_same_rows, data_files
+from tests.compare import (
+    assert_matches_sql,
+    assert_same_rows,
+    data_files,
+    event_ids,
+    watching_writes,
+)
 from tests.odd_tables import odd_tables
-from tests.stops import stopped_after_micro_batch
+from tests.stops import stopped_after_micro_batch, stopped_at
 from tests.tables import add_rows, event, land, mention, staging_line, write_folder, write_lines
 
 SQL_OF = {
@@ -102,6 +117,20 @@ def test_a_late_mention_bridges_two_waves_across_midnight(arrive):
     )
 
 
+def test_one_very_old_mention_reads_no_waves_of_the_days_between(arrive):
+    def waves_after(*days: str):
+        rows = [mention(tbrmved2=f"{day}120000") for day in days]
+        return arrive(mentions.stream_coverage_waves, MENTION_FEED, rows)
+
+    waves_after(*(f"2019020{day}" for day in range(1, 10)))
+    read = set()
+    with watching_writes(lambda rows: read.update(rows.inputFiles())):
+        waves = waves_after("00010101", "20090101", "20190209")
+    partitions = {Path(file).parent.name for file in read if "/part=" in file}
+    assert partitions == {"part=2019-02-09_2019-02-09"}
+    assert sorted(row.n_mentions for row in waves.select("n_mentions").collect()) == [1] * 10 + [2]
+
+
 def test_a_late_mention_corrects_a_breaking_event(arrive):
     def breaking_after(time: str, *outlets: str):
         rows = [mention("1", at(time).isoformat(), newsource=outlet) for outlet in outlets]
@@ -121,15 +150,17 @@ def test_each_staging_file_is_loaded_exactly_once(warehouse, tmp_path: Path):
     write_lines(staging / "run 1.csv", [staging_line("1", cntrycd="CCC")] * 2)
     follow()
     write_lines(staging / "more/run-2.csv", [staging_line("2"), "made-up damage"])
-    with stopped_after_micro_batch():
+    with stopped_at(direct, "record_lot"):
         follow()
     assert data_files(staging) == {staging / "more/run-2.csv"}
+    with stopped_after_micro_batch():
+        follow()
     write_lines(staging / "run-3.csv", ["nothing but made-up damage"])
     follow()
 
     facts = keys_to_codes(warehouse.read(EVENT_FACT), warehouse.members())
     assert_same_rows(
-        facts.select("globaleventid", "cntrycd", LOAD_ID),
+        facts.join(warehouse.read(DELIVERIES), LOAD_ID).select("globaleventid", "cntrycd", "name"),
         [(1, "CCC", "run 1.csv"), (1, "CCC", "run 1.csv"), (2, "AAA", "more/run-2.csv")],
     )
     keys = warehouse.read(LOCATION.stored).select("cntrycd", LOCATION.key)
@@ -154,12 +185,16 @@ def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, warehouse, tm
             time.sleep(0.1)
         [query] = spark.streams.active
         try:
-            for number in "12":
-                write_lines(tmp_path / "upload", [staging_line(number)])
-                (tmp_path / "upload").rename(staging / f"run-{number}.csv")
+            for number, name in enumerate(["run-1.csv", "run-2.csv", "run-1.csv"]):
+                write_lines(tmp_path / "upload", [staging_line(str(number))])
+                (tmp_path / "upload").rename(staging / name)
+                deadline = time.monotonic() + 120
+                while (staging / name).exists() and not running.done():
+                    assert time.monotonic() < deadline
+                    time.sleep(0.1)
                 query.processAllAvailable()
         finally:
             query.stop()
     running.result()
-    assert_same_rows(warehouse.read(EVENT_FACT).select(LOAD_ID), [("run-1.csv",), ("run-2.csv",)])
-    assert "run-1.csv" in {path.name for path in data_files(archive)}
+    assert event_ids(warehouse.read(EVENT_FACT)) == [0, 1, 2]
+    assert len(data_files(archive)) == 3

@@ -10,7 +10,7 @@ from newsgauge.model import EVENT_FACT, LOAD_ID, QUARANTINE, STAGING, Period, Ta
 from newsgauge.plans.production import export_table, import_export
 from newsgauge.plans.stage import bulk_load
 from newsgauge.quality.checks import QualityError
-from newsgauge.sources.delimited import read_lines, split_lines
+from newsgauge.sources.delimited import read_lines, read_text, split_lines, write_text
 from newsgauge.sources.landing import MENTION_FILES, scan_feed
 from tests.compare import assert_same_rows
 from tests.tables import fact, frame, write_lines
@@ -82,6 +82,13 @@ def test_a_value_that_does_not_fit_fails_the_import(warehouse, tmp_path):
     assert warehouse.read(EVENT_FACT).isEmpty()
 
 
+def test_text_that_is_appended_twice_is_there_twice(spark, tmp_path):
+    facts = frame(spark, EVENT_FACT, [fact(1), fact(2)])
+    for _ in range(2):
+        write_text(facts, str(tmp_path))
+    assert_same_rows(read_text(spark, str(tmp_path), EVENT_FACT), facts.collect() * 2)
+
+
 def test_bulk_load_appends_by_position_and_quarantines_the_rest(spark, warehouse, tmp_path):
     table = Table(STAGING, "counts", ("code", "n int"))
     write_lines(tmp_path / "in/new/a b.csv", ["010\t1", '"x\ty"\t', "010\tmany", '"open\t1'])
