@@ -5,58 +5,90 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsgauge.functions.names import name_key
+from newsgauge.functions.names import name_key, without_qualifier
 from newsgauge.functions.ordering import smallest_row
 from newsgauge.functions.parsing import parse_day, parse_rating
 from newsgauge.functions.ratings import mean_rating
-from newsgauge.model import EVENT_FEED, MENTION_FEED
+from newsgauge.model import (
+    CODING_FIELDS,
+    EVENT_FEED,
+    MENTION_FEED,
+    PARTNER_EVENTS,
+    PARTNER_MENTIONS,
+    Table,
+)
 from newsgauge.operators.columns import union_all
 from newsgauge.operators.graph import connected_components, star_links
 from newsgauge.operators.joins import skew_join
 from newsgauge.sources.scratch import materialize
 from newsgauge.sources.tables import read_table
 
-_CODING = (
-    "day",
-    "evntcd",
-    "eventrootcode",
-    "actorname",
-    "cntrycd",
-    "actor2name",
-    "actor2countrycode",
-    "goldsteinscale",
-)
+# An article with events of more days and types than this is a running page, and proves nothing.
+MAX_TOPICS = 12
+# A name this long may be off by one letter.
+MIN_TYPO_LENGTH = 5
 
 
 def merge_near_duplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``find_happenings`` of the event feed, so that each happening can be counted once."""
+    feeds = (read_table(spark, data_dir, table) for table in (EVENT_FEED, MENTION_FEED))
+    return find_happenings(*feeds)
+
+
+def match_partner_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each event of the second provider, the ``feed_event`` that tells the same, if any.
+
+    It is the smallest id of the feed in the event's happening. A happening that only the partner
+    has counts once, by its ``is_new_happening`` row: those are what the partner adds to the feed.
+    """
+
+    def both(own: Table, partner: Table, *columns: str) -> DataFrame:
+        return union_all(
+            read_table(spark, data_dir, table).selectExpr(
+                f"'{provider}:' || globaleventid AS globaleventid", *columns
+            )
+            for provider, table in (("feed", own), ("partner", partner))
+        )
+
+    events = both(EVENT_FEED, PARTNER_EVENTS, *CODING_FIELDS, "file_ts")
+    placed = materialize(
+        find_happenings(events, both(MENTION_FEED, PARTNER_MENTIONS, "evntname")).withColumns(
+            {
+                "is_partners": F.expr("startswith(globaleventid, 'partner:')"),
+                "id": F.expr("substr(globaleventid, instr(globaleventid, ':') + 1)"),
+            }
+        )
+    )
+    of_feed = placed.where("NOT is_partners AND n_events > 1")
+    told = of_feed.groupBy("happening_id").agg(F.min("id").alias("feed_event"))
+    return skew_join(placed.where("is_partners"), told, ["happening_id"], "left").selectExpr(
+        "bigint(id) AS partner_event",
+        "feed_event",
+        "happening_id",
+        "is_primary AND feed_event IS NULL AS is_new_happening",
+        "n_events",
+        "event_date",
+    )
+
+
+def find_happenings(feed: DataFrame, mentions: DataFrame) -> DataFrame:
     """One row per event id, with the ``happening_id`` that it shares with its near-duplicates.
 
-    Events are compared as first delivered, with actors' names reduced to their keys. Two events of
-    the same day are one happening if they have
+    Events are compared as first delivered, with actors' names reduced to their keys. Equal coding
+    alone is not enough, since busy actors do the same thing many times a day. Two events of one day
+    are one happening only if one article reports both, and they have
 
-    - the same event code and the same two named actors in the same roles; or
-    - the same event type and the same actors in either role, and one article reports both; or
-    - the same event code, and one article reports both, where one event names just one actor and
-      the other names it in the same role, with the only counterpart that the article gives it.
+    - the same event type and the same actors in either role, one name being at most a typo off; or
+    - the same event code, where one event names just one actor and the other names it in the same
+      role, with the only counterpart that the article gives it.
 
     Matches chain. A happening takes the id of its first delivered event, whose row ``is_primary``,
     so counting those rows counts each happening once. ``avg_rating`` is over its ``n_events``.
     """
-    events = materialize(_first_codings(read_table(spark, data_dir, EVENT_FEED)))
-    comparable = events.where("event_date IS NOT NULL AND coalesce(actor1, actor2) IS NOT NULL")
-    articles = read_table(spark, data_dir, MENTION_FEED).selectExpr(
-        "globaleventid", "unhex(md5(evntname)) AS article"
-    )
-    reported = materialize(
-        skew_join(articles, _with_lookalikes(comparable), ["globaleventid"])
-        .where("article IS NOT NULL")
-        .selectExpr("* EXCEPT (file_ts, rating)", "array_sort(array(actor1, actor2)) AS actors")
-    )
-    links = [
-        star_links(comparable, ["event_date", "code", "actor1", "actor2"], "globaleventid"),
-        star_links(reported, ["article", "event_date", "type", "actors"], "globaleventid"),
-        _completions(reported),
-    ]
+    events = materialize(_first_codings(feed))
+    reported = _reported_together(events, mentions)
+    spelt = materialize(_with_spellings(reported))
+    links = [star_links(spelt, ["spelling"], "globaleventid"), _completions(reported)]
     groups = connected_components(union_all(links)).withColumnRenamed("node", "globaleventid")
     duplicates = materialize(events.join(groups, "globaleventid"))
     happenings = duplicates.groupBy("component").agg(
@@ -79,12 +111,13 @@ def _first_codings(feed: DataFrame) -> DataFrame:
     """Each event's first delivery, with codes and actors in a comparable form."""
 
     def actor(name: str, country: str) -> Column:
-        return F.concat(name_key(F.col(name)), F.expr(f"'/' || nvl(upper(trim({country})), '')"))
+        key = name_key(without_qualifier(F.col(name)))
+        return F.concat(key, F.expr(f"'/' || nvl(upper(trim({country})), '')"))
 
     return (
         feed.where("globaleventid IS NOT NULL")
         .groupBy("globaleventid")
-        .agg(smallest_row(["file_ts", *_CODING]).alias("first"))
+        .agg(smallest_row(["file_ts", *CODING_FIELDS]).alias("first"))
         .select("globaleventid", "first.*")
         .select(
             "globaleventid",
@@ -99,14 +132,42 @@ def _first_codings(feed: DataFrame) -> DataFrame:
     )
 
 
-def _with_lookalikes(events: DataFrame) -> DataFrame:
-    """The events that share their day, type and an actor with another; only they need articles."""
-    involved = events.selectExpr(
-        "globaleventid", "event_date", "type", "explode(array(actor1, actor2)) AS actor"
+def _reported_together(events: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Each event with each ``article`` that also reports another event of its day and type."""
+    comparable = events.where("event_date IS NOT NULL AND coalesce(actor1, actor2) IS NOT NULL")
+    articles = mentions.selectExpr("globaleventid", "unhex(md5(evntname)) AS article").dropna()
+    reports = materialize(
+        skew_join(articles, comparable.drop("file_ts", "rating"), ["globaleventid"]).distinct()
+    )
+    topic = ["article", "event_date", "type"]
+    shared_topics = (
+        reports.groupBy(*topic)
+        .count()
+        .withColumn("n_topics", F.expr("count(*) OVER (PARTITION BY article)"))
+        .where(f"count > 1 AND n_topics <= {MAX_TOPICS}")
+    )
+    return materialize(skew_join(reports, shared_topics.select(*topic), topic))
+
+
+def _with_spellings(reported: DataFrame) -> DataFrame:
+    """A digest of each report, and of each way to leave one letter out of one actor's name.
+
+    Names that differ by a lost, added, wrong or swapped letter have such a ``spelling`` in common.
+    Digits tell actors apart, so they are never left out.
+    """
+    n_letters = "instr(actor, '/') - 1"
+    places = f"sequence(0, if({n_letters} >= {MIN_TYPO_LENGTH}, {n_letters}, 0))"
+    actors = "array_sort(array(if(at = 0, actor, overlay(actor, '', at, 1)), counterpart))"
+    return (
+        reported.selectExpr("*", "stack(2, actor1, actor2, actor2, actor1) AS (actor, counterpart)")
+        .where("actor IS NOT NULL")
+        .selectExpr("*", f"explode({places}) AS at")
+        .where("at = 0 OR substr(actor, at, 1) NOT BETWEEN '0' AND '9'")
+        .selectExpr(
+            "globaleventid",
+            f"unhex(md5(concat_ws('|', hex(article), event_date, type, {actors}))) AS spelling",
+        )
     )
-    links = star_links(involved, ["event_date", "type", "actor"], "globaleventid")
-    ends = links.selectExpr("explode(array(a, b)) AS globaleventid").distinct()
-    return events.join(ends, "globaleventid", "left_semi")
 
 
 def _completions(reported: DataFrame) -> DataFrame:

@@ -3,12 +3,14 @@
 from collections import Counter, defaultdict
 from itertools import combinations
 from random import Random
+from string import ascii_uppercase
 
 from newsgauge.matching.actors import resolve_actor_aliases
-from newsgauge.matching.events import merge_near_duplicate_events
+from newsgauge.matching.events import match_partner_events, merge_near_duplicate_events
+from newsgauge.model import PARTNER_EVENTS, PARTNER_MENTIONS
 from newsgauge.reports.volume import top_actors_by_region
 from tests.compare import assert_same_rows, query
-from tests.tables import event, fact, mention, stored_members, write_folder
+from tests.tables import add_rows, event, fact, mention, stored_members, write_folder
 
 
 def test_spellings_join_their_actor_and_lookalikes_stay_apart(spark, tmp_path):
@@ -81,7 +83,8 @@ def test_a_happening_takes_the_id_of_its_first_delivered_event(spark, tmp_path):
         *(event(event_id, **both, day="20190230") for event_id in "34"),
         event(None, **both),
     ]
-    merged = merge_near_duplicate_events(spark, write_folder(tmp_path, event_feed=events))
+    folder = write_folder(tmp_path, event_feed=events, mention_feed=map(mention, "91234"))
+    merged = merge_near_duplicate_events(spark, folder)
     assert_same_rows(
         merged.drop("event_date"),
         [
@@ -123,10 +126,8 @@ def test_merged_events_match_a_comparison_of_all_pairs(spark, tmp_path):
         (day_a, code_a, named_a), (day_b, code_b, named_b) = codings[a], codings[b]
         shared = articles[a] & articles[b]
         alike = (day_a, code_a[:2], Counter(named_a)) == (day_b, code_b[:2], Counter(named_b))
-        return (
-            (codings[a] == codings[b] and None not in named_a)
-            or (alike and any(named_a) and bool(shared))
-            or any(completes(a, b, article) or completes(b, a, article) for article in shared)
+        return (alike and any(named_a) and bool(shared)) or any(
+            completes(a, b, article) or completes(b, a, article) for article in shared
         )
 
     happening = {event_id: event_id for event_id in codings}
@@ -150,3 +151,41 @@ def test_merged_events_match_a_comparison_of_all_pairs(spark, tmp_path):
     merged = merge_near_duplicate_events(spark, folder)
     assert 100 < len(set(happening.values())) < 230
     assert_same_rows(merged.select("globaleventid", "happening_id"), happening.items())
+
+
+def test_planted_retellings_are_matched_and_lookalikes_are_not(spark, tmp_path):
+    dice = Random(2)
+    names = [f"{''.join(dice.choices(ascii_uppercase, k=7))} COUNCIL" for _ in range(12)]
+
+    def retyped(name: str) -> str:
+        at = dice.randrange(6)
+        typos = [name[at + 1], "X" + name[at + 1], name[at + 1] + name[at]]
+        name = name[:at] + dice.choice(typos + [name[at : at + 2]] * 15) + name[at + 2 :]
+        return dice.choice([name, name.title().replace(" ", "-"), f"{name} (EXILE)", f"{name}, HQ"])
+
+    tables, told_by = defaultdict(list), {}
+    for number in range(400):
+        first, second, third = dice.sample(names, 3)
+        kind, own_article = f"{number % 20:02}", f"https://post.example/{number}"
+        coding = {"evntcd": f"{kind}0", "actorname": first, "actor2name": second}
+        tables["event_feed"].append(event(str(number), **coding))
+        tables["mention_feed"] += [mention(str(number), evntname=a) for a in (own_article, "live")]
+        retold = {"evntcd": f"{kind}1", "actorname": retyped(first), "actor2name": retyped(second)}
+        versions = [
+            (retold, own_article),
+            (coding, f"https://other.example/{number}"),
+            (coding, "live"),
+            (coding | {"actor2name": third}, own_article),
+            (coding | {"evntcd": "990"}, own_article),
+        ]
+        told_by[10 * number] = str(number)
+        for event_id, (fields, article) in enumerate(versions, 10 * number):
+            tables[PARTNER_EVENTS].append(event(event_id, "2019-02-05 16:00", **fields))
+            tables[PARTNER_MENTIONS].append(mention(event_id, evntname=article))
+    for table in (PARTNER_EVENTS, PARTNER_MENTIONS):
+        add_rows(tmp_path, table, tables.pop(table))
+
+    rows = match_partner_events(spark, write_folder(tmp_path, **tables)).collect()
+    matched = {row.partner_event: row.feed_event for row in rows if row.feed_event}
+    assert len(rows) == 2000 and all(row.is_new_happening != bool(row.feed_event) for row in rows)
+    assert matched.items() <= told_by.items() and len(matched) >= 0.95 * len(told_by)
