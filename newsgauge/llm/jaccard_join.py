@@ -120,9 +120,10 @@ def _screen(suspects: DataFrame, minhash: MinHash) -> DataFrame:
             row, other = np.divmod(wanted, len(blocks))
             yield pa.record_batch({"node": node[row], "block": block[row], "other": blocks[other]})
 
+    # A part is made of whole blocks, so a tile has only a few blocks to name for each node.
     dealt = (
         suspects.selectExpr("node", "block", "sketch", "inline(buckets)")
-        .selectExpr("*", "pmod(xxhash64(node), n_parts) AS part")
+        .selectExpr("*", "pmod(xxhash64(bucket, block), n_parts) AS part")
         .selectExpr("*", "explode(sequence(0, n_parts - 1)) AS other")
         .selectExpr("*", "least(part, other) AS low", "greatest(part, other) AS high")
         .select(*tile, "part", "node", "block", "sketch")
