@@ -6,6 +6,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
+from uuid import uuid4
 from weakref import WeakSet
 
 import numpy as np
@@ -41,8 +42,10 @@ def ship_library(spark: SparkSession) -> None:
         for module in package.rglob("*.py"):
             archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
     folder = TemporaryFolder(spark, shared_root(spark), "newsgauge-code")
-    folder.write("newsgauge-tasks.zip", content.getvalue())
-    context.addPyFile(f"{folder.uri}/newsgauge-tasks.zip")
+    # Spark refuses a second file of one name, as two threads that get here together would add.
+    name = f"newsgauge-{uuid4().hex}.zip"
+    folder.write(name, content.getvalue())
+    context.addPyFile(f"{folder.uri}/{name}")
     _supplied.add(context)
 
 
