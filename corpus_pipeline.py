@@ -16,7 +16,8 @@ from newsgauge.llm.jaccard_join import keep_one_per_class
 from newsgauge.llm.personal_data import without_personal_data
 from newsgauge.llm.quality_rules import judge_documents
 from newsgauge.llm.queries import pack_documents
-from newsgauge.sources.scratch import scratch_folder, scratch_scope
+from newsgauge.sources.files import TemporaryFolder
+from newsgauge.sources.scratch import scratch_scope, shared_root
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,12 +60,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents, each result being written and read again."""
-    docs = read_corpus(spark, sf_dir)
+    """Apply the stages to a folder's documents.
+
+    Each result is written to shared scratch space, read again, and kept until the next is safe.
+    """
+    docs, previous = read_corpus(spark, sf_dir), None
     for name, stage in STAGES:
-        folder = scratch_folder(spark, name)
+        folder = TemporaryFolder(spark, shared_root(spark), f"newsgauge-{name}")
         with scratch_scope():
             result = stage(spark, docs, sf_dir)
-            result.write.mode("append").parquet(folder)
-        docs = spark.read.schema(result.schema).parquet(folder)
+            result.write.mode("append").parquet(folder.uri)
+        if previous:
+            previous.release()
+        docs, previous = spark.read.schema(result.schema).parquet(folder.uri), folder
     return docs
