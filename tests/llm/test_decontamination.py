@@ -58,11 +58,11 @@ def test_the_latent_space_holds_nearly_as_much_as_the_exact_one(spark):
 
 
 def test_the_report_flags_exactly_the_documents_that_quote_an_item(spark, large_dir):
-    items = stored(large_dir, BENCHMARK, "item_id", "text")
-    quoted = {
-        doc_id: [item_id for item_id, item in items if item in text]
-        for doc_id, text in stored(large_dir, DOCUMENTS, "doc_id", "text")
-    }
+    items, texts = (
+        [(number, text.upper()) for number, text in stored(large_dir, table, key, "text")]
+        for table, key in ((BENCHMARK, "item_id"), (DOCUMENTS, "doc_id"))
+    )
+    quoted = {doc_id: [n for n, item in items if item in text] for doc_id, text in texts}
     report = contamination_report(spark, large_dir).collect()
     assert sum(map(bool, quoted.values())) > 100 and len(report) == len(quoted)
     assert all(row.contaminated == bool(row.item_ids) for row in report)
