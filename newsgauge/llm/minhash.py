@@ -27,7 +27,7 @@ class MinHash:
 
     A pair is dropped when its posterior chance of reaching the threshold is below ``tolerance``
     (Satuluri and Parthasarathy, "Bayesian Locality Sensitive Hashing for Fast Similarity Search",
-    2012). For a pair exactly at the threshold, the risk is some tens of times that.
+    2012). For a pair exactly at the threshold, the risk is about ten times that.
     """
 
     threshold: float
@@ -47,7 +47,8 @@ class MinHash:
 
     def sketch(self, hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """One row of ``N_HASHES`` values for each set of well-mixed hashes. No set is empty."""
-        members = hashes.astype(np.uint32)
+        # Odd, because a zero would be the smallest under every multiplier.
+        members = hashes.astype(np.uint32) | 1
         permuted = np.empty_like(members)
         minima = [
             np.minimum.reduceat(np.multiply(members, multiplier, out=permuted), offsets[:-1])

@@ -86,7 +86,7 @@ def test_pruning_drops_unlike_pairs_and_keeps_those_at_the_threshold():
     assert n_surviving(80) == n_pairs and n_surviving(60) < 0.01 * n_pairs
     fewest = minhash.fewest_equal[0]
     just_below, enough = minhash.posterior(np.array([fewest - 1, fewest]), 24)
-    assert just_below < 1e-5 <= enough
+    assert just_below < minhash.tolerance <= enough
 
 
 def test_exactly_one_row_of_each_class_stays_whatever_the_ids(spark):
