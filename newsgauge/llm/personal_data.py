@@ -21,6 +21,8 @@ CHARS_BEFORE, CHARS_AFTER = 40, 20
 
 # Words that introduce numbers which identify a thing, not a person.
 IMPERSONAL_WORDS = "order|invoice|serial|tracking|version|isbn|sku|part"
+CARD_WORDS = "card|credit|debit|visa|mastercard|amex|carte|tarjeta|karte"
+PHONE_WORDS = "phone|telephone|tel|mobile|call|fax"
 
 
 def _n_digits(value: Column) -> Column:
@@ -110,6 +112,8 @@ _IBAN = "|".join(
     f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
     for length, countries in IBAN_LENGTHS.items()
 )
+_CARD = "(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3})"
+_LOCAL_PHONE = r"(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}"
 
 # Repeats are possessive and start only where a run does. That finds the same spans, but in linear
 # time and without recursion, however long a run of digits or letters is.
@@ -135,7 +139,7 @@ DETECTORS = (
         r"[0-9](?:[ -]?[0-9]){12,}+",
         _is_card,
         0.7,
-        "card|credit|debit|visa|mastercard|amex|carte|tarjeta|karte",
+        CARD_WORDS,
         certain=True,
     ),
     Detector(
@@ -143,7 +147,7 @@ DETECTORS = (
         r"\+[0-9][ ().0-9-]+[0-9]",
         lambda value: _n_digits(value).between(9, 15),
         0.65,
-        "phone|telephone|tel|mobile|call|fax",
+        PHONE_WORDS,
         certain=True,
     ),
     Detector("iban", rf"\b(?:{_IBAN})\b", passes_mod_97, 0.9, "iban|account|bank|transfer"),
@@ -164,10 +168,25 @@ DETECTORS = (
     Detector("routing", r"(?<![\w-])[0-9]{9}(?![\w-])", passes_routing_check, 0.3, "routing|aba"),
     Detector(
         "local_phone",
-        r"(?<![\w+-]|[0-9] )(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![\w-])",
+        rf"(?<![\w+-]|\+1[ .]){_LOCAL_PHONE}(?![\w-])",
         lambda value: value.rlike(r"^\(?[2-9]"),
-        0.4,
-        "phone|telephone|tel|mobile|call|fax",
+        0.55,
+        PHONE_WORDS,
+    ),
+    # Next to another number, the greedy patterns above take in both and then fail their check.
+    Detector(
+        "adjacent_card",
+        rf"(?<=[0-9][ -]){_CARD}(?![0-9])|(?<![0-9]){_CARD}(?=[ -][0-9])",
+        _is_card,
+        0.55,
+        CARD_WORDS,
+    ),
+    Detector(
+        "adjacent_phone",
+        rf"\+(?:1[ .-]?{_LOCAL_PHONE}|[0-9]{{9,15}})(?=[ ().-]++[0-9])",
+        lambda value: F.lit(True),
+        0.55,
+        PHONE_WORDS,
     ),
 )
 CERTAIN_KINDS = tuple(detector.kind for detector in DETECTORS if detector.certain)

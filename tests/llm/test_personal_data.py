@@ -69,6 +69,7 @@ def test_checksums_confirm_context_decides_and_overlaps_are_redacted_once(spark)
         "is 219-09-9999": "is [SSN]",
         "SIN: 046 454 286": "SIN: [SIN]",
         "011000015 (routing)": "[ROUTING] (routing)",
+        "+1 (212) 555-0101 4111111111111111 10.0.0.1": "[ADJACENT_PHONE] [ADJACENT_CARD] [IP]",
         "Call (212) 555-0101": "Call [LOCAL_PHONE]",
         "\ufeff\U0001f600 4111111111111111@x.y\ufeff 1.2.3.4": "\ufeff\U0001f600 [CARD]\ufeff [IP]",
         "é a@b.c " * 30_000: "é [EMAIL] " * 30_000,
