@@ -164,6 +164,20 @@ def discovery_levels(candidates: DataFrame, rate: float) -> dict[str, int]:
     return dict(accepted.groupBy("band").agg(F.min("level")).collect())
 
 
+def _other_extents(discovered: Column, known: Column) -> Column:
+    """The discovered spans that are not known ones. As numbers, Spark compares them by hashing."""
+
+    def as_number(one: Column) -> Column:
+        return F.shiftleft(one["start"].cast("long"), 32) + one["end"]
+
+    def as_span(number: Column) -> Column:
+        start, end = F.shiftright(number, 32).cast("int"), (number % 2**32).cast("int")
+        return span("random", F.struct(start.alias("start"), end.alias("end")))
+
+    extents = (F.transform(spans, as_number) for spans in (discovered, known))
+    return F.transform(F.array_except(*extents), as_span)
+
+
 def _by_start(spans: Column) -> Column:
     def keyed(one: Column) -> Column:
         place = F.array_position(F.lit(list(KINDS)), one["kind"])
@@ -198,7 +212,5 @@ def find_secrets(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> DataFra
     discovered = F.filter(
         "candidates", lambda one: one["level"] >= F.try_element_at(needed, one["band"])
     )
-    added = F.array_except(
-        *(F.transform(spans, lambda one: span("random", one)) for spans in (discovered, "known"))
-    )
+    added = _other_extents(discovered, F.col("known"))
     return scanned.select("doc_id", _by_start(F.concat("known", added)).alias("spans"))

@@ -90,3 +90,13 @@ def test_equal_evidence_is_a_discovery_only_where_it_is_not_expected_by_chance(s
 
 def test_no_documents_give_no_rows(spark):
     assert find_secrets(documents(spark, [])).collect() == []
+
+
+def test_a_text_full_of_keys_lists_each_once(spark):
+    dice = Random(18)
+    keys = [f"{dice.getrandbits(256):064x} {dice.getrandbits(256):064X}" for _ in range(5000)]
+    [row] = find_secrets(documents(spark, [(1, " ".join(keys))])).collect()
+    whole_keys = [one for one in row.spans if one.end - one.start == 64]
+    kinds = Counter(one.kind for one in whole_keys)
+    assert kinds["hex"] == 5000 >= kinds["random"] > 4500
+    assert all(one.start % 130 == 65 * (one.kind == "random") for one in whole_keys)
