@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from newsgauge.operators.columns import union_all
 from newsgauge.operators.joins import skew_join, without_matches, would_broadcast
-from newsgauge.sources.scratch import materialize, materialize_counted, materialize_with
+from newsgauge.sources.scratch import iterate, materialize, materialize_counted, materialize_with
 
 # A node's outgoing links are dealt into shards of about this size, which different tasks handle.
 LINKS_PER_SHARD = 50_000
@@ -144,21 +144,23 @@ def _pass_scores(
         "node", "pmod(hash(b), shards) AS shard", "b", "weight / weight_out AS share"
     )
     routes = (routes if would_broadcast(nodes) else routes.repartition("node", "shard")).persist()
+
+    def pass_once(scores: DataFrame) -> DataFrame:
+        senders = scores.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
+        sent = routes.join(senders, ["node", "shard"])
+        received, totals = materialize_with(
+            scores.selectExpr("node", "shards", "0D AS amount")
+            .union(sent.selectExpr("b", "0", "score * share"))
+            .groupBy("node")
+            .agg(F.expr("max(shards) AS shards"), F.expr("sum(amount) AS amount")),
+            passed_on=F.sum("amount"),
+        )
+        # Whatever did not travel along a link is shared out equally.
+        even_share = (1 - damping * totals["passed_on"]) / n_nodes
+        score = f"{even_share}D + {damping}D * amount AS score"
+        return received.selectExpr("node", "shards", score)
+
     try:
-        for _ in range(iterations):
-            senders = scores.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
-            sent = routes.join(senders, ["node", "shard"])
-            received, totals = materialize_with(
-                scores.selectExpr("node", "shards", "0D AS amount")
-                .union(sent.selectExpr("b", "0", "score * share"))
-                .groupBy("node")
-                .agg(F.expr("max(shards) AS shards"), F.expr("sum(amount) AS amount")),
-                passed_on=F.sum("amount"),
-            )
-            # Whatever did not travel along a link is shared out equally.
-            even_share = (1 - damping * totals["passed_on"]) / n_nodes
-            score = f"{even_share}D + {damping}D * amount AS score"
-            scores = received.selectExpr("node", "shards", score)
-        return scores
+        return iterate(pass_once, scores, iterations)
     finally:
         routes.unpersist()

@@ -11,7 +11,7 @@ import logging
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from newsgauge.model import (
@@ -45,7 +45,7 @@ from newsgauge.quality.gates import dimension_gate
 from newsgauge.session import run_together
 from newsgauge.sources.database import Database
 from newsgauge.sources.delimited import read_prefix, read_text, write_text
-from newsgauge.sources.scratch import materialize, materialize_counted, materialize_with
+from newsgauge.sources.scratch import materialize, materialize_with
 from newsgauge.sources.tables import ByDimension
 from newsgauge.sources.warehouse import IMPORTED, Warehouse
 
@@ -172,9 +172,9 @@ def store_loads(
     """Replace all that some loads stored, held or released before; say how many rows are held."""
 
     def hold() -> int:
-        rows, n_rows = materialize_counted(held.select(*HELD_FACTS.columns, LOAD_ID))
-        warehouse.replace_loads(HELD_FACTS, rows, loads)
-        return n_rows
+        counted = Observation()
+        warehouse.replace_loads(HELD_FACTS, held.observe(counted, F.expr("count(*) AS n")), loads)
+        return counted.get["n"]
 
     own = set(loads)
     releases = [id_ for id_ in warehouse.loads(EVENT_FACT) if id_.rpartition(RELEASED)[0] in own]

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -29,7 +29,8 @@ def shared_root(spark: SparkSession) -> str:
         return root
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="newsgauge-"))
+    local_folder = TemporaryFolder(spark, f"file:{tempfile.gettempdir()}", "newsgauge")
+    context.setCheckpointDir(local_folder.uri)
     return context.getCheckpointDir()
 
 
@@ -41,18 +42,32 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Release the scratch folders made inside the block, so a long-running job doesn't pile up."""
+def scratch_scope() -> Iterator[list[TemporaryFolder]]:
+    """Release the scratch folders made inside the block, so a long-running job doesn't pile up.
+
+    A folder that is taken out of the given list outlives the block.
+    """
     made: list[TemporaryFolder] = []
     outer = _made_in_scope.set(made)
     try:
-        yield
+        yield made
     finally:
         _made_in_scope.reset(outer)
         for folder in made:
             folder.release()
 
 
+def iterate(step: Callable[[DataFrame], DataFrame], rows: DataFrame, times: int) -> DataFrame:
+    """Apply a step that materializes its result, keeping only the latest step's scratch folders."""
+    latest: list[TemporaryFolder] = []
+    for _ in range(times):
+        with scratch_scope() as made:
+            rows = step(rows)
+            made[:], latest = latest, made[:]
+    _made_in_scope.get([]).extend(latest)
+    return rows
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a scratch table, and read them from there."""
     spark = rows.sparkSession

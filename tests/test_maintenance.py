@@ -170,6 +170,18 @@ def test_a_scope_releases_only_the_scratch_made_inside_it(spark):
     assert outside.parent == Path(urlparse(scratch.shared_root(spark)).path)
 
 
+def test_an_iteration_keeps_only_its_last_table(spark):
+    files = []
+
+    def step(rows):
+        written = scratch.materialize(rows.selectExpr("id + 1 AS id"))
+        files.append(Path(urlparse(written.inputFiles()[0]).path))
+        return written
+
+    assert_same_rows(scratch.iterate(step, spark.range(1), 3), [(3,)])
+    assert [file.exists() for file in files] == [False, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings: dict):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
