@@ -12,11 +12,13 @@ from __future__ import annotations
 
 import logging
 import re
+from collections import defaultdict
 from collections.abc import Sequence
+from hashlib import sha256
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsgauge.model import DELIVERIES, LOAD_ID
@@ -27,6 +29,8 @@ from newsgauge.sources.files import Folder
 from newsgauge.sources.warehouse import Warehouse
 
 _WHOLE_FOLDER = re.compile(r"(batch_date=\d{4}-\d\d-\d\d|micro_batch=[\w-]+)(/|$)")
+# ``monotonically_increasing_id`` counts a task's rows in its lower 33 bits.
+_IDS_PER_TASK = 1 << 33
 
 _log = logging.getLogger(__name__)
 
@@ -63,39 +67,31 @@ def waiting_deliveries(staging: Folder) -> list[str]:
     return sorted({*map(delivery_of, found), *folders} - {*map(delivery_of, hidden), *unfinished})
 
 
-def file_load_ids(lines: DataFrame) -> DataFrame:
-    """Each file's ``(path, load_id)``: the end of its name, and a digest of its path and content.
+def file_load_ids(lines: DataFrame) -> dict[str, str]:
+    """Each file's load id by its path: the end of its name, and a digest of its path and content.
 
     The digest sums line hashes, plainly and weighted by line number. So it sees the order of the
-    lines, and yet is the same however many tasks share a large file.
+    lines, and yet is the same however many tasks share a large file. Tasks report only their sums.
     """
-    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    digest = "left(sha2(concat_ws(' ', n, plain, weighted, path), 256), 24)"
-    return (
-        lines.selectExpr(
-            "path",
-            "block",
-            "cast(xxhash64(line) AS decimal(19)) AS hash",
-            "cast(monotonically_increasing_id() % 8589934592 AS decimal(10)) AS row",
-        )
-        .groupBy("path", "block")
-        .agg(
-            F.expr("count(*) AS n"),
-            F.expr("sum(hash) AS plain"),
-            F.expr("sum(hash * row) - min(row) * sum(hash) AS weighted"),
-        )
-        .withColumn("lines_before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
-        .groupBy("path")
-        .agg(
-            F.expr("sum(n) AS n"),
-            F.expr("sum(plain) AS plain"),
-            F.expr("sum(weighted + lines_before * plain) AS weighted"),
-        )
-        .selectExpr(
-            "path",
-            f"regexp_replace(right(path, 60), r'[^\\w.-]', '_') || '@' || {digest} AS {LOAD_ID}",
-        )
+    numbered = lines.selectExpr(
+        "path",
+        "block",
+        "cast(xxhash64(line) AS decimal(19)) AS hash",
+        f"cast(monotonically_increasing_id() % {_IDS_PER_TASK} AS decimal(10)) AS row",
     )
+    sums = ("count(*)", "sum(hash)", "sum(hash * row)", "min(row)")
+    blocks = numbered.groupBy("path", "block").agg(*map(F.expr, sums)).collect()
+    totals = defaultdict(lambda: [0, 0, 0])
+    for path, _, *block in sorted(blocks):
+        (n_lines, plain, weighted, first_row), file = map(int, block), totals[path]
+        renumbered = weighted + (file[0] - first_row) * plain
+        totals[path] = [file[0] + n_lines, file[1] + plain, file[2] + renumbered]
+
+    def load_id(path: str) -> str:
+        digest = sha256(f"{totals[path]} {path}".encode()).hexdigest()
+        return f"{re.sub('[^A-Za-z0-9.-]', '_', path[-60:])}@{digest[:24]}"
+
+    return {path: load_id(path) for path in totals}
 
 
 def new_lot(
@@ -114,13 +110,22 @@ def new_lot(
         parts.append(read_lines(spark, staging.uri, folders).withColumn(LOAD_ID, load_id))
     if files:
         lines = read_lines(spark, staging.uri, files) if lines is None else lines
-        unknown = file_load_ids(lines).join(warehouse.read(DELIVERIES), LOAD_ID, "left_anti")
-        if new := dict(unknown.select("path", LOAD_ID).collect()):
+        found = file_load_ids(lines)
+        known = on_record(warehouse, LOAD_ID, list(found.values()))
+        if new := {path: load_id for path, load_id in found.items() if load_id not in known}:
             load_ids |= new
             parts.append(lookup_join(lines, _as_rows(spark, new).toDF("path", LOAD_ID), "path"))
     return Lot(load_ids, union_all(parts).drop("block")) if parts else None
 
 
+def on_record(warehouse: Warehouse, column: str, values: list[str]) -> set[str]:
+    """Those of some names or load ids that the record of deliveries has."""
+    if not warehouse.holds(DELIVERIES):
+        return set()
+    recorded = warehouse.read(DELIVERIES).select(column).where(F.col(column).isin(values))
+    return {value for (value,) in recorded.distinct().collect()}
+
+
 def record_lot(warehouse: Warehouse, lot: Lot) -> None:
     """Enter a lot in the lasting record of deliveries."""
     taken = _as_rows(warehouse.spark, lot.load_ids).withColumn("taken_at", F.current_timestamp())

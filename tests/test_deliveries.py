@@ -74,7 +74,7 @@ def test_hidden_files_are_reported_and_incomplete_folders_wait(spark, tmp_path,
 def test_a_files_id_sees_the_order_of_lines_but_not_how_tasks_split_them(spark, settings, tmp_path):
     def load_id(lines: list[str]) -> str:
         write_lines(tmp_path / "run.csv", lines)
-        return dict(file_load_ids(read_lines(spark, str(tmp_path))).collect())["run.csv"]
+        return file_load_ids(read_lines(spark, str(tmp_path)))["run.csv"]
 
     lines = [f"line {number}" for number in range(500)]
     whole = load_id(lines)
