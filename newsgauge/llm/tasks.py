@@ -53,8 +53,15 @@ def map_batches(
     rows: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
     """``mapInArrow``, for work that uses this library."""
+
+    def work_and_tidy(batches: Batches) -> Batches:
+        yield from work(batches)
+        # The process goes on to other tasks, and would keep the memory of its largest batches.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
     ship_library(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(work_and_tidy, schema)
 
 
 def carrying(rows: DataFrame, names: Sequence[str], added: str) -> StructType:

@@ -117,7 +117,7 @@ def count_prefix_tokens(docs: DataFrame, model_path: str) -> DataFrame:
         texts_of(docs, "doc_id"),
         lambda texts: {"text": texts, "prefix_tokens": _counter(model.value).counts(texts)},
         "text string, prefix_tokens array<int>",
-        TOKENIZED_BYTES // 2,
+        TOKENIZED_BYTES,
     )
 
 

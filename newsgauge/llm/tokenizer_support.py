@@ -7,14 +7,16 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
-from newsgauge.llm.arrays import binaries
+from newsgauge.llm.arrays import binaries, bytes_of
+from newsgauge.llm.words import hash_runs
 
 MAX_TOKENIZER_BYTES = 64 << 20
 # Texts are tokenized in pieces of this size. Larger ones use the remembered words more cheaply.
-TOKENIZED_BYTES = 8 << 20
+TOKENIZED_BYTES = 1 << 20
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -33,18 +35,21 @@ def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast:
 class SegmentMemo:
     """Applies a function from segments of text to lists of integers, remembering its results.
 
-    Beyond ``capacity`` segments, the latest are forgotten; those met first are mostly the common
-    ones. A forgotten segment is computed again, so the capacity never changes a result.
+    It keeps the first ``capacity`` segments that it meets, which include the common ones, in Arrow
+    arrays with a hash index: about 70 bytes each. Any other segment is computed each time, and a
+    hit is confirmed by its text, so neither the capacity nor a collision changes a result.
     """
 
-    _SEGMENTS_PER_CALL = 10_000
+    _SEGMENTS_PER_CALL = 2000
 
     def __init__(
-        self, compute: Callable[[list[str]], Sequence[Sequence[int]]], capacity: int = 800_000
+        self, compute: Callable[[list[str]], Sequence[Sequence[int]]], capacity: int = 600_000
     ):
         self._compute, self._capacity = compute, capacity
-        self._segments = pa.array([], pa.binary())
-        self._results = pa.array([], pa.list_(pa.int32()))
+        # Place 0 has the empty segment, which never occurs. Unused slots point there.
+        self._place_of_slot = np.zeros(8 * capacity, np.int32)
+        self._segments = pa.array([b""])
+        self._results = pa.array([[]], pa.list_(pa.int32()))
 
     def apply(
         self, data: np.ndarray, offsets: np.ndarray, cut_before: np.ndarray
@@ -57,14 +62,27 @@ class SegmentMemo:
         return results.values.to_numpy(), results.offsets.to_numpy()[bounds.searchsorted(offsets)]
 
     def _look_up(self, segments: pa.Array) -> pa.ListArray:
-        n_known = len(self._segments)
-        numbered = pa.concat_arrays([self._segments, segments]).dictionary_encode()
-        unknown = numbered.dictionary[n_known:].cast(pa.string())
-        parts = [self._results]
-        for start in range(0, len(unknown), self._SEGMENTS_PER_CALL):
-            some = unknown[start : start + self._SEGMENTS_PER_CALL].to_pylist()
-            parts.append(pa.array(self._compute(some), self._results.type))
-        results = pa.concat_arrays(parts)
-        self._segments = numbered.dictionary[: self._capacity]
-        self._results = results[: self._capacity]
-        return results.take(numbered.indices[n_known:])
+        numbered = segments.dictionary_encode()
+        distinct = numbered.dictionary
+        data, offsets = bytes_of(distinct)
+        slots = hash_runs(data, offsets[:-1], np.diff(offsets)) % len(self._place_of_slot)
+        places = self._place_of_slot[slots]
+        known = pc.equal(self._segments.take(places), distinct).to_numpy(zero_copy_only=False)
+
+        unknown = distinct.filter(~known)
+        starts = range(0, len(unknown), self._SEGMENTS_PER_CALL)
+        calls = (unknown[at : at + self._SEGMENTS_PER_CALL].cast(pa.string()) for at in starts)
+        computed = [pa.array(self._compute(some.to_pylist()), self._results.type) for some in calls]
+        results = pa.concat_arrays([*computed, self._results.take(places[known])])
+        self._remember(unknown, results, slots[~known])
+        place_in_results = np.where(known, len(unknown) + np.cumsum(known), np.cumsum(~known)) - 1
+        return results.take(place_in_results[numbered.indices.to_numpy()])
+
+    def _remember(self, segments: pa.Array, results: pa.Array, slots: np.ndarray) -> None:
+        room = self._capacity + 1 - len(self._segments)
+        new = np.flatnonzero(self._place_of_slot[slots] == 0)[:room]
+        if len(new):
+            self._place_of_slot[slots[new]] = len(self._segments) + np.arange(len(new))
+            self._segments = pa.concat_arrays([self._segments, segments.take(new)])
+            self._results = pa.concat_arrays([self._results, results.take(new)])
+            pa.default_memory_pool().release_unused()

@@ -50,10 +50,10 @@ def split_words(texts: pa.Array, inside: Callable[[np.ndarray], np.ndarray] = no
     data, text_offsets = bytes_of(ended)
     edges = np.flatnonzero(np.diff(inside(data), prepend=False))
     starts, lengths = edges[::2].copy(), edges[1::2] - edges[::2]
-    return Words(_hash_runs(data, starts, lengths), lengths, np.searchsorted(starts, text_offsets))
+    return Words(hash_runs(data, starts, lengths), lengths, np.searchsorted(starts, text_offsets))
 
 
-def _hash_runs(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def hash_runs(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Hash runs of bytes eight at a time. Most words need only the first step."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     eight_from = np.ndarray(len(data), "<u8", padded, strides=(1,))
