@@ -2,9 +2,11 @@
 
 1. Exact copies are folded into one *node* per distinct text.
 2. Nodes that share a band of their MinHash sketches meet in that band's *bucket*.
-3. In each bucket, sketches are compared step by step, and pairs that can hardly reach the threshold
-   are dropped.
-4. The nodes that are left are compared exactly, by their whole texts.
+3. In a crowd of alike nodes, those close to its consensus are a *clique*: by the triangle
+   inequality they are all linked, so they are never compared with each other.
+4. In each bucket, the other pairs of sketches are compared step by step, and dropped once they can
+   hardly reach the threshold.
+5. The nodes that are left are compared exactly, by their whole texts.
 
 No pair ever becomes a row. A large bucket is cut into parts, and a task screens one *tile* of two
 parts. Alike nodes are put in the same *block*, so screening only says which blocks a node must be
@@ -24,14 +26,19 @@ from pyspark.sql import functions as F
 
 from newsgauge.llm.arrays import binaries, bytes_of, expand, run_offsets, slices_by_weight
 from newsgauge.llm.corpus import as_table, texts_of, whole_text, without_keys
-from newsgauge.llm.minhash import N_HASHES, MinHash, jaccard_matrix
+from newsgauge.llm.minhash import N_HASHES, MinHash, jaccard_matrix, similarity_to_consensus
 from newsgauge.llm.tasks import PIECE_BYTES, Batches, map_batches, map_texts, whole_groups
 from newsgauge.llm.words import shingles, split_words
 from newsgauge.operators.graph import connected_components
 from newsgauge.operators.joins import lookup_join
+from newsgauge.operators.ranking import top_per_group
 from newsgauge.sources.scratch import materialize, materialize_with
 
 PAIRS_AT_ONCE = 200_000
+# A crowd's consensus is the shingles that most of this many of its texts have.
+CONSENSUS_TEXTS = 5
+# A crowd is anything above this part of a block, and is measured in lots of that size.
+CROWD_SHARE = 1 / 8
 
 
 @dataclass(frozen=True)
@@ -49,6 +56,11 @@ class JoinSettings:
     block_nodes: int = 512
     block_shingles: int = 500_000
 
+    def blocks_filled(self) -> Column:
+        """Aggregate: how many blocks a group of nodes would fill."""
+        by_size = F.sum("n_shingles") / self.block_shingles
+        return F.greatest(F.count("*") / self.block_nodes, by_size)
+
 
 def _text_digest() -> Column:
     return F.unhex(F.md5(whole_text()))
@@ -64,8 +76,11 @@ def _sketch_documents(texts: DataFrame, minhash: MinHash, width: int) -> DataFra
     return map_texts(texts, compute, "n_shingles long, sketch binary")
 
 
-def _suspects(nodes: DataFrame, minhash: MinHash, settings: JoinSettings) -> DataFrame:
-    """The nodes that share a bucket, each with those ``buckets`` and its ``block``."""
+def _suspects(nodes: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """The nodes that share a bucket, each with its ``text``, those ``buckets`` and its ``home``.
+
+    The home is the first node of all those buckets, on which alike nodes mostly agree.
+    """
     n_bytes = minhash.band_size * minhash.value_type.itemsize
     bands = f"explode(sequence(0, {N_HASHES // minhash.band_size - 1})) AS band"
     members = nodes.selectExpr("node", "sketch", bands).selectExpr(
@@ -73,35 +88,113 @@ def _suspects(nodes: DataFrame, minhash: MinHash, settings: JoinSettings) -> Dat
     )
     shared = materialize(
         members.groupBy("bucket")
-        .agg(F.count("*").alias("size"), F.min("node").alias("hub"))
+        .agg(F.count("*").alias("size"), F.min("node").alias("first"))
         .where("size > 1")
-        .selectExpr("bucket", "hub", f"ceil(size / {settings.part_nodes}) AS n_parts")
     )
-    suspects = materialize(
+    sharing = materialize(
         lookup_join(members, shared, "bucket")
         .groupBy("node")
-        .agg(F.expr("min(hub) AS home"), F.expr("collect_list(struct(bucket, n_parts)) AS buckets"))
+        .agg(F.expr("min(first) AS home"), F.expr("collect_list(struct(bucket, size)) AS buckets"))
     )
-    suspects = materialize(lookup_join(nodes, suspects, "node"))
-    load = f"count(*) / {settings.block_nodes}, sum(n_shingles) / {settings.block_shingles}"
-    crowded = materialize(
-        suspects.groupBy("home")
-        .agg(F.expr(f"ceil(greatest({load})) AS n_blocks"))
-        .where("n_blocks > 1")
+    original = F.expr("struct(first_id AS doc_id, digest)")
+    described = lookup_join(nodes, sharing, "node").withColumn("original", original)
+    wanted = materialize(described.select("original", "node"))
+    originals = texts.selectExpr("struct(doc_id, digest) AS original", "text")
+    fetched = lookup_join(originals, wanted, "original").drop("original").dropDuplicates(["node"])
+    return materialize(fetched.join(described.drop("original"), "node"))
+
+
+def _cliques(suspects: DataFrame, settings: JoinSettings) -> DataFrame:
+    """For each ``node`` of a clique: the ``clique``'s first node, and its ``n_links`` inside it.
+
+    One less the similarity is a metric. So two sets that each lie within half the allowed distance
+    of a third are linked, whichever set that third one is.
+    """
+
+    def near_consensus(batches: Batches) -> Batches:
+        for rows, lots in whole_groups(batches, ["home", "lot"]):
+            for lot in (rows[start:stop] for start, stop in zip(lots, lots[1:])):
+                hashes, offsets = shingles(split_words(lot["text"]), settings.shingle_words)
+                votes = lot["votes"].to_numpy(zero_copy_only=False)
+                near = 2 * similarity_to_consensus(hashes, offsets, votes) > 1 + settings.threshold
+                yield lot.select(["node", "home", "copies"]).filter(near & ~votes)
+
+    n_lots = F.ceil(settings.blocks_filled() / CROWD_SHARE).alias("n_lots")
+    crowds = materialize(suspects.groupBy("home").agg(n_lots).where("n_lots > 1"))
+    crowded = lookup_join(suspects.select("node", "home", "copies", "text"), crowds, "home")
+    voters = top_per_group(crowded, ["home"], [F.xxhash64("node")], CONSENSUS_TEXTS).drop("place")
+    dealt = (
+        crowded.selectExpr("*", "false AS votes", "pmod(xxhash64(node), n_lots) AS lot")
+        .union(voters.selectExpr("*", "true", "explode(sequence(0, n_lots - 1))"))
+        .repartition("home", "lot")
+        .sortWithinPartitions("home", "lot")
     )
-    block = F.expr("xxhash64(home, pmod(xxhash64(node), coalesce(n_blocks, 1)))")
-    return lookup_join(suspects, crowded, "home", "left").withColumn("block", block)
+    members = materialize(map_batches(dealt, near_consensus, "node long, home long, copies long"))
+    totals = [F.min("node").alias("clique"), F.sum("copies").alias("size")]
+    sized = lookup_join(members, materialize(members.groupBy("home").agg(*totals)), "home")
+    return materialize(sized.selectExpr("node", "clique", "size - copies AS n_links"))
+
+
+def _in_blocks(suspects: DataFrame, cliques: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Add each node's ``clique``, if any, and its ``block``. A clique has blocks of its own."""
+    marked = lookup_join(suspects, cliques.select("node", "clique"), "node", "left")
+    grouped = marked.withColumn("family", F.expr("struct(home, clique IS NULL AS outside)"))
+    n_blocks = F.ceil(settings.blocks_filled()).alias("n_blocks")
+    large = materialize(grouped.groupBy("family").agg(n_blocks).where("n_blocks > 1"))
+    block = F.expr("xxhash64(family, pmod(xxhash64(node), coalesce(n_blocks, 1)))")
+    return lookup_join(grouped, large, "family", "left").withColumn("block", block)
+
 
+def _in_tiles(placed: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Each node in each tile ``(bucket, low, high)`` of its ``part``.
 
-def _screen(suspects: DataFrame, minhash: MinHash) -> DataFrame:
+    A bucket's largest clique has the last parts, which meet only the open ones before them. Parts
+    are made of whole blocks, so that a tile has only a few blocks to name for each node.
+    """
+    members = placed.selectExpr("node", "clique", "block", "sketch", "inline(buckets)")
+    largest = materialize(
+        members.where("clique IS NOT NULL")
+        .groupBy("bucket", "clique")
+        .count()
+        .groupBy("bucket")
+        .agg(F.max(F.struct("count", "clique")).alias("largest"))
+    )
+    spot = "xxhash64(bucket, block)"
+    return (
+        lookup_join(members, largest, "bucket", "left")
+        .selectExpr(
+            "*",
+            "coalesce(clique = largest.clique, false) AS closed",
+            f"ceil(coalesce(largest.count, 0) / {settings.part_nodes}) AS n_closed",
+            f"ceil((size - coalesce(largest.count, 0)) / {settings.part_nodes}) AS n_open",
+        )
+        .where("n_open > 0")
+        .selectExpr(
+            "*",
+            f"if(closed, n_open + pmod({spot}, n_closed), pmod({spot}, n_open)) AS part",
+            "explode(sequence(0, n_open + if(closed, 0, n_closed) - 1)) AS other",
+        )
+        .selectExpr(
+            "bucket",
+            "least(part, other) AS low",
+            "greatest(part, other) AS high",
+            "part",
+            "node",
+            "coalesce(clique, node) AS clique",
+            "block",
+            "sketch",
+        )
+    )
+
+
+def _screen(tiled: DataFrame, minhash: MinHash) -> DataFrame:
     """The tiles ``(low, high)`` of blocks in which each ``node`` has a pair left to verify."""
     tile = ["bucket", "low", "high"]
 
     def work(batches: Batches) -> Batches:
         for rows, tiles in whole_groups(batches, tile):
-            node, block, part, low, high = (
-                rows[name].to_numpy() for name in ("node", "block", "part", "low", "high")
-            )
+            names = ("node", "clique", "block", "part", "low", "high")
+            node, clique, block, part, low, high = (rows[name].to_numpy() for name in names)
             sketches = bytes_of(rows["sketch"])[0].view(minhash.value_type).reshape(-1, N_HASHES)
             tile_ends = np.repeat(tiles[1:], np.diff(tiles))
             parts = run_offsets(tile_ends, part)
@@ -115,21 +208,13 @@ def _screen(suspects: DataFrame, minhash: MinHash) -> DataFrame:
                 row, place = expand(n_partners[some])
                 left, right = row + some.start, first_partners[some][row] + place
                 kept = minhash.survivors(sketches, left, right)
+                kept = kept[clique[left[kept]] != clique[right[kept]]]
                 ends = np.stack([left[kept], right[kept]])
                 wanted = np.union1d(wanted, ends * len(blocks) + block_number[ends[::-1]])
             row, other = np.divmod(wanted, len(blocks))
             yield pa.record_batch({"node": node[row], "block": block[row], "other": blocks[other]})
 
-    # A part is made of whole blocks, so a tile has only a few blocks to name for each node.
-    dealt = (
-        suspects.selectExpr("node", "block", "sketch", "inline(buckets)")
-        .selectExpr("*", "pmod(xxhash64(bucket, block), n_parts) AS part")
-        .selectExpr("*", "explode(sequence(0, n_parts - 1)) AS other")
-        .selectExpr("*", "least(part, other) AS low", "greatest(part, other) AS high")
-        .select(*tile, "part", "node", "block", "sketch")
-        .repartition(*tile)
-        .sortWithinPartitions(*tile, "part")
-    )
+    dealt = tiled.repartition(*tile).sortWithinPartitions(*tile, "part")
     return (
         map_batches(dealt, work, "node long, block long, other long")
         .distinct()
@@ -154,7 +239,7 @@ def _verify_tiles(
     node, block, copies = (rows[name].to_numpy() for name in ("node", "block", "copies"))
     of_two = rows["low"].to_numpy() != rows["high"].to_numpy()
     hashes, offsets = shingles(split_words(rows["text"]), settings.shingle_words)
-    root, n_links, best = node.copy(), np.zeros_like(node), np.zeros(len(node))
+    root, n_links = node.copy(), np.zeros_like(node)
     for start, stop in zip(tiles, tiles[1:]):
         own, bounds = slice(start, stop), offsets[start : stop + 1]
         similarity = jaccard_matrix(hashes[bounds[0] : bounds[-1]], bounds - bounds[0])
@@ -162,13 +247,12 @@ def _verify_tiles(
             similarity *= block[own, None] != block[own]
         linked = similarity >= settings.threshold
         root[own] = node[own][_first_connected(linked)]
-        n_links[own], best[own] = linked @ copies[own], similarity.max(axis=1)
-    findings = pa.record_batch({"node": node, "root": root, "n_links": n_links, "best": best})
-    return findings.filter(n_links > 0)
+        n_links[own] = linked @ copies[own]
+    return pa.record_batch({"node": node, "root": root, "n_links": n_links}).filter(n_links > 0)
 
 
 def _verify(requests: DataFrame, settings: JoinSettings) -> DataFrame:
-    """For each ``node`` and tile: its ``n_links``, ``best`` similarity and connected ``root``."""
+    """For each ``node`` and tile: its ``n_links`` there, and a ``root`` that it is connected to."""
 
     def work(batches: Batches) -> Batches:
         for rows, tiles in whole_groups(batches, ["low", "high"]):
@@ -178,28 +262,14 @@ def _verify(requests: DataFrame, settings: JoinSettings) -> DataFrame:
                 yield _verify_tiles(rows[bounds[0] : bounds[-1]], bounds - bounds[0], settings)
 
     dealt = requests.repartition("low", "high").sortWithinPartitions("low", "high", "node")
-    return map_batches(dealt, work, "node long, root long, n_links long, best double")
-
-
-def _with_texts(requests: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add the ``text`` and number of ``copies`` of each requested node."""
-    named = nodes.selectExpr("node", "copies", "struct(first_id AS doc_id, digest) AS original")
-    wanted = materialize(named.join(requests.select("node").distinct(), "node"))
-    originals = texts.selectExpr("struct(doc_id, digest) AS original", "text")
-    fetched = lookup_join(originals, wanted, "original").drop("original").dropDuplicates(["node"])
-    return fetched.join(requests, "node")
+    return map_batches(dealt, work, "node long, root long, n_links long")
 
 
 def _classes(findings: DataFrame, nodes: DataFrame) -> DataFrame:
     """By ``digest``, the links and the class of each text that has a copy or a near copy."""
-    anchored = materialize(
-        findings.groupBy("node").agg(
-            F.min("root").alias("anchor"),
-            F.sum("n_links").alias("n_near"),
-            F.max("best").alias("best"),
-        )
-    )
-    # Most classes lie within one tile. Only nodes that are in several can join their roots.
+    per_node = [F.min("root").alias("anchor"), F.sum("n_links").alias("n_near")]
+    anchored = materialize(findings.groupBy("node").agg(*per_node))
+    # Most classes lie within one tile or clique. Only nodes that are in several join their roots.
     bridges = findings.join(anchored, "node").selectExpr("root AS a", "anchor AS b")
     components = connected_components(bridges).withColumnRenamed("node", "anchor")
     placed = lookup_join(anchored, materialize(components), "anchor", "left")
@@ -212,7 +282,6 @@ def _classes(findings: DataFrame, nodes: DataFrame) -> DataFrame:
             "struct(first_id IS NULL AS unnamed, first_id, digest) AS rank",
             "coalesce(component, anchor, node) AS component",
             "coalesce(n_near, 0) + copies - 1 AS n_links",
-            "if(copies > 1, 1D, best) AS best_similarity",
         )
     )
     leaders = materialize(
@@ -225,7 +294,6 @@ def _classes(findings: DataFrame, nodes: DataFrame) -> DataFrame:
         "leader.first_id AS class_id",
         "class_size",
         "n_links",
-        "best_similarity",
         "leader.digest = digest AS leading_text",
     )
 
@@ -242,8 +310,12 @@ def _join(docs: DataFrame, settings: JoinSettings) -> DataFrame:
         .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    requests = materialize(_screen(_suspects(nodes, minhash, settings), minhash))
-    findings = materialize(_verify(_with_texts(requests, nodes, texts), settings))
+    suspects = _suspects(nodes, texts, minhash)
+    cliques = _cliques(suspects, settings)
+    tiled = _in_tiles(_in_blocks(suspects, cliques, settings), settings)
+    requests = materialize(_screen(tiled, minhash))
+    with_texts = lookup_join(suspects.select("node", "copies", "text"), requests, "node")
+    findings = materialize(_verify(with_texts, settings).union(cliques))
     classes = materialize(_classes(findings, nodes))
     return lookup_join(sketched.select("doc_id", "digest"), classes, "digest", "left").selectExpr(
         "doc_id",
@@ -251,7 +323,6 @@ def _join(docs: DataFrame, settings: JoinSettings) -> DataFrame:
         "if(class_size IS NULL, doc_id, class_id) AS class_id",
         "coalesce(class_size, 1) AS class_size",
         "coalesce(n_links, 0) AS n_links",
-        "best_similarity",
         "class_size IS NULL OR (leading_text AND doc_id <=> class_id) AS is_representative",
     )
 
@@ -261,8 +332,8 @@ def link_near_copies(docs: DataFrame, settings: JoinSettings = JoinSettings()) -
 
     Two rows are linked if the Jaccard similarity of their sets of shingles is at least the
     threshold. Words are split at white space and lower-cased. Gives ``doc_id``, ``class_id`` (the
-    smallest id that a chain of links reaches), ``class_size``, ``n_links`` (exact copies included),
-    ``best_similarity`` (null without a link) and ``is_representative``.
+    smallest id that a chain of links reaches), ``class_size``, ``n_links`` (exact copies included)
+    and ``is_representative``.
 
     A text with fewer words than a shingle is one shingle, so null, empty and blank texts are copies
     of each other. Long texts are compared whole. Null ids rank last; a class of only null ids has a

@@ -92,6 +92,25 @@ class MinHash:
         return np.concatenate([*promising, undecided])
 
 
+def _memberships(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each distinct member, the sets that have it, in order, as ragged rows with offsets."""
+    order = np.argsort(hashes, kind="stable")
+    hashes, sets = hashes[order], expand(np.diff(offsets))[0][order]
+    distinct = run_offsets(hashes, sets)[:-1]
+    return sets[distinct], run_offsets(hashes[distinct])
+
+
+def similarity_to_consensus(
+    hashes: np.ndarray, offsets: np.ndarray, votes: np.ndarray
+) -> np.ndarray:
+    """Each set's exact similarity to the members that most of the sets with ``votes`` have."""
+    sets, holders = _memberships(hashes, offsets)
+    member, _ = expand(np.diff(holders))
+    agreed = 2 * np.bincount(member, votes[sets]) > votes.sum()
+    overlaps = np.bincount(sets, agreed[member])
+    return overlaps / (np.bincount(sets) + agreed.sum() - overlaps)
+
+
 def jaccard_matrix(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The exact similarity of each two of a few sets, which may list a member repeatedly.
 
@@ -99,13 +118,8 @@ def jaccard_matrix(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     are alike, and their overlaps are one small matrix product. The diagonal is left at 0.
     """
     n_sets = len(offsets) - 1
-    order = np.argsort(hashes, kind="stable")
-    hashes, sets = hashes[order], expand(np.diff(offsets))[0][order]
-    distinct = run_offsets(hashes, sets)[:-1]
-    hashes, sets = hashes[distinct], sets[distinct]
+    sets, holders = _memberships(hashes, offsets)
     sizes = np.bincount(sets, minlength=n_sets)
-
-    holders = run_offsets(hashes)
     shared = np.flatnonzero(np.diff(holders) > 1)
     shared = shared[np.argsort(sets[holders[shared]], kind="stable")]
     overlaps = np.zeros((n_sets, n_sets))

@@ -1,12 +1,14 @@
 """Near copies, against comparing all pairs. The edited texts are made up for the tests."""
 
 import re
+from collections import Counter
 from itertools import combinations
 from random import Random
 
 import numpy as np
 import pytest
 
+from newsgauge.llm import jaccard_join
 from newsgauge.llm.arrays import mix
 from newsgauge.llm.corpus import DOCUMENTS
 from newsgauge.llm.jaccard_join import JoinSettings, keep_one_per_class, link_near_copies
@@ -23,25 +25,16 @@ def classes_by_hand(rows: list[tuple], threshold: float = 0.8, width: int = 5) -
         return {" ".join(words[at : at + width]) for at in range(max(1, len(words) - width + 1))}
 
     sets = [shingles(text) for _, text in rows]
-    similarities, members = [[] for _ in rows], [{place} for place in range(len(rows))]
+    n_links, members = Counter(), [{place} for place in range(len(rows))]
     for a, b in combinations(range(len(rows)), 2):
         shared = len(sets[a] & sets[b])
-        if (similarity := shared / (len(sets[a]) + len(sets[b]) - shared)) >= threshold:
-            similarities[a].append(similarity)
-            similarities[b].append(similarity)
+        if shared / (len(sets[a]) + len(sets[b]) - shared) >= threshold:
+            n_links.update([a, b])
             if members[a] is not members[b]:
                 for place in (merged := members[a] | members[b]):
                     members[place] = merged
-    return [
-        (
-            doc_id,
-            min({rows[place][0] for place in group} - {None}, default=None),
-            len(group),
-            len(links),
-            max(links, default=None),
-        )
-        for (doc_id, _), group, links in zip(rows, members, similarities)
-    ]
+    class_ids = [min({rows[p][0] for p in group} - {None}, default=None) for group in members]
+    return [(row[0], class_ids[p], len(members[p]), n_links[p]) for p, row in enumerate(rows)]
 
 
 def edited(dice: Random, words: list[str], n_edits: int) -> list[str]:
@@ -50,8 +43,9 @@ def edited(dice: Random, words: list[str], n_edits: int) -> list[str]:
 
 
 def test_the_report_matches_a_comparison_of_all_pairs(spark, sample_dir):
-    expected = classes_by_hand(stored(sample_dir, DOCUMENTS, "doc_id", "text"))
-    assert any(0.8 <= (best or 0) < 1 for *_, best in expected)
+    rows = stored(sample_dir, DOCUMENTS, "doc_id", "text")
+    expected = classes_by_hand(rows)
+    assert len({class_id for _, class_id, *_ in expected}) < len({text for _, text in rows})
     assert_same_rows(near_copy_classes(spark, sample_dir).drop("is_representative"), expected)
 
 
@@ -74,6 +68,21 @@ def test_large_groups_cut_into_tiles_lose_no_link(spark, settings, monkeypatch,
     assert_same_rows(linked.drop("is_representative"), classes_by_hand(rows, threshold, width))
 
 
+def test_a_crowd_of_close_variants_costs_no_comparisons_among_them(spark, monkeypatch):
+    dice, verify, n_verified = Random(19), jaccard_join._verify, []
+
+    def counting(requests, settings):
+        n_verified.append(requests.count())
+        return verify(requests, settings)
+
+    monkeypatch.setattr(jaccard_join, "_verify", counting)
+    template = prose(dice, 150)
+    rows = [(number, " ".join(edited(dice, template, 1))) for number in range(10_000)]
+    linked = link_near_copies(documents(spark, rows))
+    assert_same_rows(linked.groupBy("class_id", "n_links").count(), [(0, 9999, 10_000)])
+    assert n_verified[0] < 3 * len(rows)
+
+
 def test_pruning_drops_unlike_pairs_and_keeps_those_at_the_threshold():
     minhash, n_pairs = MinHash(0.8, JoinSettings.tolerance), 3000
 
