@@ -184,15 +184,20 @@ def fit_quality_model(
     drawn by hash. The prior is counted over all rows of the half that its ranker was not fitted on.
     """
     ids = materialize(pick(trusted, "doc_id").distinct().withColumn("trusted", F.lit(True)))
-    ticketed = featured.withColumn("ticket", F.xxhash64("doc_id", "features"))
+    ticket = F.shiftrightunsigned(F.xxhash64("doc_id", "features"), 1)
+    ticketed = featured.withColumn("ticket", ticket)
     marked = lookup_join(ticketed, ids, "doc_id", "left")
+    n_rows, n_trusted = marked.agg(F.count("*"), F.count("trusted")).first()
 
-    def draw(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        drawn = rows.select("ticket", "features").orderBy("ticket").limit(sample_size).toArrow()
+    def draw(rows: DataFrame, n_tickets: int) -> tuple[np.ndarray, np.ndarray]:
+        # Only tickets that are low enough to have a chance leave their tasks.
+        hopeful = rows.where(F.col("ticket") / 2.0**63 * n_tickets < 1.2 * sample_size)
+        drawn = hopeful.select("ticket", "features").orderBy("ticket").limit(sample_size).toArrow()
         features = drawn["features"].combine_chunks().flatten().to_numpy().reshape(-1, N_FEATURES)
         return features, features[drawn["ticket"].to_numpy() % 2 == 0]
 
-    (good, even_good), (mixed, even_mixed) = draw(marked.where("trusted")), draw(ticketed)
+    good, even_good = draw(marked.where("trusted"), n_trusted)
+    mixed, even_mixed = draw(ticketed, n_rows)
     ranker = minimise_risk(even_good, even_mixed, prior=None)
     return minimise_risk(good, mixed, estimate_prior(marked.where("ticket % 2 != 0"), ranker))
 
