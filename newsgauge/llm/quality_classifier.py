@@ -170,7 +170,8 @@ def estimate_prior(marked: DataFrame, ranker: QualityModel) -> float:
     if not len(above):
         return 0.5
     of_all, of_trusted = (above / above[-1]).T
-    margin = sum(math.sqrt(math.log(40) / (2 * n_rows)) for n_rows in above[-1])
+    # Twice the 95% band of the two shares, since a score that wins by luck pulls the estimate down.
+    margin = 2 * sum(math.sqrt(math.log(40) / (2 * n_rows)) for n_rows in above[-1])
     best = np.argmin((of_all + margin) / of_trusted)
     return float(np.clip(of_all[best] / of_trusted[best], *PRIOR_LIMITS))
 
