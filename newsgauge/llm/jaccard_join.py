@@ -3,7 +3,8 @@
 1. Exact copies are folded into one *node* per distinct text.
 2. Nodes that share a band of their MinHash sketches meet in that band's *bucket*.
 3. In a crowd of alike nodes, those close to its consensus are a *clique*: by the triangle
-   inequality they are all linked, so they are never compared with each other.
+   inequality they are all linked, so they are never compared with each other. Where only the
+   classes are wanted, the looser nodes that reach the crowd's most typical one are added to it.
 4. In each bucket, the other pairs of sketches are compared step by step, and dropped once they can
    hardly reach the threshold.
 5. The nodes that are left are compared exactly, by their whole texts.
@@ -16,6 +17,7 @@ number of links and one node that it is connected to, which is all that the clas
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -104,32 +106,78 @@ def _suspects(nodes: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame
     return materialize(fetched.join(described.drop("original"), "node"))
 
 
-def _cliques(suspects: DataFrame, settings: JoinSettings) -> DataFrame:
-    """For each ``node`` of a clique: the ``clique``'s first node, and its ``n_links`` inside it.
+def _score_in_lots(
+    crowded: DataFrame, guests: DataFrame, score: Callable[..., np.ndarray], width: int
+) -> DataFrame:
+    """Each crowded ``node``, with its ``score`` in a lot that also has its crowd's ``guests``.
 
-    One less the similarity is a metric. So two sets that each lie within half the allowed distance
-    of a third are linked, whichever set that third one is.
+    ``score`` is given the shingles of a lot's texts, their offsets, and which of them are guests.
     """
 
-    def near_consensus(batches: Batches) -> Batches:
+    def work(batches: Batches) -> Batches:
         for rows, lots in whole_groups(batches, ["home", "lot"]):
             for lot in (rows[start:stop] for start, stop in zip(lots, lots[1:])):
-                hashes, offsets = shingles(split_words(lot["text"]), settings.shingle_words)
-                votes = lot["votes"].to_numpy(zero_copy_only=False)
-                near = 2 * similarity_to_consensus(hashes, offsets, votes) > 1 + settings.threshold
-                yield lot.select(["node", "home", "copies"]).filter(near & ~votes)
+                is_guest = lot["is_guest"].to_numpy(zero_copy_only=False)
+                scores = pa.array(score(*shingles(split_words(lot["text"]), width), is_guest))
+                scored = lot.select(["node", "home", "copies"]).append_column("score", scores)
+                yield scored.filter(~is_guest)
 
-    n_lots = F.ceil(settings.blocks_filled() / CROWD_SHARE).alias("n_lots")
-    crowds = materialize(suspects.groupBy("home").agg(n_lots).where("n_lots > 1"))
-    crowded = lookup_join(suspects.select("node", "home", "copies", "text"), crowds, "home")
-    voters = top_per_group(crowded, ["home"], [F.xxhash64("node")], CONSENSUS_TEXTS).drop("place")
+    sent = ["node", "home", "copies", "text"]
     dealt = (
-        crowded.selectExpr("*", "false AS votes", "pmod(xxhash64(node), n_lots) AS lot")
-        .union(voters.selectExpr("*", "true", "explode(sequence(0, n_lots - 1))"))
+        crowded.selectExpr(*sent, "false AS is_guest", "pmod(xxhash64(node), n_lots) AS lot")
+        .union(guests.selectExpr(*sent, "true", "explode(sequence(0, n_lots - 1))"))
         .repartition("home", "lot")
         .sortWithinPartitions("home", "lot")
     )
-    members = materialize(map_batches(dealt, near_consensus, "node long, home long, copies long"))
+    return materialize(map_batches(dealt, work, "node long, home long, copies long, score double"))
+
+
+def _lots(members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """For each ``home``, the ``n_lots`` that its members fill."""
+    n_lots = F.ceil(settings.blocks_filled() / CROWD_SHARE).alias("n_lots")
+    return members.groupBy("home").agg(n_lots)
+
+
+def _reaching_hubs(
+    suspects: DataFrame, close: DataFrame, hubs: DataFrame, settings: JoinSettings
+) -> DataFrame:
+    """The nodes, other than the ``close`` ones, whose links within a lot lead to a ``home``'s hub.
+
+    A loose node may share no bucket with its crowd's first node, so it tries its home's home too.
+    """
+
+    def reaches(hashes: np.ndarray, offsets: np.ndarray, is_hub: np.ndarray) -> np.ndarray:
+        first = _first_connected(jaccard_matrix(hashes, offsets) >= settings.threshold)
+        return np.isin(first, first[is_hub]).astype(float)
+
+    onward = materialize(suspects.selectExpr("node AS home", "home AS next_home"))
+    loose = lookup_join(suspects, close.select("node"), "node", "left_anti")
+    both_homes = F.expr("explode(array_distinct(array(home, next_home)))")
+    visits = lookup_join(loose, onward, "home").withColumn("home", both_homes)
+    visited = materialize(hubs.join(_lots(visits, settings), "home"))
+    crowded = lookup_join(visits, visited.drop("node"), "home")
+    guests = lookup_join(suspects.drop("home"), visited, "node")
+    reached = _score_in_lots(crowded, guests, reaches, settings.shingle_words).where("score > 0")
+    return materialize(reached.groupBy("node", "copies").agg(F.min("home").alias("home")))
+
+
+def _cliques(suspects: DataFrame, settings: JoinSettings, count_links: bool) -> DataFrame:
+    """For each ``node`` of a clique: the ``clique``'s first node, and its ``n_links`` inside it.
+
+    One less the similarity is a metric. So two sets that each lie within half the allowed distance
+    of a third are linked, whichever set that third one is.
+
+    Without ``count_links``, a clique only has to lie within one class. It then takes in the nodes
+    that reach the *hub*, the node closest to the consensus, which is in the clique if any node is.
+    """
+    crowds = materialize(_lots(suspects, settings).where("n_lots > 1"))
+    crowded = lookup_join(suspects, crowds, "home")
+    voters = top_per_group(crowded, ["home"], [F.xxhash64("node")], CONSENSUS_TEXTS)
+    measured = _score_in_lots(crowded, voters, similarity_to_consensus, settings.shingle_words)
+    members = measured.where(2 * F.col("score") > 1 + settings.threshold).drop("score")
+    if not count_links:
+        hubs = measured.groupBy("home").agg(F.expr("max(struct(score, node)).node AS node"))
+        members = members.unionByName(_reaching_hubs(suspects, members, hubs, settings))
     totals = [F.min("node").alias("clique"), F.sum("copies").alias("size")]
     sized = lookup_join(members, materialize(members.groupBy("home").agg(*totals)), "home")
     return materialize(sized.selectExpr("node", "clique", "size - copies AS n_links"))
@@ -298,8 +346,8 @@ def _classes(findings: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
-def _join(docs: DataFrame, settings: JoinSettings) -> DataFrame:
-    """``link_near_copies`` with the ``digest`` of each text."""
+def _join(docs: DataFrame, settings: JoinSettings, count_links: bool) -> DataFrame:
+    """``link_near_copies`` with the ``digest`` of each text; ``n_links`` only if it is counted."""
     if not 0 < settings.threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     minhash = MinHash(settings.threshold, settings.tolerance)
@@ -311,7 +359,7 @@ def _join(docs: DataFrame, settings: JoinSettings) -> DataFrame:
         .withColumn("node", F.monotonically_increasing_id())
     )
     suspects = _suspects(nodes, texts, minhash)
-    cliques = _cliques(suspects, settings)
+    cliques = _cliques(suspects, settings, count_links)
     tiled = _in_tiles(_in_blocks(suspects, cliques, settings), settings)
     requests = materialize(_screen(tiled, minhash))
     with_texts = lookup_join(suspects.select("node", "copies", "text"), requests, "node")
@@ -322,7 +370,7 @@ def _join(docs: DataFrame, settings: JoinSettings) -> DataFrame:
         "digest",
         "if(class_size IS NULL, doc_id, class_id) AS class_id",
         "coalesce(class_size, 1) AS class_size",
-        "coalesce(n_links, 0) AS n_links",
+        *(["coalesce(n_links, 0) AS n_links"] if count_links else []),
         "class_size IS NULL OR (leading_text AND doc_id <=> class_id) AS is_representative",
     )
 
@@ -340,17 +388,18 @@ def link_near_copies(docs: DataFrame, settings: JoinSettings = JoinSettings()) -
     null ``class_id``. Repeated rows are copies, and each comes back. Different texts under one id
     stay different documents. No rows give no rows. Other columns are ignored.
     """
-    return _join(docs, settings).drop("digest")
+    return _join(docs, settings, count_links=True).drop("digest")
 
 
 def keep_one_per_class(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """The columns of ``DOCUMENTS`` for exactly one row of each class of ``link_near_copies``.
 
     It is the representative; if several rows have its id and text, the first by the other columns.
+    Links are not counted, so even the loose near copies of one text need not all meet each other.
     """
     docs, key = as_table(docs), F.struct("doc_id", _text_digest().alias("digest"))
     surplus, found = materialize_with(
-        _join(docs, settings)
+        _join(docs, settings, count_links=False)
         .where("class_size > 1")
         .groupBy(F.struct("doc_id", "digest").alias("row_key"), "is_representative")
         .count()

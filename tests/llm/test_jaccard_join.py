@@ -65,17 +65,38 @@ def test_large_groups_cut_into_tiles_lose_no_link(spark, settings, monkeypatch,
     rows = with_odd_rows(map(" ".join, texts))
     tiled = JoinSettings(threshold, width, part_nodes=20, block_nodes=25, block_shingles=30_000)
     linked = link_near_copies(documents(spark, rows), tiled)
-    assert_same_rows(linked.drop("is_representative"), classes_by_hand(rows, threshold, width))
+    expected = classes_by_hand(rows, threshold, width)
+    assert_same_rows(linked.drop("is_representative"), expected)
+    kept = keep_one_per_class(documents(spark, rows), tiled)
+    assert_same_rows(kept.select("doc_id"), {(class_id,) for _, class_id, *_ in expected})
 
 
-def test_a_crowd_of_close_variants_costs_no_comparisons_among_them(spark, monkeypatch):
-    dice, verify, n_verified = Random(19), jaccard_join._verify, []
+@pytest.fixture
+def n_verified(monkeypatch) -> list[int]:
+    """For each join of a test, how many texts it sends to be compared exactly."""
+    verify, counts = jaccard_join._verify, []
 
     def counting(requests, settings):
-        n_verified.append(requests.count())
+        counts.append(requests.count())
         return verify(requests, settings)
 
     monkeypatch.setattr(jaccard_join, "_verify", counting)
+    return counts
+
+
+def test_loose_variants_of_one_text_are_dropped_without_meeting_each_other(spark, n_verified):
+    dice = Random(23)
+    template = prose(dice, 150)
+    # Three edits leave a similarity of at least 0.81 to the template, about 0.67 to each other.
+    texts = [*(edited(dice, template, 3) for _ in range(10_000)), template]
+    texts.append(template[:110] + prose(dice, 40))
+    kept = keep_one_per_class(documents(spark, enumerate(map(" ".join, texts))))
+    assert_same_rows(kept.select("doc_id"), [(0,), (len(texts) - 1,)])
+    assert n_verified[0] < 3 * len(texts)
+
+
+def test_a_crowd_of_close_variants_costs_no_comparisons_among_them(spark, n_verified):
+    dice = Random(19)
     template = prose(dice, 150)
     rows = [(number, " ".join(edited(dice, template, 1))) for number in range(10_000)]
     linked = link_near_copies(documents(spark, rows))
