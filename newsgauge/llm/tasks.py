@@ -22,6 +22,8 @@ from newsgauge.sources.scratch import shared_root
 
 Batches = Iterable[pa.RecordBatch]
 
+# Spark's own limit of 64 MB is held several times over by each task, outside the executor's heap.
+BATCH_LIMIT, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 # Texts are worked on in pieces of about this size, which stay in the processor's cache.
 PIECE_BYTES = 1 << 19
 # What a row counts for besides its text, so that a piece of empty texts is bounded too.
@@ -52,7 +54,10 @@ def ship_library(spark: SparkSession) -> None:
 def map_batches(
     rows: DataFrame, work: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
-    """``mapInArrow``, for work that uses this library."""
+    """``mapInArrow``, for work that uses this library.
+
+    Unless the session has its own ``BATCH_LIMIT``, it is given that of ``BATCH_BYTES``.
+    """
 
     def work_and_tidy(batches: Batches) -> Batches:
         yield from work(batches)
@@ -60,7 +65,10 @@ def map_batches(
         for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
             pool.release_unused()
 
-    ship_library(rows.sparkSession)
+    spark = rows.sparkSession
+    if spark.conf.get(BATCH_LIMIT, None) is None:
+        spark.conf.set(BATCH_LIMIT, BATCH_BYTES)
+    ship_library(spark)
     return rows.mapInArrow(work_and_tidy, schema)
 
 
