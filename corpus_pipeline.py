@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsgauge.llm.corpus import BENCHMARK, as_table, read_corpus, row_key, without_keys
-from newsgauge.llm.decontamination import find_leaks
+from newsgauge.llm.decontamination import without_leaks
 from newsgauge.llm.jaccard_join import keep_one_per_class
 from newsgauge.llm.personal_data import without_personal_data
 from newsgauge.llm.quality_rules import judge_documents
@@ -34,9 +34,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that quote or paraphrase the folder's benchmark. Null and empty texts stay."""
-    docs = as_table(docs)
-    leaks = find_leaks(docs.withColumn("doc_id", row_key()), read_corpus(spark, sf_dir, BENCHMARK))
-    return without_keys(docs, row_key(), leaks.select("doc_id"))
+    return without_leaks(docs, read_corpus(spark, sf_dir, BENCHMARK))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

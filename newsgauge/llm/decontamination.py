@@ -10,16 +10,16 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Hashable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsgauge.llm.corpus import pick, texts_of, whole_text
+from newsgauge.llm.corpus import as_table, pick, row_key, texts_of, whole_text, without_keys
 from newsgauge.llm.latent_space import PASSAGE_WORDS, LatentSpace, fit_latent_space
 from newsgauge.llm.tasks import ROW_BYTES, Batches, carrying, map_batches, pieces_of
 from newsgauge.llm.words import alphanumeric, split_words
@@ -163,6 +163,48 @@ def _distinct_items(benchmark: DataFrame) -> DataFrame:
     return items.select("item_id", "text", whole_text("answer").alias("answer")).distinct()
 
 
+def _searches(
+    docs: DataFrame, benchmark: DataFrame, settings: LeakSettings
+) -> list[Callable[[], _Search]]:
+    """For each block of the benchmark, the function with which a task starts to search for it."""
+    context = docs.sparkSession.sparkContext
+    size = F.sum(F.octet_length("text") + F.octet_length("answer") + ROW_BYTES)
+    items, totals = materialize_with(_distinct_items(benchmark), n_bytes=size)
+    fitted = fit_latent_space(texts_of(docs), items, settings.rank)
+    if fitted is None:
+        return []
+    space = context.broadcast(fitted)
+
+    def search_for(block: pa.Table) -> Callable[[], _Search]:
+        shared = context.broadcast(block)
+        return lambda: _Search(shared.value, space.value, settings)
+
+    n_blocks = math.ceil(totals["n_bytes"] / settings.block_bytes)
+    block_of = F.pmod(F.xxhash64(*items.columns), F.lit(n_blocks))
+    blocks = (items.where(block_of == number).toArrow() for number in range(n_blocks))
+    return [search_for(block) for block in blocks if len(block)]
+
+
+def _leaks(
+    docs: DataFrame, benchmark: DataFrame, searches: Sequence[Callable[[], _Search]]
+) -> DataFrame:
+    texts = texts_of(docs, "doc_id")
+    [(_, item_type)] = pick(benchmark, "item_id").dtypes
+    schema = carrying(texts, ["doc_id"], f"item_id {item_type}, overlap double, has_answer boolean")
+
+    def work(start_search: Callable[[], _Search], batches: Batches) -> Batches:
+        search = start_search()
+        for piece in pieces_of(batches):
+            if found := search.leaks(piece["text"]):
+                (text, item), (overlap, has_answer) = zip(*found), zip(*found.values())
+                ids = [piece["doc_id"].take(list(text)), search.item_ids.take(list(item))]
+                yield pa.record_batch([*ids, overlap, has_answer], schema.names)
+
+    if not searches:
+        return docs.sparkSession.createDataFrame([], schema)
+    return union_all(map_batches(texts, partial(work, search), schema) for search in searches)
+
+
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()
 ) -> DataFrame:
@@ -176,33 +218,41 @@ def find_leaks(
     have their rows, and repeated items count once. If either table is empty, so is the result.
     Other columns are ignored.
     """
-    spark, texts = docs.sparkSession, texts_of(docs, "doc_id")
-    size = F.sum(F.octet_length("text") + F.octet_length("answer") + ROW_BYTES)
-    items, totals = materialize_with(_distinct_items(benchmark), n_bytes=size)
-    item_type = items.schema["item_id"].dataType.simpleString()
-    schema = carrying(texts, ["doc_id"], f"item_id {item_type}, overlap double, has_answer boolean")
-    fitted = fit_latent_space(texts, items, settings.rank)
-    if fitted is None:
-        return spark.createDataFrame([], schema)
-    space = spark.sparkContext.broadcast(fitted)
+    return _leaks(docs, benchmark, _searches(docs, benchmark, settings))
 
-    def search_for(block: pa.Table) -> DataFrame:
-        shared = spark.sparkContext.broadcast(block)
 
-        def work(batches: Batches) -> Batches:
-            search = _Search(shared.value, space.value, settings)
-            for piece in pieces_of(batches):
-                if found := search.leaks(piece["text"]):
-                    (text, item), (overlap, has_answer) = zip(*found), zip(*found.values())
-                    ids = [piece["doc_id"].take(list(text)), search.item_ids.take(list(item))]
-                    yield pa.record_batch([*ids, overlap, has_answer], schema.names)
+def without_leaks(
+    docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()
+) -> DataFrame:
+    """The columns of ``DOCUMENTS`` for the rows in which ``find_leaks`` finds nothing.
 
-        return map_batches(texts, work, schema)
+    The search for the benchmark's first block drops its leaks on the spot, so however many they
+    are, no text is shuffled. Only the leaks of further blocks are dropped by a join.
 
-    n_blocks = math.ceil(totals["n_bytes"] / settings.block_bytes)
-    block_of = F.pmod(F.xxhash64(*items.columns), F.lit(n_blocks))
-    blocks = (items.where(block_of == number).toArrow() for number in range(n_blocks))
-    return union_all(search_for(block) for block in blocks if len(block))
+    Each row is judged by its own whole text, whatever its id, and repeated rows fare alike. Rows
+    that stay are unchanged, null, empty and broken texts too. An empty benchmark drops nothing, and
+    no rows give no rows. Other columns are left behind.
+    """
+    docs = as_table(docs)
+    if not (searches := _searches(docs, benchmark, settings)):
+        return docs
+    start_search, *further = searches
+    if further:
+        leaks = _leaks(docs.withColumn("doc_id", row_key()), benchmark, further)
+        docs = without_keys(docs, row_key(), leaks.select("doc_id"))
+
+    def work(batches: Batches) -> Batches:
+        search = start_search()
+        for piece in pieces_of(batches):
+            clean = np.ones(len(piece), bool)
+            clean[[text for text, _ in search.leaks(piece["text"])]] = False
+            yield piece.filter(clean)
+
+    # A null or broken text is searched in its mended form, and travels beside that as it came.
+    original = F.expr("if(is_valid_utf8(text), NULL, struct(binary(text) AS text))")
+    rows = docs.withColumns({"original": original, "text": whole_text()})
+    restored = F.expr("nvl2(original, string(original.text), text)")
+    return map_batches(rows, work, rows.schema).withColumn("text", restored).drop("original")
 
 
 def flag_contaminated(
