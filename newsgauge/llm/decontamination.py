@@ -1,9 +1,9 @@
 """Find the documents that quote or paraphrase an item of a benchmark.
 
 Overlapping windows of every document are compared with the passages of every item, by their cosine
-in a latent semantic space. Where the two are close, the longest common subsequence of words
-decides, helped by whether the item's answer is there too. Documents are read three times and never
-shuffled.
+in a latent semantic space. Where the two are close, or share a few words in a row, the longest
+common subsequence of words decides, helped by whether the item's answer is there too. So a quote is
+found whatever its cosine. Documents are read three times and never shuffled.
 """
 
 from __future__ import annotations
@@ -13,16 +13,18 @@ from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsgauge.llm.arrays import expand, slices_by_weight
 from newsgauge.llm.corpus import as_table, pick, row_key, texts_of, whole_text, without_keys
-from newsgauge.llm.latent_space import PASSAGE_WORDS, LatentSpace, fit_latent_space
+from newsgauge.llm.latent_space import PASSAGE_WORDS, LatentSpace, Passages, fit_latent_space
 from newsgauge.llm.tasks import ROW_BYTES, Batches, carrying, map_batches, pieces_of
-from newsgauge.llm.words import alphanumeric, split_words
+from newsgauge.llm.words import Words, alphanumeric, shingles, split_words
 from newsgauge.operators.columns import union_all
 from newsgauge.operators.joins import lookup_join
 from newsgauge.sources.scratch import materialize, materialize_with
@@ -36,6 +38,8 @@ MAX_SPREAD = 2
 # Common words line up by chance, so the rarer half must have this part of the needed share too.
 RARE_PART = 2 / 3
 SCORES_AT_ONCE = 1 << 18
+# Runs of words are first looked up by this many bits of their hash, which rules out most of them.
+FILTER_BITS = 22
 
 
 @dataclass(frozen=True)
@@ -97,6 +101,70 @@ class _Excerpt:
         return (overlap, has_answer) if is_leak else None
 
 
+def _runs_of(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every run of ``width`` words within a text, and the place of its first word."""
+    hashes, offsets = shingles(words, width)
+    text, place = expand(np.diff(offsets))
+    whole = (np.diff(words.offsets) >= width)[text]
+    return hashes[whole], (words.offsets[text] + place)[whole]
+
+
+class _Runs:
+    """Every run of ``width`` words of some items, with the passage in which it starts."""
+
+    def __init__(self, words: Words, bounds: np.ndarray, width: int):
+        hashes, starts = _runs_of(words, width)
+        order = np.argsort(hashes)
+        self._width, self._hashes = width, hashes[order]
+        self._passages = bounds.searchsorted(starts[order], "right") - 1
+        self._possible = np.zeros(1 << FILTER_BITS, bool)
+        self._possible[hashes >> (64 - FILTER_BITS)] = True
+
+    def shared_with(self, words: Words, bounds: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The pieces between ``bounds`` and the passages in which one and the same run starts."""
+        hashes, starts = _runs_of(words, self._width)
+        hopeful = self._possible[hashes >> (64 - FILTER_BITS)]
+        hashes, pieces = hashes[hopeful], bounds.searchsorted(starts[hopeful], "right") - 1
+        firsts = self._hashes.searchsorted(hashes)
+        n_hits = self._hashes.searchsorted(hashes, "right") - firsts
+        for some in slices_by_weight(n_hits, SCORES_AT_ONCE):
+            run, hit = expand(n_hits[some])
+            pairs = np.unique(pieces[some][run] << 32 | self._passages[firsts[some][run] + hit])
+            yield from zip((pairs >> 32).tolist(), (pairs & 0xFFFFFFFF).tolist())
+
+
+class _Targets:
+    """The latent vectors of the ``chosen`` passages, ready to be compared with windows."""
+
+    def __init__(self, vectors: np.ndarray, chosen: np.ndarray):
+        self._passages, vectors = np.flatnonzero(chosen), vectors[chosen]
+        self._norms = np.maximum(np.linalg.norm(vectors, axis=1), np.float32(1e-6))
+        self._scaled = np.ascontiguousarray((vectors / self._norms[:, None] ** 2).T)
+
+    def close_to(self, windows: np.ndarray, least: float) -> Iterator[tuple[int, int]]:
+        """The windows and passages whose cosine is at least ``least``.
+
+        A window counts as at least as long a vector as the passage. Otherwise one that has only a
+        single word of the benchmark would point straight at the items with that word.
+        """
+        norms = np.sqrt(np.einsum("ij,ij->i", windows, windows))
+        at_once = 1 + SCORES_AT_ONCE // max(len(self._norms), 1)
+        for start in range(0, len(windows), at_once):
+            shares = windows[start : start + at_once] @ self._scaled
+            row, target = np.divmod(np.flatnonzero(shares >= least), shares.shape[1])
+            close = shares[row, target] * self._norms[target] >= least * norms[start + row]
+            yield from zip((start + row[close]).tolist(), self._passages[target[close]].tolist())
+
+
+def _extended(windows: np.ndarray, pieces: np.ndarray, text: np.ndarray, step: int) -> np.ndarray:
+    """Each window with the piece that lies ``step`` further on, if that is of the same text."""
+    longer = windows.copy()
+    longer[:-step] += pieces[step:]
+    at_end = np.flatnonzero(text[step:] != text[:-step])
+    longer[at_end] = windows[at_end]
+    return longer
+
+
 class _Search:
     """One block of the benchmark, ready to be looked for in the texts of a task."""
 
@@ -107,8 +175,11 @@ class _Search:
         self._rarities = space.rarities(self._words)
         self._answers = split_words(answers, alphanumeric)
         self._passages, vectors = space.embed(self._words)
-        self._norms = np.maximum(np.linalg.norm(vectors, axis=1), np.float32(1e-6))
-        self._scaled = np.ascontiguousarray((vectors / self._norms[:, None] ** 2).T)
+        n_quarters = np.ceil(4 * np.diff(self._passages.bounds) / PASSAGE_WORDS)
+        self._short = _Targets(vectors, n_quarters <= 2)
+        self._medium = _Targets(vectors, n_quarters == 3)
+        self._all = _Targets(vectors, n_quarters > 0)
+        self._runs = _Runs(self._words, self._passages.bounds, max(settings.min_words, 1))
         self._excerpt = lru_cache(4096)(self._make_excerpt)
 
     def _make_excerpt(self, passage: int) -> _Excerpt:
@@ -121,33 +192,31 @@ class _Search:
         closing = hashes[first:last][-CLOSING_WORDS:]
         return _Excerpt(hashes[own], self._rarities[own], answer if len(answer) else closing)
 
-    def _candidates(self, windows: np.ndarray) -> Iterator[tuple[int, int]]:
-        """The windows and passages that are close.
+    def _close(self, quarters: Passages, vectors: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The first quarters of windows, and the passages that those windows are close to.
 
-        A window counts as at least as long a vector as the passage. Otherwise one that has only a
-        single word of the benchmark would point straight at the items with that word.
+        Every passage meets the windows of full length. A shorter one also meets those of about its
+        own length, in which the words around it cannot drown it.
         """
-        least, norms = self._settings.min_cosine, np.sqrt(np.einsum("ij,ij->i", windows, windows))
-        at_once = 1 + SCORES_AT_ONCE // max(len(self._norms), 1)
-        for start in range(0, len(windows), at_once):
-            shares = windows[start : start + at_once] @ self._scaled
-            row, passage = np.divmod(np.flatnonzero(shares >= least), shares.shape[1])
-            close = shares[row, passage] * self._norms[passage] >= least * norms[start + row]
-            yield from zip((start + row[close]).tolist(), passage[close].tolist())
+        least, text = self._settings.min_cosine, quarters.text
+        halves = _extended(vectors, vectors, text, 1)
+        yield from self._short.close_to(halves, least)
+        yield from self._medium.close_to(_extended(halves, vectors, text, 2), least)
+        full = _extended(halves[::2], halves[::2], text[::2], 1)
+        yield from ((2 * window, passage) for window, passage in self._all.close_to(full, least))
 
     def leaks(self, texts: pa.Array) -> dict[tuple[int, int], tuple[float, bool]]:
         """By the places of a text and an item: the best overlap, and whether it has the answer."""
         words = split_words(texts, alphanumeric)
-        halves, windows = self._space.embed(words, PASSAGE_WORDS // 2)
-        # A window is one half passage together with the next one of its text.
-        following = windows[1:].copy()
-        following[halves.text[1:] != halves.text[:-1]] = 0
-        windows[:-1] += following
-        text_of, starts, offsets = (a.tolist() for a in (halves.text, halves.bounds, words.offsets))
+        quarters, vectors = self._space.embed(words, PASSAGE_WORDS // 2, parts=2)
+        text_of, starts, offsets = map(
+            np.ndarray.tolist, (quarters.text, quarters.bounds, words.offsets)
+        )
+        quoted = self._runs.shared_with(words, quarters.bounds)
 
         found: dict[tuple[int, int], tuple[float, bool]] = {}
-        for window, passage in self._candidates(windows):
-            excerpt, text, start = self._excerpt(passage), text_of[window], starts[window]
+        for quarter, passage in chain(quoted, self._close(quarters, vectors)):
+            excerpt, text, start = self._excerpt(passage), text_of[quarter], starts[quarter]
             first = max(offsets[text], start - excerpt.n_words)
             last = min(offsets[text + 1], start + PASSAGE_WORDS + excerpt.n_words)
             if verdict := excerpt.leak_in(words.hashes[first:last], self._settings):

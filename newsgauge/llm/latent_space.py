@@ -60,10 +60,12 @@ class Passages(NamedTuple):
         return ordered >> 32, ordered & 0xFFFFFFFF
 
 
-def cut_passages(words: Words, column_of_slot: np.ndarray, width: int = PASSAGE_WORDS) -> Passages:
-    """Cut each text evenly into passages of at most ``width`` words."""
+def cut_passages(
+    words: Words, column_of_slot: np.ndarray, width: int = PASSAGE_WORDS, parts: int = 1
+) -> Passages:
+    """Cut each text evenly into passages of at most ``width`` words, and each into ``parts``."""
     n_words = np.diff(words.offsets)
-    n_passages = -(-n_words // width)
+    n_passages = parts * -(-n_words // width)
     text, place = expand(n_passages)
     starts = words.offsets[text] + place * n_words[text] // n_passages[text]
     bounds = np.append(starts, len(words.hashes))
@@ -84,9 +86,11 @@ class LatentSpace:
         """The IDF of each word of some texts of the benchmark."""
         return self.idf[self.column_of_slot[_slots(words)]]
 
-    def embed(self, words: Words, width: int = PASSAGE_WORDS) -> tuple[Passages, np.ndarray]:
+    def embed(
+        self, words: Words, width: int = PASSAGE_WORDS, parts: int = 1
+    ) -> tuple[Passages, np.ndarray]:
         """The passages of some texts, and their latent vectors."""
-        passages = cut_passages(words, self.column_of_slot, width)
+        passages = cut_passages(words, self.column_of_slot, width, parts)
         return passages, sum_rows(self.word_vectors, passages.columns, passages.offsets)
 
 

@@ -90,6 +90,25 @@ def test_paraphrases_are_found_with_the_recall_of_brute_force(spark, large_dir):
     assert len(found & planted.items()) >= 0.95 * len(planted)
 
 
+def test_short_quotes_are_found_among_thousands_of_items(spark):
+    dice = Random(18)
+    items = [prose(dice, dice.randint(8, 20)) for _ in range(3000)]
+    quotes = items[:600]
+    # With a word put in after every fifth, only the latent search can find these.
+    for item in items[600:900]:
+        quotes.append([f"{word} other" if at % 5 == 4 else word for at, word in enumerate(item)])
+    texts = [[*prose(dice, dice.randint(0, 60)), *quote, *prose(dice, 40)] for quote in quotes]
+    # Words that weigh much in the latent space turn a window away from the quote in it.
+    weighty = VOCABULARY[50:150]
+    for number, quote in enumerate(quotes[:300]):
+        texts[number] = [*dice.sample(weighty, 10) * 4, *quote, *dice.sample(weighty, 10) * 4]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    leaks = find_leaks(docs, rows_of(spark, BENCHMARK, enumerate(map(" ".join, items)))).collect()
+    found = {row.doc_id for row in leaks if row.doc_id == row.item_id and row.overlap == 1}
+    missed = [len(set(some) - found) for some in (range(600), range(600, 900))]
+    assert missed[0] == 0 and missed[1] <= 3, missed
+
+
 def test_an_answer_tips_the_balance_and_odd_rows_are_searched_whole(spark):
     dice = Random(17)
     question, essay = prose(dice, 30), prose(dice, 400)
