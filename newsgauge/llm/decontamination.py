@@ -35,8 +35,8 @@ EXCERPT_WORDS = 2 * PASSAGE_WORDS
 CLOSING_WORDS = 4
 # A paraphrase may spread an excerpt over this many times its words.
 MAX_SPREAD = 2
-# Common words line up by chance, so the rarer half must have this part of the needed share too.
-RARE_PART = 2 / 3
+# So many of an item's words in a row are a quote, however long the item is.
+LONG_RUN = 13
 SCORES_AT_ONCE = 1 << 18
 # Runs of words are first looked up by this many bits of their hash, which rules out most of them.
 FILTER_BITS = 22
@@ -47,9 +47,10 @@ class LeakSettings:
     """How close a window must be to be checked, and how much of an item makes a leak.
 
     A leak has ``min_overlap`` of the item's words in order, or ``min_overlap_with_answer`` and the
-    answer; of a long item, that share of an excerpt. Fewer than ``min_words`` are never a leak, as
-    they can be chance. The benchmark is searched for in blocks of about ``block_bytes``, which
-    bounds what is broadcast; each further block reads the documents once more.
+    answer; of a long item, that share of an excerpt. ``LONG_RUN`` words in a row are a leak
+    whatever their share. Fewer than ``min_words`` are never a leak, as they can be chance. The
+    benchmark is searched for in blocks of about ``block_bytes``, which bounds what is broadcast;
+    each further block reads the documents once more.
     """
 
     rank: int = 192
@@ -82,16 +83,21 @@ class Subsequences:
 class _Excerpt:
     """The words of an item around one of its passages, and the item's answer."""
 
-    def __init__(self, words: np.ndarray, rarities: np.ndarray, answer: np.ndarray):
-        rarer_half = np.sort(np.argsort(rarities, kind="stable")[len(words) // 2 :])
-        self._all, self._rare = (Subsequences(some.tolist()) for some in (words, words[rarer_half]))
+    def __init__(self, words: np.ndarray, answer: np.ndarray):
+        self._all = Subsequences(words.tolist())
         self.n_words, self._answer = len(words), answer.tobytes()
 
-    def leak_in(self, around: np.ndarray, settings: LeakSettings) -> tuple[float, bool] | None:
+    def leak_in(
+        self, around: np.ndarray, settings: LeakSettings, has_long_run: bool
+    ) -> tuple[float, bool] | None:
         """The overlap and whether the answer is there, if these words leak the excerpt."""
         words, has_answer = around.tolist(), self._answer in around.tobytes()
         needed = settings.min_overlap_with_answer if has_answer else settings.min_overlap
-        if self._rare.longest_with(words) < RARE_PART * needed * self._rare.n_words:
+        if has_long_run:
+            needed = 0
+        # No stretch has more in common with the excerpt than all the words have.
+        at_most = self._all.longest_with(words)
+        if at_most < settings.min_words or at_most / self.n_words < needed:
             return None
         starts = range(0, len(words), 1 + self.n_words // 4)
         stretches = (words[start : start + MAX_SPREAD * self.n_words] for start in starts)
@@ -172,7 +178,6 @@ class _Search:
         self._space, self._settings = space, settings
         self.item_ids, texts, answers = (column.combine_chunks() for column in items.columns)
         self._words = split_words(texts, alphanumeric)
-        self._rarities = space.rarities(self._words)
         self._answers = split_words(answers, alphanumeric)
         self._passages, vectors = space.embed(self._words)
         n_quarters = np.ceil(4 * np.diff(self._passages.bounds) / PASSAGE_WORDS)
@@ -180,6 +185,7 @@ class _Search:
         self._medium = _Targets(vectors, n_quarters == 3)
         self._all = _Targets(vectors, n_quarters > 0)
         self._runs = _Runs(self._words, self._passages.bounds, max(settings.min_words, 1))
+        self._long_runs = _Runs(self._words, self._passages.bounds, LONG_RUN)
         self._excerpt = lru_cache(4096)(self._make_excerpt)
 
     def _make_excerpt(self, passage: int) -> _Excerpt:
@@ -190,7 +196,7 @@ class _Search:
         own = slice(start, min(last, start + EXCERPT_WORDS))
         answer = self._answers.hashes[slice(*self._answers.offsets[item : item + 2])]
         closing = hashes[first:last][-CLOSING_WORDS:]
-        return _Excerpt(hashes[own], self._rarities[own], answer if len(answer) else closing)
+        return _Excerpt(hashes[own], answer if len(answer) else closing)
 
     def _close(self, quarters: Passages, vectors: np.ndarray) -> Iterator[tuple[int, int]]:
         """The first quarters of windows, and the passages that those windows are close to.
@@ -212,6 +218,7 @@ class _Search:
         text_of, starts, offsets = map(
             np.ndarray.tolist, (quarters.text, quarters.bounds, words.offsets)
         )
+        long_runs = set(self._long_runs.shared_with(words, quarters.bounds))
         quoted = self._runs.shared_with(words, quarters.bounds)
 
         found: dict[tuple[int, int], tuple[float, bool]] = {}
@@ -219,7 +226,8 @@ class _Search:
             excerpt, text, start = self._excerpt(passage), text_of[quarter], starts[quarter]
             first = max(offsets[text], start - excerpt.n_words)
             last = min(offsets[text + 1], start + PASSAGE_WORDS + excerpt.n_words)
-            if verdict := excerpt.leak_in(words.hashes[first:last], self._settings):
+            has_long_run = (quarter, passage) in long_runs
+            if verdict := excerpt.leak_in(words.hashes[first:last], self._settings, has_long_run):
                 pair = text, self._passages.text[passage]
                 found[pair] = max(found.get(pair, verdict), verdict)
         return found

@@ -14,7 +14,7 @@ from newsgauge.llm.latent_space import cut_passages, fit_latent_space
 from newsgauge.llm.queries import contamination_report
 from newsgauge.llm.words import alphanumeric, split_words
 from tests.compare import assert_same_rows
-from tests.llm.corpus import documents, prose, rows_of, stored, text_of, with_odd_rows
+from tests.llm.corpus import VOCABULARY, documents, prose, rows_of, stored, text_of, with_odd_rows
 
 
 def common_words(item: list, other: list) -> int:
@@ -109,10 +109,24 @@ def test_short_quotes_are_found_among_thousands_of_items(spark):
     assert missed[0] == 0 and missed[1] <= 3, missed
 
 
+def test_long_runs_and_paraphrases_without_the_rare_words_are_leaks(spark):
+    dice = Random(19)
+    question, essay = prose(dice, 59), prose(dice, 400)
+    common, rare = VOCABULARY[:20], [f"rare{n}" for n in range(20)]
+    quotes = [question[:35], essay[100:138], essay[25:38], common + rare[:5], essay[25:37]]
+    texts = [[*prose(dice, 80), "quote", *quote, "unquote", *prose(dice, 80)] for quote in quotes]
+    texts += [prose(dice, 300) for _ in range(50)]
+    docs = documents(spark, enumerate(map(" ".join, texts)))
+    items = enumerate(map(" ".join, [question, essay, common + rare]))
+    found = find_leaks(docs, rows_of(spark, BENCHMARK, items)).select("doc_id", "item_id")
+    assert_same_rows(found, [(0, 0), (1, 1), (2, 1), (3, 2)])
+
+
 def test_an_answer_tips_the_balance_and_odd_rows_are_searched_whole(spark):
     dice = Random(17)
     question, essay = prose(dice, 30), prose(dice, 400)
     half = " ".join(question[:16])
+    broken_half = " ".join([*question[:8], "other", *question[8:16]])
     texts = [
         "“" + ",\n".join(question).upper() + "”",
         f"{half} so it is forty two.",
@@ -120,6 +134,8 @@ def test_an_answer_tips_the_balance_and_odd_rows_are_searched_whole(spark):
         " ".join([*prose(dice, 150_000), *question]),
         " ".join([*prose(dice, 50), *essay[100:200]]),
         " ".join(reversed(question)),
+        f"{broken_half} so it is forty two.",
+        f"{broken_half} so it is unknown.",
         *(text_of(seed, 300) for seed in range(100, 150)),
     ]
     items = [(1, " ".join(question), "Forty-two")] * 2 + [(None, " ".join(essay))]
@@ -128,7 +144,9 @@ def test_an_answer_tips_the_balance_and_odd_rows_are_searched_whole(spark):
     in_blocks = LeakSettings(block_bytes=1000)
     leaks = find_leaks(documents(spark, with_odd_rows(texts)), benchmark, in_blocks)
     assert Counter((row.doc_id, row.item_id, row.has_answer) for row in leaks.collect()) == Counter(
-        [(0, 1, False)] * 2 + [(None, 1, False), (1, 1, True), (3, 1, False), (4, None, False)]
+        [(0, 1, False)] * 2
+        + [(None, 1, False), (1, 1, True), (2, 1, False), (3, 1, False), (4, None, False)]
+        + [(6, 1, True)]
     )
 
 
