@@ -10,6 +10,7 @@ Estimation and PU Learning", 2021).
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from string import ascii_uppercase, digits
 
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from newsgauge.llm.arrays import bytes_of, expand, lists
 from newsgauge.llm.corpus import pick, texts_of
 from newsgauge.llm.expressions import total
-from newsgauge.llm.tasks import map_texts
+from newsgauge.llm.tasks import map_texts, sum_over_tasks
 from newsgauge.llm.words import not_line_break, shingles, split_words
 from newsgauge.operators.joins import lookup_join
 from newsgauge.sources.scratch import materialize
@@ -45,6 +46,8 @@ WORD_BUCKETS = 64
 N_FEATURES = len(BYTE_GROUPS) + N_WORD_SHAPES + WORD_BUCKETS
 
 STEPS, LEARNING_RATE = 600, 0.1
+# The corpus's loss and gradient are summed anew after so many steps.
+STEPS_PER_PASS = 30
 # The penalty on squared weights, per trusted example. Word buckets are many and weak, so theirs
 # is higher.
 PENALTY, WORD_PENALTY = 1.0, 100.0
@@ -115,28 +118,61 @@ class QualityModel:
         return (1 + F.tanh((total(terms, 0.0) + self.bias) / 2)) / 2
 
 
-def minimise_risk(trusted: np.ndarray, mixed: np.ndarray, prior: float | None) -> QualityModel:
+def _mean_over(featured: DataFrame, mean_of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """A mean over the ``features`` of all rows, from the function that takes it over some."""
+
+    def summand(piece: pa.RecordBatch) -> np.ndarray:
+        rows = piece["features"].flatten().to_numpy().reshape(-1, N_FEATURES)
+        return len(rows) * np.append(mean_of(rows.astype(float)), 1)
+
+    shape = (len(mean_of(np.zeros((1, N_FEATURES)))) + 1,)
+    sums = sum_over_tasks(featured.selectExpr("features", "'' AS text"), summand, shape)
+    return sums[:-1] / sums[-1]
+
+
+def _loss_as_bad(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The mean logistic loss of calling the rows bad, followed by its gradient."""
+    margins = rows @ weights.astype(rows.dtype)
+    slope = (1 + np.tanh(margins / 2)) @ rows / (2 * len(rows))
+    return np.append(np.logaddexp(0, margins).mean(), slope)
+
+
+def minimise_risk(
+    trusted: np.ndarray, mixed: np.ndarray, prior: float | None, corpus: DataFrame | None = None
+) -> QualityModel:
     """Fit by Adam on the non-negative risk with the logistic loss.
 
     Without a ``prior``, the model only learns to tell the trusted rows from the mixed ones.
+
+    If ``mixed`` was drawn from a ``corpus``, the risk is that of all its rows. Their loss and
+    gradient are summed on Spark, and the drawn rows only tell how these change from one such pass
+    to the next (Johnson and Zhang, "Predictive Variance Reduction", 2013).
     """
     if not len(trusted) or not len(mixed):
         return QualityModel()
-    centre, spread = mixed.mean(axis=0), mixed.std(axis=0) + 0.01
-    trusted, mixed = (
-        np.column_stack([(rows - centre) / spread, np.ones(len(rows), rows.dtype)])
-        for rows in (trusted, mixed)
-    )
+    centre, variance = mixed.mean(axis=0), mixed.var(axis=0)
+    if corpus is not None:
+        moments = _mean_over(corpus, lambda rows: np.hstack([rows, rows**2]).mean(axis=0))
+        centre, squares = np.split(moments, 2)
+        variance = np.maximum(squares - centre**2, 0)
+    spread = np.sqrt(variance) + 0.01
+
+    def scaled(rows: np.ndarray) -> np.ndarray:
+        return np.column_stack([(rows - centre) / spread, np.ones(len(rows))]).astype(rows.dtype)
+
+    def sampling_error(weights: np.ndarray) -> np.ndarray:
+        exact = _mean_over(corpus, lambda rows: _loss_as_bad(scaled(rows), weights))
+        return _loss_as_bad(mixed, weights) - exact
+
+    trusted, mixed = scaled(trusted), scaled(mixed)
     penalties = [PENALTY] * (N_FEATURES - WORD_BUCKETS) + [WORD_PENALTY] * WORD_BUCKETS + [0]
     decay = np.array(penalties) / len(trusted)
     good_weight, good_share = (1.0, 0.0) if prior is None else (prior, prior)
 
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        on_trusted, on_mixed = (rows @ weights.astype(rows.dtype) for rows in (trusted, mixed))
-        trusted_loss, mixed_loss = (np.logaddexp(0, on).mean() for on in (on_trusted, on_mixed))
-        bad_risk = mixed_loss - good_share * trusted_loss
-        trusted_as_bad = (1 + np.tanh(on_trusted / 2)) @ trusted / (2 * len(trusted))
-        mixed_as_bad = (1 + np.tanh(on_mixed / 2)) @ mixed / (2 * len(mixed))
+    def gradient(weights: np.ndarray, error: np.ndarray, moved: np.ndarray) -> np.ndarray:
+        on_trusted, on_mixed = _loss_as_bad(trusted, weights), _loss_as_bad(mixed, weights) - error
+        bad_risk = on_mixed[0] - error[1:] @ moved - good_share * on_trusted[0]
+        trusted_as_bad, mixed_as_bad = on_trusted[1:], on_mixed[1:]
         of_good_risk = good_weight * (trusted_as_bad - trusted_mean)
         of_bad_risk = mixed_as_bad - good_share * trusted_as_bad
         # A risk below zero is overfitting, so that step only climbs back.
@@ -144,8 +180,11 @@ def minimise_risk(trusted: np.ndarray, mixed: np.ndarray, prior: float | None) -
 
     trusted_mean = trusted.mean(axis=0)
     weights, momentum, energy = np.zeros((3, N_FEATURES + 1))
+    error, at_pass = np.zeros(N_FEATURES + 2), weights.copy()
     for step in range(1, STEPS + 1):
-        slope = gradient(weights)
+        if corpus is not None and (step - 1) % STEPS_PER_PASS == 0:
+            error, at_pass = sampling_error(weights), weights.copy()
+        slope = gradient(weights, error, weights - at_pass)
         momentum += 0.1 * (slope - momentum)
         energy += 0.01 * (slope**2 - energy)
         direction = momentum / (1 - 0.9**step) / (np.sqrt(energy / (1 - 0.99**step)) + 1e-8)
@@ -154,11 +193,13 @@ def minimise_risk(trusted: np.ndarray, mixed: np.ndarray, prior: float | None) -
     return QualityModel(tuple(unscaled.tolist()), float(weights[-1] - unscaled @ centre), prior)
 
 
-def estimate_prior(marked: DataFrame, ranker: QualityModel) -> float:
+def estimate_prior(marked: DataFrame, ranker: QualityModel, trusted_share: float) -> float:
     """The share of good rows, from all rows of ``(features, trusted)`` that ``ranker`` never saw.
 
     Above a high enough score nearly all rows are good, so the share of all rows there, over that of
     the trusted rows, is the prior. The score is chosen for the lowest upper confidence bound.
+    The ranker sees trusted rows more often than others, so those left are weighted back to the
+    ``trusted_share`` of the corpus.
     """
     histogram = (
         marked.groupBy(F.floor(ranker.score() * SCORE_BINS))
@@ -169,7 +210,9 @@ def estimate_prior(marked: DataFrame, ranker: QualityModel) -> float:
     above = above[above[:, 1] > 0]
     if not len(above):
         return 0.5
-    of_all, of_trusted = (above / above[-1]).T
+    of_trusted, others = above[:, 1] / above[-1, 1], above[:, 0] - above[:, 1]
+    of_others = others / others[-1] if others[-1] else of_trusted
+    of_all = trusted_share * of_trusted + (1 - trusted_share) * of_others
     # Twice the 95% band of the two shares, since a score that wins by luck pulls the estimate down.
     margin = 2 * sum(math.sqrt(math.log(40) / (2 * n_rows)) for n_rows in above[-1])
     best = np.argmin((of_all + margin) / of_trusted)
@@ -181,8 +224,8 @@ def fit_quality_model(
 ) -> QualityModel:
     """Fit to a stored table of ``with_features``, given the ``doc_id`` of its ``trusted`` rows.
 
-    Weights are fitted on at most ``sample_size`` trusted rows and as many of the whole corpus,
-    drawn by hash. The prior is counted over all rows of the half that its ranker was not fitted on.
+    Weights are fitted on every row of the corpus, and at most ``sample_size`` trusted rows drawn by
+    hash. The prior is counted over every row that its ranker was not fitted on.
     """
     ids = materialize(pick(trusted, "doc_id").distinct().withColumn("trusted", F.lit(True)))
     ticket = F.shiftrightunsigned(F.xxhash64("doc_id", "features"), 1)
@@ -190,17 +233,21 @@ def fit_quality_model(
     marked = lookup_join(ticketed, ids, "doc_id", "left")
     n_rows, n_trusted = marked.agg(F.count("*"), F.count("trusted")).first()
 
-    def draw(rows: DataFrame, n_tickets: int) -> tuple[np.ndarray, np.ndarray]:
+    def draw(rows: DataFrame, n_tickets: int) -> tuple[np.ndarray, np.ndarray, Column]:
         # Only tickets that are low enough to have a chance leave their tasks.
         hopeful = rows.where(F.col("ticket") / 2.0**63 * n_tickets < 1.2 * sample_size)
         drawn = hopeful.select("ticket", "features").orderBy("ticket").limit(sample_size).toArrow()
         features = drawn["features"].combine_chunks().flatten().to_numpy().reshape(-1, N_FEATURES)
-        return features, features[drawn["ticket"].to_numpy() % 2 == 0]
+        tickets = drawn["ticket"].to_numpy()
+        for_ranker = F.expr(f"ticket % 2 = 0 AND ticket <= {tickets.max(initial=-1)}")
+        return features, features[tickets % 2 == 0], for_ranker
 
-    good, even_good = draw(marked.where("trusted"), n_trusted)
-    mixed, even_mixed = draw(ticketed, n_rows)
+    good, even_good, seen_as_good = draw(marked.where("trusted"), n_trusted)
+    mixed, even_mixed, seen_as_mixed = draw(ticketed, n_rows)
     ranker = minimise_risk(even_good, even_mixed, prior=None)
-    return minimise_risk(good, mixed, estimate_prior(marked.where("ticket % 2 != 0"), ranker))
+    unseen = marked.where(~seen_as_mixed & ~(F.col("trusted").isNotNull() & seen_as_good))
+    prior = estimate_prior(unseen, ranker, n_trusted / max(n_rows, 1))
+    return minimise_risk(good, mixed, prior, featured if len(mixed) < n_rows else None)
 
 
 def score_quality(docs: DataFrame, trusted: DataFrame, sample_size: int = SAMPLE_SIZE) -> DataFrame:

@@ -6,6 +6,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 
+from newsgauge.llm import quality_classifier
 from newsgauge.llm.corpus import DOCUMENTS, LABELS
 from newsgauge.llm.quality_classifier import N_FEATURES, minimise_risk, score_quality
 from newsgauge.llm.queries import quality_scores
@@ -57,6 +58,26 @@ def test_the_prior_and_the_junk_are_found_without_one_bad_example(spark):
     assert score[None] == score[0] and score[3001] == score[3002]
 
 
+def test_the_prior_and_the_weights_come_from_the_whole_corpus(spark, monkeypatch):
+    features = np.random.default_rng(3).random((3000, N_FEATURES), np.float32)
+    features[2100:, 0] += 1
+    featured = spark.createDataFrame(
+        list(enumerate(features.tolist())), "doc_id long, features array<float>"
+    ).coalesce(2)
+    counted, estimate = [], quality_classifier.estimate_prior
+
+    def counting(marked, *more):
+        counted.append(marked.count())
+        return estimate(marked, *more)
+
+    monkeypatch.setattr(quality_classifier, "estimate_prior", counting)
+    model = quality_classifier.fit_quality_model(featured, featured.where("doc_id < 300"), 500)
+    exact = minimise_risk(features[:300], features, model.prior)
+    scores = [1 / (1 + np.exp(-features @ one.weights - one.bias)) for one in (model, exact)]
+    gap = np.abs(scores[0] - scores[1]).mean()
+    assert counted[0] > 2500 and gap < 0.005
+
+
 def test_too_high_a_prior_cannot_drive_the_risk_below_zero():
     dice = np.random.default_rng(2)
     trusted, mixed = dice.random((2, 2000, N_FEATURES), np.float32)
