@@ -82,6 +82,27 @@ def find_matches(text: Column, pattern: str) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), with_gaps)
 
 
+def text_before(matches: Column, at: Column, n_chars: int) -> Column:
+    """The ``n_chars`` of text before entry ``at`` of ``find_matches``, across other matches."""
+    gap, n_earlier = matches[at]["before"], F.least(at, F.lit(n_chars))
+    earlier = F.transform(
+        F.slice(matches, at - n_earlier + 1, n_earlier),
+        lambda match: F.concat(match["before"], match["value"]),
+    )
+    filled = F.when(F.length(gap) < n_chars, F.concat(F.array_join(earlier, ""), gap))
+    return let(filled.otherwise(gap), lambda text: F.right(text, F.lit(n_chars)))
+
+
+def text_after(matches: Column, at: Column, n_chars: int) -> Column:
+    """The ``n_chars`` of text after entry ``at`` of ``find_matches``, across other matches."""
+    gap = matches[at]["after"]
+    later = F.transform(
+        F.slice(matches, at + 2, n_chars), lambda match: F.concat(match["value"], match["after"])
+    )
+    filled = F.when(F.length(gap) < n_chars, F.concat(gap, F.array_join(later, "")))
+    return F.left(filled.otherwise(gap), F.lit(n_chars))
+
+
 def span(kind: str, match: Column, *more: Column) -> Column:
     """The span of a match, with any ``more`` named fields."""
     ends = [match[name].alias(name) for name in ("start", "end")]

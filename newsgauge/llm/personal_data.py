@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsgauge.llm.corpus import texts_of
-from newsgauge.llm.expressions import find_matches, let, redact, span, total
+from newsgauge.llm.expressions import find_matches, let, redact, span, text_after, text_before, total
 
 MIN_SCORE = 0.5
 CONTEXT_WEIGHT = 0.35
@@ -193,9 +193,7 @@ CERTAIN_KINDS = tuple(detector.kind for detector in DETECTORS if detector.certai
 
 
 def _scored_spans(text: Column, detector: Detector, min_score: float) -> Column:
-    def scored(match: Column) -> Column:
-        before = F.right(match["before"], F.lit(CHARS_BEFORE))
-        around = F.concat_ws(" ", before, F.left(match["after"], F.lit(CHARS_AFTER)))
+    def scored(match: Column, around: Column) -> Column:
         supported, doubted = (
             around.rlike(rf"(?i)\b(?:{words})\b").cast("int")
             for words in (detector.context, IMPERSONAL_WORDS)
@@ -204,8 +202,15 @@ def _scored_spans(text: Column, detector: Detector, min_score: float) -> Column:
         score = F.round(F.greatest(F.lit(0.0), F.least(F.lit(1.0), adjusted)), 2)
         return span(detector.kind, match, score.alias("score"))
 
-    proposed = find_matches(text, detector.pattern)
-    spans = F.transform(F.filter(proposed, lambda match: detector.confirms(match["value"])), scored)
+    def confirmed(proposed: Column) -> Column:
+        def judged(match: Column, at: Column) -> Column:
+            sides = text_before(proposed, at, CHARS_BEFORE), text_after(proposed, at, CHARS_AFTER)
+            in_context = let(F.concat_ws(" ", *sides), lambda around: scored(match, around))
+            return F.when(detector.confirms(match["value"]), in_context)
+
+        return F.filter(F.transform(proposed, judged), lambda one: one.isNotNull())
+
+    spans = let(find_matches(text, detector.pattern), confirmed)
     return spans if detector.certain else F.filter(spans, lambda one: one["score"] >= min_score)
 
 

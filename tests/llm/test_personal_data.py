@@ -88,3 +88,15 @@ def test_context_moves_the_score_of_a_certain_span_but_never_drops_it(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert find_personal_data(documents(spark, [])).collect() == []
+
+
+def test_a_context_word_reaches_past_other_numbers_to_the_end_of_the_window(spark):
+    cases = {
+        "routing 011000015, 021000021": "routing [ROUTING], [ROUTING]",
+        "routing 011000016, 021000021": "routing 011000016, [ROUTING]",
+        "011000015, 021000021 (aba)": "[ROUTING], [ROUTING] (aba)",
+        "sin 046 454 286, 130 692 544, 046-454-286": "sin [SIN], [SIN], [SIN]",
+        "routing" + " 021000021," * 4: "routing" + " [ROUTING]," * 3 + " 021000021,",
+    }
+    found = find_personal_data(documents(spark, enumerate(cases)))
+    assert_same_rows(found.select("doc_id", "redacted"), enumerate(cases.values()))
