@@ -23,7 +23,7 @@ from newsgauge.operators.joins import skew_join
 from newsgauge.sources.scratch import materialize
 from newsgauge.sources.tables import read_table
 
-# An article with events of more days and types than this is a running page, and proves nothing.
+# An article with events of more days and types than this may be a running page, and proves less.
 MAX_TOPICS = 12
 # A name this long may be off by one letter.
 MIN_TYPO_LENGTH = 5
@@ -82,12 +82,16 @@ def find_happenings(feed: DataFrame, mentions: DataFrame) -> DataFrame:
     - the same event code, where one event names just one actor and the other names it in the same
       role, with the only counterpart that the article gives it.
 
+    An article with events of over ``MAX_TOPICS`` pairs of day and type may be a running page, on
+    which unrelated events look alike by chance. There, a match counts only if its events are at
+    least half of those that the article has of that day and type. No article is left out.
+
     Matches chain. A happening takes the id of its first delivered event, whose row ``is_primary``,
     so counting those rows counts each happening once. ``avg_rating`` is over its ``n_events``.
     """
     events = materialize(_first_codings(feed))
     reported = _reported_together(events, mentions)
-    spelt = materialize(_with_spellings(reported))
+    spelt = _convincing(materialize(_with_spellings(reported)))
     links = [star_links(spelt, ["spelling"], "globaleventid"), _completions(reported)]
     groups = connected_components(union_all(links)).withColumnRenamed("node", "globaleventid")
     duplicates = materialize(events.join(groups, "globaleventid"))
@@ -133,7 +137,10 @@ def _first_codings(feed: DataFrame) -> DataFrame:
 
 
 def _reported_together(events: DataFrame, mentions: DataFrame) -> DataFrame:
-    """Each event with each ``article`` that also reports another event of its day and type."""
+    """Each event with each ``article`` that also reports another event of its day and type.
+
+    ``n_needed`` is how many of the article's events of that day and type a match has to hold.
+    """
     comparable = events.where("event_date IS NOT NULL AND coalesce(actor1, actor2) IS NOT NULL")
     articles = mentions.selectExpr("globaleventid", "unhex(md5(evntname)) AS article").dropna()
     reports = materialize(
@@ -144,9 +151,10 @@ def _reported_together(events: DataFrame, mentions: DataFrame) -> DataFrame:
         reports.groupBy(*topic)
         .count()
         .withColumn("n_topics", F.expr("count(*) OVER (PARTITION BY article)"))
-        .where(f"count > 1 AND n_topics <= {MAX_TOPICS}")
+        .where("count > 1")
+        .selectExpr(*topic, f"if(n_topics > {MAX_TOPICS}, ceil(count / 2), 2) AS n_needed")
     )
-    return materialize(skew_join(reports, shared_topics.select(*topic), topic))
+    return materialize(skew_join(reports, shared_topics, topic))
 
 
 def _with_spellings(reported: DataFrame) -> DataFrame:
@@ -165,24 +173,33 @@ def _with_spellings(reported: DataFrame) -> DataFrame:
         .where("at = 0 OR substr(actor, at, 1) NOT BETWEEN '0' AND '9'")
         .selectExpr(
             "globaleventid",
+            "n_needed",
             f"unhex(md5(concat_ws('|', hex(article), event_date, type, {actors}))) AS spelling",
         )
     )
 
 
+def _convincing(spelt: DataFrame) -> DataFrame:
+    """Without the spellings that need more than a pair of events, and have too few."""
+    crowded = spelt.where("n_needed > 2")
+    enough = crowded.distinct().groupBy("spelling", "n_needed").count().where("count >= n_needed")
+    proven = skew_join(crowded, materialize(enough.select("spelling")), ["spelling"])
+    return spelt.where("n_needed <= 2").unionByName(proven)
+
+
 def _completions(reported: DataFrame) -> DataFrame:
     """Links from events with one named actor to the one fuller event that their article has."""
     roles = "stack(2, 1, actor1, actor2, 2, actor2, actor1) AS (role, actor, counterpart)"
     shared = ["article", "event_date", "type", "code", "role", "actor"]
     named = reported.selectExpr("*", roles).where("actor IS NOT NULL")
     unambiguous = (
-        named.where("counterpart IS NOT NULL")
-        .groupBy(*shared)
+        named.groupBy(*shared)
         .agg(
-            F.expr("min(globaleventid) AS b"),
+            F.expr("min(nvl2(counterpart, globaleventid, NULL)) AS b"),
+            F.expr("count(*) >= max(n_needed) AS has_enough_events"),
             F.expr("min(counterpart) = max(counterpart) AS has_one_counterpart"),
         )
-        .where("has_one_counterpart")
+        .where("has_one_counterpart AND has_enough_events")
     )
     partial = named.where("counterpart IS NULL").selectExpr(*shared, "globaleventid AS a")
     return skew_join(partial, unambiguous, shared).select("a", "b")

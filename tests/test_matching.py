@@ -95,6 +95,26 @@ def test_a_happening_takes_the_id_of_its_first_delivered_event(spark, tmp_path):
     )
 
 
+def test_an_article_of_many_topics_merges_duplicates_but_not_chance_lookalikes(spark, tmp_path):
+    both = {"actorname": "NORTH BANK", "actor2name": "SOUTH FLEET"}
+    codings = {f"a{kind:02}": both | {"evntcd": f"{kind:02}0"} for kind in range(1, 15)}
+    codings |= {
+        "copy": codings["a01"],
+        "typo": codings["a02"] | {"actorname": "NORTH BANC"},
+        "partial": codings["a03"] | {"actor2name": None},
+        **{f"many{n}": codings["a04"] for n in range(6)},
+        "chance": codings["a05"],
+        **{f"crowd{n}": codings["a05"] | {"actorname": f"BRIGADE {n}"} for n in range(6)},
+    }
+    events = [event(event_id, **coding) for event_id, coding in codings.items()]
+    mentions = [mention(event_id, evntname="digest") for event_id in codings]
+    folder = write_folder(tmp_path, event_feed=events, mention_feed=mentions)
+    merged = merge_near_duplicate_events(spark, folder).where("NOT is_primary")
+    expected = {"copy": "a01", "typo": "a02", "partial": "a03"}
+    expected |= {f"many{n}": "a04" for n in range(6)}
+    assert_same_rows(merged.select("globaleventid", "happening_id"), expected.items())
+
+
 def test_merged_events_match_a_comparison_of_all_pairs(spark, tmp_path):
     dice = Random(1)
     codings = {
