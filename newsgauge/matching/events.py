@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsgauge.functions.names import name_key, without_qualifier
@@ -27,6 +27,11 @@ from newsgauge.sources.tables import read_table
 MAX_TOPICS = 12
 # A name this long may be off by one letter.
 MIN_TYPO_LENGTH = 5
+# Up to this many events of one topic are compared in pairs. More meet on their spellings, which
+# finds the same matches in linear work, but shuffles a row for every letter of a name.
+MAX_PAIRED_EVENTS = 32
+
+TOPIC = ["article", "event_date", "type"]
 
 
 def merge_near_duplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,8 +96,13 @@ def find_happenings(feed: DataFrame, mentions: DataFrame) -> DataFrame:
     """
     events = materialize(_first_codings(feed))
     reported = _reported_together(events, mentions)
-    spelt = _convincing(materialize(_with_spellings(reported)))
-    links = [star_links(spelt, ["spelling"], "globaleventid"), _completions(reported)]
+    in_pairs = F.expr(f"n_reported <= {MAX_PAIRED_EVENTS} AND n_needed <= 2")
+    spelt = _convincing(materialize(_with_spellings(reported.where(~in_pairs))))
+    links = [
+        _alike_pairs(reported.where(in_pairs)),
+        star_links(spelt, ["spelling"], "globaleventid"),
+        _completions(reported),
+    ]
     groups = connected_components(union_all(links)).withColumnRenamed("node", "globaleventid")
     duplicates = materialize(events.join(groups, "globaleventid"))
     happenings = duplicates.groupBy("component").agg(
@@ -139,43 +149,79 @@ def _first_codings(feed: DataFrame) -> DataFrame:
 def _reported_together(events: DataFrame, mentions: DataFrame) -> DataFrame:
     """Each event with each ``article`` that also reports another event of its day and type.
 
-    ``n_needed`` is how many of the article's events of that day and type a match has to hold.
+    The article has ``n_reported`` events of that day and type, and a match has to hold ``n_needed``
+    of them. Most reports stand alone, so names are joined only to those that don't.
     """
     comparable = events.where("event_date IS NOT NULL AND coalesce(actor1, actor2) IS NOT NULL")
+    typed = comparable.select("globaleventid", "event_date", "type").dropna()
     articles = mentions.selectExpr("globaleventid", "unhex(md5(evntname)) AS article").dropna()
     reports = materialize(
-        skew_join(articles, comparable.drop("file_ts", "rating"), ["globaleventid"]).distinct()
+        skew_join(articles, typed, ["globaleventid"])
+        .repartition(*TOPIC)
+        .distinct()
+        .withColumn("n_reported", F.count("*").over(Window.partitionBy(*TOPIC)))
     )
-    topic = ["article", "event_date", "type"]
-    shared_topics = (
-        reports.groupBy(*topic)
-        .count()
-        .withColumn("n_topics", F.expr("count(*) OVER (PARTITION BY article)"))
-        .where("count > 1")
-        .selectExpr(*topic, f"if(n_topics > {MAX_TOPICS}, ceil(count / 2), 2) AS n_needed")
+    shared = reports.where("n_reported > 1")
+    judged = skew_join(shared, _running_pages(reports), ["article"], "left").selectExpr(
+        *shared.columns, "if(is_running, ceil(n_reported / 2), 2) AS n_needed"
     )
-    return materialize(skew_join(reports, shared_topics, topic))
+    codings = comparable.select("globaleventid", "code", "actor1", "actor2")
+    return materialize(skew_join(judged, codings, ["globaleventid"], skewed_like=shared))
 
 
-def _with_spellings(reported: DataFrame) -> DataFrame:
-    """A digest of each report, and of each way to leave one letter out of one actor's name.
+def _running_pages(reports: DataFrame) -> DataFrame:
+    """The articles with over ``MAX_TOPICS`` topics, in one of which a pair is less than half."""
+    crowded = materialize(reports.where("n_reported > 4").select("article").distinct())
+    topics = skew_join(reports.select(*TOPIC), crowded, ["article"]).distinct()
+    wide = topics.groupBy("article").count().where(f"count > {MAX_TOPICS}")
+    return materialize(wide.selectExpr("article", "true AS is_running"))
+
 
-    Names that differ by a lost, added, wrong or swapped letter have such a ``spelling`` in common.
+def _spellings(first: str, second: str) -> str:
+    """SQL for the texts of two actors: as they are, and with one letter left out of one name.
+
+    Names that differ by a lost, added, wrong or swapped letter have such a spelling in common.
     Digits tell actors apart, so they are never left out.
     """
-    n_letters = "instr(actor, '/') - 1"
-    places = f"sequence(0, if({n_letters} >= {MIN_TYPO_LENGTH}, {n_letters}, 0))"
-    actors = "array_sort(array(if(at = 0, actor, overlay(actor, '', at, 1)), counterpart))"
-    return (
-        reported.selectExpr("*", "stack(2, actor1, actor2, actor2, actor1) AS (actor, counterpart)")
-        .where("actor IS NOT NULL")
-        .selectExpr("*", f"explode({places}) AS at")
-        .where("at = 0 OR substr(actor, at, 1) NOT BETWEEN '0' AND '9'")
-        .selectExpr(
-            "globaleventid",
-            "n_needed",
-            f"unhex(md5(concat_ws('|', hex(article), event_date, type, {actors}))) AS spelling",
-        )
+
+    def varying(actor: str, counterpart: str) -> str:
+        n_letters = f"instr({actor}, '/') - 1"
+        places = f"sequence(0, if({n_letters} >= {MIN_TYPO_LENGTH}, {n_letters}, 0))"
+        may_go = f"if(at = 0, {actor} IS NOT NULL, substr({actor}, at, 1) NOT BETWEEN '0' AND '9')"
+        name = f"if(at = 0, {actor}, overlay({actor}, '', at, 1))"
+        text = f"concat_ws('|', sort_array(array({name}, {counterpart})))"
+        return f"transform(filter({places}, at -> {may_go}), at -> {text})"
+
+    return f"concat({varying(first, second)}, {varying(second, first)})"
+
+
+def _alike_pairs(reported: DataFrame) -> DataFrame:
+    """Links between events of one topic that share a spelling. No spelling leaves its task."""
+
+    def side(name: str) -> DataFrame:
+        actors = (f"actor{role} AS {name}{role}" for role in (1, 2))
+        return reported.selectExpr(*TOPIC, f"globaleventid AS {name}", *actors)
+
+    def in_either_role(test: str) -> str:
+        orders = (("b1", "b2"), ("b2", "b1"))
+        return " OR ".join(f"{test.format('a1', x)} AND {test.format('a2', y)}" for x, y in orders)
+
+    # Names with a spelling in common are at most two edits apart, which is far cheaper to test.
+    near = in_either_role("levenshtein(nvl({}, ''), nvl({}, '')) <= 2")
+    alike = f"""CASE WHEN a >= b THEN false
+                     WHEN {in_either_role("{} <=> {}")} THEN true
+                     WHEN NOT ({near}) THEN false
+                     ELSE arrays_overlap({_spellings("a1", "a2")}, {_spellings("b1", "b2")}) END"""
+    return side("a").join(side("b").hint("merge"), TOPIC).where(alike).select("a", "b")
+
+
+def _with_spellings(reported: DataFrame) -> DataFrame:
+    """A row for each ``spelling`` of each report, as a digest that includes its topic."""
+    spelt = reported.selectExpr("*", f"explode({_spellings('actor1', 'actor2')}) AS actors")
+    return spelt.selectExpr(
+        "globaleventid",
+        "n_needed",
+        "unhex(md5(concat_ws('|', hex(article), event_date, type, actors))) AS spelling",
     )
 
 

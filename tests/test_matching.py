@@ -9,7 +9,7 @@ from newsgauge.matching.actors import resolve_actor_aliases
 from newsgauge.matching.events import match_partner_events, merge_near_duplicate_events
 from newsgauge.model import PARTNER_EVENTS, PARTNER_MENTIONS
 from newsgauge.reports.volume import top_actors_by_region
-from tests.compare import assert_same_rows, query
+from tests.compare import assert_same_rows, query, watching_writes
 from tests.tables import add_rows, event, fact, mention, stored_members, write_folder
 
 
@@ -209,3 +209,38 @@ def test_planted_retellings_are_matched_and_lookalikes_are_not(spark, tmp_path):
     matched = {row.partner_event: row.feed_event for row in rows if row.feed_event}
     assert len(rows) == 2000 and all(row.is_new_happening != bool(row.feed_event) for row in rows)
     assert matched.items() <= told_by.items() and len(matched) >= 0.95 * len(told_by)
+
+
+def test_matching_a_retelling_stores_no_row_per_letter_of_its_names(spark, tmp_path):
+    told = {"actorname": "NORTH HARBOUR COUNCIL", "actor2name": "SOUTH TRADING FLEET"}
+    retold = told | {"actorname": "NORTH HARBOR COUNCIL"}
+    numbers = range(10)
+    add_rows(tmp_path, PARTNER_EVENTS, [event(n, **retold) for n in numbers])
+    add_rows(tmp_path, PARTNER_MENTIONS, [mention(n, evntname=f"page {n}") for n in numbers])
+    folder = write_folder(
+        tmp_path,
+        event_feed=[event(str(n), **told) for n in numbers],
+        mention_feed=[mention(str(n), evntname=f"page {n}") for n in numbers],
+    )
+    stored = []
+    with watching_writes(stored.append):
+        matched = match_partner_events(spark, folder)
+    assert_same_rows(matched.select("partner_event", "feed_event"), [(n, str(n)) for n in numbers])
+    assert max(rows.count() for rows in stored if "globaleventid" in rows.columns) == 20
+
+
+def test_small_and_large_topics_are_matched_by_the_same_rule(spark, tmp_path, monkeypatch):
+    dice = Random(3)
+    names = [None, None, "BANK", "BANKS", "BANSK", "BAKS", "UNIT 12", "UNIT 1", "UNTI 12"]
+    names += ["СОВЕТ", "СОВТЕ", "COBET", "北方港口议会", "北方港议会", "北方港口议X"]
+    events = [
+        event(str(n), actorname=dice.choice(names), actor2name=dice.choice(names[:6]))
+        | {"actor2countrycode": "AAA"}
+        for n in range(600)
+    ]
+    mentions = [mention(str(n), evntname=f"page {n // 6}") for n in range(600)]
+    folder = write_folder(tmp_path, event_feed=events, mention_feed=mentions)
+    in_pairs = merge_near_duplicate_events(spark, folder).collect()
+    monkeypatch.setattr("newsgauge.matching.events.MAX_PAIRED_EVENTS", 0)
+    assert_same_rows(merge_near_duplicate_events(spark, folder), in_pairs)
+    assert 50 < sum(not row.is_primary for row in in_pairs) < 300
