@@ -244,3 +244,15 @@ def test_small_and_large_topics_are_matched_by_the_same_rule(spark, tmp_path, mo
     monkeypatch.setattr("newsgauge.matching.events.MAX_PAIRED_EVENTS", 0)
     assert_same_rows(merge_near_duplicate_events(spark, folder), in_pairs)
     assert 50 < sum(not row.is_primary for row in in_pairs) < 300
+
+
+def test_names_are_not_stored_with_reports_that_stand_alone(spark, tmp_path):
+    alone = [mention("3", evntname=f"page {number}") for number in range(100)]
+    folder = write_folder(
+        tmp_path, event_feed=map(event, "123"), mention_feed=[*map(mention, "1122"), *alone]
+    )
+    stored = []
+    with watching_writes(stored.append):
+        merged = merge_near_duplicate_events(spark, folder)
+    assert_same_rows(merged.select("globaleventid", "happening_id"), zip("123", "113"))
+    assert max(rows.count() for rows in stored if "actor1" in rows.columns) == 3
