@@ -38,9 +38,10 @@ def _report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
             rating_sum("rating").alias("total"),
         )
     )
+    # A few columns of a compressed feed look small enough to broadcast, but hold every event.
     return (
         read_coverage(spark, data_dir)
-        .join(located, "globaleventid")
+        .join(located.hint("merge"), "globaleventid")
         .groupBy("cntrycd", "outlet")
         .agg(
             F.count("*").alias("n_ids"),

@@ -5,10 +5,10 @@ from datetime import date
 import pytest
 
 from newsgauge.model import DATE_DIM, Period
-from newsgauge.reports import explore, stability, trends, volume
+from newsgauge.reports import explore, outlets, stability, trends, volume
 from newsgauge.reports import sql as report_sql
 from tests.compare import assert_same_rows, physical_plan, query
-from tests.tables import add_rows, fact, stored_members, write_folder
+from tests.tables import add_rows, event, fact, mention, stored_members, write_folder
 
 
 def test_listings_are_delivered_in_order(spark, data_dir):
@@ -95,3 +95,10 @@ def test_the_main_report_reads_one_month_and_shuffles_once(spark, sample_dir):
 def test_top_lists_are_cut_before_their_shuffle(spark, sample_dir, report):
     plan = physical_plan(report(spark, sample_dir))
     assert "WindowGroupLimit" in plan and ", Partial" in plan
+
+
+def test_outlet_concentration_never_sends_all_events_to_each_task(spark, tmp_path):
+    folder = write_folder(tmp_path, event_feed=map(event, "12"), mention_feed=map(mention, "1123"))
+    report = outlets.outlet_concentration(spark, folder)
+    assert_same_rows(report, [("AAA", 2, 1, 1.0, 1, "post.example")])
+    assert "Broadcast" not in physical_plan(report)
