@@ -23,9 +23,10 @@ def as_of_mention_days(events: DataFrame, mentions: DataFrame) -> DataFrame:
         .groupBy("globaleventid")
         .agg(F.collect_list("file_ts").alias("stamps"))
     )
+    # Two columns of a compressed feed look small enough to broadcast, but hold every event.
     return (
         mention_counts(mentions)
-        .join(deliveries, "globaleventid", "left")
+        .join(deliveries.hint("merge"), "globaleventid", "left")
         .selectExpr(
             *PAIR_KEY,
             "n_mentions",

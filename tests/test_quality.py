@@ -10,12 +10,15 @@ from newsgauge.quality import gates
 from newsgauge.quality.checks import QualityError, check_table, enforce, nulls_in
 from newsgauge.quality.expectations import Expectation, feed_expectations, run_expectations
 from newsgauge.quality.feed_audits import feed_column_profile
+from newsgauge.quality.late_mentions import late_mention_loss
 from newsgauge.sources.staging_files import capture_lines
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, physical_plan
 from tests.tables import (
     add_rows,
+    event,
     fact,
     frame,
+    mention,
     staging_line,
     stored_members,
     write_folder,
@@ -123,3 +126,11 @@ def test_empty_feeds_still_get_every_check_and_profile_row(spark, tmp_path):
     assert [row.actual for row in feed_expectations(spark, folder).collect()] == [0] * 10
     profile = feed_column_profile(spark, folder).drop("table_name", "column_name")
     assert_same_rows(profile, [(0, 0, 0, None, 0, None, 0)] * 40)
+
+
+def test_late_mention_loss_never_sends_all_events_to_each_task(spark, tmp_path):
+    mentions = [mention("1"), mention("1"), mention("1", "2019-02-07 09:00"), mention("2")]
+    folder = write_folder(tmp_path, event_feed=[event("1")], mention_feed=mentions)
+    loss = late_mention_loss(spark, folder).drop("batch_date")
+    assert_same_rows(loss, [("same_day", None, 2, 1), ("late", 2, 1, 1), ("orphan", None, 1, 1)])
+    assert "Broadcast" not in physical_plan(loss)
