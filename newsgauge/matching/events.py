@@ -155,11 +155,13 @@ def _reported_together(events: DataFrame, mentions: DataFrame) -> DataFrame:
     comparable = events.where("event_date IS NOT NULL AND coalesce(actor1, actor2) IS NOT NULL")
     typed = comparable.select("globaleventid", "event_date", "type").dropna()
     articles = mentions.selectExpr("globaleventid", "unhex(md5(evntname)) AS article").dropna()
+    # One sort serves both to drop repeated reports and to count the rest.
+    topic = Window.partitionBy(*TOPIC)
     reports = materialize(
         skew_join(articles, typed, ["globaleventid"])
-        .repartition(*TOPIC)
-        .distinct()
-        .withColumn("n_reported", F.count("*").over(Window.partitionBy(*TOPIC)))
+        .withColumn("previous", F.lag("globaleventid").over(topic.orderBy("globaleventid")))
+        .where("globaleventid IS DISTINCT FROM previous")
+        .select("globaleventid", *TOPIC, F.count("*").over(topic).alias("n_reported"))
     )
     shared = reports.where("n_reported > 1")
     judged = skew_join(shared, _running_pages(reports), ["article"], "left").selectExpr(
