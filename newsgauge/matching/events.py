@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsgauge.functions.names import name_key, without_qualifier
-from newsgauge.functions.ordering import smallest_row
 from newsgauge.functions.parsing import parse_day, parse_rating
 from newsgauge.functions.ratings import mean_rating
 from newsgauge.model import (
@@ -19,7 +18,8 @@ from newsgauge.model import (
 )
 from newsgauge.operators.columns import union_all
 from newsgauge.operators.graph import connected_components, star_links
-from newsgauge.operators.joins import skew_join
+from newsgauge.operators.joins import hot_keys, skew_join
+from newsgauge.operators.ranking import top_per_group
 from newsgauge.sources.scratch import materialize
 from newsgauge.sources.tables import read_table
 
@@ -30,6 +30,8 @@ MIN_TYPO_LENGTH = 5
 # Up to this many events of one topic are compared in pairs. More meet on their spellings, which
 # finds the same matches in linear work, but shuffles a row for every letter of a name.
 MAX_PAIRED_EVENTS = 32
+# Articles are hashed into this many buckets, and numbered within each.
+ARTICLE_BUCKETS = 65_536
 
 TOPIC = ["article", "event_date", "type"]
 
@@ -98,11 +100,7 @@ def find_happenings(feed: DataFrame, mentions: DataFrame) -> DataFrame:
     reported = _reported_together(events, mentions)
     in_pairs = F.expr(f"n_reported <= {MAX_PAIRED_EVENTS} AND n_needed <= 2")
     spelt = _convincing(materialize(_with_spellings(reported.where(~in_pairs))))
-    links = [
-        _alike_pairs(reported.where(in_pairs)),
-        star_links(spelt, ["spelling"], "globaleventid"),
-        _completions(reported),
-    ]
+    links = [_topic_links(reported, in_pairs), star_links(spelt, ["spelling"], "globaleventid")]
     groups = connected_components(union_all(links)).withColumnRenamed("node", "globaleventid")
     duplicates = materialize(events.join(groups, "globaleventid"))
     happenings = duplicates.groupBy("component").agg(
@@ -121,6 +119,11 @@ def find_happenings(feed: DataFrame, mentions: DataFrame) -> DataFrame:
     )
 
 
+def _is_hot(rows: DataFrame, key: str) -> Column:
+    """Whether a row's key is so frequent among the rows that it would overfill a task."""
+    return F.xxhash64(key).isin(list(hot_keys(rows, [key])))
+
+
 def _first_codings(feed: DataFrame) -> DataFrame:
     """Each event's first delivery, with codes and actors in a comparable form."""
 
@@ -128,21 +131,21 @@ def _first_codings(feed: DataFrame) -> DataFrame:
         key = name_key(without_qualifier(F.col(name)))
         return F.concat(key, F.expr(f"'/' || nvl(upper(trim({country})), '')"))
 
-    return (
-        feed.where("globaleventid IS NOT NULL")
-        .groupBy("globaleventid")
-        .agg(smallest_row(["file_ts", *CODING_FIELDS]).alias("first"))
-        .select("globaleventid", "first.*")
-        .select(
-            "globaleventid",
-            "file_ts",
-            parse_day().alias("event_date"),
-            parse_rating().alias("rating"),
-            F.expr("trim(evntcd) AS code"),
-            F.expr("nvl(trim(eventrootcode), left(trim(evntcd), 2)) AS type"),
-            actor("actorname", "cntrycd").alias("actor1"),
-            actor("actor2name", "actor2countrycode").alias("actor2"),
-        )
+    # Dropping repeats before the shuffle sorts whole files, which pays only for very frequent ids.
+    delivered = feed.where("globaleventid IS NOT NULL")
+    is_hot = _is_hot(delivered, "globaleventid")
+    parts = delivered.where(is_hot), delivered.where(~is_hot).repartition("globaleventid")
+    order = [F.asc_nulls_last(column) for column in ("file_ts", *CODING_FIELDS)]
+    first = union_all(top_per_group(part, ["globaleventid"], order, 1) for part in parts)
+    return first.select(
+        "globaleventid",
+        "file_ts",
+        parse_day().alias("event_date"),
+        parse_rating().alias("rating"),
+        F.expr("trim(evntcd) AS code"),
+        F.expr("nvl(trim(eventrootcode), left(trim(evntcd), 2)) AS type"),
+        actor("actorname", "cntrycd").alias("actor1"),
+        actor("actor2name", "actor2countrycode").alias("actor2"),
     )
 
 
@@ -154,14 +157,15 @@ def _reported_together(events: DataFrame, mentions: DataFrame) -> DataFrame:
     """
     comparable = events.where("event_date IS NOT NULL AND coalesce(actor1, actor2) IS NOT NULL")
     typed = comparable.select("globaleventid", "event_date", "type").dropna()
-    articles = mentions.selectExpr("globaleventid", "unhex(md5(evntname)) AS article").dropna()
     # One sort serves both to drop repeated reports and to count the rest.
     topic = Window.partitionBy(*TOPIC)
     reports = materialize(
-        skew_join(articles, typed, ["globaleventid"])
+        skew_join(_joint_mentions(mentions), typed, ["globaleventid"], skewed_like=mentions)
         .withColumn("previous", F.lag("globaleventid").over(topic.orderBy("globaleventid")))
         .where("globaleventid IS DISTINCT FROM previous")
-        .select("globaleventid", *TOPIC, F.count("*").over(topic).alias("n_reported"))
+        .withColumn("n_reported", F.count("*").over(topic))
+        .where("n_reported > 1 OR may_be_running")
+        .select("globaleventid", *TOPIC, "n_reported")
     )
     shared = reports.where("n_reported > 1")
     judged = skew_join(shared, _running_pages(reports), ["article"], "left").selectExpr(
@@ -171,6 +175,31 @@ def _reported_together(events: DataFrame, mentions: DataFrame) -> DataFrame:
     return materialize(skew_join(judged, codings, ["globaleventid"], skewed_like=shared))
 
 
+def _joint_mentions(mentions: DataFrame) -> DataFrame:
+    """The mentions of articles that have several, as a single one cannot link two events.
+
+    A digest doesn't compress, so the ``article`` is given a short number of its own instead. An
+    article that would overfill a task keeps its digest, and is dealt out among the buckets. One
+    with too few mentions to have over ``MAX_TOPICS`` topics is not marked ``may_be_running``.
+    """
+    named = mentions.where("globaleventid IS NOT NULL AND evntname IS NOT NULL")
+    bucket = F.expr(f"pmod(xxhash64(digest, if(is_hot, globaleventid, NULL)), {ARTICLE_BUCKETS})")
+    return (
+        named.withColumn("is_hot", _is_hot(named, "evntname"))
+        .selectExpr("is_hot", "globaleventid", "unhex(md5(evntname)) AS digest")
+        .repartition(bucket)
+        .withColumn("bucket", bucket)
+        .withColumn("n_mentions", F.count("*").over(Window.partitionBy("bucket", "digest")))
+        .where("is_hot OR n_mentions > 1")
+        .withColumn("place", F.dense_rank().over(Window.partitionBy("bucket").orderBy("digest")))
+        .selectExpr(
+            "globaleventid",
+            f"if(is_hot, digest, unhex(hex(place * {ARTICLE_BUCKETS}L + bucket))) AS article",
+            f"is_hot OR n_mentions > {MAX_TOPICS} AS may_be_running",
+        )
+    )
+
+
 def _running_pages(reports: DataFrame) -> DataFrame:
     """The articles with over ``MAX_TOPICS`` topics, in one of which a pair is less than half."""
     crowded = materialize(reports.where("n_reported > 4").select("article").distinct())
@@ -197,24 +226,38 @@ def _spellings(first: str, second: str) -> str:
     return f"concat({varying(first, second)}, {varying(second, first)})"
 
 
-def _alike_pairs(reported: DataFrame) -> DataFrame:
-    """Links between events of one topic that share a spelling. No spelling leaves its task."""
+def _topic_links(reported: DataFrame, in_pairs: Column) -> DataFrame:
+    """Links to the events that complete a report and, where ``in_pairs``, to those alike to it.
+
+    Every window lies within a topic, so the names are shuffled once, and only links leave a task.
+    """
+    actors = F.when(in_pairs, F.struct("globaleventid", "actor1", "actor2"))
+    compared = (
+        reported.repartition(*TOPIC)
+        .withColumn("others", F.collect_list(actors).over(Window.partitionBy(*TOPIC)))
+        .withColumn("alike", _alike_among("others"))
+        .withColumn("fuller1", _completion("actor1", "actor2"))
+        .withColumn("fuller2", _completion("actor2", "actor1"))
+    )
+    linked = "explode(concat(alike, array(fuller1, fuller2))) AS b"
+    return compared.selectExpr("globaleventid AS a", linked).dropna()
+
 
-    def side(name: str) -> DataFrame:
-        actors = (f"actor{role} AS {name}{role}" for role in (1, 2))
-        return reported.selectExpr(*TOPIC, f"globaleventid AS {name}", *actors)
+def _alike_among(others: str) -> Column:
+    """The larger ids in an array of events that share a spelling with the row's own event."""
+    own, theirs = ("actor1", "actor2"), ("other.actor1", "other.actor2")
 
     def in_either_role(test: str) -> str:
-        orders = (("b1", "b2"), ("b2", "b1"))
-        return " OR ".join(f"{test.format('a1', x)} AND {test.format('a2', y)}" for x, y in orders)
+        orders = (theirs, theirs[::-1])
+        return " OR ".join(" AND ".join(map(test.format, own, order)) for order in orders)
 
     # Names with a spelling in common are at most two edits apart, which is far cheaper to test.
     near = in_either_role("levenshtein(nvl({}, ''), nvl({}, '')) <= 2")
-    alike = f"""CASE WHEN a >= b THEN false
+    alike = f"""CASE WHEN globaleventid >= other.globaleventid THEN false
                      WHEN {in_either_role("{} <=> {}")} THEN true
                      WHEN NOT ({near}) THEN false
-                     ELSE arrays_overlap({_spellings("a1", "a2")}, {_spellings("b1", "b2")}) END"""
-    return side("a").join(side("b").hint("merge"), TOPIC).where(alike).select("a", "b")
+                     ELSE arrays_overlap({_spellings(*own)}, {_spellings(*theirs)}) END"""
+    return F.expr(f"filter({others}, other -> {alike}).globaleventid")
 
 
 def _with_spellings(reported: DataFrame) -> DataFrame:
@@ -235,19 +278,10 @@ def _convincing(spelt: DataFrame) -> DataFrame:
     return spelt.where("n_needed <= 2").unionByName(proven)
 
 
-def _completions(reported: DataFrame) -> DataFrame:
-    """Links from events with one named actor to the one fuller event that their article has."""
-    roles = "stack(2, 1, actor1, actor2, 2, actor2, actor1) AS (role, actor, counterpart)"
-    shared = ["article", "event_date", "type", "code", "role", "actor"]
-    named = reported.selectExpr("*", roles).where("actor IS NOT NULL")
-    unambiguous = (
-        named.groupBy(*shared)
-        .agg(
-            F.expr("min(nvl2(counterpart, globaleventid, NULL)) AS b"),
-            F.expr("count(*) >= max(n_needed) AS has_enough_events"),
-            F.expr("min(counterpart) = max(counterpart) AS has_one_counterpart"),
-        )
-        .where("has_one_counterpart AND has_enough_events")
-    )
-    partial = named.where("counterpart IS NULL").selectExpr(*shared, "globaleventid AS a")
-    return skew_join(partial, unambiguous, shared).select("a", "b")
+def _completion(actor: str, counterpart: str) -> Column:
+    """For an event that names only ``actor``, the one fuller event that its article has, if any."""
+    same = Window.partitionBy(*TOPIC, "code", actor)
+    fuller = F.min(F.expr(f"nvl2({counterpart}, globaleventid, NULL)")).over(same)
+    has_enough_events = F.count("*").over(same) >= F.col("n_needed")
+    has_one_counterpart = F.min(counterpart).over(same) == F.max(counterpart).over(same)
+    return F.when(F.isnull(counterpart) & has_one_counterpart & has_enough_events, fuller)

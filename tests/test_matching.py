@@ -8,8 +8,9 @@ from string import ascii_uppercase
 from newsgauge.matching.actors import resolve_actor_aliases
 from newsgauge.matching.events import match_partner_events, merge_near_duplicate_events
 from newsgauge.model import PARTNER_EVENTS, PARTNER_MENTIONS
+from newsgauge.operators.joins import hot_keys
 from newsgauge.reports.volume import top_actors_by_region
-from tests.compare import assert_same_rows, query, watching_writes
+from tests.compare import assert_same_rows, physical_plan, query, watching_writes
 from tests.tables import add_rows, event, fact, mention, stored_members, write_folder
 
 
@@ -256,3 +257,80 @@ def test_names_are_not_stored_with_reports_that_stand_alone(spark, tmp_path):
         merged = merge_near_duplicate_events(spark, folder)
     assert_same_rows(merged.select("globaleventid", "happening_id"), zip("123", "113"))
     assert max(rows.count() for rows in stored if "actor1" in rows.columns) == 3
+
+
+def test_reports_that_stand_alone_are_not_stored(spark, tmp_path):
+    alone = [mention("3", evntname=f"page {number}") for number in range(100)]
+    folder = write_folder(
+        tmp_path, event_feed=map(event, "123"), mention_feed=[*map(mention, "1122"), *alone]
+    )
+    stored = []
+    with watching_writes(stored.append):
+        merged = merge_near_duplicate_events(spark, folder)
+    assert_same_rows(merged.select("globaleventid", "happening_id"), zip("123", "113"))
+    assert max(rows.count() for rows in stored if "article" in rows.columns) == 2
+
+
+def test_one_shuffle_of_the_names_finds_both_typos_and_completions(spark, tmp_path):
+    both = {"actorname": "NORTH BANK", "actor2name": "SOUTH FLEET"}
+    changes = [{}, {"actorname": "NORTH BANC"}, {"actor2name": None}]
+    events = [event(str(number), **both | change) for number, change in enumerate(changes)]
+    folder = write_folder(tmp_path, event_feed=events, mention_feed=map(mention, "012"))
+    stored = []
+    with watching_writes(stored.append):
+        merged = merge_near_duplicate_events(spark, folder)
+    assert_same_rows(merged.select("globaleventid", "happening_id"), zip("012", "000"))
+    links = next(rows for rows in stored if rows.columns == ["a", "b"])
+    assert physical_plan(links).count("hashpartitioning(article") == 1
+
+
+def test_reports_that_stand_alone_count_toward_a_running_page(spark, tmp_path):
+    events, mentions = [], []
+    for page, n_topics in (("digest", 12), ("live", 13)):
+        codings = [{"evntcd": "010", "actorname": f"BRIGADE {n}"} for n in (1, 1, 2, 3, 4)]
+        codings += [{"evntcd": f"{kind:02}0"} for kind in range(2, n_topics + 1)]
+        events += [event(f"{page}{n}", **coding) for n, coding in enumerate(codings)]
+        # Every mention comes twice, and the last names no delivered event.
+        mentions += [mention(f"{page}{n}", evntname=page) for n in range(len(codings) + 1)] * 2
+    folder = write_folder(tmp_path, event_feed=events, mention_feed=mentions)
+    merged = merge_near_duplicate_events(spark, folder).where("NOT is_primary")
+    assert_same_rows(merged.select("globaleventid", "happening_id"), [("digest1", "digest0")])
+
+
+def test_articles_that_overfill_a_task_or_share_a_bucket_stay_apart(
+    spark, tmp_path, settings, monkeypatch
+):
+    kinds = {f"{kind:02}-{n}": f"{kind:02}0" for kind in range(1, 15) for n in range(6)}
+    events = [
+        event(event_id, evntcd=code, actorname=f"BRIGADE {int(event_id[-1]) // 2}")
+        for event_id, code in kinds.items()
+    ]
+    mentions = [mention(event_id, evntname="live") for event_id in kinds] * 60
+    mentions += [mention(event_id, evntname="wire") for event_id in ("01-0", "01-1")] * 2500
+    mentions += [mention(event_id, evntname="brief") for event_id in ("02-0", "02-1")]
+    mentions += [mention(event_id, evntname=f"page {event_id}") for event_id in kinds] * 2
+    folder = write_folder(tmp_path, event_feed=events, mention_feed=mentions)
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr("newsgauge.matching.events.ARTICLE_BUCKETS", 7)
+    assert len(hot_keys(spark.read.parquet(f"{folder}/mention_feed.parquet"), ["evntname"])) == 2
+    merged = merge_near_duplicate_events(spark, folder).where("NOT is_primary")
+    expected = [("01-1", "01-0"), ("02-1", "02-0")]
+    assert_same_rows(merged.select("globaleventid", "happening_id"), expected)
+
+
+def test_deliveries_are_not_sorted_before_their_shuffle(spark, tmp_path):
+    folder = write_folder(tmp_path, event_feed=map(event, "112"), mention_feed=map(mention, "12"))
+    stored = []
+    with watching_writes(stored.append):
+        merge_near_duplicate_events(spark, folder)
+    assert stored[0].count() == 2 and physical_plan(stored[0]).count("+- Sort (") == 1
+
+
+def test_an_event_that_is_delivered_very_often_keeps_its_first_coding(spark, tmp_path, settings):
+    events = [event("1", "2019-02-06 10:00", goldsteinscale="0.5")] * 5000
+    events += [event(n, goldsteinscale=rating) for n in "12" for rating in (None, "3.0", "2.0")]
+    folder = write_folder(tmp_path, event_feed=events, mention_feed=[mention("1")])
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert hot_keys(spark.read.parquet(f"{folder}/event_feed.parquet"), ["globaleventid"])
+    merged = merge_near_duplicate_events(spark, folder)
+    assert_same_rows(merged.select("globaleventid", "avg_rating"), [("1", 2.0), ("2", 2.0)])
