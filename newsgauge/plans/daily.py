feeds_to_stability_report: sort fewer rows in each writing task

Symptom: The tasks that store the wide rows hold the most memory of the build, and are the first to spill as feeds grow.
Evidence: Pairs were sorted by day, written to Parquet, then labelled and sorted again a whole split at a time: 260 MB in one task on 0.06 GB of feeds.
Fix: Bound what a writer sorts: gather the pairs by day straight into the wide write, and keep splits and adaptive partitions within 16 MB while the build runs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1410 -> 1346 s, shuffle 3.46 -> 3.63 GB, spill 1.98 -> 0.00 GB, read 3.78 -> 3.88 GB, longest task 36 -> 5 s, peak JVM execution memory of a task 1007 -> 378 MB; at 6 GB of input CPU 5522 -> 5681 s, shuffle 20.47 -> 21.74 GB, spill 19.54 -> 0.00 GB, read 22.92 -> 23.04 GB, longest task 65 -> 10 s, peak JVM execution memory of a task 1040 -> 419 MB; with hot keys, at 1 GB of input CPU 1208 -> 1279 s, shuffle 3.24 -> 3.40 GB, spill 1.19 -> 0.00 GB, read 3.32 -> 3.43 GB, longest task 25 -> 6 s, peak JVM execution memory of a task 1074 -> 378 MB.

@@ -30,6 +30,7 @@ from newsgauge.plans.production import (
     with_keys,
 )
 from newsgauge.plans.stage import rebuild_staged_star, store_wide_rows
+from newsgauge.session import sized_for_sorting
 from newsgauge.sources.delimited import as_line
 from newsgauge.sources.scratch import materialize, materialize_counted, scratch_scope
 from newsgauge.sources.tables import ByDimension, with_file_day
@@ -46,18 +47,24 @@ def build_star(
 ) -> None:
     """Prepare, stage and load whole feeds, keeping every layer and passing every gate.
 
-    Good and bad events meet their mentions in one join. Labels are added only after it.
+    Good and bad events meet their mentions in one join. Labels are added only after the last
+    shuffle, in the tasks that write. Those sort what they write, so their rows come straight from
+    that shuffle: a Parquet split of the same size packs far more of them.
     """
+
+    def as_wide(pairs: DataFrame) -> DataFrame:
+        return label(gathered(pairs, LOAD_ID), code_tables)
+
     loads = [day.isoformat() for day in _file_days(events)]
     inspected = clean_events(events).withColumn("reason", rejection_reason())
-    with scratch_scope():
-        paired = _with_load_id(pair(inspected, clean_mentions(mentions)))
-        wide = label(materialize(gathered(paired, LOAD_ID)), code_tables)
-        as_text = {"path": F.col(LOAD_ID), "line": as_line(WIDE_ROWS.columns)}
-        bad_rows = rejected(wide).withColumns(as_text)
-        store_wide_rows(warehouse, accepted(wide), bad_rows, loads, strict)
-    rebuild_staged_star(warehouse, loads)
-    load_pending(warehouse, calendar)
+    with sized_for_sorting(warehouse.spark):
+        with scratch_scope():
+            paired = _with_load_id(materialize(pair(inspected, clean_mentions(mentions))))
+            as_text = {"path": F.col(LOAD_ID), "line": as_line(WIDE_ROWS.columns)}
+            bad_rows = as_wide(rejected(paired)).withColumns(as_text)
+            store_wide_rows(warehouse, as_wide(accepted(paired)), bad_rows, loads, strict)
+        rebuild_staged_star(warehouse, loads)
+        load_pending(warehouse, calendar)
 
 
 def catch_up(

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -23,6 +24,14 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# The compressed bytes that one task takes from files, and from a shuffle.
+TASK_SIZES = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
+# Rows of repetitive text take ten times their compressed size, or more, while they are sorted.
+SORTING_TASK_BYTES = 16 * 1024 * 1024
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -32,6 +41,21 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def sized_for_sorting(spark: SparkSession) -> Iterator[None]:
+    """Within the block, deal rows out to tasks that are small enough to sort theirs in memory.
+
+    Every partitioned write sorts all rows of its task. Sizes that are smaller already are kept.
+    """
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    with ExitStack() as afterwards:
+        for name in TASK_SIZES:
+            if as_bytes(size := spark.conf.get(name)) > SORTING_TASK_BYTES:
+                afterwards.callback(spark.conf.set, name, size)
+                spark.conf.set(name, SORTING_TASK_BYTES)
+        yield
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent jobs at once, so that small ones don't leave the cluster idle.
 

@@ -17,9 +17,10 @@ from newsgauge.model import (
 from newsgauge.operators.dimensions import keys_to_codes
 from newsgauge.plans import daily, production, summary
 from newsgauge.quality.checks import QualityError
+from newsgauge.session import SORTING_TASK_BYTES, TASK_SIZES
 from newsgauge.sources.tables import read_code_tables, read_feeds
 from newsgauge.sources.warehouse import Warehouse
-from tests.compare import assert_same_rows, data_files, event_ids, watching_writes
+from tests.compare import assert_same_rows, data_files, event_ids, physical_plan, watching_writes
 from tests.stops import stopped_at
 from tests.tables import code_tables, event, mention, write_folder
 
@@ -113,6 +114,36 @@ def test_a_full_build_pairs_the_mentions_in_one_write(warehouse, inputs, setting
     assert sum("wide_rows" in files for files in inputs_of_writes) == 2
 
 
+def test_a_full_build_sorts_wide_rows_once_as_they_leave_a_shuffle(warehouse, inputs):
+    written = []
+    with watching_writes(written.append):
+        daily.build_star(warehouse, *inputs())
+    [wide] = [physical_plan(rows) for rows in written if set(WIDE_ROWS.columns) <= {*rows.columns}]
+    assert "REBALANCE" in wide and "REBALANCE" not in physical_plan(written[0])
+
+
+def test_a_full_build_lowers_large_task_sizes_only_while_it_runs(warehouse, inputs, settings):
+    def sizes() -> tuple[str, ...]:
+        return tuple(map(warehouse.spark.conf.get, TASK_SIZES))
+
+    for name, size in zip(TASK_SIZES, ("1g", "1m")):
+        settings(name, size)
+    while_writing = set()
+    with stopped_at(production, "refresh_summary"):
+        with watching_writes(lambda _: while_writing.add(sizes())):
+            daily.build_star(warehouse, *inputs())
+    assert while_writing == {(str(SORTING_TASK_BYTES), "1m")} and sizes() == ("1g", "1m")
+
+
+def test_a_full_build_multiplies_repeats_and_drops_null_ids_and_unlisted_codes(warehouse, inputs):
+    events = [event("7"), event("8", day=None), event("8", day=None, actcd="???"), event(None)]
+    mentions = [mention("7", evntname=None), mention("8"), mention(None)]
+    daily.build_star(warehouse, *inputs(event_feed=events * 2, mention_feed=mentions * 2))
+    assert_same_rows(stored_facts(warehouse), ALL_FACTS + [(7, "AAA", "2019-02-05")] * 4)
+    reasons = warehouse.read(QUARANTINE).groupBy("reason").count()
+    assert_same_rows(reasons, [("invalid day", 4), ("invalid nummentions", 1)])
+
+
 def test_a_day_beyond_the_calendar_is_held_released_and_reloaded_once(warehouse, inputs):
     july = "2019-07-05 10:00"
     with_july = inputs(event_feed=[event("7", july)], mention_feed=[mention("7", july)])
