outlet_overlap_pairs: shuffle coverage fewer times, in narrower rows

Symptom: Finding overlapping outlets shuffles many times the size of the mention feed.
Evidence: Coverage was regrouped and joined back by event several times, copied to every size band, and each pair carried two names and their cutoffs.
Fix: Gather each event's outlets once and pair them as numbers; only widely covered events use size bands, and names join a pair after it is counted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1128 -> 541 s, shuffle 5.60 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 0.56 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 470 -> 369 MB; at 6 GB of input CPU 4343 -> 1577 s, shuffle 32.85 -> 8.46 GB, spill 0.00 -> 0.00 GB, read 9.47 -> 2.96 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 872 -> 537 MB; with hot keys, at 1 GB of input CPU 874 -> 503 s, shuffle 4.56 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 1.35 -> 0.48 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 436 -> 302 MB.

@@ -7,7 +7,8 @@ items set aside are then counted only for the pairs that can still qualify.
 
 Items with the very same owners are first folded into one, with their number as its weight, and only
 sets of comparable size meet. The other owners of an item that is not set aside are still paired,
-inside the tasks that count the pairs.
+inside the tasks that count the pairs. From the folding on, items are known by numbers, and so are
+the owners that meet. Their names and cutoffs join a pair only once it has been counted.
 """
 
 from __future__ import annotations
@@ -34,27 +35,28 @@ def similar_sets(
     ``memberships`` has distinct, non-null ``(owner, item)`` rows. A pair qualifies if it shares
     ``min_shared`` items and its Jaccard similarity is at least ``min_percent`` percent.
     """
-    entries = _mark_set_aside(fold_items(memberships), min_shared, min_percent, common_above)
+    folded = fold_items(memberships)
+    entries, owners = _mark_set_aside(folded, min_shared, min_percent, common_above)
 
     def qualifies(shared: str) -> str:
         union = f"(n_a + n_b - ({shared}))"
         return f"{shared} >= {min_shared} AND 100 * ({shared}) >= {min_percent} * {union}"
 
+    def details(side: str) -> DataFrame:
+        own = (f"{column} AS {column}_{side}" for column in ("name", "cutoff", "n_aside"))
+        return owners.selectExpr(f"owner AS {side}", f"size AS n_{side}", *own)
+
     # Every shared item that was not counted lies at or past the lower of the two cutoffs, so it
     # is among the items that the owner with that cutoff set aside.
-    a_cuts_first = "cutoff_a <= cutoff_b"
     candidates = materialize(
         _meetings(entries.where("NOT aside"), min_percent)
         .where(qualifies("n_a"))
-        .groupBy(
-            "a",
-            "b",
-            "n_a",
-            "n_b",
-            F.expr(f"{a_cuts_first} AS check_a"),
-            F.expr(f"if({a_cuts_first}, aside_a, aside_b) AS unchecked"),
-        )
+        .groupBy("a", "b")
         .agg(F.sum("weight").alias("counted"))
+        .join(details("a"), "a")
+        .join(details("b"), "b")
+        .withColumn("check_a", F.expr("cutoff_a <= cutoff_b"))
+        .withColumn("unchecked", F.expr("if(check_a, n_aside_a, n_aside_b)"))
         .where(qualifies("counted + unchecked"))
     )
 
@@ -70,10 +72,10 @@ def similar_sets(
     return (
         candidates.join(also_shared, ["a", "b"], "left")
         .selectExpr(
-            "least(a, b) AS a",
-            "greatest(a, b) AS b",
-            "if(a < b, n_a, n_b) AS n_a",
-            "if(a < b, n_b, n_a) AS n_b",
+            "least(name_a, name_b) AS a",
+            "greatest(name_a, name_b) AS b",
+            "if(name_a < name_b, n_a, n_b) AS n_a",
+            "if(name_a < name_b, n_b, n_a) AS n_b",
             "counted + coalesce(verified, 0) AS n_shared",
         )
         .where(qualifies("n_shared"))
@@ -81,55 +83,58 @@ def similar_sets(
 
 
 def fold_items(memberships: DataFrame) -> DataFrame:
-    """``(owner, item, weight)`` for one item of each set of owners, which is known by 128 bits."""
-    memberships = materialize(memberships)
-    halves = (F.expr(f"bit_xor(xxhash64({half}, owner)) AS owners_{half}") for half in range(2))
-    kept = materialize(
-        memberships.groupBy("item")
-        .agg(*halves)
-        .groupBy("owners_0", "owners_1")
-        .agg(F.min("item").alias("item"), F.count("*").alias("weight"))
-        .select("item", "weight")
+    """``(owner, item, weight, n_owners)`` with one newly numbered item for each set of owners."""
+    owner_sets = materialize(
+        memberships.where("item IS NOT NULL")
+        .groupBy("item")
+        .agg(F.sort_array(F.collect_set("owner")).alias("owners"))
+        .groupBy("owners")
+        .agg(F.count("*").alias("weight"))
+        .withColumn("item", F.monotonically_increasing_id())
+    )
+    return owner_sets.selectExpr(
+        "explode(owners) AS owner", "item", "weight", "bigint(size(owners)) AS n_owners"
     )
-    return materialize(skew_join(memberships, kept, ["item"]))
 
 
 def _meetings(leading: DataFrame, min_percent: int) -> DataFrame:
-    """Each item's owners ``a`` with its larger owners ``b`` of the size bands that can match."""
+    """Each item's owners ``a`` with its larger owners ``b``.
+
+    The owners of a common item meet only those of the size bands that can match. Any other item has
+    one band, as its few owners are cheaper to compare than to copy to several.
+    """
 
     def band(size: str) -> str:
-        return f"length(bin({size}))"
+        return f"if(common, length(bin({size})), 0)"
 
     def side(name: str, *more: str) -> DataFrame:
-        own = (f"owner AS {name}", f"size AS n_{name}", f"n_aside AS aside_{name}")
-        return leading.selectExpr("item", *own, f"cutoff AS cutoff_{name}", *more)
+        return leading.selectExpr("item", f"owner AS {name}", f"size AS n_{name}", *more)
 
-    highest = band(f"size * 100 div {min_percent}") if min_percent else "63"
+    highest = band(f"size * 100 div {min_percent}" if min_percent else f"{2**63 - 1}L")
     smaller = side("a", "weight", f"explode(sequence({band('size')}, {highest})) AS band")
     larger = side("b", f"{band('size')} AS band")
     return skew_join(smaller, larger, ["item", "band"]).where("n_a < n_b OR (n_a = n_b AND a < b)")
 
 
 def _mark_set_aside(
-    memberships: DataFrame, min_shared: int, min_percent: int, common_above: int
-) -> DataFrame:
-    """Each membership with its owner's ``size`` and ``cutoff``, and whether it is set ``aside``.
+    folded: DataFrame, min_shared: int, min_percent: int, common_above: int
+) -> tuple[DataFrame, DataFrame]:
+    """The memberships and the owners, both with a number as ``owner`` and with its ``size``.
 
-    The cutoff is found on a histogram of the owner's items, so a huge set is never sorted.
+    A membership says whether it is ``common`` and set ``aside``. An owner has its ``name``,
+    ``cutoff`` and ``n_aside``. The cutoff is found on a histogram of the owner's items, so a huge
+    set is never sorted.
     """
-    positions = (
-        memberships.groupBy("item")
-        .count()
-        .where(f"count > {common_above}")
-        .selectExpr("item", f"count * {TIE_BREAKS} + pmod(hash(item), {TIE_BREAKS}) AS position")
+    position = f"n_owners * {TIE_BREAKS} + pmod(hash(item), {TIE_BREAKS})"
+    placed = folded.withColumnRenamed("owner", "name").withColumn(
+        "position", F.expr(f"if(n_owners > {common_above}, {position}, 0)")
     )
-    placed = skew_join(memberships, positions, ["item"], "left").fillna(0, ["position"])
 
-    owner = Window.partitionBy("owner")
+    owner = Window.partitionBy("name")
     must_share = f"greatest({min_shared}, (size * {min_percent} + 99) div 100)"
     can_wait = f"position > 0 AND from_here < {must_share}"
-    cutoffs = (
-        placed.groupBy("owner", "position")
+    owners = materialize(
+        placed.groupBy("name", "position")
         .agg(F.sum("weight").alias("count"))
         .withColumns(
             {
@@ -138,12 +143,13 @@ def _mark_set_aside(
             }
         )
         .where(f"size >= {min_shared}")
-        .groupBy("owner", "size")
+        .groupBy("name", "size")
         .agg(
             F.expr(f"min(if({can_wait}, position, {2**63 - 1}L)) AS cutoff"),
             F.expr(f"sum(if({can_wait}, count, 0)) AS n_aside"),
         )
+        .withColumn("owner", F.monotonically_increasing_id())
     )
-    marked = skew_join(placed, cutoffs, ["owner"])
+    marked = skew_join(placed, owners, ["name"])
     marks = ["position > 0 AS common", "position >= cutoff AS aside"]
-    return materialize(marked.selectExpr("*", *marks))
+    return materialize(marked.selectExpr("owner", "size", "item", "weight", *marks)), owners

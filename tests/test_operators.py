@@ -18,7 +18,9 @@ from newsgauge.plans import previews
 from newsgauge.plans import sql as plan_sql
 from newsgauge.quality.late_mentions import recover_late_mentions
 from newsgauge.quality.sql import RECOVERED_MENTIONS
-from tests.compare import assert_matches_sql, assert_same_rows, physical_plan
+from newsgauge.reports.outlets import outlet_overlap_pairs
+from tests.compare import assert_matches_sql, assert_same_rows, physical_plan, watching_writes
+from tests.tables import mention, write_folder
 
 
 @pytest.fixture
@@ -134,7 +136,9 @@ def test_samples_are_exact_uniform_and_repeatable(spark):
     assert draw(1) == sample != draw(2)
 
 
-@pytest.mark.parametrize(("min_shared", "min_percent", "common_above"), [(3, 10, 4), (1, 35, 0)])
+@pytest.mark.parametrize(
+    ("min_shared", "min_percent", "common_above"), [(3, 10, 4), (1, 35, 0), (6, 0, 4)]
+)
 def test_similar_sets_finds_every_pair_that_brute_force_does(
     spark, min_shared, min_percent, common_above
 ):
@@ -169,3 +173,35 @@ def test_the_check_of_one_dominant_owner_is_spread(spark, shuffled_joins, monkey
     pairs = similar_sets(rows, 3, 10, common_above=2)
     assert "hashpartitioning(owner#, left_salt#" in re.sub(r"#\w+", "#", physical_plan(pairs))
     assert_same_rows(pairs, [(0, 1, 6000, 3000, 3000), (0, 2, 6000, 3000, 3000)])
+
+
+def test_owners_of_rare_items_are_shuffled_as_numbers_and_without_copies(spark, monkeypatch):
+    sides = []
+
+    def note_and_join(left, right, keys, *more):
+        sides.extend([left, right] if "band" in keys else [])
+        return joins.skew_join(left, right, keys, *more)
+
+    monkeypatch.setattr("newsgauge.operators.similarity.skew_join", note_and_join)
+    owners = "explode(array('small ' || id % 5, 'large ' || id div 5)) AS owner"
+    similar_sets(spark.range(20).selectExpr(owners, "string(id) AS item"), 1, 10)
+    assert [side.count() for side in sides] == [40, 40]
+    assert "string" not in {kind for side in sides for _, kind in side.dtypes}
+
+
+def test_items_are_folded_in_two_shuffles(spark, shuffled_joins):
+    rows = spark.range(100).selectExpr("id % 7 AS owner", "id % 30 AS item").distinct()
+    plans = []
+    with watching_writes(lambda written: plans.append(physical_plan(written))):
+        fold_items(rows)
+    assert "".join(plans).count("hashpartitioning(") == 2
+
+
+def test_outlet_overlap_ignores_nulls_blanks_and_repeats(spark, tmp_path):
+    names = ["b.example", " B.Example ", "a.example", None, "", " "]
+    mentions = [mention(id_, newsource=name) for id_ in ("1", "01", "", None) for name in names]
+    folder = write_folder(tmp_path)
+    assert outlet_overlap_pairs(spark, folder).isEmpty()
+    write_folder(tmp_path, mention_feed=[*mentions * 2, mention("2", newsource="a.example")])
+    expected = [("a.example", "b.example", 4, 3, 3, 0.75)]
+    assert_same_rows(outlet_overlap_pairs(spark, folder), expected)
