@@ -5,15 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from newsgauge.model import CALENDAR, DIMENSIONS, WIDE_ROWS, Period
 from newsgauge.operators.dimensions import codings, variants
 from newsgauge.operators.staging import with_types
-from newsgauge.plans.production import load_staged, update_dimensions
+from newsgauge.plans.production import fill_calendar, load_staged, unkeyable, update_dimensions
 from newsgauge.plans.stage import store_lines
 from newsgauge.sources.deliveries import new_lot, record_lot, waiting_deliveries
 from newsgauge.sources.files import Folder
-from newsgauge.sources.scratch import materialize_counted, scratch_scope
+from newsgauge.sources.scratch import materialize, materialize_counted, scratch_scope
 from newsgauge.sources.warehouse import Warehouse
 
 
@@ -43,12 +44,27 @@ def load_deliveries(
     """
     with scratch_scope():
         if lot := new_lot(warehouse, staging, names, lines):
-            store_lines(warehouse, lot.lines, lot.loads)
-            wide = warehouse.read(WIDE_ROWS, lot.loads)
-            coded, n_codings = materialize_counted(codings(wide))
-            if n_codings:
-                update_dimensions(warehouse, {d: variants(coded, d) for d in DIMENSIONS}, calendar)
-            load_staged(warehouse, with_types(wide), lot.loads)
+            n_rows = store_lines(warehouse, lot.lines, lot.loads)
+            typed = with_types(warehouse.read(WIDE_ROWS, lot.loads))
+            held = _extend_dimensions(warehouse, typed, calendar) if n_rows else None
+            load_staged(warehouse, typed, lot.loads, held=held)
             record_lot(warehouse, lot)
     staging.archive(names, archive_dir)
     return lot.loads if lot else []
+
+
+def _extend_dimensions(warehouse: Warehouse, typed: DataFrame, calendar: Period) -> DataFrame:
+    """Add the members that typed wide rows need, and give the rows that still have to be held.
+
+    Only a row that cannot be keyed yet can bring a new code or be held, so one scan finds both.
+    """
+    fill_calendar(warehouse, calendar)
+    unkeyed = unkeyable(warehouse, typed)
+    # In a new warehouse these are all rows, and a copy of them would save nothing.
+    if all(warehouse.holds(dimension.stored) for dimension in DIMENSIONS):
+        unkeyed = materialize(unkeyed)
+    coded, n_codings = materialize_counted(codings(unkeyed.where("held_for != 'calendar'")))
+    candidates = {d: variants(coded, d) for d in DIMENSIONS} if n_codings else {}
+    update_dimensions(warehouse, candidates, calendar)
+    # Every code has a member by now.
+    return unkeyed.where("held_for != 'member'").withColumn("held_for", F.lit("calendar"))

@@ -155,11 +155,18 @@ def unkeyable(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
 
 
 def load_staged(
-    warehouse: Warehouse, staged: DataFrame, loads: Sequence[str], export_dir: str | None = None
+    warehouse: Warehouse,
+    staged: DataFrame,
+    loads: Sequence[str],
+    export_dir: str | None = None,
+    held: DataFrame | None = None,
 ) -> int:
-    """Store the typed rows of some loads as facts, or hold them; say how many are held."""
-    keyed, held = with_keys(warehouse, staged), unkeyable(warehouse, staged)
-    return store_loads(warehouse, keyed, held, loads, export_dir)
+    """Store the typed rows of some loads as facts, or hold them; say how many are held.
+
+    A caller that has the ``unkeyable`` rows already saves a scan by passing them as ``held``.
+    """
+    held = unkeyable(warehouse, staged) if held is None else held
+    return store_loads(warehouse, with_keys(warehouse, staged), held, loads, export_dir)
 
 
 def store_loads(

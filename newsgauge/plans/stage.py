@@ -25,7 +25,7 @@ from newsgauge.session import run_together
 from newsgauge.sources.delimited import split_lines
 from newsgauge.sources.deliveries import new_lot, record_lot, waiting_deliveries
 from newsgauge.sources.files import Folder
-from newsgauge.sources.scratch import materialize, scratch_scope
+from newsgauge.sources.scratch import materialize, materialize_with, scratch_scope
 from newsgauge.sources.tables import ByDimension
 from newsgauge.sources.warehouse import Warehouse
 
@@ -57,12 +57,19 @@ def stage_lines(
 
 def store_lines(
     warehouse: Warehouse, lines: DataFrame, loads: Sequence[str], strict: bool = False
-) -> None:
-    """Parse each line of some loads once, and store it as a wide row or in the quarantine."""
+) -> int:
+    """Parse each line of some loads once, and store it as a wide row or in the quarantine.
+
+    Says how many became wide rows.
+    """
     with scratch_scope():
         only_if_bad = F.expr("nvl2(reason, line, NULL)")
-        inspected = materialize(inspect_lines(lines).withColumn("line", only_if_bad))
+        inspected, found = materialize_with(
+            inspect_lines(lines).withColumn("line", only_if_bad),
+            good=F.expr("count_if(reason IS NULL)"),
+        )
         store_wide_rows(warehouse, accepted(inspected), rejected(inspected), loads, strict)
+    return found["good"]
 
 
 def store_wide_rows(

@@ -2,16 +2,27 @@
 
 import pytest
 
-from newsgauge.model import EVENT_FACT, WIDE_ROWS
-from newsgauge.plans import production, stage
+from newsgauge.model import DATE_DIM, EVENT_FACT, HELD_FACTS, LOCATION, QUARANTINE, WIDE_ROWS
+from newsgauge.plans import direct, production, stage
+from newsgauge.plans.dry_runs import STORED_DIMENSIONS
+from newsgauge.quality.checks import QualityError
 from newsgauge.sources.delimited import read_lines
 from newsgauge.sources.deliveries import file_load_ids, waiting_deliveries
 from newsgauge.sources.files import Folder
 from newsgauge.streaming.loads import follow_staging, stream_prepare_staging
 from newsgauge.streaming.runtime import Pace
-from tests.compare import data_files, event_ids
+from tests.compare import assert_same_rows, data_files, event_ids, watching_writes
 from tests.stops import stopped_after_micro_batch
-from tests.tables import event, land, mention, staging_line, write_lines
+from tests.tables import (
+    event,
+    frame,
+    land,
+    mention,
+    staging_line,
+    stored_members,
+    write_folder,
+    write_lines,
+)
 
 
 @pytest.fixture(params=["stage and load", "follow"])
@@ -82,3 +93,51 @@ def test_a_files_id_sees_the_order_of_lines_but_not_how_tasks_split_them(spark,
     settings("spark.sql.files.maxPartitionBytes", "1000")
     settings("spark.sql.files.openCostInBytes", "1")
     assert load_id(lines) == whole != load_id([lines[1], lines[0], *lines[2:]])
+
+
+@pytest.fixture
+def deliver(warehouse, tmp_path):
+    """Drop a file of lines into the staging folder, and load it straight into the star."""
+
+    def run(lines: list[str]) -> None:
+        write_lines(tmp_path / "staging/part-1.csv", lines)
+        direct.load_waiting(warehouse, f"{tmp_path}/staging", f"{tmp_path}/archive")
+
+    return run
+
+
+@pytest.fixture
+def known_codes(warehouse, tmp_path) -> None:
+    warehouse.import_tables(write_folder(tmp_path / "star", **stored_members()), STORED_DIMENSIONS)
+
+
+def test_known_codes_take_two_scans_and_no_merge(deliver, known_codes, warehouse, monkeypatch):
+    merges, inputs_of_writes = [], []
+    monkeypatch.setattr(production, "add_members", lambda *given: merges.append(given))
+    with watching_writes(lambda rows: inputs_of_writes.append(" ".join(rows.inputFiles()))):
+        deliver([staging_line("1"), staging_line("2", day="20200101")])
+    assert sum("wide_rows" in files for files in inputs_of_writes) == 2 and not merges
+    assert [event_ids(warehouse.read(table)) for table in (EVENT_FACT, HELD_FACTS)] == [[1], [2]]
+
+
+def test_known_codes_still_have_to_pass_the_dimension_gate(spark, deliver, known_codes, warehouse):
+    warehouse.append(LOCATION.stored, frame(spark, LOCATION.stored, [{LOCATION.key: 9}]))
+    with pytest.raises(QualityError, match="dimension gate"):
+        deliver([staging_line("1")])
+
+
+@pytest.mark.parametrize("start", ["warehouse", "known_codes"])
+def test_new_codes_gain_members_and_only_missing_days_hold_rows(request, deliver, warehouse, start):
+    request.getfixturevalue(start)
+    # These broken lines are made up for the test.
+    bad = ["", "too\tshort", staging_line(None), staging_line("9", cntrycd=None)]
+    deliver(bad)
+    assert not warehouse.holds(DATE_DIM)
+
+    late = [staging_line("3", day="20200101"), staging_line("4", day="20200101", cntrycd="YYY")]
+    deliver([staging_line("1"), staging_line("2", cntrycd="XXX", evntname=None), *late, *bad] * 2)
+    assert event_ids(warehouse.read(EVENT_FACT)) == [1, 1, 2, 2]
+    held = warehouse.read(HELD_FACTS).select("globaleventid", "held_for")
+    assert_same_rows(held, [(3, "calendar"), (4, "calendar")] * 2)
+    assert warehouse.read(LOCATION.stored).where("cntrycd IN ('XXX', 'YYY')").count() == 2
+    assert warehouse.read(QUARANTINE).count() == 3 * len(bad)
